@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import DAY, MINUTE, utc_date
+from tellerlake.functions.clock import DAY, MINUTE, shifted, utc_date
 from tellerlake.functions.money import HIGH_VALUE, compare_multiples, is_high_value, parse_money
 from tellerlake.functions.postings import is_credit, is_debit, is_posted
 from tellerlake.operators.latest import dated_versions, latest_rows
@@ -66,8 +66,13 @@ def amount_outliers(
 
 def pass_through(fact: DataFrame, span: int = DAY, min_percent: int = 90) -> DataFrame:
     """High-value credits of which ``min_percent`` or more is debited again within ``span``."""
-    is_relevant = (is_credit() & is_high_value()) | (is_debit() & (F.col("amount") > 0))
-    entries = fact.where(is_posted() & is_relevant).select(*_ENTRY, is_debit().alias("is_debit"))
+    entries = fact.where(is_posted()).withColumn("day", utc_date("transaction_ts"))
+    credits = entries.where(is_credit() & is_high_value())
+    # Such credits are rare, so most debits can be set aside before any sorting.
+    days = F.explode(F.sequence("day", utc_date(shifted("transaction_ts", span))))
+    watched = credits.select("account_id", days.alias("day")).distinct()
+    debits = entries.where(is_debit() & (F.col("amount") > 0)).join(watched, ["account_id", "day"], "semi")
+    entries = credits.unionByName(debits).select(*_ENTRY, is_debit().alias("is_debit"))
     debit = F.col("is_debit")
     # A credit is placed at the end of its span, from where it looks back to just after itself.
     position = F.unix_micros("transaction_ts") + F.when(debit, 0).otherwise(span)

@@ -1,6 +1,7 @@
 """UTC calendar arithmetic that gives the same answer whatever the session's time zone."""
 
-from datetime import UTC, date, datetime, time
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def start_of(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def with_neighbours(days: Iterable[date]) -> set[date]:
+    """The days together with the day before and the day after each."""
+    return {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
+
+
 def run_date(run_ts: datetime) -> date:
     """The UTC date on which a run starts."""
     return run_ts.astimezone(UTC).date()

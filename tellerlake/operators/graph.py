@@ -58,7 +58,7 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
         known = reduce(DataFrame.union, levels[-2:])
         frontier = (
             memberships.join(reached, "group")
-            .join(known, "node", "left_anti")
+            .join(known, "node", "anti")
             .groupBy("node")
             .agg(F.lit(len(levels)).alias("hops"), F.min("seed").alias("seed"))
         )

@@ -24,6 +24,11 @@ def least_per_key(rows: DataFrame, keys: Keys, order: Sequence[str]) -> DataFram
     return rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_row")).transform(_unpack)
 
 
+def version_order(source: SourceTable, keys: Sequence[str] = (), watermark: str = "updated_at") -> list[str]:
+    """What ranks the versions of a key: the watermark, then the other columns in table order."""
+    return [name for name in dict.fromkeys([watermark, *source.columns]) if name not in (keys or [source.key])]
+
+
 def latest_rows(
     versions: DataFrame,
     source: SourceTable,
@@ -31,14 +36,14 @@ def latest_rows(
     keys: Sequence[str] | None = None,
     watermark: str = "updated_at",
 ) -> DataFrame:
-    """The latest version per key: greatest watermark, then greatest other columns in table order.
+    """The latest version per key, which is the greatest by ``version_order``.
 
     ``keys`` default to the source's id. Asking for fewer ``columns`` reads and shuffles less,
     since the tie-breakers after the last of them cannot change the answer.
     """
     keys = list(keys or [source.key])
     wanted = [name for name in columns or source.columns if name not in keys]
-    order = [name for name in dict.fromkeys([watermark, *source.columns]) if name not in keys]
+    order = version_order(source, keys, watermark)
     deciding = order[: max(map(order.index, wanted)) + 1]
     return greatest_per_key(versions, keys, deciding).select(*keys, *wanted)
 

@@ -1,4 +1,9 @@
-"""Merging rows into a stored table, rewriting only the partitions that lose a row."""
+"""Merging rows into a stored table in one commit, rewriting only the partitions that lose a row.
+
+Incoming and stored rows must each be unique by ``key``. For several columns pass a struct, in
+which null equals null. If equal keys always fall on the same day, ``key_fixes_day`` confines the
+search for stored rows to the days of the incoming ones.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
@@ -7,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.sources.scratch import cached
-from tellerlake.sources.table import Day, Marks, Table
+from tellerlake.sources.table import Day, Marks, Staged, Table
 
 # From the incoming rows, the stored rows that share a key with one, and the key: what to write.
 Resolver = Callable[[DataFrame, DataFrame, Column], DataFrame]
@@ -19,41 +24,51 @@ class MergeCounts(NamedTuple):
 
 
 def upsert(
+    table: Table, rows: DataFrame, key: Column, key_fixes_day: bool = False, marks: Marks | None = None
+) -> MergeCounts:
+    """Add the rows, replacing stored rows of the same key."""
+    incoming = table.stage(rows)
+    updated = _displace(table, incoming, key, incoming.days if key_fixes_day else None, marks)
+    return MergeCounts(inserted=incoming.read().count() - updated, updated=updated)
+
+
+def insert_missing(table: Table, rows: DataFrame, key: Column, marks: Marks | None = None) -> None:
+    """Append the rows whose key isn't stored on their day yet."""
+    if table.is_blank():
+        table.append(rows, marks)
+        return
+    with cached(rows) as rows:
+        # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling.
+        stored = with_keys_of(table.read(table.days_of(rows)), rows, key)
+        table.append(without_keys_of(rows, stored, key), marks)
+
+
+def merge(
     table: Table,
     rows: DataFrame,
     key: Column,
-    on_match: Resolver | None = None,
+    resolve: Resolver,
     key_fixes_day: bool = False,
     marks: Marks | None = None,
-) -> MergeCounts:
-    """Insert the rows, replacing stored rows of the same key, in one commit.
-
-    ``rows`` must be unique by ``key``; for several columns pass a struct, in which null equals
-    null. ``on_match`` decides otherwise than "the incoming row wins". If equal keys always fall
-    on the same day, ``key_fixes_day`` confines the search to the days of the incoming rows.
-    """
+) -> None:
+    """Add the rows, leaving it to ``resolve`` what happens where their key is stored already."""
+    if table.is_blank():
+        table.append(rows, marks)
+        return
     with cached(rows) as rows:
-        incoming = _count_by_day(table, rows)
-        matched = _matches_by_day(table, rows, key, incoming if key_fixes_day else None)
-        if not matched or not on_match:
-            return _replace(table, rows, key, incoming, matched, marks)
-        stored = with_keys_of(table.read(matched), rows, key)
-        with cached(on_match(rows, stored, key)) as changes:
-            displaced = _matches_by_day(table, changes, key, matched)
-            return _replace(table, changes, key, _count_by_day(table, changes), displaced, marks)
+        days = table.days_of(rows if key_fixes_day else with_keys_of(table.read(), rows, key))
+        changes = resolve(rows, with_keys_of(table.read(days), rows, key), key)
+        _displace(table, table.stage(changes), key, days, marks)
 
 
 def swap_rows(
     table: Table, outgoing: DataFrame, incoming: DataFrame, key: Column, marks: Marks | None = None
 ) -> None:
-    """Remove the stored rows ``outgoing`` and add ``incoming``, in one commit."""
+    """Remove the stored rows ``outgoing``, and add ``incoming``."""
     with cached(outgoing) as outgoing:
-        _rewrite(table, table.days_of(outgoing), outgoing, incoming, key, marks)
-
-
-def keep_stored(rows: DataFrame, stored: DataFrame, key: Column) -> DataFrame:
-    """Resolver: the stored row always stays, so the merge only ever appends."""
-    return without_keys_of(rows, stored, key)
+        days = table.days_of(outgoing)
+        staying = without_keys_of(table.read(days), outgoing, key)
+        table.replace_days(staying.unionByName(incoming), days, marks)
 
 
 def replace_if(supersedes: Callable[[Column, Column], Column]) -> Resolver:
@@ -80,52 +95,30 @@ def fields(row: Column, names: Sequence[str]) -> Column:
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
     """The rows whose key occurs among the others."""
-    return _filter_by_keys(rows, others, key, "left_semi")
+    return _filter_by_keys(rows, others, key, "semi")
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
     """The rows whose key doesn't occur among the others."""
-    return _filter_by_keys(rows, others, key, "left_anti")
+    return _filter_by_keys(rows, others, key, "anti")
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Column, how: str) -> DataFrame:
     return rows.withColumn("_key", key).join(others.select(key.alias("_key")), "_key", how).drop("_key")
 
 
-def _count_by_day(table: Table, rows: DataFrame) -> dict[Day, int]:
-    return dict(rows.groupBy(table.day()).count().collect())
+def _displace(
+    table: Table, incoming: Staged, key: Column, days: Collection[Day] | None, marks: Marks | None
+) -> int:
+    """Commit the staged rows in place of those with their keys on ``days``, and count the latter.
 
-
-def _matches_by_day(
-    table: Table, rows: DataFrame, key: Column, days: Collection[Day] | None
-) -> dict[Day, int]:
-    """How many stored rows each day would lose. Reads only the key and the date."""
-    if table.is_blank():
-        return {}
-    return _count_by_day(table, with_keys_of(table.read(days), rows, key))
-
-
-def _replace(
-    table: Table,
-    rows: DataFrame,
-    key: Column,
-    incoming: dict[Day, int],
-    displaced: dict[Day, int],
-    marks: Marks | None,
-) -> MergeCounts:
-    if incoming or marks:
-        _rewrite(table, displaced, rows, rows, key, marks)
-    updated = sum(displaced.values())
-    return MergeCounts(inserted=sum(incoming.values()) - updated, updated=updated)
-
-
-def _rewrite(
-    table: Table,
-    days: Collection[Day],
-    outgoing: DataFrame,
-    incoming: DataFrame,
-    key: Column,
-    marks: Marks | None,
-) -> None:
-    staying = without_keys_of(table.read(days), outgoing, key)
-    table.replace_days(staying.unionByName(incoming.select(*staying.columns)), days, marks)
+    Staging first means that the rows are computed once, and that only their keys are read again.
+    """
+    losses, parts = {}, [incoming]
+    if incoming.days and not table.is_blank():
+        rows = incoming.read()
+        losses = dict(with_keys_of(table.read(days), rows, key).groupBy(table.day()).count().collect())
+        if losses:
+            parts.append(table.stage(without_keys_of(table.read(losses), rows, key)))
+    table.commit(parts, losses, marks)
+    return sum(losses.values())

@@ -48,7 +48,7 @@ def dimension_changes(
     closed = compared.where(changed).withColumns({"effective_end_ts": now, "is_current": F.lit(False)})
 
     standing = compared.where(~changed) if policy.successor_in_same_run else current
-    opened = latest.join(standing.select(key).distinct(), key, "left_anti")
+    opened = latest.join(standing.select(key).distinct(), key, "anti")
     opened = _with_surrogate_keys(opened, stored, dimension, now).withColumns(
         {"effective_start_ts": now, "effective_end_ts": F.lit(END_OF_TIME), "is_current": F.lit(True)}
     )
@@ -56,12 +56,12 @@ def dimension_changes(
     return closed.select(columns).union(opened.select(columns))
 
 
-def build_history(versions: DataFrame, dimension: Dimension) -> DataFrame:
+def build_history(versions: DataFrame, dimension: Dimension, timeline: Timeline | None = None) -> DataFrame:
     """A gapless history from all source versions, dated by ``updated_at``.
 
     An id's first version opens a row, and so does each that changes a tracked column.
     """
-    timeline = Timeline.over([dimension.key], versions)
+    timeline = timeline or Timeline.over([dimension.key], versions)
     ordered = dated_versions(versions, dimension.source, dimension.attributes)
     compared = timeline.with_previous(ordered, "updated_at", dimension.tracked)
     openings = compared.where(F.col("previous").isNull() | _differs(dimension, "previous", True))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import run_date
-from tellerlake.functions.money import parse_money
-from tellerlake.operators.latest import greatest_per_key, latest_rows
-from tellerlake.operators.merge import MergeCounts, upsert
+from tellerlake.functions.money import is_readable, parse_money
+from tellerlake.operators.latest import latest_rows, version_order
+from tellerlake.operators.merge import MergeCounts, insert_missing, upsert
 from tellerlake.operators.point_in_time import join_valid_version
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.operators.timeline import Timeline
@@ -21,7 +21,7 @@ from tellerlake.schemas import (
     FACT_TRANSACTIONS,
     TRANSACTIONS,
 )
-from tellerlake.sources.scratch import cached
+from tellerlake.sources.table import Marks
 from tellerlake.sources.warehouse import Warehouse
 
 BATCH = "BATCH"
@@ -30,8 +30,9 @@ STREAMING = "STREAMING"
 # What the core system knows about a transaction.
 _BOOKED = ("account_id", "transaction_type", "amount", "transaction_ts", "channel", "status")
 
-# Among events of one transaction the newest counts; these break ties.
+# Among the events of one transaction the newest counts, and the other fields break ties.
 _EVENT_TIES = [name for name in EVENT_FIELDS if name not in ("transaction_id", "event_ts")]
+_EVENT_ORDER = ["transaction_ts", *_EVENT_TIES, "status", "source_system"]
 
 
 def booked_transactions(transactions: DataFrame, columns: tuple[str, ...] = _BOOKED) -> DataFrame:
@@ -69,16 +70,32 @@ def stream_rows(events: DataFrame) -> DataFrame:
 
 
 def unified_transactions(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per transaction id: the core system's if it has one, else the newest event's."""
-    candidates = batch_rows(transactions, accounts).unionByName(
-        stream_rows(events), allowMissingColumns=True
-    )
-    ranked = candidates.withColumn("is_batch", F.col("source_system") == BATCH)
-    order = ["is_batch", "transaction_ts", *_EVENT_TIES, "status", "source_system", "amount_text"]
-    columns = [name for name in FACT_TRANSACTIONS.columns if name != "silver_load_ts"]
-    return greatest_per_key(ranked, ["transaction_id"], order).select(
-        *columns, F.when(F.col("amount").isNull(), F.col("amount_text")).alias("unreadable_amount")
+    """One row per transaction id: the core system's if its account is known, else the newest event's.
+
+    One aggregate picks both the latest version and the newest event, which saves shuffling the
+    bank's largest table a second time. ``unreadable_amount`` keeps text that is no amount.
+    """
+    versions = transactions.select(
+        F.col("transaction_id").cast("string"), F.struct(*version_order(TRANSACTIONS)).alias("booked")
     )
+    streamed = stream_rows(events).select("transaction_id", F.struct(*_EVENT_ORDER).alias("event"))
+    both = versions.unionByName(streamed, allowMissingColumns=True)
+    newest = both.groupBy("transaction_id").agg(F.max("booked").alias("booked"), F.max("event").alias("event"))
+
+    # Transactions that were only streamed have no account here, which makes null a hot key too.
+    hot = HotKeys.find(both.select("booked.account_id"), "account_id")
+    owners = account_owners(accounts).withColumn("source_system", F.lit(BATCH))
+    owned = lookup(newest.select("transaction_id", "booked.*", "event"), owners, hot, ["transaction_id"])
+
+    is_batch = F.col("source_system").isNotNull()
+    from_batch = {"amount": parse_money("amount"), "currency": F.lit(None), "merchant": F.lit(None)}
+    chosen = [
+        F.when(is_batch, from_batch.get(name, F.col(name))).otherwise(F.col("event")[name]).alias(name)
+        for name in FACT_TRANSACTIONS.columns
+        if name in _EVENT_ORDER
+    ]
+    unreadable = F.when(is_batch & ~is_readable("amount"), F.col("amount")).alias("unreadable_amount")
+    return owned.where(is_batch | F.col("event").isNotNull()).select("transaction_id", *chosen, unreadable)
 
 
 def merge_fact(
@@ -87,17 +104,17 @@ def merge_fact(
     accounts: DataFrame,
     events: DataFrame,
     run_ts: datetime,
+    marks: Marks | None = None,
 ) -> MergeCounts:
-    """Upsert the unified transactions into the fact, and note what couldn't be used.
+    """Upsert the unified transactions into the fact, and note what is wrong with the input.
 
     Only days that lose a row are rewritten, which includes the old day of a row whose date moved.
     Unreadable amounts and events without a transaction id go to ``fact_merge_issues``.
     """
-    unified = unified_transactions(transactions, accounts, events)
-    with cached(unified.withColumn("silver_load_ts", F.lit(run_ts))) as rows:
-        issues = _merge_issues(rows, events).withColumn("run_date", F.lit(run_date(run_ts)))
-        warehouse.table(FACT_MERGE_ISSUES).append(issues)
-        return upsert(warehouse.table(FACT_TRANSACTIONS), rows, F.col("transaction_id"))
+    issues = _input_issues(transactions, events).withColumn("run_date", F.lit(run_date(run_ts)))
+    insert_missing(warehouse.table(FACT_MERGE_ISSUES), issues, F.struct(*FACT_MERGE_ISSUES.columns))
+    rows = unified_transactions(transactions, accounts, events).withColumn("silver_load_ts", F.lit(run_ts))
+    return upsert(warehouse.table(FACT_TRANSACTIONS), rows, F.col("transaction_id"), marks=marks)
 
 
 def change_feed(transactions: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
@@ -131,11 +148,11 @@ def with_valid_versions(fact: DataFrame, dim_account: DataFrame, dim_customer: D
     return rows.unionByName(fact.where(F.col("transaction_ts").isNull()), allowMissingColumns=True)
 
 
-def _merge_issues(unified: DataFrame, events: DataFrame) -> DataFrame:
-    unreadable = unified.where(F.col("unreadable_amount").isNotNull()).selectExpr(
-        "'UNREADABLE_AMOUNT' AS issue", "transaction_id", "account_id", "unreadable_amount AS amount"
+def _input_issues(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    unreadable = transactions.where(~is_readable("amount")).selectExpr(
+        "'UNREADABLE_AMOUNT' AS issue", "string(transaction_id) AS transaction_id", "account_id", "amount"
     )
     nameless = events.where(F.col("transaction_id").isNull()).selectExpr(
         "'NO_TRANSACTION_ID' AS issue", "event_id", "account_id", "string(amount) AS amount"
     )
-    return unreadable.unionByName(nameless.distinct(), allowMissingColumns=True)
+    return unreadable.unionByName(nameless, allowMissingColumns=True).distinct()

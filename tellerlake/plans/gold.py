@@ -25,7 +25,7 @@ from tellerlake.schemas import (
     TableSpec,
 )
 from tellerlake.sources.scratch import cached
-from tellerlake.sources.table import Day, is_among
+from tellerlake.sources.table import Day
 from tellerlake.sources.warehouse import Warehouse
 
 HIGH_VALUE_REASON = "HIGH_VALUE_TXNS"
@@ -114,7 +114,7 @@ def run_gold(warehouse: Warehouse, day: date) -> None:
 
 def publish_snapshot(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, day: date) -> DataFrame:
     """Make the rows the mart's snapshot of that day, even if there are none; return it as stored."""
-    return warehouse.table(mart).replace_days(rows, [day])
+    return warehouse.table(mart).replace_days(rows, [day]).read()
 
 
 def publish_summary(warehouse: Warehouse) -> None:
@@ -139,7 +139,7 @@ def correct_summary(warehouse: Warehouse, transactions: DataFrame) -> Collection
     with cached(booked.drop("amount_text").join(stored_days, "transaction_id")) as corrections:
         both_days = corrections.select(F.explode(F.array("old_day", fact.day())))
         days = {day for (day,) in both_days.distinct().collect()}
-        uncorrected = fact.read(days).join(corrections, "transaction_id", "left_anti")
+        uncorrected = fact.read(days).join(corrections, "transaction_id", "anti")
         corrected = uncorrected.unionByName(corrections, allowMissingColumns=True)
         warehouse.table(DAILY_TRANSACTION_SUMMARY).replace_days(daily_transaction_summary(corrected), days)
     return days

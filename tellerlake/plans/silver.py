@@ -1,9 +1,4 @@
-"""The Silver layer: both dimensions and the fact, merged from stored Bronze.
-
-A full run merges all of Bronze. An incremental one merges only the ids that rows appended since
-the last run can affect, so it shuffles and rewrites a day's worth of data instead of the whole
-history. Apart from ``silver_load_ts`` the two give the same tables.
-"""
+"""The Silver layer: both dimensions and the fact, merged from stored Bronze."""
 
 from datetime import datetime
 from functools import partial
@@ -14,22 +9,72 @@ from pyspark.sql import functions as F
 from tellerlake.concurrency import in_parallel
 from tellerlake.operators.merge import MergeCounts
 from tellerlake.operators.scd2 import IMMEDIATE, MergePolicy
+from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.plans.dimensions import merge_dimension
-from tellerlake.plans.fact import merge_fact
+from tellerlake.plans.fact import account_owners, merge_fact
 from tellerlake.schemas import ACCOUNTS, BRONZE_EVENTS, DIMENSIONS, FACT_TRANSACTIONS, TRANSACTIONS
+from tellerlake.sources.scratch import materialize
 from tellerlake.sources.warehouse import Warehouse
 
+_FACT_INPUTS = (TRANSACTIONS.bronze, ACCOUNTS.bronze, BRONZE_EVENTS)
+
+# The version of each of the fact's inputs, by table name.
+_Versions = dict[str, int]
+
 
 def run_silver(
-    warehouse: Warehouse, run_ts: datetime, policy: MergePolicy = IMMEDIATE
+    warehouse: Warehouse, run_ts: datetime, policy: MergePolicy = IMMEDIATE, incremental: bool = True
 ) -> dict[str, MergeCounts]:
-    """Run the three merges side by side and say what each did. If one fails, so does the run."""
+    """Run the three merges side by side and say what each did. If one fails, so does the run.
+
+    An ``incremental`` run merges only the transactions that can have changed since the last one,
+    so it rewrites a few days of the fact instead of all. It gives the same rows as a full run,
+    except that the others keep their ``silver_load_ts``.
+    """
     merges = {
         dimension.name: partial(
             merge_dimension, warehouse, dimension, warehouse.read(dimension.source.bronze), run_ts, policy
         )
         for dimension in DIMENSIONS
     }
-    inputs = map(warehouse.read, (TRANSACTIONS.bronze, ACCOUNTS.bronze, BRONZE_EVENTS))
-    merges[FACT_TRANSACTIONS.name] = partial(merge_fact, warehouse, *inputs, run_ts)
+    merges[FACT_TRANSACTIONS.name] = partial(_merge_fact_from_bronze, warehouse, run_ts, incremental)
     return dict(zip(merges, in_parallel(warehouse.spark, list(merges.values()))))
+
+
+def _merge_fact_from_bronze(warehouse: Warehouse, run_ts: datetime, incremental: bool) -> MergeCounts:
+    # Pinned, because the stream goes on appending events while this runs.
+    now = {spec.name: warehouse.table(spec).version() for spec in _FACT_INPUTS}
+    transactions, accounts, events = _inputs_at(warehouse, now)
+    merged = warehouse.table(FACT_TRANSACTIONS).marks().get("bronze_versions")
+    if incremental and merged:
+        transactions, events = _affected_rows(warehouse, merged, now)
+    return merge_fact(warehouse, transactions, accounts, events, run_ts, {"bronze_versions": now})
+
+
+def _inputs_at(warehouse: Warehouse, versions: _Versions) -> list[DataFrame]:
+    return [warehouse.table(spec).read(version=versions[spec.name]) for spec in _FACT_INPUTS]
+
+
+def _affected_rows(warehouse: Warehouse, merged: _Versions, now: _Versions) -> tuple[DataFrame, DataFrame]:
+    """All versions and events of the transactions that have a new one, or whose account moved.
+
+    An account moves when it changes hands, or when it first appears after its transactions did.
+    """
+    transactions, accounts, events = _inputs_at(warehouse, now)
+    new_transactions, new_events = (
+        warehouse.table(spec).written_between(merged[spec.name], now[spec.name])
+        for spec in (TRANSACTIONS.bronze, BRONZE_EVENTS)
+    )
+    old_accounts = warehouse.table(ACCOUNTS.bronze).read(version=merged[ACCOUNTS.bronze.name])
+    moved = account_owners(accounts).subtract(account_owners(old_accounts)).select("account_id")
+    on_moved = lookup(transactions, moved, HotKeys.find(transactions, "account_id"), ["transaction_id"], "semi")
+
+    def ids_of(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("transaction_id").cast("string").alias("id"))
+
+    ids = materialize(ids_of(new_transactions).union(ids_of(on_moved)).union(ids_of(new_events)).distinct())
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return rows.join(ids, rows.transaction_id.cast("string") == ids.id, "semi")
+
+    return narrowed(transactions), narrowed(events).union(new_events.where("transaction_id IS NULL"))

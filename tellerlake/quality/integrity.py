@@ -29,7 +29,7 @@ FOREIGN_KEYS = (
 def orphans(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """The ids in the child that no parent row has, with the number of rows that hold each."""
     used = child.where(F.col(column).isNotNull()).groupBy(column).count()
-    missing = used.join(parent.select(column).distinct(), column, "left_anti")
+    missing = used.join(parent.select(column).distinct(), column, "anti")
     return missing.toDF("missing_id", "child_rows")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.schemas import TableSpec, ddl
+from tellerlake.sources import files
 
 _OFFSET_BITS = 48
 
@@ -26,8 +27,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def parquet_stream(spark: SparkSession, path: str, spec: TableSpec, **options: str) -> DataFrame:
     """The Parquet files that are or will be at the path, as a stream of the declared columns."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is nothing to stream at {path}")
     # The file source refuses the path of a single file, but takes a glob that matches it.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    pattern = f"{parent}/{{{name}}}" if parent else path
+    parent, _, name = files.absolute(spark, path).rpartition("/")
     reader = spark.readStream.schema(ddl(spec.columns)).options(**options)
-    return reader.parquet(pattern, recursiveFileLookup=True)
+    return reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)

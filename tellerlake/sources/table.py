@@ -14,7 +14,7 @@ one that finishes second fails and leaves the table as the first wrote it.
 import json
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -100,11 +100,11 @@ class Table:
             rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(manifest.adopted)
             rows = rows.select(*self.spec.columns)
             return rows if days is None else rows.where(is_among(self.day(), days))
-        return self._scan([f for f in manifest.folders if days is None or _day_of(f) in days])
+        return self.scan([f for f in manifest.folders if days is None or _day_of(f) in days])
 
     def written_between(self, since: int, until: int | None = None) -> DataFrame:
         """The rows appended or rewritten after version ``since``, up to version ``until``."""
-        return self._scan(set(self._manifest(until).folders) - set(self._manifest(since).folders))
+        return self.scan(set(self._manifest(until).folders) - set(self._manifest(since).folders))
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table, empty or from the Parquet dataset at ``adopt``.
@@ -112,30 +112,50 @@ class Table:
         Adopted files are read in place and never touched. The first write copies their rows
         into the declared layout.
         """
-        self._commit(1, _Manifest(adopted=adopt))
+        self._publish(1, _Manifest(adopted=adopt))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add the rows, and return them as stored."""
-        return self.replace_days(rows, (), marks)
+    def stage(self, rows: DataFrame) -> "Staged":
+        """Write rows in the declared layout, unseen by readers until they are committed."""
+        spec, version = self.spec, self.version()
+        folder = f"write={uuid4().hex[:16]}"
+        path = f"{self.path}/data/{folder}"
+        rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in spec.columns.items()))
+        if not spec.partition:
+            rows.write.parquet(path)
+            return Staged(self, version, [folder])
+        rows = rows.withColumn(spec.partition, self.day())
+        if not spec.one_day_per_write:
+            # Unlike repartition, this splits a day that is too large for one task.
+            rows = rows.hint("rebalance", spec.partition)
+        clustered = rows.sortWithinPartitions(spec.partition, *spec.cluster_by)
+        clustered.write.partitionBy(spec.partition).parquet(path)
+        partitions = files.matching_names(self.spark, f"{path}/{spec.partition}=*")
+        return Staged(self, version, [f"{folder}/{partition}" for partition in partitions])
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[Day], marks: Marks | None = None
-    ) -> DataFrame:
-        """Drop the partitions of ``days`` and add the rows in one step; return them as stored."""
-        version = self.version()
-        before = self._manifest(version)
+    def commit(self, parts: Sequence["Staged"], days: Collection[Day], marks: Marks | None = None) -> None:
+        """Drop the partitions of ``days`` and add the staged rows, in one step."""
+        before = self._manifest(parts[0].base_version)
         kept = [folder for folder in before.folders if _day_of(folder) not in days]
         if before.adopted:
-            kept = self._write(self.read().where(~is_among(self.day(), days)))
-        added = self._write(rows)
-        self._commit(version + 1, _Manifest(kept + added, marks={**before.marks, **(marks or {})}))
-        return self._scan(added)
+            kept = self.stage(self.read().where(~is_among(self.day(), days))).folders
+        folders = kept + [folder for part in parts for folder in part.folders]
+        self._publish(parts[0].base_version + 1, _Manifest(folders, marks=before.marks | dict(marks or {})))
+
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> "Staged":
+        """Add the rows."""
+        return self.replace_days(rows, (), marks)
+
+    def replace_days(self, rows: DataFrame, days: Collection[Day], marks: Marks | None = None) -> "Staged":
+        """Drop the partitions of ``days`` and add the rows, in one step."""
+        staged = self.stage(rows)
+        self.commit([staged], days, marks)
+        return staged
 
     def replace_all(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make the rows, which may be derived from the table itself, its whole content."""
-        version = self.version()
-        marks = {**self._manifest(version).marks, **(marks or {})}
-        self._commit(version + 1, _Manifest(self._write(rows), marks=marks))
+        staged = self.stage(rows)
+        marks = self._manifest(staged.base_version).marks | dict(marks or {})
+        self._publish(staged.base_version + 1, _Manifest(staged.folders, marks=marks))
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
@@ -144,24 +164,8 @@ class Table:
         if scattered:
             self.replace_days(self.read(scattered), scattered)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        spec = self.spec
-        folder = f"write={uuid4().hex[:16]}"
-        path = f"{self.path}/data/{folder}"
-        rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in spec.columns.items()))
-        if not spec.partition:
-            rows.write.parquet(path)
-            return [folder]
-        rows = rows.withColumn(spec.partition, self.day())
-        if not spec.one_day_per_write:
-            # Unlike repartition, this splits a day that is too large for one task.
-            rows = rows.hint("rebalance", spec.partition)
-        clustered = rows.sortWithinPartitions(spec.partition, *spec.cluster_by)
-        clustered.write.partitionBy(spec.partition).parquet(path)
-        partitions = files.matching_names(self.spark, f"{path}/{spec.partition}=*")
-        return [f"{folder}/{partition}" for partition in partitions]
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
+    def scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, whether or not they are committed."""
         if not folders:
             return no_rows(self.spark, self.spec.columns)
         base = f"{self.path}/data"
@@ -175,13 +179,29 @@ class Table:
             return _Manifest()
         return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
 
-    def _commit(self, version: int, manifest: _Manifest) -> None:
+    def _publish(self, version: int, manifest: _Manifest) -> None:
         files.publish_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """The folders of one write, and the version that the table had when it began."""
+
+    table: Table
+    base_version: int
+    folders: list[str]
+
+    @property
+    def days(self) -> set[Day]:
+        return {_day_of(folder) for folder in self.folders}
+
+    def read(self) -> DataFrame:
+        return self.table.scan(self.folders)
+
+
 def _day_of(folder: str) -> Day:
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else date.fromisoformat(value)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.clock import MINUTE, floor_to, shifted, utc_date
 from tellerlake.functions.money import MONEY, is_high_value
 from tellerlake.functions.postings import is_credit, is_debit
-from tellerlake.operators.merge import combine_with, keep_stored, swap_rows, upsert
+from tellerlake.operators.merge import combine_with, insert_missing, merge, swap_rows
 from tellerlake.operators.scd2 import current_versions
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.schemas import DIM_ACCOUNT, DIM_CUSTOMER, EVENT_FIELDS, TableSpec
@@ -74,7 +74,7 @@ def account_state_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
             F.col("event_ts").alias("last_event_ts"),
             F.col("channel").alias("last_channel"),
         )
-        upsert(state, _add_states(singles), F.col("account_id"), combine_with(_add_states), marks=batch.marks)
+        merge(state, _add_states(singles), F.col("account_id"), combine_with(_add_states), marks=batch.marks)
 
     return StreamJob(warehouse, outputs, events.where(F.col("account_id").isNotNull()), process)
 
@@ -122,7 +122,7 @@ def alerts_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
                 current = current_versions(warehouse.read(dimension.table), dimension, *attributes)
                 enriched = lookup(enriched, current, HotKeys.find(raised, dimension.key), ["event_ts"])
             enriched = enriched.withColumnRenamed("status", "account_status")
-            upsert(alerts, enriched, event_identity(), keep_stored, key_fixes_day=True)
+            insert_missing(alerts, enriched, event_identity())
 
     return StreamJob(warehouse, [HIGH_VALUE_ALERTS], events.where(is_high_value()), process)
 

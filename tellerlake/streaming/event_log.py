@@ -9,7 +9,7 @@ at the days that it touches, and old days cost nothing but storage.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.operators.merge import keep_stored, upsert
+from tellerlake.operators.merge import insert_missing
 from tellerlake.schemas import EVENT_FIELDS, TableSpec
 from tellerlake.sources.table import Table
 from tellerlake.streaming.job import MicroBatch
@@ -30,6 +30,6 @@ def first_sightings(log: Table, batch: MicroBatch) -> DataFrame:
     if not batch.is_in(log):
         events = batch.rows.select(*EVENT_FIELDS).distinct()
         marks = {**batch.marks, "last_batch_version": log.version() + 1}
-        upsert(log, events, event_identity(), keep_stored, key_fixes_day=True, marks=marks)
+        insert_missing(log, events, event_identity(), marks)
     version = log.marks()["last_batch_version"]
     return log.written_between(version - 1, version)

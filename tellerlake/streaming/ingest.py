@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import HOUR, MINUTE, floor_to, shifted
 from tellerlake.operators.latest import least_per_key
-from tellerlake.operators.merge import fields, keep_stored, replace_if, swap_rows, upsert
+from tellerlake.operators.merge import fields, insert_missing, merge, replace_if, swap_rows
 from tellerlake.schemas import BRONZE_EVENTS, DEAD_LETTERS, EVENT_FIELDS, LATE_EVENTS
 from tellerlake.sources.scratch import cached
 from tellerlake.sources.warehouse import Warehouse
@@ -48,7 +48,6 @@ def ingest_job(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
         raise FileNotFoundError(f"the target table {events.path} has not been created")
     message = F.col("message_id")
     came_first = replace_if(lambda new, old: fields(new, _ARRIVAL) < fields(old, _ARRIVAL))
-    merge = partial(upsert, key_fixes_day=True)
 
     def process(batch: MicroBatch) -> None:
         is_dead = F.col("reason").isNotNull()
@@ -58,9 +57,9 @@ def ingest_job(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
             firsts = _first_arrivals(valid.where(is_in_time()), _event_in_window())
             letters = judged.where(is_dead).select(*DEAD_LETTERS.columns)
             merges = [
-                partial(merge, events, firsts, _event_in_window(), came_first),
-                partial(merge, late, valid.where(~is_in_time()).distinct(), message, keep_stored),
-                partial(merge, dead, letters.distinct(), message, keep_stored),
+                partial(merge, events, firsts, _event_in_window(), came_first, key_fixes_day=True),
+                partial(insert_missing, late, valid.where(~is_in_time()).distinct(), message),
+                partial(insert_missing, dead, letters.distinct(), message),
             ]
             in_parallel(warehouse.spark, merges)
 
@@ -79,11 +78,11 @@ def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
         repaired = _as_events(judged.where("reason IS NULL AND event_id IS NOT NULL"))
         firsts = _first_arrivals(repaired, F.col("event_id"))
         received = events.read().union(warehouse.read(LATE_EVENTS)).select("event_id").distinct()
-        added = events.append(firsts.join(received, "event_id", "left_anti"))
+        added = events.append(firsts.join(received, "event_id", "anti"))
     # Judged by Bronze itself, so that this is made up for if an earlier replay stopped here.
-    replayed = incomplete.join(events.read(), "message_id", "left_semi")
+    replayed = incomplete.join(events.read(), "message_id", "semi")
     swap_rows(dead, replayed, replayed.limit(0), F.col("message_id"))
-    return added
+    return added.read()
 
 
 def hourly_totals(warehouse: Warehouse) -> DataFrame:

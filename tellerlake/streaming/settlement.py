@@ -4,14 +4,11 @@ An outer stream-stream join reports an unconfirmed payment only after a watermar
 it. Here a payment is stored at once, and updated when its confirmation arrives, in either order.
 """
 
-from collections.abc import Collection
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import DAY, MINUTE, shifted
-from tellerlake.operators.merge import replace_if, upsert
+from tellerlake.functions.clock import DAY, MINUTE, shifted, with_neighbours
+from tellerlake.operators.merge import merge, replace_if
 from tellerlake.operators.skew import lookup
 from tellerlake.operators.timeline import Timeline
 from tellerlake.schemas import TableSpec
@@ -58,15 +55,15 @@ def settlement_job(warehouse: Warehouse, events: DataFrame, transactions: DataFr
             paid, confirmed = rows.dropna(subset="event_ts"), rows.dropna(subset="confirmed_ts")
             if not batch.is_in(confirmations):
                 confirmations.append(confirmed, batch.marks)
-            waiting_days = _with_neighbours(confirmations.days_of(confirmed))
+            waiting_days = with_neighbours(confirmations.days_of(confirmed))
             waiting = settlements.read(waiting_days)
-            candidates = confirmations.read(_with_neighbours(waiting_days | settlements.days_of(paid)))
+            candidates = confirmations.read(with_neighbours(waiting_days | settlements.days_of(paid)))
             timeline = Timeline.over(["transaction_id"], paid, waiting, candidates)
             ids = confirmed.select("transaction_id").distinct()
-            affected = lookup(waiting, ids, timeline.hot, ["event_ts"], "left_semi")
+            affected = lookup(waiting, ids, timeline.hot, ["event_ts"], "semi")
             payments = paid.select(payment).union(affected.select(payment)).distinct()
             matches = _first_confirmations(payments, candidates, timeline)
-            upsert(settlements, matches, F.struct(*payment), has_changed, key_fixes_day=True)
+            merge(settlements, matches, F.struct(*payment), has_changed, key_fixes_day=True)
 
     paid = events.where(F.col("transaction_id").rlike(r"\A[0-9]+\z")).select(payment)
     confirmed = transactions.where("status = 'SUCCESS' AND updated_at IS NOT NULL").selectExpr(
@@ -84,7 +81,3 @@ def _first_confirmations(payments: DataFrame, confirmations: DataFrame, timeline
     earliest = F.timestamp_micros(-F.col("reversed"))
     confirmed_ts = F.when(earliest <= shifted("event_ts", _AFTER), earliest)
     return matched.withColumns({"confirmed_ts": confirmed_ts, "is_confirmed": confirmed_ts.isNotNull()})
-
-
-def _with_neighbours(days: Collection[date]) -> set[date]:
-    return {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}

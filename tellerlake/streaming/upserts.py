@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.latest import dated_versions, greatest_per_key
-from tellerlake.operators.merge import combine_with, fields, replace_if, swap_rows, upsert, without_keys_of
+from tellerlake.operators.merge import combine_with, fields, merge, replace_if, swap_rows
 from tellerlake.operators.scd2 import build_history
-from tellerlake.operators.skew import HotKeys, lookup
+from tellerlake.operators.skew import lookup
+from tellerlake.operators.timeline import Timeline
 from tellerlake.plans.fact import BATCH, stream_rows
 from tellerlake.schemas import EVENT_FIELDS, FACT_TRANSACTIONS, Dimension, TableSpec
-from tellerlake.sources.scratch import cached
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.job import MicroBatch, StreamJob
 
@@ -36,7 +36,7 @@ def unique_events_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     def process(batch: MicroBatch) -> None:
         if not batch.is_in(table):
             firsts = _first_deliveries(batch.rows.withColumn("deliveries", F.lit(1)))
-            upsert(table, firsts, F.col("event_id"), combine_with(_first_deliveries), marks=batch.marks)
+            merge(table, firsts, F.col("event_id"), combine_with(_first_deliveries), marks=batch.marks)
 
     return StreamJob(warehouse, [UNIQUE_EVENTS], events.where(F.col("event_id").isNotNull()), process)
 
@@ -49,7 +49,7 @@ def fact_upsert_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
 
     def process(batch: MicroBatch) -> None:
         newest = greatest_per_key(batch.rows, ["transaction_id"], _FACT_ORDER)
-        upsert(warehouse.table(FACT_TRANSACTIONS), newest, F.col("transaction_id"), replace_if(supersedes))
+        merge(warehouse.table(FACT_TRANSACTIONS), newest, F.col("transaction_id"), replace_if(supersedes))
 
     candidates = stream_rows(events).withColumn("silver_load_ts", F.col("ingest_ts"))
     return StreamJob(warehouse, [FACT_TRANSACTIONS], candidates, process)
@@ -59,24 +59,20 @@ def history_job(warehouse: Warehouse, dimension: Dimension, landed: DataFrame) -
     """Keep a dimension's history up to date as files land.
 
     A late version can turn one that changed nothing into one that does, so all versions are kept
-    and the history of each id in a batch is built again. Only rows that differ are written.
+    and the history of each id in a batch is built again.
     """
     key, source = dimension.key, dimension.source
-    all_versions = TableSpec(
-        "state", f"{source.name}_versions", source.columns, "updated_date", "updated_at", (key,)
-    )
+    all_versions = TableSpec("state", f"{source.name}_versions", source.columns)
     history, versions = map(warehouse.table, (dimension.history, all_versions))
-    whole_row = F.struct(*dimension.history.columns)
 
     def process(batch: MicroBatch) -> None:
         if not batch.is_in(versions):
             versions.append(dated_versions(batch.rows, source), batch.marks)
-        touched, hot = batch.rows.select(key).distinct(), HotKeys.find(versions.read(), key)
-        old = lookup(history.read(), touched, hot, ["effective_start_ts"], "left_semi")
-        known = lookup(versions.read(), touched, hot, ["updated_at"], "left_semi")
-        with cached(known) as known, cached(build_history(known, dimension)) as new:
-            outgoing, incoming = without_keys_of(old, new, whole_row), without_keys_of(new, old, whole_row)
-            swap_rows(history, outgoing, incoming, F.struct(key, "effective_start_ts"))
+        touched, known = batch.rows.select(key).distinct(), versions.read()
+        timeline = Timeline.over([key], known)
+        old = lookup(history.read(), touched, timeline.hot, ["effective_start_ts"], "semi")
+        new = build_history(lookup(known, touched, timeline.hot, ["updated_at"], "semi"), dimension, timeline)
+        swap_rows(history, old, new, F.struct(key, "effective_start_ts"))
 
     return StreamJob(warehouse, [dimension.history, all_versions], landed, process)
 

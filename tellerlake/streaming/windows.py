@@ -1,13 +1,11 @@
 """Live aggregates over windows of time."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import HOUR, MINUTE, floor_to, shifted
+from tellerlake.functions.clock import HOUR, MINUTE, floor_to, shifted, with_neighbours
 from tellerlake.functions.money import MONEY
-from tellerlake.operators.merge import combine_with, upsert
+from tellerlake.operators.merge import combine_with, insert_missing, merge, upsert
 from tellerlake.schemas import TableSpec
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.event_log import event_log_of, first_sightings
@@ -82,7 +80,7 @@ def minute_totals_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
             F.lit(1).alias("event_count"),
             F.col("amount").alias("total_amount"),
         )
-        upsert(totals, add_up(singles), key, combine_with(add_up), key_fixes_day=True, marks=batch.marks)
+        merge(totals, add_up(singles), key, combine_with(add_up), key_fixes_day=True, marks=batch.marks)
 
     return StreamJob(warehouse, outputs, events.where(is_in_time()), process)
 
@@ -106,7 +104,7 @@ def closed_minutes_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     table = warehouse.table(CLOSED_MINUTES)
 
     def process(batch: MicroBatch) -> None:
-        upsert(table, batch.rows, F.col("window_start"), key_fixes_day=True)
+        insert_missing(table, batch.rows, F.col("window_start"))
 
     return StreamJob(warehouse, [CLOSED_MINUTES], counts, process)
 
@@ -121,24 +119,9 @@ def velocity_job(warehouse: Warehouse, events: DataFrame, minutes: int = 5, min_
 
     def process(batch: MicroBatch) -> None:
         new = first_sightings(log, batch)
-        earliest_start = shifted("event_ts", -(minutes - 1) * MINUTE)
-        hours = F.sequence(floor_to(earliest_start, HOUR), "event_ts", F.expr("INTERVAL 1 HOUR"))
-        touched = new.select("account_id", F.explode(hours).alias("hour")).distinct()
-        days = {day + timedelta(days=offset) for day in log.days_of(new) for offset in (-1, 0, 1)}
-        busy = (
-            log.read(days)
-            .select("account_id", "amount", F.window("event_ts", f"{minutes} minutes", "1 minute"))
-            .selectExpr("account_id", "amount", "window.start AS window_start", "window.end AS window_end")
-            .withColumn("hour", floor_to("window_start", HOUR))
-            .join(touched, ["account_id", "hour"], "left_semi")
-            .groupBy("account_id", "hour", *_WINDOW_COLUMNS)
-            .agg(
-                F.count("*").alias("event_count"),
-                F.sum("amount").alias("total_amount"),
-                F.max("amount").alias("max_amount"),
-            )
-            .where(F.col("event_count") >= min_events)
-        )
+        touched = _by_starting_hour(new, minutes).select("account_id", "hour").distinct()
+        logged = _by_starting_hour(log.read(with_neighbours(log.days_of(new))), minutes)
+        busy = _busy_windows(logged.join(touched, ["account_id", "hour"], "semi"), minutes, min_events)
         upsert(table, busy, F.struct("account_id", "window_start"), key_fixes_day=True)
 
     return StreamJob(warehouse, outputs, events.where(F.col("account_id").isNotNull()), process)
@@ -161,3 +144,31 @@ def lateness_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         upsert(warehouse.table(LATENESS), batch.rows, F.col("ingest_hour"))
 
     return StreamJob(warehouse, [LATENESS], hourly, process, output_mode="update")
+
+
+def _by_starting_hour(events: DataFrame, minutes: int) -> DataFrame:
+    """Each event once for every ``hour`` in which one of its sliding windows starts."""
+    first_hour = floor_to(shifted("event_ts", -(minutes - 1) * MINUTE), HOUR)
+    hours = F.sequence(F.unix_micros(first_hour), F.unix_micros("event_ts"), F.lit(HOUR))
+    return events.withColumn("hour", F.explode(hours))
+
+
+def _busy_windows(events: DataFrame, minutes: int, min_events: int) -> DataFrame:
+    """Sum up minutes first, and make windows only in the hours that could fill one."""
+    panes = events.groupBy("account_id", "hour", floor_to("event_ts", MINUTE).alias("minute")).agg(
+        F.count("*").alias("count"), F.sum("amount").alias("sum"), F.max("amount").alias("max")
+    )
+    return (
+        panes.withColumn("in_hour", F.sum("count").over(Window.partitionBy("account_id", "hour")))
+        .where(F.col("in_hour") >= min_events)
+        .withColumn("window", F.window("minute", f"{minutes} minutes", "1 minute"))
+        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        .where(F.unix_micros(floor_to("window_start", HOUR)) == F.col("hour"))
+        .groupBy("account_id", "hour", *_WINDOW_COLUMNS)
+        .agg(
+            F.sum("count").alias("event_count"),
+            F.sum("sum").alias("total_amount"),
+            F.max("max").alias("max_amount"),
+        )
+        .where(F.col("event_count") >= min_events)
+    )
