@@ -16,8 +16,9 @@ from tellerlake.sources.scratch import materialize
 def change_log(customers: DataFrame) -> DataFrame:
     """One row for each field that differs between two successive versions of a customer."""
     audited = DIM_CUSTOMER.attributes
-    versions = dated_versions(customers, CUSTOMERS, audited)
-    compared = Timeline.over(["customer_id"], customers).with_previous(versions, "updated_at", audited)
+    timeline = Timeline.over(["customer_id"], customers)
+    versions = dated_versions(timeline.gather(customers), CUSTOMERS, audited)
+    compared = timeline.with_previous(versions, "updated_at", audited)
     changes = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -9,7 +9,7 @@ from tellerlake.functions.postings import is_debit
 from tellerlake.functions.text import tidy_upper
 from tellerlake.operators.latest import dated_versions
 from tellerlake.operators.periods import fill_gaps
-from tellerlake.operators.ranks import ceil_div, log_bucket, values_at_ranks
+from tellerlake.operators.ranks import ceil_div, log_bucket, lowest_rows, values_at_ranks
 from tellerlake.operators.timeline import Timeline
 from tellerlake.schemas import TRANSACTIONS
 from tellerlake.sources.scratch import materialize
@@ -83,14 +83,14 @@ def top_merchants(fact: DataFrame, places: int = 10) -> DataFrame:
 
 def status_transitions(transactions: DataFrame) -> DataFrame:
     """How often transactions move from one status to another per channel, and how long it takes."""
-    versions = dated_versions(transactions, TRANSACTIONS, ["channel", "status"])
+    timeline = Timeline.over(["transaction_id"], transactions)
+    versions = dated_versions(timeline.gather(transactions), TRANSACTIONS, ["channel", "status"])
     transition = F.struct(
         "channel", F.col("previous.status").alias("from_status"), F.col("status").alias("to_status")
     )
     micros = F.unix_micros("updated_at") - F.unix_micros("previous.updated_at")
     moves = materialize(
-        Timeline.over(["transaction_id"], transactions)
-        .with_previous(versions, "updated_at", ["status"])
+        timeline.with_previous(versions, "updated_at", ["status"])
         .where("previous IS NOT NULL AND status IS DISTINCT FROM previous.status")
         .select(transition.alias("transition"), micros.alias("micros"))
     )
@@ -120,14 +120,13 @@ def audit_sample(fact: DataFrame, one_in: int = 100) -> DataFrame:
     Those with the lowest SHA-256 of their id are drawn, so an auditor can draw them again.
     The weights add up to the number of transactions.
     """
-    rows = fact.select("transaction_id", utc_month("transaction_ts").alias("month_start"), "channel", "amount")
+    month = utc_month("transaction_ts").alias("month_start")
+    rows = fact.select("transaction_id", month, "channel", "amount")
     certain = rows.where(is_high_value()).withColumns({"reason": F.lit("HIGH_VALUE"), "weight": F.lit(1.0)})
-    others = rows.where(~is_high_value() | F.col("amount").isNull()).withColumns(
-        {"stratum": F.struct("month_start", "channel"), "digest": F.sha2("transaction_id", 256)}
-    )
+    others = rows.where(~is_high_value() | F.col("amount").isNull())
+    digest = F.sha2("transaction_id", 256)
     # The cutoff is a low digest, and a logarithmic scale is finest there.
-    bucket = log_bucket(F.conv(F.substring("digest", 1, 12), 16, 10))
-    cutoffs = values_at_ranks(others, ["stratum"], F.col("digest"), bucket, lambda n: [ceil_div(n, one_in)])
+    bucket = log_bucket(F.conv(F.substring(digest, 1, 6), 16, 10))
+    drawn = lowest_rows(others, ["month_start", "channel"], digest, bucket, lambda n: ceil_div(n, one_in))
     weight = F.col("size") / ceil_div(F.col("size"), one_in)
-    drawn = others.join(materialize(cutoffs), "stratum").where(F.col("digest") <= F.col("values")[0])
     return certain.union(drawn.select(*rows.columns, F.lit("SAMPLED"), weight))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.clock import DAY, MINUTE, shifted, utc_date
 from tellerlake.functions.money import HIGH_VALUE, compare_multiples, is_high_value, parse_money
 from tellerlake.functions.postings import is_credit, is_debit, is_posted
+from tellerlake.operators.as_of import AsOfJoin
 from tellerlake.operators.latest import dated_versions, latest_rows
 from tellerlake.operators.timeline import Fold, Timeline
 from tellerlake.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
@@ -32,7 +33,7 @@ def velocity_bursts(fact: DataFrame, span: int = 10 * MINUTE, min_transactions:
 
 
 def split_amounts(fact: DataFrame, threshold: int = HIGH_VALUE) -> DataFrame:
-    """Days on which an account passes the threshold by amounts that are over half of it but under it."""
+    """Days on which an account passes the threshold by amounts between half of it and all of it."""
     just_under = is_high_value(threshold // 2) & ~is_high_value(threshold)
     return (
         fact.dropna(subset=["account_id", "transaction_ts"])
@@ -70,16 +71,16 @@ def pass_through(fact: DataFrame, span: int = DAY, min_percent: int = 90) -> Dat
     credits = entries.where(is_credit() & is_high_value())
     # Such credits are rare, so most debits can be set aside before any sorting.
     days = F.explode(F.sequence("day", utc_date(shifted("transaction_ts", span))))
-    watched = credits.select("account_id", days.alias("day")).distinct()
+    watched = materialize(credits.select("account_id", days.alias("day")).distinct())
     debits = entries.where(is_debit() & (F.col("amount") > 0)).join(watched, ["account_id", "day"], "semi")
-    entries = credits.unionByName(debits).select(*_ENTRY, is_debit().alias("is_debit"))
+    entries = materialize(credits.unionByName(debits).select(*_ENTRY, is_debit().alias("is_debit")))
     debit = F.col("is_debit")
     # A credit is placed at the end of its span, from where it looks back to just after itself.
     position = F.unix_micros("transaction_ts") + F.when(debit, 0).otherwise(span)
     sums = {"debit_count": debit.cast("int"), "debit_amount": F.when(debit, F.col("amount"))}
     last_debit = {"last_debit_ts": Fold(F.max, F.when(debit, F.col("transaction_ts")))}
     return (
-        Timeline.over(["account_id"], fact)
+        Timeline.over(["account_id"], entries)
         .trailing(entries, position, span - 1, sums, folds=last_debit)
         .where(~debit & (compare_multiples(F.col("debit_amount"), 100, F.col("amount"), min_percent) >= 0))
         .drop("is_debit")
@@ -114,13 +115,13 @@ def restricted_activity(transactions: DataFrame, accounts: DataFrame, customers:
     account_states = dated_versions(accounts, ACCOUNTS, ["customer_id", "status"])
     # Stored, because which owners are hot shows only now.
     owned = materialize(
-        Timeline.over(["account_id"], transactions, accounts)
-        .as_of(entries, "transaction_ts", account_states, "updated_at", ["customer_id", "status"])
+        AsOfJoin.on("account_id", transactions, accounts)
+        .attach(entries, "transaction_ts", account_states, "updated_at", ["customer_id", "status"])
         .withColumnRenamed("status", "account_status")
     )
     owner_states = dated_versions(customers, CUSTOMERS, ["kyc_status"])
     return (
-        Timeline.over(["customer_id"], owned, customers)
-        .as_of(owned, "transaction_ts", owner_states, "updated_at", ["kyc_status"])
+        AsOfJoin.on("customer_id", owned, customers)
+        .attach(owned, "transaction_ts", owner_states, "updated_at", ["kyc_status"])
         .where("account_status = 'CLOSED' OR kyc_status = 'REJECTED'")
     )

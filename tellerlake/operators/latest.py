@@ -1,12 +1,13 @@
 """Choosing one whole row per key.
 
-The choice is an aggregate, not a window, so every task sends on at most one row per key however
-often the key repeats. Nulls rank lowest, and text ranks by code point.
+Spark plans "row number 1" as a limit on both sides of the shuffle (``WindowGroupLimit``), so
+every task sends on at most one row per key however often the key repeats. Nulls rank lowest, and
+text ranks by code point.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.schemas import SourceTable
@@ -15,18 +16,19 @@ Keys = Sequence[Column | str]
 
 
 def greatest_per_key(rows: DataFrame, keys: Keys, order: Sequence[str]) -> DataFrame:
-    """The keys and the ``order`` columns of the row that ranks highest by them."""
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row")).transform(_unpack)
+    """Each key's row that ranks highest by the ``order`` columns, which must settle every tie."""
+    return _first_per_key(rows, keys, [F.desc_nulls_last(name) for name in order])
 
 
 def least_per_key(rows: DataFrame, keys: Keys, order: Sequence[str]) -> DataFrame:
-    """The keys and the ``order`` columns of the row that ranks lowest by them."""
-    return rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_row")).transform(_unpack)
+    """Each key's row that ranks lowest by the ``order`` columns, which must settle every tie."""
+    return _first_per_key(rows, keys, [F.asc_nulls_first(name) for name in order])
 
 
 def version_order(source: SourceTable, keys: Sequence[str] = (), watermark: str = "updated_at") -> list[str]:
     """What ranks the versions of a key: the watermark, then the other columns in table order."""
-    return [name for name in dict.fromkeys([watermark, *source.columns]) if name not in (keys or [source.key])]
+    ranking = dict.fromkeys([watermark, *source.columns])
+    return [name for name in ranking if name not in (keys or [source.key])]
 
 
 def latest_rows(
@@ -56,5 +58,6 @@ def dated_versions(
     return latest_rows(dated, source, columns, keys=[source.key, "updated_at"])
 
 
-def _unpack(chosen: DataFrame) -> DataFrame:
-    return chosen.select("*", "_row.*").drop("_row")
+def _first_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -1,5 +1,8 @@
 """Merging rows into a stored table in one commit, rewriting only the partitions that lose a row.
 
+A merge first reads just the stored keys, to find the rows that are affected. Whole rows are then
+read only on the days of those.
+
 Incoming and stored rows must each be unique by ``key``. For several columns pass a struct, in
 which null equals null. If equal keys always fall on the same day, ``key_fixes_day`` confines the
 search for stored rows to the days of the incoming ones.
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.sources.scratch import cached
-from tellerlake.sources.table import Day, Marks, Staged, Table
+from tellerlake.sources.table import Day, Marks, Staged, Table, is_among
 
 # From the incoming rows, the stored rows that share a key with one, and the key: what to write.
 Resolver = Callable[[DataFrame, DataFrame, Column], DataFrame]
@@ -28,8 +31,9 @@ def upsert(
 ) -> MergeCounts:
     """Add the rows, replacing stored rows of the same key."""
     incoming = table.stage(rows)
-    updated = _displace(table, incoming, key, incoming.days if key_fixes_day else None, marks)
-    return MergeCounts(inserted=incoming.read().count() - updated, updated=updated)
+    stored = _stored_keys(table, key, incoming.days if key_fixes_day else None)
+    updated = _displace(table, incoming, stored, key, marks)
+    return MergeCounts(inserted=incoming.rows.count() - updated, updated=updated)
 
 
 def insert_missing(table: Table, rows: DataFrame, key: Column, marks: Marks | None = None) -> None:
@@ -56,9 +60,12 @@ def merge(
         table.append(rows, marks)
         return
     with cached(rows) as rows:
-        days = table.days_of(rows if key_fixes_day else with_keys_of(table.read(), rows, key))
-        changes = resolve(rows, with_keys_of(table.read(days), rows, key), key)
-        _displace(table, table.stage(changes), key, days, marks)
+        # Filling the cache first also tells Spark the size of the batch, for the joins below.
+        days = table.days_of(rows)
+        stored = _stored_keys(table, key, days if key_fixes_day else None)
+        with cached(stored.join(_keys(rows, key), "_key", "semi")) as matched:
+            rivals = _filter(table.read(_days(matched)), matched, key, "semi")
+            _displace(table, table.stage(resolve(rows, rivals, key)), matched, key, marks)
 
 
 def swap_rows(
@@ -95,30 +102,42 @@ def fields(row: Column, names: Sequence[str]) -> Column:
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
     """The rows whose key occurs among the others."""
-    return _filter_by_keys(rows, others, key, "semi")
+    return _filter(rows, _keys(others, key), key, "semi")
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
     """The rows whose key doesn't occur among the others."""
-    return _filter_by_keys(rows, others, key, "anti")
+    return _filter(rows, _keys(others, key), key, "anti")
+
+
+def _keys(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(key.alias("_key"))
+
+
+def _stored_keys(table: Table, key: Column, days: Collection[Day] | None) -> DataFrame:
+    return table.read(days).select(key.alias("_key"), table.day().alias("_day"))
+
+
+def _days(stored_keys: DataFrame) -> set[Day]:
+    return {day for (day,) in stored_keys.select("_day").distinct().collect()}
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Column, how: str) -> DataFrame:
-    return rows.withColumn("_key", key).join(others.select(key.alias("_key")), "_key", how).drop("_key")
+def _filter(rows: DataFrame, keys: DataFrame, key: Column, how: str) -> DataFrame:
+    return rows.withColumn("_key", key).join(keys, "_key", how).drop("_key")
 
 
-def _displace(
-    table: Table, incoming: Staged, key: Column, days: Collection[Day] | None, marks: Marks | None
-) -> int:
-    """Commit the staged rows in place of those with their keys on ``days``, and count the latter.
+def _displace(table: Table, incoming: Staged, stored_keys: DataFrame, key: Column, marks: Marks | None) -> int:
+    """Commit the staged rows in place of the stored ones with their keys, and count the latter.
 
     Staging first means that the rows are computed once, and that only their keys are read again.
     """
     losses, parts = {}, [incoming]
     if incoming.days and not table.is_blank():
-        rows = incoming.read()
-        losses = dict(with_keys_of(table.read(days), rows, key).groupBy(table.day()).count().collect())
-        if losses:
-            parts.append(table.stage(without_keys_of(table.read(losses), rows, key)))
+        with cached(stored_keys.join(_keys(incoming.rows, key), "_key", "semi")) as lost:
+            losses = dict(lost.groupBy("_day").count().collect())
+            sizes = dict(table.read(losses).groupBy(table.day()).count().collect())
+            if thinned := {day for day in losses if losses[day] < sizes[day]}:
+                gone = lost.where(is_among(F.col("_day"), thinned))
+                parts.append(table.stage(_filter(table.read(thinned), gone, key, "anti")))
     table.commit(parts, losses, marks)
     return sum(losses.values())

@@ -1,8 +1,8 @@
-"""Joining rows to the dimension version that was valid at their time.
+"""Which version of a dimension was valid when.
 
 A range join would pair every row of a key with every version of it. Here the versions, which
-may overlap or leave gaps, first become steps ("from this instant on, this version or none"),
-and the rows then take an as-of join to those.
+may overlap or leave gaps, become steps instead: "from this instant on, this version or none".
+Rows can then take an as-of join to those.
 """
 
 from collections.abc import Mapping
@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.as_of import AsOfJoin
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.operators.timeline import Timeline
 from tellerlake.schemas import Dimension
@@ -19,18 +20,11 @@ from tellerlake.sources.scratch import materialize
 _ORIGIN = 2**60
 
 
-def join_valid_version(
-    rows: DataFrame,
-    time: str,
-    versions: DataFrame,
-    dimension: Dimension,
-    columns: Mapping[str, str],
-    timeline: Timeline,
-) -> DataFrame:
-    """Add the surrogate key and ``columns`` (new name: attribute) of the valid version, or nulls.
+def validity_steps(versions: DataFrame, dimension: Dimension, columns: Mapping[str, str]) -> DataFrame:
+    """Per id and ``step_ts``, the surrogate key and ``columns`` (new name: attribute) valid from then.
 
-    Among several valid versions the one that started last wins, then the greatest surrogate key.
-    ``timeline`` groups by the dimension's key and knows which ids are hot among the rows.
+    They are null in a gap. Among several valid versions the one that started last wins, then the
+    greatest surrogate key.
     """
     added = [dimension.surrogate_key, *columns]
     renamed = [F.col(attribute).alias(name) for name, attribute in columns.items()]
@@ -45,7 +39,7 @@ def join_valid_version(
         F.timestamp_micros(F.col("instant") - _ORIGIN).alias("step_ts"),
         *(f"version.{name}" for name in added),
     )
-    return timeline.as_of(rows, time, materialize(steps), "step_ts", added)
+    return materialize(steps)
 
 
 def _steps(spans: DataFrame, key: str) -> DataFrame:
@@ -72,7 +66,6 @@ def _steps(spans: DataFrame, key: str) -> DataFrame:
         .withColumn("half", F.expr("shiftright(instant, level - 1)"))
     )
     position = F.expr("IF(half % 2 = 0, instant, -instant)")
-    answers = Timeline((key, "level", "half"), hot).greatest_so_far(
-        questions, position, halves, F.col("reach"), "version"
-    )
+    by_half = AsOfJoin(Timeline((key, "level", "half"), hot), crowded=HotKeys(hot.keys))
+    answers = by_half.greatest_so_far(questions, position, halves, F.col("reach"), "version")
     return answers.groupBy(key, "instant").agg(F.max("version").alias("version"))

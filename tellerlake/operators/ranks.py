@@ -31,18 +31,8 @@ def values_at_ranks(
     shows the bucket that holds each rank; a second looks at the distinct values of those alone.
     """
     cells = rows.select(F.struct(*groups).alias("group"), bucket.alias("bucket"), value.alias("value"))
-    wanted = F.array(*ranks(F.col("size")))
-    targets = materialize(
-        cells.groupBy("group", "bucket")
-        .count()
-        .withColumn("size", F.sum("count").over(Window.partitionBy("group")))
-        .transform(_with_rows_before, ["group"], "bucket")
-        .select("*", F.posexplode(wanted).alias("slot", "rank"))
-        .transform(_holding_rank)
-        .select("group", "bucket", "size", "slot", "rank")
-    )
     found = (
-        cells.join(targets, ["group", "bucket"])
+        cells.join(_locate_ranks(cells, ranks), ["group", "bucket"])
         .groupBy("group", "size", "slot", "rank", "value")
         .count()
         .transform(_with_rows_before, ["group", "slot"], "value")
@@ -52,6 +42,39 @@ def values_at_ranks(
     return found.groupBy("group", "size").agg(in_order.alias("values")).select("group.*", "size", "values")
 
 
+def lowest_rows(
+    rows: DataFrame, groups: Sequence[str], value: Column, bucket: Column, quota: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``quota(size)`` rows of each group with the lowest unique ``value``, and its ``size``.
+
+    Buckets below the one in which the quota runs out are taken whole, so a group is never ranked
+    in one task however large its quota is.
+    """
+    cells = rows.withColumns({"group": F.struct(*groups), "bucket": bucket, "value": value})
+    cutoffs = _locate_ranks(cells, lambda size: [quota(size)]).withColumnRenamed("bucket", "last_bucket")
+    place = F.row_number().over(Window.partitionBy("group", "bucket").orderBy("value"))
+    return (
+        cells.join(cutoffs, "group")
+        .where("bucket <= last_bucket")
+        .withColumn("place", place)
+        .where("bucket < last_bucket OR place <= rank")
+        .select(*rows.columns, "size")
+    )
+
+
+def _locate_ranks(cells: DataFrame, ranks: Callable[[Column], Sequence[Column]]) -> DataFrame:
+    """Per group and ``slot`` of the ranks: the bucket that holds it, and its ``rank`` in there."""
+    return materialize(
+        cells.groupBy("group", "bucket")
+        .count()
+        .withColumn("size", F.sum("count").over(Window.partitionBy("group")))
+        .transform(_with_rows_before, ["group"], "bucket")
+        .select("*", F.posexplode(F.array(*ranks(F.col("size")))).alias("slot", "rank"))
+        .transform(_holding_rank)
+        .select("group", "bucket", "size", "slot", "rank")
+    )
+
+
 def _with_rows_before(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(order))
     return counts.withColumn("before", so_far - F.col("count"))

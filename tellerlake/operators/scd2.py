@@ -29,31 +29,33 @@ IMMEDIATE = MergePolicy(nulls_count=True, successor_in_same_run=True)
 DEFERRED = MergePolicy(nulls_count=False, successor_in_same_run=False)
 
 
-def dimension_changes(
+def merge_versions(
     stored: DataFrame,
     latest: DataFrame,
     dimension: Dimension,
     run_ts: datetime,
     policy: MergePolicy = IMMEDIATE,
 ) -> DataFrame:
-    """The rows that a merge at ``run_ts`` writes: the versions it closes and those it opens.
+    """The dimension after a merge at ``run_ts``, which closes changed versions and opens new ones.
 
     ``latest`` has one row per id. Ids that are missing from it are left alone.
     """
     key, now = dimension.key, F.lit(run_ts)
-    current = stored.where("is_current")
+    latest = latest.where(F.col(key).isNotNull())
     incoming = latest.select(key, F.struct(*dimension.tracked).alias("incoming"))
-    compared = lookup(current, incoming, HotKeys.find(current, key), [dimension.surrogate_key], "inner")
-    changed = _differs(dimension, "incoming", policy.nulls_count)
-    closed = compared.where(changed).withColumns({"effective_end_ts": now, "is_current": F.lit(False)})
+    current = stored.where("is_current")
+    compared = lookup(current, incoming, HotKeys.find(current, key), [dimension.surrogate_key])
+    changed = F.col("incoming").isNotNull() & _differs(dimension, "incoming", policy.nulls_count)
+    end = F.when(changed, now).otherwise(F.col("effective_end_ts"))
+    judged = compared.withColumns({"effective_end_ts": end, "is_current": ~changed})
 
-    standing = compared.where(~changed) if policy.successor_in_same_run else current
+    standing = judged.where("is_current") if policy.successor_in_same_run else current
     opened = latest.join(standing.select(key).distinct(), key, "anti")
     opened = _with_surrogate_keys(opened, stored, dimension, now).withColumns(
         {"effective_start_ts": now, "effective_end_ts": F.lit(END_OF_TIME), "is_current": F.lit(True)}
     )
-    columns = list(dimension.table.columns)
-    return closed.select(columns).union(opened.select(columns))
+    parts = (stored.where("NOT is_current"), judged, opened)
+    return reduce(DataFrame.union, (part.select(*dimension.table.columns) for part in parts))
 
 
 def build_history(versions: DataFrame, dimension: Dimension, timeline: Timeline | None = None) -> DataFrame:
@@ -62,7 +64,7 @@ def build_history(versions: DataFrame, dimension: Dimension, timeline: Timeline
     An id's first version opens a row, and so does each that changes a tracked column.
     """
     timeline = timeline or Timeline.over([dimension.key], versions)
-    ordered = dated_versions(versions, dimension.source, dimension.attributes)
+    ordered = dated_versions(timeline.gather(versions), dimension.source, dimension.attributes)
     compared = timeline.with_previous(ordered, "updated_at", dimension.tracked)
     openings = compared.where(F.col("previous").isNull() | _differs(dimension, "previous", True))
     return (
@@ -83,9 +85,9 @@ def repair_intervals(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
     Of versions that start together the longest stays, and each version ends where the next starts.
     """
-    order = ["effective_end_ts", dimension.surrogate_key, *dimension.attributes]
-    kept = greatest_per_key(stored, [dimension.key, "effective_start_ts"], order)
     timeline = Timeline.over([dimension.key], stored)
+    order = ["effective_end_ts", dimension.surrogate_key]
+    kept = greatest_per_key(timeline.gather(stored), [dimension.key, "effective_start_ts"], order)
     is_open = F.col("next_start").isNull() & (F.col("effective_end_ts") == F.lit(END_OF_TIME))
     return (
         timeline.with_next_time(kept, "effective_start_ts", "next_start")
@@ -98,7 +100,7 @@ def repair_intervals(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 def current_versions(stored: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
     """Some attributes of each id's current version; of the newest, should it have several."""
-    order = ["effective_start_ts", dimension.surrogate_key, *attributes]
+    order = ["effective_start_ts", dimension.surrogate_key]
     newest = greatest_per_key(stored.where("is_current"), [dimension.key], order)
     return newest.select(dimension.key, *attributes)
 

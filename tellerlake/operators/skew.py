@@ -1,7 +1,7 @@
 """Finding keys that are too large for one task, and joining on them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,35 +13,56 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 # Only the heaviest keys are spread. Each of the others then holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_SALTS = 4096
+
+# More salts than tasks, or hashing would leave some tasks with several and some with none.
+_MAX_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the heaviest values of ``keys``.
+    """The heaviest values of ``keys``, by their hash, each with the number of salts it needs.
 
     They decide only where rows are processed. Results are the same for any set of hot keys.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
         """Estimate the hot keys from a sample. Pass a table that is cheap to scan."""
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        sample = rows.select(*keys).sample(fraction=fraction, seed=0)
-        heavy = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= threshold * fraction)
+        settings = rows.sparkSession.conf
+        threshold = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        sampled = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
+        sample = rows.select(*keys).sample(fraction=sampled / threshold, seed=0)
+        heavy = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sampled)
         heaviest = heavy.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-        return cls(keys, tuple(sorted(key_hash for key_hash, _ in heaviest)))
+        most = _MAX_SALTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+        return cls(keys, {key_hash: min(2 * count // sampled, most) for key_hash, count in heaviest})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
+
+    def without(self, others: "HotKeys") -> "HotKeys":
+        """The keys that are hot here but not among the others."""
+        return HotKeys(self.keys, {key: n for key, n in self.salts.items() if key not in others.salts})
 
     def contain_row(self) -> Column:
         """Whether the row's key is hot."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.salts)
+
+    def salt(
+        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[Column | str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Both sides of a join with ``_salt`` as a further key.
+
+        Rows with a hot key are dealt to its salts by the hash of ``spread_by``. Only the table's
+        rows of those keys are copied to meet them.
+        """
+        pairs = ", ".join(f"{key_hash}L, {salts}" for key_hash, salts in self.salts.items())
+        salts = F.when(self.contain_row(), F.expr(f"map({pairs})")[F.xxhash64(*self.keys)]).otherwise(1)
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+        return dealt, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def lookup(
@@ -50,14 +71,9 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key, salting the hot keys.
 
     Spark's own skew handling doesn't apply when the table is an aggregate on the join key,
-    which is the usual case here. Rows with a hot key are dealt to all tasks by the hash of
-    ``spread_by``, and only the table's hot rows are copied to meet them.
+    which is the usual case here.
     """
     if not hot:
         return rows.join(table, list(hot.keys), how)
-    # More salts than tasks, or hashing would leave some tasks with several and some with none.
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    salt = F.when(hot.contain_row(), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(hot.contain_row(), salts - 1).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(copies))
-    return rows.withColumn("_salt", salt).join(copied, [*hot.keys, "_salt"], how).drop("_salt")
+    dealt, copied = hot.salt(rows, table, spread_by)
+    return dealt.join(copied, [*hot.keys, "_salt"], how).drop("_salt")

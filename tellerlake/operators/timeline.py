@@ -1,4 +1,4 @@
-"""Ordered work per key: running totals, neighbours, trailing spans and as-of joins.
+"""Ordered work per key: running totals, neighbours and trailing spans.
 
 A window partitioned by key puts all rows of a key in one task. Here a hot key is cut into
 slices of time instead. Each slice is aggregated to one row, those few rows are accumulated, and
@@ -40,6 +40,10 @@ class Timeline:
         rows = reduce(DataFrame.union, (table.select(*keys) for table in tables))
         return cls(tuple(keys), HotKeys.find(rows, *keys))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows together unless one is hot, so that the next steps share a shuffle."""
+        return rows if self.hot else rows.repartition(*self.keys)
+
     def running(
         self,
         rows: DataFrame,
@@ -109,36 +113,6 @@ class Timeline:
         totals = self.running(both, F.col("_at"), accumulated, exclusive=exclusive)
         return totals.where(~F.col("_leaving")).drop("_at", "_leaving")
 
-    def greatest_so_far(
-        self, rows: DataFrame, position: Column, others: DataFrame, other_position: Column, name: str
-    ) -> DataFrame:
-        """Add the greatest ``name`` among the key's ``others`` at or before the row's position."""
-        asking = rows.withColumns({"_at": position, "_asks": F.lit(True)})
-        telling = others.select(
-            *self.keys, name, other_position.alias("_at"), F.lit(False).alias("_asks")
-        )
-        both = asking.unionByName(telling, allowMissingColumns=True)
-        answered = self.running(both, F.col("_at"), {name: Fold(F.max, F.col(name))}, ["_asks"])
-        return answered.where("_asks").drop("_at", "_asks")
-
-    def as_of(
-        self,
-        rows: DataFrame,
-        time: str,
-        states: DataFrame,
-        state_time: str,
-        columns: Sequence[str],
-    ) -> DataFrame:
-        """Add the columns of the key's last state at or before the row's time; null without one.
-
-        States need a key and a time. Among simultaneous ones the greatest by ``columns`` counts.
-        """
-        states = states.withColumn("_state", F.struct(state_time, *columns))
-        joined = self.greatest_so_far(
-            rows, F.unix_micros(time), states, F.unix_micros(state_time), "_state"
-        )
-        return joined.select(*rows.columns, *(f"_state.{name}" for name in columns))
-
     def _sliced(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """The rows with their slice, and an opening row just before each slice of a hot key."""
         is_hot = self.hot.contain_row()

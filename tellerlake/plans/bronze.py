@@ -113,6 +113,6 @@ class BronzeLoader:
     def _append(self, target: Table, source: SourceTable, latest: DataFrame, marks: Marks) -> int:
         stamped = latest.withColumn("bronze_load_ts", F.lit(self.run_ts))
         if self.screen is None:
-            return target.append(stamped, marks).read().count()
+            return target.append(stamped, marks).rows.count()
         with cached(stamped) as stamped:
-            return target.append(self.screen(source, stamped), marks).read().count()
+            return target.append(self.screen(source, stamped), marks).rows.count()

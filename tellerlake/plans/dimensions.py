@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.operators import scd2
 from tellerlake.operators.latest import latest_rows
-from tellerlake.operators.merge import MergeCounts, upsert
+from tellerlake.operators.merge import MergeCounts
 from tellerlake.schemas import Dimension
 from tellerlake.sources.warehouse import Warehouse
 
@@ -19,11 +19,15 @@ def merge_dimension(
     run_ts: datetime,
     policy: scd2.MergePolicy = scd2.IMMEDIATE,
 ) -> MergeCounts:
-    """Merge each id's latest source version in. Closes and inserts become visible together."""
+    """Merge each id's latest source version in. Closes and inserts become visible together.
+
+    The versions that close started on all sorts of days, so the dimension is written anew in one
+    pass rather than partition by partition.
+    """
     table = warehouse.table(dimension.table)
-    latest = latest_rows(versions, dimension.source, dimension.attributes)
-    changes = scd2.dimension_changes(table.read(), latest, dimension, run_ts, policy)
-    return upsert(table, changes, F.col(dimension.surrogate_key), key_fixes_day=True)
+    stored, latest = table.read(), latest_rows(versions, dimension.source, dimension.attributes)
+    merged = table.replace_all(scd2.merge_versions(stored, latest, dimension, run_ts, policy)).rows
+    return _growth(stored, merged)
 
 
 def backfill_history(warehouse: Warehouse, dimension: Dimension, versions: DataFrame) -> None:
@@ -35,3 +39,10 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
     """Replace the dimension with one that has no doubled versions, gaps or overlaps."""
     table = warehouse.table(dimension.table)
     table.replace_all(scd2.repair_intervals(table.read(), dimension))
+
+
+def _growth(before: DataFrame, after: DataFrame) -> MergeCounts:
+    """How many more versions there are, and how many more closed ones."""
+    signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+    gained = dict(signed.groupBy("is_current").sum("sign").collect())
+    return MergeCounts(inserted=sum(gained.values()), updated=gained.get(False, 0))

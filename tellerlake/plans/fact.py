@@ -1,17 +1,19 @@
 """Silver's transaction fact, which unites the core system's transactions with streamed events."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import run_date
 from tellerlake.functions.money import is_readable, parse_money
+from tellerlake.operators.as_of import AsOfJoin
 from tellerlake.operators.latest import latest_rows, version_order
 from tellerlake.operators.merge import MergeCounts, insert_missing, upsert
-from tellerlake.operators.point_in_time import join_valid_version
+from tellerlake.operators.point_in_time import validity_steps
 from tellerlake.operators.skew import HotKeys, lookup
-from tellerlake.operators.timeline import Timeline
 from tellerlake.schemas import (
     ACCOUNTS,
     DIM_ACCOUNT,
@@ -141,10 +143,11 @@ def with_valid_versions(fact: DataFrame, dim_account: DataFrame, dim_customer: D
         (dim_account, DIM_ACCOUNT, {"account_type": "account_type", "account_status": "status"}),
         (dim_customer, DIM_CUSTOMER, {"kyc_status": "kyc_status"}),
     ]
+    all_steps = in_parallel(fact.sparkSession, [partial(validity_steps, *request) for request in wanted])
     rows = fact.where(F.col("transaction_ts").isNotNull())
-    for versions, dimension, columns in wanted:
-        timeline = Timeline.over([dimension.key], fact, versions)
-        rows = join_valid_version(rows, "transaction_ts", versions, dimension, columns, timeline)
+    for steps in all_steps:
+        key, step_ts, *added = steps.columns
+        rows = AsOfJoin.on(key, fact, steps).attach(rows, "transaction_ts", steps, step_ts, added)
     return rows.unionByName(fact.where(F.col("transaction_ts").isNull()), allowMissingColumns=True)
 
 

@@ -114,7 +114,7 @@ def run_gold(warehouse: Warehouse, day: date) -> None:
 
 def publish_snapshot(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, day: date) -> DataFrame:
     """Make the rows the mart's snapshot of that day, even if there are none; return it as stored."""
-    return warehouse.table(mart).replace_days(rows, [day]).read()
+    return warehouse.table(mart).replace_days(rows, [day]).rows
 
 
 def publish_summary(warehouse: Warehouse) -> None:

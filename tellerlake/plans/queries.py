@@ -181,7 +181,7 @@ def silver_layer_run(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_
     warehouse = Extract(spark, data_dir).warehouse(*bronze, BRONZE_EVENTS, *_SILVER)
     report = []
     for run_no in (1, 2):
-        counts = run_silver(warehouse, run_ts + timedelta(days=run_no - 1), DEFERRED)
+        counts = run_silver(warehouse, run_ts + timedelta(days=run_no - 1), DEFERRED, incremental=False)
         report += [(run_no, spec.name, *counts[spec.name], warehouse.read(spec).count()) for spec in _SILVER]
     columns = {
         "run_no": "int",

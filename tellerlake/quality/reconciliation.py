@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.money import CORE_MONEY, MONEY, parse_money
 from tellerlake.functions.postings import signed_amount
+from tellerlake.operators.as_of import AsOfJoin
 from tellerlake.operators.latest import dated_versions, greatest_per_key, latest_rows
-from tellerlake.operators.timeline import Fold, Timeline
 from tellerlake.plans.fact import booked_transactions
 from tellerlake.schemas import ACCOUNTS, EVENT_FIELDS, TRANSACTIONS
 
@@ -42,35 +42,34 @@ def batch_against_stream(transactions: DataFrame, events: DataFrame) -> DataFram
 def unexplained_balance_changes(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """The spans between two known balances over which successful transactions don't add up.
 
-    Balances and postings are laid on one timeline. What was posted between two balances is then
-    the difference of the running totals at each, and no range join is needed.
+    Each posting looks up the last balance before it and is summed under that, so no range join
+    is needed.
     """
-    balances = dated_versions(accounts, ACCOUNTS, ["balance"]).select(
-        "account_id", F.col("updated_at").alias("ts"), parse_money("balance", CORE_MONEY).alias("balance")
+    join = AsOfJoin.on("account_id", transactions, accounts)
+    balances = (
+        dated_versions(join.timeline.gather(accounts), ACCOUNTS, ["balance"])
+        .select("account_id", "updated_at", parse_money("balance", CORE_MONEY).alias("balance"))
+        .dropna()
     )
-    booked = ["account_id", "transaction_type", "amount", "transaction_ts", "status"]
-    postings = (
-        latest_rows(transactions, TRANSACTIONS, booked)
-        .where(F.col("status") == "SUCCESS")
-        .withColumn("amount", parse_money("amount", CORE_MONEY))
-        .select("account_id", F.col("transaction_ts").alias("ts"), signed_amount().alias("posted"))
+    spans = join.timeline.with_previous(balances, "updated_at", ["balance"]).selectExpr(
+        "account_id",
+        "previous.updated_at AS from_ts",
+        "updated_at AS to_ts",
+        "balance - previous.balance AS balance_change",
     )
-    timeline = Timeline.over(["account_id"], accounts, transactions)
-    both = balances.dropna().unionByName(postings.dropna(), allowMissingColumns=True)
-    running_total = {"posted": Fold(F.sum, F.zeroifnull("posted"))}
-    totals = timeline.running(both, F.unix_micros("ts"), running_total).dropna(subset="balance")
-    change, posted = F.expr("balance - previous.balance"), F.expr("posted - previous.posted")
+    starts = balances.selectExpr("account_id", "updated_at AS from_ts")
+    just_before = F.unix_micros("transaction_ts") - 1
+    posted = (
+        join.greatest_so_far(_postings(transactions), just_before, starts, F.unix_micros("from_ts"), "from_ts")
+        .groupBy("account_id", "from_ts")
+        .agg(F.sum("posted").alias("posted_net"))
+    )
+    change, net = F.col("balance_change"), F.zeroifnull("posted_net")
+    amounts = {"balance_change": change, "posted_net": net, "unexplained": change - net}
     return (
-        timeline.with_previous(totals, "ts", ["balance", "posted"])
-        .where(change != posted)
-        .select(
-            "account_id",
-            F.col("previous.ts").alias("from_ts"),
-            F.col("ts").alias("to_ts"),
-            change.cast(MONEY).alias("balance_change"),
-            posted.cast(MONEY).alias("posted_net"),
-            (change - posted).cast(MONEY).alias("unexplained"),
-        )
+        spans.join(posted, ["account_id", "from_ts"], "left")
+        .where(change != net)
+        .withColumns({name: amount.cast(MONEY) for name, amount in amounts.items()})
     )
 
 
@@ -81,8 +80,8 @@ def owner_mismatches(events: DataFrame, accounts: DataFrame) -> DataFrame:
     owners = dated_versions(accounts, ACCOUNTS, ["customer_id"])
     owners = owners.withColumnRenamed("customer_id", "owner_customer_id")
     return (
-        Timeline.over(["account_id"], events, accounts)
-        .as_of(claims, "event_ts", owners, "updated_at", ["owner_customer_id"])
+        AsOfJoin.on("account_id", events, accounts)
+        .attach(claims, "event_ts", owners, "updated_at", ["owner_customer_id"])
         .where("event_customer_id != owner_customer_id")
         .groupBy("account_id", "event_customer_id", "owner_customer_id")
         .agg(
@@ -92,3 +91,15 @@ def owner_mismatches(events: DataFrame, accounts: DataFrame) -> DataFrame:
             F.max("event_ts").alias("last_event_ts"),
         )
     )
+
+
+def _postings(transactions: DataFrame) -> DataFrame:
+    """Account, time and signed amount of the transactions whose latest version succeeded."""
+    booked = ["account_id", "transaction_type", "amount", "transaction_ts", "status"]
+    return (
+        latest_rows(transactions, TRANSACTIONS, booked)
+        .where(F.col("status") == "SUCCESS")
+        .dropna(subset=["account_id", "transaction_ts"])
+        .withColumn("amount", parse_money("amount", CORE_MONEY))
+        .select("account_id", "transaction_ts", signed_amount().alias("posted"))
+    )

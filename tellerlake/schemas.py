@@ -18,8 +18,9 @@ class TableSpec:
     """A table's columns, in order, and how its files are laid out.
 
     ``partition`` names the date that the folders are cut by: a column of the table or, with
-    ``partition_from``, the UTC date of that timestamp. Files are sorted by ``cluster_by``.
-    ``one_day_per_write`` says that a write fills a single date, so it needs no shuffle.
+    ``partition_from``, the UTC date of that timestamp, or the first of its month if ``monthly``.
+    Files are sorted by ``cluster_by``. ``one_day_per_write`` says that a write fills a single
+    date, so it needs no shuffle.
     """
 
     layer: str
@@ -28,6 +29,7 @@ class TableSpec:
     partition: str | None = None
     partition_from: str | None = None
     cluster_by: tuple[str, ...] = ()
+    monthly: bool = False
     one_day_per_write: bool = False
 
 
@@ -81,22 +83,30 @@ class Dimension:
     @property
     def table(self) -> TableSpec:
         """The merged dimension, whose versions are dated by the run that saw them."""
-        return self._spec(self.name, {self.surrogate_key: "string"})
+        return TableSpec(
+            "silver",
+            self.name,
+            {self.surrogate_key: "string", **self.history.columns},
+            partition="effective_start_date",
+            partition_from="effective_start_ts",
+            cluster_by=(self.key,),
+        )
 
     @property
     def history(self) -> TableSpec:
-        """The rebuilt history, whose versions are dated by when the change happened."""
-        return self._spec(f"{self.name}_history", {})
+        """The rebuilt history, whose versions are dated by when the change happened.
 
-    def _spec(self, name: str, leading: Columns) -> TableSpec:
+        It is cut by when versions ended, so the current ones lie together and old months stay put.
+        """
         kept = {column: self.source.columns[column] for column in (self.key, *self.attributes)}
         return TableSpec(
             "silver",
-            name,
-            {**leading, **kept, **VALIDITY},
-            partition="effective_start_date",
-            partition_from="effective_start_ts",
+            f"{self.name}_history",
+            {**kept, **VALIDITY},
+            partition="effective_end_month",
+            partition_from="effective_end_ts",
             cluster_by=(self.key,),
+            monthly=True,
         )
 
 

@@ -17,13 +17,14 @@ from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import utc_date
+from tellerlake.functions.clock import utc_date, utc_month
 from tellerlake.schemas import TableSpec, ddl
 from tellerlake.sources import files
 from tellerlake.sources.literals import no_rows
@@ -81,7 +82,7 @@ class Table:
     def day(self) -> Column:
         """The partition that a row belongs to."""
         if self.spec.partition_from:
-            return utc_date(self.spec.partition_from)
+            return (utc_month if self.spec.monthly else utc_date)(self.spec.partition_from)
         return F.col(self.spec.partition) if self.spec.partition else F.lit(None).cast("date")
 
     def days_of(self, rows: DataFrame) -> set[Day]:
@@ -96,7 +97,7 @@ class Table:
     def read(self, days: Collection[Day] | None = None, version: int | None = None) -> DataFrame:
         """The table, or some of its partitions. Later writes don't affect the DataFrame."""
         manifest = self._manifest(version)
-        if manifest.adopted:
+        if manifest.adopted and (days is None or days):
             rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(manifest.adopted)
             rows = rows.select(*self.spec.columns)
             return rows if days is None else rows.where(is_among(self.day(), days))
@@ -151,11 +152,12 @@ class Table:
         self.commit([staged], days, marks)
         return staged
 
-    def replace_all(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def replace_all(self, rows: DataFrame, marks: Marks | None = None) -> "Staged":
         """Make the rows, which may be derived from the table itself, its whole content."""
         staged = self.stage(rows)
         marks = self._manifest(staged.base_version).marks | dict(marks or {})
         self._publish(staged.base_version + 1, _Manifest(staged.folders, marks=marks))
+        return staged
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
@@ -198,7 +200,8 @@ class Staged:
     def days(self) -> set[Day]:
         return {_day_of(folder) for folder in self.folders}
 
-    def read(self) -> DataFrame:
+    @cached_property
+    def rows(self) -> DataFrame:
         return self.table.scan(self.folders)
 
 

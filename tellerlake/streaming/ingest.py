@@ -54,10 +54,10 @@ def ingest_job(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
         judged = parse_messages(batch.rows).withColumn("payload", F.when(is_dead, F.col("payload")))
         with cached(judged) as judged:
             valid = _as_events(judged.where(~is_dead))
-            firsts = _first_arrivals(valid.where(is_in_time()), _event_in_window())
+            firsts = least_per_key(valid.where(is_in_time()), _identity(), _ARRIVAL)
             letters = judged.where(is_dead).select(*DEAD_LETTERS.columns)
             merges = [
-                partial(merge, events, firsts, _event_in_window(), came_first, key_fixes_day=True),
+                partial(merge, events, firsts, F.struct(*_identity()), came_first, key_fixes_day=True),
                 partial(insert_missing, late, valid.where(~is_in_time()).distinct(), message),
                 partial(insert_missing, dead, letters.distinct(), message),
             ]
@@ -76,13 +76,13 @@ def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     incomplete = dead.read().where(F.col("reason") == "MISSING_FIELD")
     with cached(parse_messages(incomplete, REPAIR_DEFAULTS).drop("payload")) as judged:
         repaired = _as_events(judged.where("reason IS NULL AND event_id IS NOT NULL"))
-        firsts = _first_arrivals(repaired, F.col("event_id"))
+        firsts = least_per_key(repaired, ["event_id"], _ARRIVAL)
         received = events.read().union(warehouse.read(LATE_EVENTS)).select("event_id").distinct()
         added = events.append(firsts.join(received, "event_id", "anti"))
     # Judged by Bronze itself, so that this is made up for if an earlier replay stopped here.
     replayed = incomplete.join(events.read(), "message_id", "semi")
     swap_rows(dead, replayed, replayed.limit(0), F.col("message_id"))
-    return added.read()
+    return added.rows
 
 
 def hourly_totals(warehouse: Warehouse) -> DataFrame:
@@ -101,14 +101,10 @@ def _as_events(valid: DataFrame) -> DataFrame:
     return valid.withColumnRenamed("publish_ts", "ingest_ts").select(*BRONZE_EVENTS.columns)
 
 
-def _event_in_window() -> Column:
-    return F.struct(
-        "event_id",
-        F.when(F.col("event_id").isNull(), F.col("message_id")).alias("message_id"),
-        floor_to("event_ts", WINDOW).alias("window_start"),
-    )
-
-
-def _first_arrivals(events: DataFrame, key: Column) -> DataFrame:
-    firsts = least_per_key(events, [key.alias("key")], [*_ARRIVAL, *EVENT_FIELDS])
-    return firsts.select(*BRONZE_EVENTS.columns)
+def _identity() -> list[Column]:
+    """What makes two messages the same event in the same window."""
+    return [
+        F.col("event_id"),
+        F.when(F.col("event_id").isNull(), F.col("message_id")),
+        floor_to("event_ts", WINDOW),
+    ]

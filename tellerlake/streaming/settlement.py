@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import DAY, MINUTE, shifted, with_neighbours
+from tellerlake.operators.as_of import AsOfJoin
 from tellerlake.operators.merge import merge, replace_if
-from tellerlake.operators.skew import lookup
-from tellerlake.operators.timeline import Timeline
+from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.schemas import TableSpec
 from tellerlake.sources.scratch import cached
+from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.job import MicroBatch, StreamJob
 
@@ -51,18 +52,13 @@ def settlement_job(warehouse: Warehouse, events: DataFrame, transactions: DataFr
     has_changed = replace_if(lambda new, old: ~new.confirmed_ts.eqNullSafe(old.confirmed_ts))
 
     def process(batch: MicroBatch) -> None:
-        with cached(batch.rows.distinct()) as rows:
-            paid, confirmed = rows.dropna(subset="event_ts"), rows.dropna(subset="confirmed_ts")
-            if not batch.is_in(confirmations):
-                confirmations.append(confirmed, batch.marks)
-            waiting_days = with_neighbours(confirmations.days_of(confirmed))
-            waiting = settlements.read(waiting_days)
-            candidates = confirmations.read(with_neighbours(waiting_days | settlements.days_of(paid)))
-            timeline = Timeline.over(["transaction_id"], paid, waiting, candidates)
-            ids = confirmed.select("transaction_id").distinct()
-            affected = lookup(waiting, ids, timeline.hot, ["event_ts"], "semi")
-            payments = paid.select(payment).union(affected.select(payment)).distinct()
-            matches = _first_confirmations(payments, candidates, timeline)
+        paid, confirmed = batch.rows.dropna(subset="event_ts"), batch.rows.dropna(subset="confirmed_ts")
+        if not batch.is_in(confirmations):
+            confirmations.append(confirmed, batch.marks)
+        affected = _payments_confirmed_by(confirmed, settlements, confirmations)
+        with cached(paid.select(payment).union(affected.select(payment)).distinct()) as payments:
+            candidates = confirmations.read(with_neighbours(settlements.days_of(payments)))
+            matches = _first_confirmations(payments, candidates)
             merge(settlements, matches, F.struct(*payment), has_changed, key_fixes_day=True)
 
     paid = events.where(F.col("transaction_id").rlike(r"\A[0-9]+\z")).select(payment)
@@ -73,11 +69,21 @@ def settlement_job(warehouse: Warehouse, events: DataFrame, transactions: DataFr
     return StreamJob(warehouse, [SETTLEMENTS, CONFIRMATIONS], both, process)
 
 
-def _first_confirmations(payments: DataFrame, confirmations: DataFrame, timeline: Timeline) -> DataFrame:
+def _payments_confirmed_by(confirmed: DataFrame, settlements: Table, confirmations: Table) -> DataFrame:
+    """The stored payments that the new confirmations may be for."""
+    days = () if settlements.is_blank() else with_neighbours(confirmations.days_of(confirmed))
+    waiting, ids = settlements.read(days), confirmed.select("transaction_id").distinct()
+    return lookup(waiting, ids, HotKeys.find(waiting, "transaction_id"), ["event_ts"], "semi")
+
+
+def _first_confirmations(payments: DataFrame, confirmations: DataFrame) -> DataFrame:
     """An as-of join in reversed time, where the greatest so far is the earliest still to come."""
-    reversed_time = confirmations.withColumn("reversed", -F.unix_micros("confirmed_ts"))
+    join = AsOfJoin.on("transaction_id", payments, confirmations)
+    ids = payments.select("transaction_id").distinct()
+    relevant = lookup(confirmations.distinct(), ids, join.timeline.hot, ["confirmed_ts"], "semi")
+    reversed_time = relevant.withColumn("reversed", -F.unix_micros("confirmed_ts"))
     opens = -(F.unix_micros("event_ts") - _BEFORE)
-    matched = timeline.greatest_so_far(payments, opens, reversed_time, F.col("reversed"), "reversed")
+    matched = join.greatest_so_far(payments, opens, reversed_time, F.col("reversed"), "reversed")
     earliest = F.timestamp_micros(-F.col("reversed"))
     confirmed_ts = F.when(earliest <= shifted("event_ts", _AFTER), earliest)
     return matched.withColumns({"confirmed_ts": confirmed_ts, "is_confirmed": confirmed_ts.isNotNull()})
