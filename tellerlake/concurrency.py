@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_MAX_THREADS = 8
+
 
 def in_parallel(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run every step to its end, then return the results in order or raise the first failure.
 
     The steps inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

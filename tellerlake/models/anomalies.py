@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import utc_hour
 from tellerlake.functions.text import tidy_upper
+from tellerlake.operators.ranks import with_rank
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.sources.scratch import materialize
 
@@ -21,11 +22,15 @@ _DEGREES_OF_FREEDOM = 8
 _TRAITS = ("amount", "time", "channel", "merchant")
 
 
+def rank_anomalies(fact: DataFrame) -> DataFrame:
+    """The scored transactions with ``review_rank``, which is 1 for the most unusual."""
+    return with_rank(materialize(score_anomalies(fact)), "anomaly_score", "review_rank")
+
+
 def score_anomalies(fact: DataFrame) -> DataFrame:
     """Each account's transactions with their surprises, their sum and the trait that leads.
 
-    Sort by ``anomaly_score``, highest first, for a review queue. A missing amount or merchant is
-    no surprise; a missing time or channel is a value like any other.
+    A missing amount or merchant is no surprise; a missing time or channel is a value like any other.
     """
     amount = F.col("amount").cast("double")
     rows = fact.where(F.col("account_id").isNotNull()).select(
@@ -52,17 +57,18 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
         "merchant": _surprise("visits", "account_visits", "merchant_share"),
     }
     columns = {trait: F.col(f"{trait}_surprise") for trait in _TRAITS}
-    leading = F.greatest(*(F.struct(column.alias("s"), F.lit(trait.upper()).alias("trait")) for trait, column in columns.items()))
+    greatest = F.greatest(*columns.values())
+    leading = F.coalesce(*(F.when(column == greatest, trait.upper()) for trait, column in columns.items()))
     return (
         _with_usual_size(scored, rows)
-        .withColumns({f"{trait}_surprise": _to_millionths(surprises[trait]) for trait in _TRAITS})
+        .withColumns({f"{trait}_surprise": _to_thousandths(surprises[trait]) for trait in _TRAITS})
         .select(
             "transaction_id",
             "account_id",
             "transaction_ts",
             "amount",
-            _to_millionths(sum(columns.values())).alias("anomaly_score"),
-            leading["trait"].alias("main_reason"),
+            _to_thousandths(sum(columns.values())).alias("anomaly_score"),
+            leading.alias("main_reason"),
             *columns.values(),
         )
     )
@@ -129,6 +135,6 @@ def _surprise(same: str, all_rows: str, bank_share: str) -> Column:
     return -F.log((F.col(same) - 1 + _PRIOR * F.col(bank_share)) / (F.col(all_rows) - 1 + _PRIOR))
 
 
-def _to_millionths(surprise: Column) -> Column:
+def _to_thousandths(surprise: Column) -> Column:
     # Hides the last bits, which depend on the order in which doubles were added.
-    return F.rint(F.zeroifnull(surprise) * 1e6) / 1e6
+    return F.rint(F.zeroifnull(surprise) * 1000) / 1000

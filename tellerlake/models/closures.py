@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import start_of, utc_date
-from tellerlake.models.scorecard import Features, Scorecard, bands, category, common_bins, count_bins
+from tellerlake.models.scorecard import Features, Scorecard, bands, category, count_bins
 from tellerlake.operators.scd2 import current_versions
 from tellerlake.schemas import DIM_ACCOUNT
 from tellerlake.sources.scratch import materialize
@@ -29,17 +29,18 @@ def score_closures(
     )
     features = _features(as_of)
     counts = count_bins(rows, features, "closed", "fold")
-    bins = common_bins(counts, features)
-    fits = [partial(Scorecard.fit, counts.where(F.col("fold") != fold), bins) for fold in range(folds)]
-    scorecards = in_parallel(rows.sparkSession, fits)
+    fits = [partial(Scorecard.fit, counts.where(F.col("fold") != fold), features) for fold in range(folds)]
+    cards = in_parallel(rows.sparkSession, fits)
 
     binned = {name: F.col(name) for name in features}
-    by_fold = (F.when(F.col("fold") == fold, card.probability(binned)) for fold, card in enumerate(scorecards))
+    by_fold = (F.when(F.col("fold") == fold, card.probability(binned)) for fold, card in enumerate(cards))
     probability = F.coalesce(*by_fold).alias("closure_probability")
     return rows.withColumns(features).select("account_id", "fold", "closed", probability)
 
 
-def _labelled_accounts(dim_account: DataFrame, fact: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
+def _labelled_accounts(
+    dim_account: DataFrame, fact: DataFrame, accounts: DataFrame, as_of: date
+) -> DataFrame:
     active = dim_account.where("status = 'ACTIVE'")
     activity = (
         fact.where(F.col("transaction_ts") < start_of(as_of))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import utc_hour
 from tellerlake.functions.money import HIGH_VALUE
-from tellerlake.models.scorecard import Scorecard, bands, category, common_bins, count_bins
+from tellerlake.models.scorecard import Scorecard, bands, category, count_bins
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.sources.scratch import materialize
 
@@ -49,6 +49,6 @@ def score_failures(fact: DataFrame, cutoff: datetime) -> DataFrame:
     }
     rows = lookup(decided, history, HotKeys.find(fact, "account_id"), ["transaction_ts"])
     counts = count_bins(rows.where(is_past), features, "failed")
-    scorecard = Scorecard.fit(counts, common_bins(counts, features), shrinkage=5.0)
+    scorecard = Scorecard.fit(counts, features, shrinkage=5.0)
     probability = scorecard.probability(features).alias("failure_probability")
     return rows.where(~is_past).select("transaction_id", "failed", probability)

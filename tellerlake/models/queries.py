@@ -35,6 +35,5 @@ def daily_volume_forecast(
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transaction is for its account, the most unusual first."""
-    scores = anomalies.score_anomalies(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
-    return scores.orderBy(scores.anomaly_score.desc(), "transaction_id")
+    """How unusual each transaction is for its account, and its place in the review queue."""
+    return anomalies.rank_anomalies(Extract(spark, data_dir).read(FACT_TRANSACTIONS))

@@ -1,15 +1,15 @@
 """Scorecards: logistic regression on binned features, with points for each bin.
 
-Training reads the rows once, to count each combination of bins, and MLlib then iterates over
-those weighted combinations. Scoring is a sum of look-ups that runs inside the scan.
+Training reads the rows once, to count each combination of bins, and MLlib then takes a few Newton
+steps over those weighted combinations. Scoring is a sum of look-ups that runs inside the scan.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,14 +44,6 @@ def count_bins(rows: DataFrame, features: Features, label: str, *keys: str) -> D
     return materialize(rows.groupBy(*binned, F.col(label).cast("double").alias("label"), *keys).count())
 
 
-def common_bins(counts: DataFrame, features: Features) -> list[Bin]:
-    """The bins that get points. Labels play no part in the choice."""
-    sizes = counts.unpivot("count", list(features), "feature", "bin").groupBy("feature", "bin")
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "bin"))
-    ranked = sizes.agg(F.sum("count").alias("rows")).withColumn("place", place)
-    return sorted((row.feature, row.bin) for row in ranked.where(F.col("place") <= _MAX_BINS).collect())
-
-
 @dataclass(frozen=True)
 class Scorecard:
     """The log-odds of an outcome: ``intercept`` plus the points of the bins that a row is in."""
@@ -60,15 +52,18 @@ class Scorecard:
     points: Mapping[Bin, float]
 
     @classmethod
-    def fit(cls, counts: DataFrame, bins: Sequence[Bin], shrinkage: float = 2.0) -> "Scorecard":
+    def fit(cls, counts: DataFrame, features: Features, shrinkage: float = 2.0) -> "Scorecard":
         """Learn from ``count_bins``. ``shrinkage`` pulls the points of thin bins towards 0."""
         outcomes = dict(counts.groupBy("label").agg(F.sum("count")).collect())
         negatives, positives = outcomes.get(0.0, 0), outcomes.get(1.0, 0)
-        if not (negatives and positives):
+        bins = _telling_bins(counts, features, negatives + positives)
+        if not (negatives and positives and bins):
             return cls(math.log((positives + 1) / (negatives + 1)), {})
         indicators = F.array(*((F.col(name) == value).cast("double") for name, value in bins))
-        regression = LogisticRegression(
-            weightCol="count", regParam=shrinkage / (negatives + positives), standardization=False, tol=1e-5
+        # The solver scales the penalty by the outcome's total variance, which is undone here.
+        penalty = shrinkage * (1 / negatives + 1 / positives)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=penalty, tol=1e-3
         )
         model = regression.fit(counts.withColumn("features", array_to_vector(indicators)))
         points = model.coefficients.toArray().round(_DECIMALS).tolist()
@@ -83,3 +78,12 @@ class Scorecard:
                 table = F.map_from_arrays(F.lit(list(card)), F.lit(list(card.values())))
                 log_odds += F.coalesce(F.try_element_at(table, column), F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
+
+
+def _telling_bins(counts: DataFrame, features: Features, all_rows: int) -> list[Bin]:
+    """The bins that get points: each feature's commonest, unless every row is in the same one."""
+    sizes = counts.unpivot("count", list(features), "feature", "bin").groupBy("feature", "bin")
+    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "bin"))
+    ranked = sizes.agg(F.sum("count").alias("rows")).withColumn("place", place)
+    commonest = ranked.where(F.col("place") <= _MAX_BINS).collect()
+    return sorted((row.feature, row.bin) for row in commonest if row.rows < all_rows)

@@ -4,46 +4,45 @@ A merge first reads just the stored keys, to find the rows that are affected. Wh
 read only on the days of those.
 
 Incoming and stored rows must each be unique by ``key``. For several columns pass a struct, in
-which null equals null. If equal keys always fall on the same day, ``key_fixes_day`` confines the
-search for stored rows to the days of the incoming ones.
+which null equals null. If equal keys always fall in the same minute, ``key_fixes_time`` confines the
+search for stored rows to the time of the incoming ones.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.sources.scratch import cached
-from tellerlake.sources.table import Day, Marks, Staged, Table, is_among
+from tellerlake.sources.table import Day, Marks, Part, Table, is_among
 
 # From the incoming rows, the stored rows that share a key with one, and the key: what to write.
 Resolver = Callable[[DataFrame, DataFrame, Column], DataFrame]
 
 
 class MergeCounts(NamedTuple):
+    """The rows that a merge added, and the stored ones that it changed."""
+
     inserted: int
     updated: int
 
 
-def upsert(
-    table: Table, rows: DataFrame, key: Column, key_fixes_day: bool = False, marks: Marks | None = None
-) -> MergeCounts:
-    """Add the rows, replacing stored rows of the same key."""
-    incoming = table.stage(rows)
-    stored = _stored_keys(table, key, incoming.days if key_fixes_day else None)
-    updated = _displace(table, incoming, stored, key, marks)
-    return MergeCounts(inserted=incoming.rows.count() - updated, updated=updated)
+def upsert(incoming: Part, key: Column, key_fixes_time: bool = False, marks: Marks | None = None) -> int:
+    """Commit staged rows in place of the stored rows of the same key, and count the latter."""
+    table = incoming.table
+    stored = table.read_near(incoming.rows) if key_fixes_time and not table.is_blank else table.read()
+    return _displace(incoming, _dated_keys(table, stored, key), key, marks)
 
 
 def insert_missing(table: Table, rows: DataFrame, key: Column, marks: Marks | None = None) -> None:
-    """Append the rows whose key isn't stored on their day yet."""
-    if table.is_blank():
+    """Append the rows whose key isn't stored yet. Equal keys must fall in the same minute."""
+    if table.is_blank:
         table.append(rows, marks)
         return
     with cached(rows) as rows:
         # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling.
-        stored = with_keys_of(table.read(table.days_of(rows)), rows, key)
+        stored = with_keys_of(table.read_near(rows), rows, key)
         table.append(without_keys_of(rows, stored, key), marks)
 
 
@@ -52,26 +51,32 @@ def merge(
     rows: DataFrame,
     key: Column,
     resolve: Resolver,
-    key_fixes_day: bool = False,
+    key_fixes_time: bool = False,
     marks: Marks | None = None,
 ) -> None:
     """Add the rows, leaving it to ``resolve`` what happens where their key is stored already."""
-    if table.is_blank():
+    if table.is_blank:
         table.append(rows, marks)
         return
     with cached(rows) as rows:
         # Filling the cache first also tells Spark the size of the batch, for the joins below.
-        days = table.days_of(rows)
-        stored = _stored_keys(table, key, days if key_fixes_day else None)
+        near = table.read_near(rows)
+        stored = _dated_keys(table, near if key_fixes_time else table.read(), key)
         with cached(stored.join(_keys(rows, key), "_key", "semi")) as matched:
-            rivals = _filter(table.read(_days(matched)), matched, key, "semi")
-            _displace(table, table.stage(resolve(rows, rivals, key)), matched, key, marks)
+            if contested := _days(matched):
+                rivals = _filter(table.read(contested), matched, key, "semi")
+                _displace(table.stage(resolve(rows, rivals, key)), matched, key, marks)
+            else:
+                table.append(rows, marks)
 
 
 def swap_rows(
     table: Table, outgoing: DataFrame, incoming: DataFrame, key: Column, marks: Marks | None = None
 ) -> None:
     """Remove the stored rows ``outgoing``, and add ``incoming``."""
+    if table.is_blank:
+        table.append(incoming, marks)
+        return
     with cached(outgoing) as outgoing:
         days = table.days_of(outgoing)
         staying = without_keys_of(table.read(days), outgoing, key)
@@ -114,8 +119,8 @@ def _keys(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key.alias("_key"))
 
 
-def _stored_keys(table: Table, key: Column, days: Collection[Day] | None) -> DataFrame:
-    return table.read(days).select(key.alias("_key"), table.day().alias("_day"))
+def _dated_keys(table: Table, rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(key.alias("_key"), table.day().alias("_day"))
 
 
 def _days(stored_keys: DataFrame) -> set[Day]:
@@ -126,13 +131,13 @@ def _filter(rows: DataFrame, keys: DataFrame, key: Column, how: str) -> DataFram
     return rows.withColumn("_key", key).join(keys, "_key", how).drop("_key")
 
 
-def _displace(table: Table, incoming: Staged, stored_keys: DataFrame, key: Column, marks: Marks | None) -> int:
-    """Commit the staged rows in place of the stored ones with their keys, and count the latter.
+def _displace(incoming: Part, stored_keys: DataFrame, key: Column, marks: Marks | None) -> int:
+    """Commit the staged rows, and write the days that lose a row anew without it.
 
     Staging first means that the rows are computed once, and that only their keys are read again.
     """
-    losses, parts = {}, [incoming]
-    if incoming.days and not table.is_blank():
+    table, losses, parts = incoming.table, {}, [incoming]
+    if incoming.days and not table.is_blank:
         with cached(stored_keys.join(_keys(incoming.rows, key), "_key", "semi")) as lost:
             losses = dict(lost.groupBy("_day").count().collect())
             sizes = dict(table.read(losses).groupBy(table.day()).count().collect())

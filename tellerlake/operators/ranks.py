@@ -62,6 +62,16 @@ def lowest_rows(
     )
 
 
+def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
+    """Add each row's place, counted from 1 at the highest non-null score; equal scores share one.
+
+    Only the distinct scores are sorted, so round them to bound their number. The rows are read twice.
+    """
+    so_far = F.sum("count").over(Window.orderBy(F.desc(score)))
+    places = rows.groupBy(score).count().select(score, (so_far - F.col("count") + 1).alias(name))
+    return rows.join(materialize(places), score).select(*rows.columns, name)
+
+
 def _locate_ranks(cells: DataFrame, ranks: Callable[[Column], Sequence[Column]]) -> DataFrame:
     """Per group and ``slot`` of the ranks: the bucket that holds it, and its ``rank`` in there."""
     return materialize(

@@ -1,6 +1,6 @@
 """Finding keys that are too large for one task, and joining on them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = "spark.tellerlake.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 
-# Only the heaviest keys are spread. Each of the others then holds under 1/10,000 of the rows.
-_MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# Only the heaviest keys are spread. Each of the others holds under a quarter of a task's share.
+_HOT_KEYS_PER_TASK = 4
+
 # More salts than tasks, or hashing would leave some tasks with several and some with none.
 _MAX_SALTS_PER_TASK = 8
 
@@ -33,12 +34,14 @@ class HotKeys:
         """Estimate the hot keys from a sample. Pass a table that is cheap to scan."""
         settings = rows.sparkSession.conf
         threshold = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        tasks = int(settings.get("spark.sql.shuffle.partitions"))
         sampled = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
         sample = rows.select(*keys).sample(fraction=sampled / threshold, seed=0)
         heavy = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sampled)
-        heaviest = heavy.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-        most = _MAX_SALTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
-        return cls(keys, {key_hash: min(2 * count // sampled, most) for key_hash, count in heaviest})
+        heaviest = heavy.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * tasks).collect()
+        # Powers of two, so that a row finds its number with a few set look-ups.
+        needed = {key_hash: 2 ** (count // sampled).bit_length() for key_hash, count in heaviest}
+        return cls(keys, {key_hash: min(n, _MAX_SALTS_PER_TASK * tasks) for key_hash, n in needed.items()})
 
     def __bool__(self) -> bool:
         return bool(self.salts)
@@ -49,7 +52,7 @@ class HotKeys:
 
     def contain_row(self) -> Column:
         """Whether the row's key is hot."""
-        return F.xxhash64(*self.keys).isin(*self.salts)
+        return self._key_is_among(self.salts)
 
     def salt(
         self, rows: DataFrame, table: DataFrame, spread_by: Sequence[Column | str]
@@ -59,11 +62,18 @@ class HotKeys:
         Rows with a hot key are dealt to its salts by the hash of ``spread_by``. Only the table's
         rows of those keys are copied to meet them.
         """
-        pairs = ", ".join(f"{key_hash}L, {salts}" for key_hash, salts in self.salts.items())
-        salts = F.when(self.contain_row(), F.expr(f"map({pairs})")[F.xxhash64(*self.keys)]).otherwise(1)
+        by_number = [
+            F.when(self._key_is_among(key for key, n in self.salts.items() if n == number), number)
+            for number in sorted(set(self.salts.values()), reverse=True)
+        ]
+        salts = F.when(self.contain_row(), F.coalesce(*by_number)).otherwise(1)
         dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
         return dealt, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
+    def _key_is_among(self, hashes: Iterable[int]) -> Column:
+        # As text, since isin would take a call to the JVM for every value.
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{h}L' for h in hashes)})")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str = "left"

@@ -99,19 +99,19 @@ class Timeline:
         ``folds`` are computed in the same pass, over all earlier rows.
         """
         folds = folds or {}
-        values = {name: fold.value for name, fold in folds.items()}
-        entering = rows.withColumns({"_at": position, "_leaving": F.lit(False), **sums, **values})
-        leaving = entering.select(
+        leaving = F.col("_leaving")
+        both = rows.withColumn("_leaving", F.explode(F.lit([False, True]))).select(
             *self.keys,
-            (F.col("_at") + (span if exclusive else span + 1)).alias("_at"),
-            F.lit(True).alias("_leaving"),
-            *((-F.col(name)).alias(name) for name in sums),
+            leaving,
+            (position + F.when(leaving, span if exclusive else span + 1).otherwise(0)).alias("_at"),
+            *(F.when(~leaving, F.col(name)).alias(name) for name in rows.columns if name not in self.keys),
+            *(F.when(~leaving, fold.value).alias(name) for name, fold in folds.items()),
+            *(F.when(leaving, -value).otherwise(value).alias(name) for name, value in sums.items()),
         )
         accumulated = {name: Fold(F.sum, F.col(name)) for name in sums}
         accumulated |= {name: Fold(fold.aggregate, F.col(name)) for name, fold in folds.items()}
-        both = entering.unionByName(leaving, allowMissingColumns=True)
         totals = self.running(both, F.col("_at"), accumulated, exclusive=exclusive)
-        return totals.where(~F.col("_leaving")).drop("_at", "_leaving")
+        return totals.where(~leaving).select(*rows.columns, *accumulated)
 
     def _sliced(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """The rows with their slice, and an opening row just before each slice of a hot key."""

@@ -53,7 +53,7 @@ def audited(warehouse: Warehouse, attempt: Attempt) -> Iterator[Attempt]:
     finally:
         end_ts = datetime.now(UTC)
         entry = asdict(attempt) | {"start_ts": start_ts, "end_ts": end_ts, "created_at": end_ts}
-        warehouse.table(AUDIT_LOG).append(literal_rows(warehouse.spark, [entry], AUDIT_LOG.columns))
+        warehouse.log(AUDIT_LOG, literal_rows(warehouse.spark, [entry], AUDIT_LOG.columns))
 
 
 def raise_on_failure(attempts: Iterable[Attempt]) -> None:

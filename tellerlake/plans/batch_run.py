@@ -75,5 +75,5 @@ class BatchRun:
 
     def _record(self, layer: str) -> None:
         entry = {"run_id": run_id_of(self.run_ts), "layer": layer, "finished_ts": datetime.now(UTC)}
-        self.warehouse.table(RUN_LOG).append(literal_rows(self.warehouse.spark, [entry], RUN_LOG.columns))
+        self.warehouse.log(RUN_LOG, literal_rows(self.warehouse.spark, [entry], RUN_LOG.columns))
         log.info("run %s has finished %s", entry["run_id"], layer)

@@ -29,7 +29,7 @@ _STARTING_RULES = [
 def create_missing_tables(warehouse: Warehouse) -> list[str]:
     """Create the tables that don't exist yet, and return their names. Others aren't touched."""
     settings = _starting_settings(datetime.now(UTC))
-    missing = [table for table in map(warehouse.table, WAREHOUSE_TABLES) if not table.exists()]
+    missing = [table for table in map(warehouse.table, WAREHOUSE_TABLES) if not table.exists]
     for table in missing:
         if table.spec.name in settings:
             table.append(literal_rows(warehouse.spark, settings[table.spec.name], table.spec.columns))

@@ -1,16 +1,20 @@
 """Bronze: landed files become append-only raw tables, with the latest row per key of each load."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import run_id_of
 from tellerlake.operators.latest import latest_rows
 from tellerlake.plans.audit import Attempt, LoadError, audited, finished_loads, last_run_id
 from tellerlake.schemas import INGESTION_CONFIG, SOURCES, SourceTable
+from tellerlake.sources.extract import Extract
 from tellerlake.sources.landing import landed_captures, read_landing
 from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Marks, Table
@@ -63,9 +67,14 @@ def configured_loads(warehouse: Warehouse) -> list[Load]:
     return [Load(*row) for row in rows.collect()]
 
 
+def extract_loads(extract: Extract) -> list[Load]:
+    """The usual loads of an extract's three landing tables."""
+    return [Load.of(source, extract.path(source.landing)) for source in SOURCES.values()]
+
+
 @dataclass(frozen=True)
 class BronzeLoader:
-    """Loads tables one after the other, auditing each. One that fails doesn't affect the rest.
+    """Loads tables side by side, auditing each. One that fails doesn't affect the rest.
 
     An INCREMENTAL load takes only the captures that its target doesn't hold yet. A FULL load,
     or one from a folder without captures, takes every file.
@@ -78,13 +87,12 @@ class BronzeLoader:
 
     def load_all(self, loads: Iterable[Load], run_id: str | None = None) -> list[Attempt]:
         """Try every load, under the id of this run unless another is given."""
-        attempts = []
+        by_target = defaultdict(list)
         for load in loads:
-            attempt = Attempt(run_id or run_id_of(self.run_ts), load.source_table, load.target_table)
-            with audited(self.warehouse, attempt):
-                self._load(load, attempt)
-            attempts.append(attempt)
-        return attempts
+            by_target[load.target_table].append(load)
+        run_id = run_id or run_id_of(self.run_ts)
+        steps = [partial(self._load_in_turn, queue, run_id) for queue in by_target.values()]
+        return [attempt for attempts in in_parallel(self.warehouse.spark, steps) for attempt in attempts]
 
     def resume_last_run(self, loads: Iterable[Load]) -> tuple[str, list[Attempt]]:
         """Load the source tables that the newest audited run didn't finish, under that run's id."""
@@ -93,6 +101,13 @@ class BronzeLoader:
         pending = [load for load in loads if load.source_table not in finished]
         return run_id, self.load_all(pending, run_id)
 
+    def _load_in_turn(self, loads: list[Load], run_id: str) -> list[Attempt]:
+        attempts = [Attempt(run_id, load.source_table, load.target_table) for load in loads]
+        for load, attempt in zip(loads, attempts):
+            with audited(self.warehouse, attempt):
+                self._load(load, attempt)
+        return attempts
+
     def _load(self, load: Load, attempt: Attempt) -> None:
         source = load.validated_source()
         spark, path = self.warehouse.spark, self.warehouse.resolve(load.source_path)
@@ -100,7 +115,7 @@ class BronzeLoader:
 
         landed = landed_captures(spark, path) if load.load_type == "INCREMENTAL" else set()
         mark = f"captures of {load.source_path}"
-        loaded = set(target.marks().get(mark, ()))
+        loaded = set(target.marks.get(mark, ()))
         rows = read_landing(spark, path, source, load.file_format, landed - loaded if landed else None)
         # Counts come from file footers. Accumulators would count a retried stage twice.
         attempt.records_read = rows.count()

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from hashlib import sha256
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import run_date, run_id_of
 from tellerlake.functions.money import MONEY, parse_money
 from tellerlake.schemas import CDC_CONFIG, SOURCES
@@ -62,21 +64,21 @@ def to_landing_types(rows: DataFrame) -> DataFrame:
 class ChangeCapture:
     """Captures what the warehouse's ``cdc_config`` asks for.
 
-    ``open_table`` gives the source table of a config row; see ``JdbcSource``. A row is served if
-    it is active and names one of ``tables`` and one of ``watermark_columns``. ``look_back`` reads
-    that much before the watermark again, for changes that are committed after they are stamped.
+    ``open_table`` gives the source table of a config row; see ``JdbcSource``. Every active row
+    is served, unless ``tables`` or ``watermark_columns`` list the only names allowed. ``look_back``
+    reads that much before the watermark again, for changes committed after they were stamped.
     """
 
     warehouse: Warehouse
     open_table: Callable[[Row], DataFrame]
-    tables: Collection[str] = tuple(SOURCES)
-    watermark_columns: Collection[str] = ("created_at", "updated_at")
+    tables: Collection[str] | None = None
+    watermark_columns: Collection[str] | None = None
     look_back: timedelta = timedelta(0)
 
     def run(self, run_ts: datetime) -> DataFrame:
         """Land, then advance. Returns each config row's watermarks and control totals."""
-        entries = self.warehouse.read(CDC_CONFIG).collect()
-        totals = {entry: _control_totals(entry, rows) for entry, rows in self.land(run_ts).items()}
+        entries, landed = self.warehouse.read(CDC_CONFIG).collect(), self.land(run_ts)
+        totals = self._for_each(landed, lambda entry: _control_totals(entry, landed[entry]))
         self.advance_watermarks(run_ts)
         report = [
             entry.asDict()
@@ -88,8 +90,8 @@ class ChangeCapture:
 
     def land(self, run_ts: datetime) -> dict[Row, DataFrame]:
         """Land the changes of every served config row, and return them as stored."""
-        served = self.warehouse.read(CDC_CONFIG).where(self._is_served()).collect()
-        return {entry: self._land_changes(entry, run_ts) for entry in served}
+        served = set(self.warehouse.read(CDC_CONFIG).where(self._is_served()).collect())
+        return self._for_each(served, lambda entry: self._land_changes(entry, run_ts))
 
     def advance_watermarks(self, run_ts: datetime) -> None:
         """Move the watermarks of all served rows to the start of the run, in one commit."""
@@ -97,11 +99,18 @@ class ChangeCapture:
         watermark = F.when(self._is_served(), F.lit(run_ts)).otherwise(F.col("last_success_ts"))
         config.replace_all(config.read().withColumn("last_success_ts", watermark))
 
+    def _for_each(self, entries: Collection[Row], step: Callable[[Row], Any]) -> dict[Row, Any]:
+        results = in_parallel(self.warehouse.spark, [partial(step, entry) for entry in entries])
+        return dict(zip(entries, results))
+
     def _is_served(self) -> Column:
+        def is_allowed(name: Column, allowed: Collection[str] | None) -> Column:
+            return name.isNotNull() if allowed is None else name.isin(list(allowed))
+
         return (
             F.col("is_active")
-            & F.col("table_name").isin(*self.tables)
-            & F.col("watermark_column").isin(*self.watermark_columns)
+            & is_allowed(F.col("table_name"), self.tables)
+            & is_allowed(F.col("watermark_column"), self.watermark_columns)
         )
 
     def _land_changes(self, entry: Row, run_ts: datetime) -> DataFrame:
@@ -110,14 +119,15 @@ class ChangeCapture:
             log.warning("%s has no watermark: only later changes will be captured", entry.table_name)
         changes = self.open_table(entry).where(F.col(entry.watermark_column) > F.lit(since))
         # A table may be listed more than once, so the run id alone doesn't name a capture.
-        request = sha256(f"{entry.source}|{entry.watermark_column}|{since}".encode()).hexdigest()
-        capture = f"{run_id_of(run_ts)}-{request[:8]}"
+        request = f"{entry.source!r}|{entry.primary_key!r}|{entry.watermark_column}|{since}"
+        capture = f"{run_id_of(run_ts)}-{sha256(request.encode()).hexdigest()[:8]}"
         path = self.warehouse.landing_path(entry.table_name)
         return land(to_landing_types(changes), path, run_date(run_ts), capture)
 
 
 def _control_totals(entry: Row, landed: DataFrame) -> dict[str, Any]:
-    totals = [F.count("*").alias("rows_landed"), F.max(entry.watermark_column).alias("max_watermark")]
+    newest = F.max(entry.watermark_column).cast("timestamp")
+    totals = [F.count("*").alias("rows_landed"), newest.alias("max_watermark")]
     source = SOURCES.get(entry.table_name)
     if source and source.money:
         totals.append(F.sum(parse_money(source.money)).alias("money_total"))

@@ -100,6 +100,17 @@ def unified_transactions(transactions: DataFrame, accounts: DataFrame, events: D
     return owned.where(is_batch | F.col("event").isNotNull()).select("transaction_id", *chosen, unreadable)
 
 
+def input_issues(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """What the fact cannot hold: amounts that are unreadable, and events without a transaction id."""
+    unreadable = transactions.where(~is_readable("amount")).selectExpr(
+        "'UNREADABLE_AMOUNT' AS issue", "string(transaction_id) AS transaction_id", "account_id", "amount"
+    )
+    nameless = events.where(F.col("transaction_id").isNull()).selectExpr(
+        "'NO_TRANSACTION_ID' AS issue", "event_id", "account_id", "string(amount) AS amount"
+    )
+    return unreadable.unionByName(nameless, allowMissingColumns=True).distinct()
+
+
 def merge_fact(
     warehouse: Warehouse,
     transactions: DataFrame,
@@ -113,10 +124,15 @@ def merge_fact(
     Only days that lose a row are rewritten, which includes the old day of a row whose date moved.
     Unreadable amounts and events without a transaction id go to ``fact_merge_issues``.
     """
-    issues = _input_issues(transactions, events).withColumn("run_date", F.lit(run_date(run_ts)))
-    insert_missing(warehouse.table(FACT_MERGE_ISSUES), issues, F.struct(*FACT_MERGE_ISSUES.columns))
+    issues = input_issues(transactions, events).withColumn("run_date", F.lit(run_date(run_ts)))
     rows = unified_transactions(transactions, accounts, events).withColumn("silver_load_ts", F.lit(run_ts))
-    return upsert(warehouse.table(FACT_TRANSACTIONS), rows, F.col("transaction_id"), marks=marks)
+    steps = [
+        partial(warehouse.table(FACT_TRANSACTIONS).stage, rows),
+        partial(insert_missing, warehouse.table(FACT_MERGE_ISSUES), issues, F.struct(*issues.columns)),
+    ]
+    incoming, _ = in_parallel(warehouse.spark, steps)
+    updated = upsert(incoming, F.col("transaction_id"), marks=marks)
+    return MergeCounts(inserted=incoming.rows.count() - updated, updated=updated)
 
 
 def change_feed(transactions: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
@@ -149,13 +165,3 @@ def with_valid_versions(fact: DataFrame, dim_account: DataFrame, dim_customer: D
         key, step_ts, *added = steps.columns
         rows = AsOfJoin.on(key, fact, steps).attach(rows, "transaction_ts", steps, step_ts, added)
     return rows.unionByName(fact.where(F.col("transaction_ts").isNull()), allowMissingColumns=True)
-
-
-def _input_issues(transactions: DataFrame, events: DataFrame) -> DataFrame:
-    unreadable = transactions.where(~is_readable("amount")).selectExpr(
-        "'UNREADABLE_AMOUNT' AS issue", "string(transaction_id) AS transaction_id", "account_id", "amount"
-    )
-    nameless = events.where(F.col("transaction_id").isNull()).selectExpr(
-        "'NO_TRANSACTION_ID' AS issue", "event_id", "account_id", "string(amount) AS amount"
-    )
-    return unreadable.unionByName(nameless, allowMissingColumns=True).distinct()

@@ -120,12 +120,11 @@ def publish_snapshot(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, day
 def publish_summary(warehouse: Warehouse) -> None:
     """Bring the daily summary up to date with the fact, redoing only the days that changed."""
     fact, summary = warehouse.table(FACT_TRANSACTIONS), warehouse.table(DAILY_TRANSACTION_SUMMARY)
-    version, summarised = fact.version(), summary.marks().get("fact_version")
-    marks = {"fact_version": version}
+    summarised, marks = summary.marks.get("fact_version"), {"fact_version": fact.version}
     if summarised is None:
-        summary.replace_all(daily_transaction_summary(fact.read(version=version)), marks)
+        summary.replace_all(daily_transaction_summary(fact.read()), marks)
     elif days := fact.changed_days(since=summarised):
-        summary.replace_days(daily_transaction_summary(fact.read(days, version)), days, marks)
+        summary.replace_days(daily_transaction_summary(fact.read(days)), days, marks)
 
 
 def correct_summary(warehouse: Warehouse, transactions: DataFrame) -> Collection[Day]:

@@ -2,16 +2,18 @@
 
 from dataclasses import asdict, replace
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.concurrency import in_parallel
 from tellerlake.operators.scd2 import DEFERRED, IMMEDIATE, MergePolicy
 from tellerlake.plans import backfills, dimensions, fact, gold, landing_history
 from tellerlake.plans.audit import raise_on_failure
 from tellerlake.plans.batch_run import BatchRun
-from tellerlake.plans.bronze import BronzeLoader, Load, configured_loads
+from tellerlake.plans.bronze import BronzeLoader, Load, configured_loads, extract_loads
 from tellerlake.plans.silver import run_silver
 from tellerlake.schemas import (
     ACCOUNTS,
@@ -147,6 +149,11 @@ def silver_fact_transactions_merge(
     return warehouse.read(FACT_TRANSACTIONS)
 
 
+def fact_merge_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next fact merge would report: unreadable amounts, and events without a transaction id."""
+    return fact.input_issues(*map(Extract(spark, data_dir).read, (TRANSACTIONS.landing, BRONZE_EVENTS)))
+
+
 def fact_merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and real updates that the landed transactions hold for the fact."""
     tables = (TRANSACTIONS.landing, ACCOUNTS.landing, FACT_TRANSACTIONS)
@@ -182,7 +189,8 @@ def silver_layer_run(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_
     report = []
     for run_no in (1, 2):
         counts = run_silver(warehouse, run_ts + timedelta(days=run_no - 1), DEFERRED, incremental=False)
-        report += [(run_no, spec.name, *counts[spec.name], warehouse.read(spec).count()) for spec in _SILVER]
+        sizes = in_parallel(spark, [warehouse.read(spec).count for spec in _SILVER])
+        report += [(run_no, spec.name, *counts[spec.name], size) for spec, size in zip(_SILVER, sizes)]
     columns = {
         "run_no": "int",
         "table_name": "string",
@@ -266,8 +274,11 @@ def batch_run_end_to_end(spark: SparkSession, data_dir: str, run_ts: datetime =
     """The customer overview of a warehouse built from nothing: landing, Bronze, Silver, Gold."""
     extract = Extract(spark, data_dir)
     warehouse = extract.warehouse(BRONZE_EVENTS)
-    for name, rows in extract.landed().items():
-        land_history(rows, warehouse.landing_path(name), capture="history")
+    landings = [
+        partial(land_history, rows, warehouse.landing_path(name), capture="history")
+        for name, rows in extract.landed().items()
+    ]
+    in_parallel(spark, landings)
     BatchRun(warehouse, run_ts).run()
     return warehouse.read(CUSTOMER_360)
 
@@ -281,16 +292,11 @@ def batch_run_resume(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_
     return warehouse.read(DAILY_TRANSACTION_SUMMARY)
 
 
-def extract_loads(extract: Extract) -> list[Load]:
-    """The Bronze loads of the extract's three landing tables."""
-    return [Load.of(source, extract.path(source.landing)) for source in SOURCES.values()]
-
-
 def _pointed_at(extract: Extract, load: Load) -> Load:
-    """The load, reading the extract's table if it names its source's usual landing folder."""
+    """The load, reading the extract's table if it names its source's landing folder, else nothing."""
     source = SOURCES.get(load.source_table)
     if source is None or load.source_path != f"landing/{source.name}/":
-        return load
+        return replace(load, source_path=f"elsewhere/{quote(load.source_path, safe='')}")
     return replace(load, source_path=extract.path(source.landing), file_format="parquet")
 
 

@@ -1,5 +1,6 @@
 """The Silver layer: both dimensions and the fact, merged from stored Bronze."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -14,13 +15,11 @@ from tellerlake.plans.dimensions import merge_dimension
 from tellerlake.plans.fact import account_owners, merge_fact
 from tellerlake.schemas import ACCOUNTS, BRONZE_EVENTS, DIMENSIONS, FACT_TRANSACTIONS, TRANSACTIONS
 from tellerlake.sources.scratch import materialize
+from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 
 _FACT_INPUTS = (TRANSACTIONS.bronze, ACCOUNTS.bronze, BRONZE_EVENTS)
 
-# The version of each of the fact's inputs, by table name.
-_Versions = dict[str, int]
-
 
 def run_silver(
     warehouse: Warehouse, run_ts: datetime, policy: MergePolicy = IMMEDIATE, incremental: bool = True
@@ -42,39 +41,36 @@ def run_silver(
 
 
 def _merge_fact_from_bronze(warehouse: Warehouse, run_ts: datetime, incremental: bool) -> MergeCounts:
-    # Pinned, because the stream goes on appending events while this runs.
-    now = {spec.name: warehouse.table(spec).version() for spec in _FACT_INPUTS}
-    transactions, accounts, events = _inputs_at(warehouse, now)
-    merged = warehouse.table(FACT_TRANSACTIONS).marks().get("bronze_versions")
+    # Opened once, because the stream goes on appending events while this runs.
+    inputs = [warehouse.table(spec) for spec in _FACT_INPUTS]
+    transactions, accounts, events = (table.read() for table in inputs)
+    merged = warehouse.table(FACT_TRANSACTIONS).marks.get("bronze_versions")
     if incremental and merged:
-        transactions, events = _affected_rows(warehouse, merged, now)
-    return merge_fact(warehouse, transactions, accounts, events, run_ts, {"bronze_versions": now})
-
-
-def _inputs_at(warehouse: Warehouse, versions: _Versions) -> list[DataFrame]:
-    return [warehouse.table(spec).read(version=versions[spec.name]) for spec in _FACT_INPUTS]
+        transactions, events = _affected_rows(*inputs, merged)
+    marks = {"bronze_versions": {table.spec.name: table.version for table in inputs}}
+    return merge_fact(warehouse, transactions, accounts, events, run_ts, marks)
 
 
-def _affected_rows(warehouse: Warehouse, merged: _Versions, now: _Versions) -> tuple[DataFrame, DataFrame]:
+def _affected_rows(
+    transactions: Table, accounts: Table, events: Table, merged: Mapping[str, int]
+) -> tuple[DataFrame, DataFrame]:
     """All versions and events of the transactions that have a new one, or whose account moved.
 
-    An account moves when it changes hands, or when it first appears after its transactions did.
+    ``merged`` has the version of each table that the last run saw. An account moves when it
+    changes hands, or when it first appears after its transactions did.
     """
-    transactions, accounts, events = _inputs_at(warehouse, now)
-    new_transactions, new_events = (
-        warehouse.table(spec).written_between(merged[spec.name], now[spec.name])
-        for spec in (TRANSACTIONS.bronze, BRONZE_EVENTS)
-    )
-    old_accounts = warehouse.table(ACCOUNTS.bronze).read(version=merged[ACCOUNTS.bronze.name])
-    moved = account_owners(accounts).subtract(account_owners(old_accounts)).select("account_id")
-    on_moved = lookup(transactions, moved, HotKeys.find(transactions, "account_id"), ["transaction_id"], "semi")
+    new_versions, new_events = (t.written_since(merged[t.spec.name]).rows for t in (transactions, events))
+    old_owners = account_owners(accounts.at(merged[accounts.spec.name]).read())
+    moved = account_owners(accounts.read()).subtract(old_owners).select("account_id")
+    versions = transactions.read()
+    on_moved = lookup(versions, moved, HotKeys.find(versions, "account_id"), ["transaction_id"], "semi")
 
     def ids_of(rows: DataFrame) -> DataFrame:
         return rows.select(F.col("transaction_id").cast("string").alias("id"))
 
-    ids = materialize(ids_of(new_transactions).union(ids_of(on_moved)).union(ids_of(new_events)).distinct())
+    ids = materialize(ids_of(new_versions).union(ids_of(on_moved)).union(ids_of(new_events)).distinct())
 
     def narrowed(rows: DataFrame) -> DataFrame:
         return rows.join(ids, rows.transaction_id.cast("string") == ids.id, "semi")
 
-    return narrowed(transactions), narrowed(events).union(new_events.where("transaction_id IS NULL"))
+    return narrowed(versions), narrowed(events.read()).union(new_events.where("transaction_id IS NULL"))

@@ -31,7 +31,10 @@ def arrival_lag(landed: Landed, capture_hour: int = 10) -> DataFrame:
 
     ``capture_hour`` is the UTC hour of the daily capture.
     """
-    return _per_table(landed, lambda rows, source: _arrival_lag(rows, source, capture_hour))
+    days = _per_table(landed, lambda rows, source: _arrival_lag(rows, source, capture_hour))
+    # A table's first date is a full load, in which nothing can be late.
+    is_first = F.col("ingestion_date") == F.min("ingestion_date").over(Window.partitionBy("source_table"))
+    return days.withColumn("late_versions", F.when(is_first, 0).otherwise(F.col("late_versions")))
 
 
 def _per_table(landed: Landed, profile: Callable[[DataFrame, SourceTable], DataFrame]) -> DataFrame:
@@ -105,13 +108,11 @@ def _arrival_lag(rows: DataFrame, source: SourceTable, capture_hour: int) -> Dat
         F.max(F.date_diff(day, utc_date("updated_at"))).alias("max_lag_days"),
     )
     days = rows.groupBy(day).agg(F.count("*").alias("row_count")).join(new, "ingestion_date", "left")
-    # The first date is a full load, in which nothing can be late.
-    is_first = day == F.min(day).over(Window.partitionBy())
     return days.select(
         day,
         "row_count",
         F.zeroifnull("new").alias("new_versions"),
-        F.when(is_first, 0).otherwise(F.zeroifnull("late")).alias("late_versions"),
+        F.zeroifnull("late").alias("late_versions"),
         F.zeroifnull("undated").alias("undated_versions"),
         "max_lag_days",
     )

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.plans.audit import raise_on_failure
-from tellerlake.plans.bronze import BronzeLoader, Load
-from tellerlake.plans.queries import extract_loads
+from tellerlake.plans.bronze import BronzeLoader, Load, extract_loads
 from tellerlake.quality import health, integrity, profiles, reconciliation, rules, screens
 from tellerlake.schemas import (
     ACCOUNTS,

@@ -49,7 +49,7 @@ class Quarantine:
     def __call__(self, source: SourceTable, rows: DataFrame) -> DataFrame:
         row_rules = [rule for rule in rules_for(self.rules, source) if rule.is_row_rule]
         judged = with_violations(rows, source, row_rules).withColumnRenamed("has_error", "quarantined")
-        self.warehouse.table(violations_of(source)).append(judged.where("failed_rules != ''"))
+        self.warehouse.log(violations_of(source), judged.where("failed_rules != ''"))
         return judged.where(~F.col("quarantined")).select(*rows.columns)
 
 

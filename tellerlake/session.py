@@ -35,5 +35,9 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
         # Listing a local disk is quicker than starting a job to list it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Without these, each stream and most repeated steps would compile their code again.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "2m",
     }
     return build_session({**local, **(settings or {})})

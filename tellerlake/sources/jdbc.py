@@ -31,7 +31,8 @@ class JdbcSource:
         if ranges:
             return reader.options(**ranges).load()
         # One connection has to read it all, but the work after that is spread.
-        return reader.load().repartition(self.connections)
+        rows = reader.load()
+        return rows.repartition(self.connections, *rows.columns)
 
     def _key_ranges(self, entry: Row) -> dict[str, str | int]:
         """Reader options that split the changed rows by their key, if it is an integer.

@@ -7,8 +7,8 @@ partition folders make up the table::
     <table>/data/write=<id>/<partition>=<date>/*.parquet
     <table>/manifests/<version>.json
 
-Nothing is deleted or changed in place. A table has one writer at a time; if two overlap, the
-one that finishes second fails and leaves the table as the first wrote it.
+Spark reads and writes all rows; only folder names pass through here. Nothing is deleted or
+changed in place.
 """
 
 import json
@@ -24,7 +24,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import utc_date, utc_month
+from tellerlake.functions.clock import MINUTE, floor_to, utc_date, utc_month
 from tellerlake.schemas import TableSpec, ddl
 from tellerlake.sources import files
 from tellerlake.sources.literals import no_rows
@@ -35,6 +35,9 @@ Day = date | None
 # What a job notes beside its rows, in the same commit, to know later how far it got.
 Marks = Mapping[str, Any]
 
+# How the folders of a compaction start, so that the next one can leave them alone.
+_PACKED = "write=packed-"
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -50,34 +53,38 @@ def is_among(day: Column, days: Collection[Day]) -> Column:
 
 
 class Table:
-    """One stored table. A table that was never created or written reads as empty."""
+    """A table as it was when it was opened, plus the commits made through this object.
+
+    A table that was never created reads as empty. It has one writer at a time: if another has
+    committed since this one was opened, the next commit fails instead of undoing that work.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, version: int | None = None):
         self.spark = spark
         self.path = path
         self.spec = spec
+        self.version = self._newest_version() if version is None else version
+        stored = files.read_text(spark, self._manifest_path(self.version)) if self.version else "{}"
+        self._manifest = _Manifest(**json.loads(stored))
 
-    def version(self) -> int:
-        """The number of commits so far; 0 if the table doesn't exist."""
-
-        def is_missing(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(version))
-
-        bound = 1
-        while not is_missing(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
-
+    @property
     def exists(self) -> bool:
-        return self.version() > 0
+        """Whether the table has been created or written."""
+        return self.version > 0
 
+    @property
     def is_blank(self) -> bool:
         """Whether the table has no files at all."""
-        manifest = self._manifest()
-        return not manifest.folders and not manifest.adopted
+        return not self._manifest.folders and not self._manifest.adopted
 
+    @property
     def marks(self) -> Marks:
-        return self._manifest().marks
+        """The latest value of every mark that has been committed."""
+        return self._manifest.marks
+
+    def at(self, version: int) -> "Table":
+        """The table as it was after that many commits."""
+        return Table(self.spark, self.path, self.spec, version)
 
     def day(self) -> Column:
         """The partition that a row belongs to."""
@@ -89,23 +96,46 @@ class Table:
         """The partitions that the rows belong to; no more than the calendar has days."""
         return {day for (day,) in rows.select(self.day()).distinct().collect()}
 
-    def changed_days(self, since: int = 0) -> set[Day]:
-        """The partitions written or emptied after a version. By default, all that were written."""
-        changed = set(self._manifest().folders) ^ set(self._manifest(since).folders)
-        return {_day_of(folder) for folder in changed}
-
-    def read(self, days: Collection[Day] | None = None, version: int | None = None) -> DataFrame:
+    def days(self) -> set[Day]:
+        """The stored partitions."""
+        if self._manifest.adopted:
+            return self.days_of(self.read())
+        return Part(self, self._manifest.folders).days
+
+    def changed_days(self, since: int) -> set[Day]:
+        """The partitions written or emptied after a version."""
+        earlier = self.at(since)
+        if earlier._manifest.adopted != self._manifest.adopted:
+            return earlier.days() | self.days()
+        return Part(self, set(self._manifest.folders) ^ set(earlier._manifest.folders)).days
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The table, or some of its partitions. Later writes don't affect the DataFrame."""
-        manifest = self._manifest(version)
-        if manifest.adopted and (days is None or days):
-            rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(manifest.adopted)
+        if self._manifest.adopted and (days is None or days):
+            rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(self._manifest.adopted)
             rows = rows.select(*self.spec.columns)
             return rows if days is None else rows.where(is_among(self.day(), days))
-        return self.scan([f for f in manifest.folders if days is None or _day_of(f) in days])
+        return Part(self, [f for f in self._manifest.folders if days is None or _day_of(f) in days]).rows
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows on the days of ``rows``, from their first minute to their last.
 
-    def written_between(self, since: int, until: int | None = None) -> DataFrame:
-        """The rows appended or rewritten after version ``since``, up to version ``until``."""
-        return self.scan(set(self._manifest(until).folders) - set(self._manifest(since).folders))
+        For a micro-batch that is a few minutes, so Parquet's statistics rule out most of the day.
+        """
+        time = self.spec.partition_from
+        if not time:
+            return self.read(self.days_of(rows))
+        minute = F.unix_micros(floor_to(time, MINUTE))
+        spans = rows.groupBy(self.day()).agg(F.min(minute), F.max(minute) + MINUTE - 1).collect()
+        days = {day for day, _, _ in spans}
+        if not days or None in days:
+            return self.read(days)
+        bounds = min(first for _, first, _ in spans), max(last for _, _, last in spans)
+        return self.read(days).where(F.col(time).between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
+
+    def written_since(self, version: int) -> "Part":
+        """What has been appended or rewritten after a version."""
+        return Part(self, set(self._manifest.folders) - set(self.at(version)._manifest.folders))
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table, empty or from the Parquet dataset at ``adopt``.
@@ -113,96 +143,108 @@ class Table:
         Adopted files are read in place and never touched. The first write copies their rows
         into the declared layout.
         """
-        self._publish(1, _Manifest(adopted=adopt))
+        if self.exists:
+            raise FileExistsError(f"the table {self.path} exists already")
+        self._publish([], None, adopt)
 
-    def stage(self, rows: DataFrame) -> "Staged":
+    def stage(self, rows: DataFrame) -> "Part":
         """Write rows in the declared layout, unseen by readers until they are committed."""
-        spec, version = self.spec, self.version()
-        folder = f"write={uuid4().hex[:16]}"
-        path = f"{self.path}/data/{folder}"
-        rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in spec.columns.items()))
-        if not spec.partition:
-            rows.write.parquet(path)
-            return Staged(self, version, [folder])
-        rows = rows.withColumn(spec.partition, self.day())
-        if not spec.one_day_per_write:
-            # Unlike repartition, this splits a day that is too large for one task.
-            rows = rows.hint("rebalance", spec.partition)
-        clustered = rows.sortWithinPartitions(spec.partition, *spec.cluster_by)
-        clustered.write.partitionBy(spec.partition).parquet(path)
-        partitions = files.matching_names(self.spark, f"{path}/{spec.partition}=*")
-        return Staged(self, version, [f"{folder}/{partition}" for partition in partitions])
+        return self._write(rows, f"write={uuid4().hex[:16]}")
 
-    def commit(self, parts: Sequence["Staged"], days: Collection[Day], marks: Marks | None = None) -> None:
-        """Drop the partitions of ``days`` and add the staged rows, in one step."""
-        before = self._manifest(parts[0].base_version)
-        kept = [folder for folder in before.folders if _day_of(folder) not in days]
-        if before.adopted:
+    def commit(self, parts: Sequence["Part"], days: Collection[Day] = (), marks: Marks | None = None) -> None:
+        """Drop the partitions of ``days`` and add the staged parts, in one step."""
+        kept = [folder for folder in self._manifest.folders if _day_of(folder) not in days]
+        if self._manifest.adopted:
             kept = self.stage(self.read().where(~is_among(self.day(), days))).folders
-        folders = kept + [folder for part in parts for folder in part.folders]
-        self._publish(parts[0].base_version + 1, _Manifest(folders, marks=before.marks | dict(marks or {})))
+        self._publish([*kept, *(folder for part in parts for folder in part.folders)], marks)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> "Staged":
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> "Part":
         """Add the rows."""
         return self.replace_days(rows, (), marks)
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day], marks: Marks | None = None) -> "Staged":
+    def replace_days(self, rows: DataFrame, days: Collection[Day], marks: Marks | None = None) -> "Part":
         """Drop the partitions of ``days`` and add the rows, in one step."""
         staged = self.stage(rows)
         self.commit([staged], days, marks)
         return staged
 
-    def replace_all(self, rows: DataFrame, marks: Marks | None = None) -> "Staged":
+    def replace_all(self, rows: DataFrame, marks: Marks | None = None) -> "Part":
         """Make the rows, which may be derived from the table itself, its whole content."""
         staged = self.stage(rows)
-        marks = self._manifest(staged.base_version).marks | dict(marks or {})
-        self._publish(staged.base_version + 1, _Manifest(staged.folders, marks=marks))
+        self._publish(staged.folders, marks)
         return staged
 
     def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
-        folders_per_day = Counter(map(_day_of, self._manifest().folders))
-        scattered = {day for day, count in folders_per_day.items() if count > max_folders}
-        if scattered:
-            self.replace_days(self.read(scattered), scattered)
-
-    def scan(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some of the table's folders, whether or not they are committed."""
-        if not folders:
-            return no_rows(self.spark, self.spec.columns)
-        base = f"{self.path}/data"
-        reader = self.spark.read.schema(ddl({**self.spec.columns, "write": "string"}))
-        rows = reader.option("basePath", base).parquet(*(f"{base}/{f}" for f in sorted(folders)))
-        return rows.select(*self.spec.columns)
-
-    def _manifest(self, version: int | None = None) -> _Manifest:
-        version = self.version() if version is None else version
-        if version == 0:
-            return _Manifest()
-        return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
-
-    def _publish(self, version: int, manifest: _Manifest) -> None:
-        files.publish_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
+        """Pack a partition's folders into one wherever appends have left more than ``max_folders``.
+
+        Packed folders don't count and aren't packed again, so this rewrites a row only once.
+        """
+        loose = [folder for folder in self._manifest.folders if not folder.startswith(_PACKED)]
+        per_day = Counter(map(_day_of, loose))
+        if scattered := {folder for folder in loose if per_day[_day_of(folder)] > max_folders}:
+            packed = self._write(Part(self, scattered).rows, f"{_PACKED}{uuid4().hex[:16]}")
+            self._publish([*set(self._manifest.folders) - scattered, *packed.folders], None)
+
+    def retired_folders(self) -> list[str]:
+        """The folders that only earlier versions use, for a retention job to remove."""
+        used_before = set().union(*(self.at(version)._manifest.folders for version in range(self.version)))
+        return Part(self, used_before - set(self._manifest.folders)).paths
+
+    def _write(self, rows: DataFrame, folder: str) -> "Part":
+        spec, path = self.spec, f"{self.path}/data/{folder}"
+        rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in spec.columns.items()))
+        if not spec.partition:
+            (rows.sortWithinPartitions(*spec.cluster_by) if spec.cluster_by else rows).write.parquet(path)
+            return Part(self, [folder])
+        rows = rows.withColumn(spec.partition, self.day())
+        if not spec.one_day_per_write:
+            # Unlike repartition, this splits a day that is too large for one task.
+            rows = rows.hint("rebalance", spec.partition)
+        clustered = rows.sortWithinPartitions(spec.partition, *spec.cluster_by)
+        clustered.write.partitionBy(spec.partition).parquet(path)
+        partitions = files.matching_names(self.spark, f"{path}/{spec.partition}=*")
+        return Part(self, [f"{folder}/{partition}" for partition in partitions])
+
+    def _newest_version(self) -> int:
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
+
+    def _publish(self, folders: Collection[str], marks: Marks | None, adopted: str | None = None) -> None:
+        manifest = _Manifest(sorted(folders), adopted, {**self.marks, **(marks or {})})
+        files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(asdict(manifest)))
+        self.version, self._manifest = self.version + 1, manifest
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
 
 @dataclass(frozen=True)
-class Staged:
-    """The folders of one write, and the version that the table had when it began."""
+class Part:
+    """Some of a table's folders, whether or not they are committed."""
 
     table: Table
-    base_version: int
-    folders: list[str]
+    folders: Collection[str]
 
     @property
     def days(self) -> set[Day]:
         return {_day_of(folder) for folder in self.folders}
 
+    @property
+    def paths(self) -> list[str]:
+        return [f"{self.table.path}/data/{folder}" for folder in sorted(self.folders)]
+
     @cached_property
     def rows(self) -> DataFrame:
-        return self.table.scan(self.folders)
+        spark, columns = self.table.spark, self.table.spec.columns
+        if not self.folders:
+            return no_rows(spark, columns)
+        reader = spark.read.schema(ddl({**columns, "write": "string"}))
+        return reader.option("basePath", f"{self.table.path}/data").parquet(*self.paths).select(*columns)
 
 
 def _day_of(folder: str) -> Day:

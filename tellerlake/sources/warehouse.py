@@ -1,6 +1,7 @@
 """A warehouse: one root folder with the landing area, the tables and the stream checkpoints."""
 
 from dataclasses import dataclass
+from threading import Lock
 from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.schemas import TableSpec
 from tellerlake.sources.table import Table
 
+_LOG_COMMITS = Lock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -17,15 +20,25 @@ class Warehouse:
     root: str
 
     def table(self, spec: TableSpec) -> Table:
+        """The table, opened at its newest version."""
         return Table(self.spark, self.resolve(f"{spec.layer}/{_folder_name(spec.name)}"), spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """All rows of the table's newest version."""
         return self.table(spec).read()
 
+    def log(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Append to a table that the steps of a job add to side by side, such as the audit log."""
+        staged = self.table(spec).stage(rows)
+        with _LOG_COMMITS:
+            self.table(spec).commit([staged])
+
     def landing_path(self, table_name: str) -> str:
+        """The folder in which a source table's changes land."""
         return self.resolve(f"landing/{_folder_name(table_name)}")
 
     def checkpoint_path(self, job: str) -> str:
+        """The folder in which a stream saves its progress."""
         return self.resolve(f"checkpoints/{_folder_name(job)}")
 
     def resolve(self, path: str) -> str:

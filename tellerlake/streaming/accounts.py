@@ -1,16 +1,19 @@
 """Live views per account: running totals, sessions, and alerts on high-value events."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import MINUTE, floor_to, shifted, utc_date
+from tellerlake.functions.clock import MINUTE, floor_to, shifted, start_of
 from tellerlake.functions.money import MONEY, is_high_value
 from tellerlake.functions.postings import is_credit, is_debit
-from tellerlake.operators.merge import combine_with, insert_missing, merge, swap_rows
+from tellerlake.operators.merge import insert_missing, swap_rows
 from tellerlake.operators.scd2 import current_versions
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.schemas import DIM_ACCOUNT, DIM_CUSTOMER, EVENT_FIELDS, TableSpec
 from tellerlake.sources.scratch import cached
+from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.event_log import event_identity, event_log_of, first_sightings
 from tellerlake.streaming.job import MicroBatch, StreamJob
@@ -27,8 +30,6 @@ ACCOUNT_STATE = TableSpec(
         "last_event_ts": "timestamp",
         "last_channel": "string",
     },
-    partition="last_event_date",
-    partition_from="last_event_ts",
     cluster_by=("account_id",),
 )
 
@@ -60,12 +61,11 @@ HIGH_VALUE_ALERTS = TableSpec(
 def account_state_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep one row per account with its totals, high-value count and last activity."""
     outputs = [ACCOUNT_STATE, event_log_of(ACCOUNT_STATE)]
-    state, log = map(warehouse.table, outputs)
 
-    def process(batch: MicroBatch) -> None:
+    def process(batch: MicroBatch, state: Table, log: Table) -> None:
         if batch.is_in(state):
             return
-        singles = first_sightings(log, batch).select(
+        singles = first_sightings(log, batch).rows.select(
             "account_id",
             F.lit(1).alias("event_count"),
             F.when(is_credit(), F.col("amount")).alias("credits"),
@@ -74,7 +74,7 @@ def account_state_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
             F.col("event_ts").alias("last_event_ts"),
             F.col("channel").alias("last_channel"),
         )
-        merge(state, _add_states(singles), F.col("account_id"), combine_with(_add_states), marks=batch.marks)
+        state.replace_all(_add_states(singles.unionByName(state.read())), batch.marks)
 
     return StreamJob(warehouse, outputs, events.where(F.col("account_id").isNotNull()), process)
 
@@ -86,25 +86,23 @@ def sessions_job(warehouse: Warehouse, events: DataFrame, gap: int = 30 * MINUTE
     event that unites two. Here new events are merged with the stored sessions within their reach.
     """
     outputs = [ACCOUNT_SESSIONS, event_log_of(ACCOUNT_SESSIONS)]
-    sessions, log = map(warehouse.table, outputs)
 
-    def process(batch: MicroBatch) -> None:
-        if batch.is_in(sessions):
-            return
+    def process(batch: MicroBatch, sessions: Table, log: Table) -> None:
         new = first_sightings(log, batch)
-        reach = new.groupBy("account_id").agg(
-            shifted(F.min("event_ts"), -gap).alias("earliest"), shifted(F.max("event_ts"), gap).alias("latest")
-        )
-        first_day = new.agg(utc_date(shifted(F.min("event_ts"), -gap))).first()[0]
-        if first_day is None:
+        if batch.is_in(sessions) or not new.days:
             return
+        reach = new.rows.groupBy("account_id").agg(
+            shifted(F.min("event_ts"), -gap).alias("earliest"),
+            shifted(F.max("event_ts"), gap).alias("latest"),
+        )
+        first_day = (start_of(min(new.days)) - timedelta(microseconds=gap)).date()
         within_reach = (
-            sessions.read({day for day in sessions.changed_days() if day >= first_day})
+            sessions.read({day for day in sessions.days() if day >= first_day})
             .join(reach, "account_id")
             .where("session_end >= earliest AND session_start <= latest")
             .drop("earliest", "latest")
         )
-        merged = _merge_sessions(_session_fragments(new, gap).unionByName(within_reach), gap)
+        merged = _merge_sessions(_session_fragments(new.rows, gap).unionByName(within_reach), gap)
         swap_rows(sessions, within_reach, merged, F.struct("account_id", "session_start"), batch.marks)
 
     return StreamJob(warehouse, outputs, events.where(F.col("account_id").isNotNull()), process)
@@ -112,10 +110,9 @@ def sessions_job(warehouse: Warehouse, events: DataFrame, gap: int = 30 * MINUTE
 
 def alerts_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Append one alert per high-value event, with the standing that Silver shows at that moment."""
-    alerts = warehouse.table(HIGH_VALUE_ALERTS)
     standings = [(DIM_ACCOUNT, ["account_type", "status"]), (DIM_CUSTOMER, ["kyc_status"])]
 
-    def process(batch: MicroBatch) -> None:
+    def process(batch: MicroBatch, alerts: Table) -> None:
         with cached(batch.rows.select(*EVENT_FIELDS).distinct()) as raised:
             enriched = raised
             for dimension, attributes in standings:

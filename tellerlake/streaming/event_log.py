@@ -6,12 +6,12 @@ events it has seen, cut by event date. A repeat has the date of its original, so
 at the days that it touches, and old days cost nothing but storage.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tellerlake.operators.merge import insert_missing
 from tellerlake.schemas import EVENT_FIELDS, TableSpec
-from tellerlake.sources.table import Table
+from tellerlake.sources.table import Part, Table
 from tellerlake.streaming.job import MicroBatch
 
 
@@ -25,11 +25,11 @@ def event_log_of(output: TableSpec) -> TableSpec:
     return TableSpec("state", f"{output.name}_events", EVENT_FIELDS, "event_date", "event_ts")
 
 
-def first_sightings(log: Table, batch: MicroBatch) -> DataFrame:
+def first_sightings(log: Table, batch: MicroBatch) -> Part:
     """Log the batch's events and return those that are new; the same ones if it is replayed."""
     if not batch.is_in(log):
         events = batch.rows.select(*EVENT_FIELDS).distinct()
-        marks = {**batch.marks, "last_batch_version": log.version() + 1}
+        marks = {**batch.marks, "last_batch_version": log.version + 1}
         insert_missing(log, events, event_identity(), marks)
-    version = log.marks()["last_batch_version"]
-    return log.written_between(version - 1, version)
+    version = log.marks["last_batch_version"]
+    return log.at(version).written_since(version - 1)

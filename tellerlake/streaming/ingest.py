@@ -4,6 +4,7 @@ Lateness is judged by the queue's own clock, and repeats against the stored tabl
 would make both depend on how the batches happen to be cut, so that a replay gave other results.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,13 @@ from tellerlake.operators.latest import least_per_key
 from tellerlake.operators.merge import fields, insert_missing, merge, replace_if, swap_rows
 from tellerlake.schemas import BRONZE_EVENTS, DEAD_LETTERS, EVENT_FIELDS, LATE_EVENTS
 from tellerlake.sources.scratch import cached
+from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.job import MicroBatch, StreamJob
 from tellerlake.streaming.messages import parse_messages
 
+log = logging.getLogger(__name__)
+
 WINDOW = MINUTE
 ALLOWED_LATENESS = 5 * MINUTE
 
@@ -38,30 +42,38 @@ def is_in_time() -> Column:
     return F.col("ingest_ts") < shifted(window_end(), ALLOWED_LATENESS)
 
 
+def valid_events(messages: DataFrame) -> DataFrame:
+    """The events in all valid messages, late and repeated ones included: what live views read."""
+    return _as_events(parse_messages(messages).where(F.col("reason").isNull()))
+
+
 def ingest_job(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
     """Route each message to Bronze, ``late_events`` or ``dead_letters``. Bronze must exist.
 
     Bronze keeps the first message per event id and window; without an id, one per message.
     """
-    events, late, dead = map(warehouse.table, (BRONZE_EVENTS, LATE_EVENTS, DEAD_LETTERS))
-    if not events.exists():
-        raise FileNotFoundError(f"the target table {events.path} has not been created")
+    target = warehouse.table(BRONZE_EVENTS)
+    if not target.exists:
+        raise FileNotFoundError(f"the target table {target.path} has not been created")
     message = F.col("message_id")
     came_first = replace_if(lambda new, old: fields(new, _ARRIVAL) < fields(old, _ARRIVAL))
 
-    def process(batch: MicroBatch) -> None:
-        is_dead = F.col("reason").isNotNull()
-        judged = parse_messages(batch.rows).withColumn("payload", F.when(is_dead, F.col("payload")))
-        with cached(judged) as judged:
-            valid = _as_events(judged.where(~is_dead))
-            firsts = least_per_key(valid.where(is_in_time()), _identity(), _ARRIVAL)
-            letters = judged.where(is_dead).select(*DEAD_LETTERS.columns)
-            merges = [
-                partial(merge, events, firsts, F.struct(*_identity()), came_first, key_fixes_day=True),
-                partial(insert_missing, late, valid.where(~is_in_time()).distinct(), message),
-                partial(insert_missing, dead, letters.distinct(), message),
-            ]
-            in_parallel(warehouse.spark, merges)
+    def process(batch: MicroBatch, events: Table, late: Table, dead: Table) -> None:
+        with cached(_routed(batch.rows.distinct())) as routed:
+            # Counting fills the cache, so that the writes below share one parse.
+            counts = dict(routed.groupBy("route").count().collect())
+            log.info("messages in this batch, by table: %s", counts)
+
+            def bound_for(table: Table) -> DataFrame:
+                return routed.where(F.col("route") == table.spec.name).select(*table.spec.columns)
+
+            firsts, identity = least_per_key(bound_for(events), _identity(), _ARRIVAL), F.struct(*_identity())
+            writes = {
+                events.spec.name: partial(merge, events, firsts, identity, came_first, key_fixes_time=True),
+                late.spec.name: partial(insert_missing, late, bound_for(late), message),
+                dead.spec.name: partial(insert_missing, dead, bound_for(dead), message),
+            }
+            in_parallel(warehouse.spark, [writes[route] for route in counts])
 
     return StreamJob(warehouse, [BRONZE_EVENTS, LATE_EVENTS, DEAD_LETTERS], messages, process)
 
@@ -97,6 +109,17 @@ def hourly_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _routed(messages: DataFrame) -> DataFrame:
+    """The parsed messages with the table each goes to as ``route``. Only dead letters keep their bytes."""
+    is_dead = F.col("reason").isNotNull()
+    route = F.when(is_dead, DEAD_LETTERS.name).when(is_in_time(), BRONZE_EVENTS.name)
+    return (
+        parse_messages(messages)
+        .withColumns({"ingest_ts": F.col("publish_ts"), "payload": F.when(is_dead, F.col("payload"))})
+        .withColumn("route", route.otherwise(LATE_EVENTS.name))
+    )
+
+
 def _as_events(valid: DataFrame) -> DataFrame:
     return valid.withColumnRenamed("publish_ts", "ingest_ts").select(*BRONZE_EVENTS.columns)
 

@@ -28,17 +28,20 @@ class MicroBatch:
     marks: Marks
 
     def is_in(self, table: Table) -> bool:
-        return self.marks.items() <= table.marks().items()
+        return self.marks.items() <= table.marks.items()
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each batch, and the tables that this writes, main output first."""
+    """A stream and the tables that it writes, main output first.
+
+    ``process`` gets each batch, followed by those tables in their newest state.
+    """
 
     warehouse: Warehouse
     outputs: Sequence[TableSpec]
     stream: DataFrame
-    process: Callable[[MicroBatch], None]
+    process: Callable[..., None]
     output_mode: str = "append"
 
     def start(self, **trigger: Any) -> StreamingQuery:
@@ -51,17 +54,18 @@ class StreamJob:
             .start()
         )
 
-    def drain(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the main output as stored."""
+    def drain(self) -> Table:
+        """Process all that has arrived, stop, and return the main output."""
         self.start(availableNow=True).awaitTermination()
-        return self.warehouse.read(self.outputs[0])
+        return self.warehouse.table(self.outputs[0])
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint, and so does the query id.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(MicroBatch(rows, {"last_batch": f"{query_id}/{batch_id}"}))
-        for spec in self.outputs:
-            self.warehouse.table(spec).compact(_MAX_FOLDERS_PER_DAY)
+        tables = [self.warehouse.table(spec) for spec in self.outputs]
+        self.process(MicroBatch(rows, {"last_batch": f"{query_id}/{batch_id}"}), *tables)
+        for table in tables:
+            table.compact(_MAX_FOLDERS_PER_DAY)
 
 
 def replay_deliveries(
@@ -73,4 +77,4 @@ def replay_deliveries(
     for rows in deliveries:
         rows.write.mode("append").parquet(inbox)
         output = make_job(parquet_stream(spark, inbox, spec)).drain()
-    return output
+    return output.read()

@@ -14,6 +14,7 @@ from tellerlake.schemas import (
     DIM_ACCOUNT,
     DIM_CUSTOMER,
     FACT_TRANSACTIONS,
+    LATE_EVENTS,
     MESSAGES,
     TRANSACTIONS,
     TableSpec,
@@ -34,6 +35,11 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(Extract(spark, data_dir)).read(DEAD_LETTERS)
 
 
+def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid events that ingestion sets aside for coming after their window had closed."""
+    return _ingest(Extract(spark, data_dir)).read(LATE_EVENTS)
+
+
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a replay of the dead letters adds to Bronze after ingestion."""
     return ingest.replay_dead_letters(_ingest(Extract(spark, data_dir))).drop("ingest_ts")
@@ -100,7 +106,7 @@ def stream_settlement_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment event, with when the core system confirmed it if it did within a day."""
     extract = Extract(spark, data_dir)
     streams = map(extract.stream, (BRONZE_EVENTS, TRANSACTIONS.landing))
-    return settlement.settlement_job(extract.warehouse(), *streams).drain()
+    return settlement.settlement_job(extract.warehouse(), *streams).drain().read()
 
 
 def stream_landing_customer_history(
@@ -123,7 +129,7 @@ def _ingest(extract: Extract) -> Warehouse:
 def _drain_events(
     extract: Extract, make_job: Callable[[Warehouse, DataFrame], StreamJob], *adopted: TableSpec
 ) -> DataFrame:
-    return make_job(extract.warehouse(*adopted), extract.stream(BRONZE_EVENTS)).drain()
+    return make_job(extract.warehouse(*adopted), extract.stream(BRONZE_EVENTS)).drain().read()
 
 
 def _split(rows: DataFrame, clock: str, cuts: Sequence[date]) -> list[DataFrame]:

@@ -47,11 +47,10 @@ CONFIRMATIONS = TableSpec(
 
 def settlement_job(warehouse: Warehouse, events: DataFrame, transactions: DataFrame) -> StreamJob:
     """Keep, for each event with a core transaction id, the first confirmation within a day."""
-    settlements, confirmations = map(warehouse.table, (SETTLEMENTS, CONFIRMATIONS))
     payment = ["transaction_id", "event_ts"]
     has_changed = replace_if(lambda new, old: ~new.confirmed_ts.eqNullSafe(old.confirmed_ts))
 
-    def process(batch: MicroBatch) -> None:
+    def process(batch: MicroBatch, settlements: Table, confirmations: Table) -> None:
         paid, confirmed = batch.rows.dropna(subset="event_ts"), batch.rows.dropna(subset="confirmed_ts")
         if not batch.is_in(confirmations):
             confirmations.append(confirmed, batch.marks)
@@ -59,7 +58,7 @@ def settlement_job(warehouse: Warehouse, events: DataFrame, transactions: DataFr
         with cached(paid.select(payment).union(affected.select(payment)).distinct()) as payments:
             candidates = confirmations.read(with_neighbours(settlements.days_of(payments)))
             matches = _first_confirmations(payments, candidates)
-            merge(settlements, matches, F.struct(*payment), has_changed, key_fixes_day=True)
+            merge(settlements, matches, F.struct(*payment), has_changed, key_fixes_time=True)
 
     paid = events.where(F.col("transaction_id").rlike(r"\A[0-9]+\z")).select(payment)
     confirmed = transactions.where("status = 'SUCCESS' AND updated_at IS NOT NULL").selectExpr(
@@ -71,7 +70,7 @@ def settlement_job(warehouse: Warehouse, events: DataFrame, transactions: DataFr
 
 def _payments_confirmed_by(confirmed: DataFrame, settlements: Table, confirmations: Table) -> DataFrame:
     """The stored payments that the new confirmations may be for."""
-    days = () if settlements.is_blank() else with_neighbours(confirmations.days_of(confirmed))
+    days = () if settlements.is_blank else with_neighbours(confirmations.days_of(confirmed))
     waiting, ids = settlements.read(days), confirmed.select("transaction_id").distinct()
     return lookup(waiting, ids, HotKeys.find(waiting, "transaction_id"), ["event_ts"], "semi")
 

@@ -10,6 +10,7 @@ from tellerlake.operators.skew import lookup
 from tellerlake.operators.timeline import Timeline
 from tellerlake.plans.fact import BATCH, stream_rows
 from tellerlake.schemas import EVENT_FIELDS, FACT_TRANSACTIONS, Dimension, TableSpec
+from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.job import MicroBatch, StreamJob
 
@@ -31,9 +32,8 @@ _FACT_ORDER = [
 
 def unique_events_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep the first arrival of every event id, however far apart its rows are, and count them."""
-    table = warehouse.table(UNIQUE_EVENTS)
 
-    def process(batch: MicroBatch) -> None:
+    def process(batch: MicroBatch, table: Table) -> None:
         if not batch.is_in(table):
             firsts = _first_deliveries(batch.rows.withColumn("deliveries", F.lit(1)))
             merge(table, firsts, F.col("event_id"), combine_with(_first_deliveries), marks=batch.marks)
@@ -47,9 +47,9 @@ def fact_upsert_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     def supersedes(new: Column, old: Column) -> Column:
         return (old.source_system != BATCH) & (fields(new, _FACT_ORDER) > fields(old, _FACT_ORDER))
 
-    def process(batch: MicroBatch) -> None:
+    def process(batch: MicroBatch, fact: Table) -> None:
         newest = greatest_per_key(batch.rows, ["transaction_id"], _FACT_ORDER)
-        merge(warehouse.table(FACT_TRANSACTIONS), newest, F.col("transaction_id"), replace_if(supersedes))
+        merge(fact, newest, F.col("transaction_id"), replace_if(supersedes))
 
     candidates = stream_rows(events).withColumn("silver_load_ts", F.col("ingest_ts"))
     return StreamJob(warehouse, [FACT_TRANSACTIONS], candidates, process)
@@ -63,16 +63,15 @@ def history_job(warehouse: Warehouse, dimension: Dimension, landed: DataFrame) -
     """
     key, source = dimension.key, dimension.source
     all_versions = TableSpec("state", f"{source.name}_versions", source.columns)
-    history, versions = map(warehouse.table, (dimension.history, all_versions))
 
-    def process(batch: MicroBatch) -> None:
+    def process(batch: MicroBatch, history: Table, versions: Table) -> None:
         if not batch.is_in(versions):
             versions.append(dated_versions(batch.rows, source), batch.marks)
         touched, known = batch.rows.select(key).distinct(), versions.read()
         timeline = Timeline.over([key], known)
         old = lookup(history.read(), touched, timeline.hot, ["effective_start_ts"], "semi")
-        new = build_history(lookup(known, touched, timeline.hot, ["updated_at"], "semi"), dimension, timeline)
-        swap_rows(history, old, new, F.struct(key, "effective_start_ts"))
+        theirs = lookup(known, touched, timeline.hot, ["updated_at"], "semi")
+        swap_rows(history, old, build_history(theirs, dimension, timeline), F.struct(key, "effective_start_ts"))
 
     return StreamJob(warehouse, [dimension.history, all_versions], landed, process)
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import HOUR, MINUTE, floor_to, shifted, with_neighbours
 from tellerlake.functions.money import MONEY
-from tellerlake.operators.merge import combine_with, insert_missing, merge, upsert
+from tellerlake.operators.merge import insert_missing, upsert
 from tellerlake.schemas import TableSpec
+from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.event_log import event_log_of, first_sightings
 from tellerlake.streaming.ingest import ALLOWED_LATENESS, WINDOW, is_in_time, window_end
@@ -27,9 +28,10 @@ CLOSED_MINUTES = TableSpec(
     "live",
     "closed_minute_counts",
     {**_WINDOW_COLUMNS, "event_count": "bigint"},
-    partition="window_date",
+    partition="window_month",
     partition_from="window_start",
     cluster_by=("window_start",),
+    monthly=True,
 )
 
 VELOCITY_WINDOWS = TableSpec(
@@ -63,24 +65,21 @@ LATENESS = TableSpec(
 def minute_totals_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep the count and amount of distinct events per minute and channel, if they came in time."""
     outputs = [MINUTE_TOTALS, event_log_of(MINUTE_TOTALS)]
-    totals, log = map(warehouse.table, outputs)
-    key = F.struct("window_start", "channel")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("event_count", "total_amount"))
-        return rows.groupBy(*_WINDOW_COLUMNS, "channel").agg(*sums)
 
-    def process(batch: MicroBatch) -> None:
+    def process(batch: MicroBatch, totals: Table, log: Table) -> None:
         if batch.is_in(totals):
             return
-        singles = first_sightings(log, batch).select(
+        new = first_sightings(log, batch)
+        singles = new.rows.select(
             floor_to("event_ts", WINDOW).alias("window_start"),
             window_end().alias("window_end"),
             "channel",
             F.lit(1).alias("event_count"),
             F.col("amount").alias("total_amount"),
         )
-        merge(totals, add_up(singles), key, combine_with(add_up), key_fixes_day=True, marks=batch.marks)
+        windows = singles.unionByName(totals.read(new.days)).groupBy(*_WINDOW_COLUMNS, "channel")
+        sums = (F.sum(name).alias(name) for name in ("event_count", "total_amount"))
+        totals.replace_days(windows.agg(*sums), new.days, batch.marks)
 
     return StreamJob(warehouse, outputs, events.where(is_in_time()), process)
 
@@ -101,9 +100,8 @@ def closed_minutes_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         .select("window.start", "window.end", "count")
         .toDF(*CLOSED_MINUTES.columns)
     )
-    table = warehouse.table(CLOSED_MINUTES)
 
-    def process(batch: MicroBatch) -> None:
+    def process(batch: MicroBatch, table: Table) -> None:
         insert_missing(table, batch.rows, F.col("window_start"))
 
     return StreamJob(warehouse, [CLOSED_MINUTES], counts, process)
@@ -115,14 +113,13 @@ def velocity_job(warehouse: Warehouse, events: DataFrame, minutes: int = 5, min_
     Quiet windows are not stored. Instead the hours that a batch touches are recounted from the log.
     """
     outputs = [VELOCITY_WINDOWS, event_log_of(VELOCITY_WINDOWS)]
-    table, log = map(warehouse.table, outputs)
 
-    def process(batch: MicroBatch) -> None:
+    def process(batch: MicroBatch, table: Table, log: Table) -> None:
         new = first_sightings(log, batch)
-        touched = _by_starting_hour(new, minutes).select("account_id", "hour").distinct()
-        logged = _by_starting_hour(log.read(with_neighbours(log.days_of(new))), minutes)
+        touched = _by_starting_hour(new.rows, minutes).select("account_id", "hour").distinct()
+        logged = _by_starting_hour(log.read(with_neighbours(new.days)), minutes)
         busy = _busy_windows(logged.join(touched, ["account_id", "hour"], "semi"), minutes, min_events)
-        upsert(table, busy, F.struct("account_id", "window_start"), key_fixes_day=True)
+        upsert(table.stage(busy), F.struct("account_id", "window_start"), key_fixes_time=True)
 
     return StreamJob(warehouse, outputs, events.where(F.col("account_id").isNotNull()), process)
 
@@ -140,8 +137,8 @@ def lateness_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         F.max(F.unix_micros("ingest_ts") - F.unix_micros("event_ts")).alias("max_delay_micros"),
     )
 
-    def process(batch: MicroBatch) -> None:
-        upsert(warehouse.table(LATENESS), batch.rows, F.col("ingest_hour"))
+    def process(batch: MicroBatch, table: Table) -> None:
+        upsert(table.stage(batch.rows), F.col("ingest_hour"))
 
     return StreamJob(warehouse, [LATENESS], hourly, process, output_mode="update")
 
