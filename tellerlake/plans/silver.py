@@ -36,11 +36,12 @@ def run_silver(
         )
         for dimension in DIMENSIONS
     }
-    merges[FACT_TRANSACTIONS.name] = partial(_merge_fact_from_bronze, warehouse, run_ts, incremental)
+    merges[FACT_TRANSACTIONS.name] = partial(merge_fact_from_bronze, warehouse, run_ts, incremental)
     return dict(zip(merges, in_parallel(warehouse.spark, list(merges.values()))))
 
 
-def _merge_fact_from_bronze(warehouse: Warehouse, run_ts: datetime, incremental: bool) -> MergeCounts:
+def merge_fact_from_bronze(warehouse: Warehouse, run_ts: datetime, incremental: bool = True) -> MergeCounts:
+    """Merge the stored Bronze tables into the fact, and note which versions of them it now holds."""
     # Opened once, because the stream goes on appending events while this runs.
     inputs = [warehouse.table(spec) for spec in _FACT_INPUTS]
     transactions, accounts, events = (table.read() for table in inputs)

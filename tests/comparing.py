@@ -2,11 +2,15 @@
 
 import math
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
 
 
 def extract_dir(size: str) -> str:
@@ -14,6 +18,12 @@ def extract_dir(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], size))
 
 
+@cache
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    """A whole table of an extract, read without Spark."""
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection in UTC, with a view for every table of the extract."""
     connection = duckdb.connect()
@@ -23,10 +33,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Same columns in the same order, and the same rows as often. Only doubles have a tolerance."""
+def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
+    """Same columns in the same order, and the same rows as often. Only doubles have a tolerance.
+
+    The wording of ``error_message`` is free, so that column is left out.
+    """
     with connect(data_dir) as connection:
-        connection.register("result", result.toArrow())
+        connection.register("result", result.select([c for c in result.column_names if c != "error_message"]))
         actual = connection.sql("FROM result ORDER BY ALL").to_arrow_table()
         expected = connection.sql(f"FROM ({statement}) ORDER BY ALL").to_arrow_table()
     assert actual.column_names == expected.column_names
@@ -39,6 +52,18 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
                 assert same(*pair), f"{_row(actual, number)} should be {_row(expected, number)}"
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """The body of a fixture that starts ``run`` for the ``name`` of every selected test that uses it.
+
+    On small data a query mostly waits for its next job, so several at once take little longer.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def _is_equal(ours: object, theirs: object) -> bool:
     return ours == theirs
 
