@@ -64,6 +64,7 @@ _TRANSACTION_STATUSES = ["SUCCESS"] * 4 + ["FAILED", "PENDING", "success", None,
 def write_odd_extract(folder: Path, seed: int = 0) -> str:
     """Write every table into the folder, and return its path."""
     make = _Maker(seed)
+    fact = [make.fact(n) for n in range(600)]
     tables = [
         (schemas.CUSTOMERS.landing, make.repeating(make.customer, 150)),
         (schemas.ACCOUNTS.landing, make.repeating(make.account, 150)),
@@ -72,10 +73,10 @@ def write_odd_extract(folder: Path, seed: int = 0) -> str:
         (schemas.MESSAGES, make.repeating(make.message, 300)),
         (schemas.DIM_CUSTOMER.table, [make.version(make.customer(n), n) for n in range(80)]),
         (schemas.DIM_ACCOUNT.table, [make.version(make.account(n), n) for n in range(80)]),
-        (schemas.FACT_TRANSACTIONS, [make.fact(n) for n in range(600)]),
+        (schemas.FACT_TRANSACTIONS, fact + [make.charged_again(row) for row in fact[:100]]),
         (schemas.CDC_CONFIG, make.repeating(make.capture, 7)),
         (schemas.INGESTION_CONFIG, make.repeating(make.load, 8)),
-        (schemas.QUALITY_RULES, make.repeating(make.rule, 25)),
+        (schemas.QUALITY_RULES, make.repeating(make.rule, 40)),
         (schemas.AUDIT_LOG, make.repeating(make.attempt, 12)),
     ]
     for spec, rows in tables:
@@ -166,6 +167,7 @@ class _Maker:
         return values | {
             "customer_sk": f"c{number}",
             "account_sk": f"a{number}",
+            "account_id": self.key(70),
             "effective_start_ts": self.instant(_WINTER),
             "effective_end_ts": end,
             "is_current": (end == END_OF_TIME) != (self.random.random() < 0.1),
@@ -180,6 +182,11 @@ class _Maker:
             "silver_load_ts": self.instant(_WINTER),
         }
 
+    def charged_again(self, row: Record) -> Record:
+        later = timedelta(seconds=self.pick([0, 30, 60]), microseconds=self.pick([0, 1]))
+        again_ts = row["transaction_ts"] and row["transaction_ts"] + later
+        return row | {"transaction_id": f"again_{row['transaction_id']}", "transaction_ts": again_ts}
+
     def capture(self, number: int) -> Record:
         return {
             "source": self.or_null("core"),
