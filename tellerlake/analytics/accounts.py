@@ -20,7 +20,7 @@ def running_ledger(fact: DataFrame) -> DataFrame:
         "transaction_id", "account_id", "transaction_ts", signed_amount().alias("signed_amount")
     )
     folds = {"entry_no": Fold(F.sum, F.lit(1)), "running_net": Fold(F.sum, F.col("signed_amount"))}
-    timeline = Timeline.over(["account_id"], fact)
+    timeline = Timeline.over(["account_id"], fact, "transaction_ts")
     return timeline.running(entries, F.unix_micros("transaction_ts"), folds, ties=["transaction_id"])
 
 

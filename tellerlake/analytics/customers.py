@@ -16,7 +16,7 @@ from tellerlake.sources.scratch import materialize
 def change_log(customers: DataFrame) -> DataFrame:
     """One row for each field that differs between two successive versions of a customer."""
     audited = DIM_CUSTOMER.attributes
-    timeline = Timeline.over(["customer_id"], customers)
+    timeline = Timeline.over(["customer_id"], customers, "updated_at")
     versions = dated_versions(timeline.gather(customers), CUSTOMERS, audited)
     compared = timeline.with_previous(versions, "updated_at", audited)
     changes = [

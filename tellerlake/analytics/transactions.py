@@ -83,7 +83,7 @@ def top_merchants(fact: DataFrame, places: int = 10) -> DataFrame:
 
 def status_transitions(transactions: DataFrame) -> DataFrame:
     """How often transactions move from one status to another per channel, and how long it takes."""
-    timeline = Timeline.over(["transaction_id"], transactions)
+    timeline = Timeline.over(["transaction_id"], transactions, "updated_at")
     versions = dated_versions(timeline.gather(transactions), TRANSACTIONS, ["channel", "status"])
     transition = F.struct(
         "channel", F.col("previous.status").alias("from_status"), F.col("status").alias("to_status")

@@ -24,7 +24,7 @@ def velocity_bursts(fact: DataFrame, span: int = 10 * MINUTE, min_transactions:
         "amounts": F.col("amount").isNotNull().cast("int"),
     }
     return (
-        Timeline.over(["account_id"], fact)
+        Timeline.over(["account_id"], fact, "transaction_ts")
         .trailing(entries, F.unix_micros("transaction_ts"), span, sums)
         .where(F.col("span_transactions") >= min_transactions)
         .withColumn("span_amount", F.when(F.col("amounts") > 0, F.col("span_amount")))
@@ -58,7 +58,7 @@ def amount_outliers(
     count, total = F.col("history_count"), F.col("history_amount")
     sums = {"history_count": F.lit(1), "history_amount": F.col("amount")}
     return (
-        Timeline.over(["account_id"], fact)
+        Timeline.over(["account_id"], fact, "transaction_ts")
         .trailing(entries, F.unix_micros("transaction_ts"), span, sums, exclusive=True)
         .where((count >= min_history) & (compare_multiples(F.col("amount"), count, total, factor) > 0))
         .select(*_ENTRY, count, (total.cast("double") / count).alias("history_mean"))
@@ -80,7 +80,7 @@ def pass_through(fact: DataFrame, span: int = DAY, min_percent: int = 90) -> Dat
     sums = {"debit_count": debit.cast("int"), "debit_amount": F.when(debit, F.col("amount"))}
     last_debit = {"last_debit_ts": Fold(F.max, F.when(debit, F.col("transaction_ts")))}
     return (
-        Timeline.over(["account_id"], entries)
+        Timeline.over(["account_id"], entries, "transaction_ts")
         .trailing(entries, position, span - 1, sums, folds=last_debit)
         .where(~debit & (compare_multiples(F.col("debit_amount"), 100, F.col("amount"), min_percent) >= 0))
         .drop("is_debit")
@@ -93,7 +93,7 @@ def duplicate_charges(fact: DataFrame, within: int = MINUTE) -> DataFrame:
     debits = fact.where(is_posted() & is_debit() & (F.col("amount") > 0))
     debits = debits.select("transaction_id", "transaction_ts", *charge)
     return (
-        Timeline.over(charge, debits)
+        Timeline.over(charge, debits, "transaction_ts")
         .with_previous(debits, "transaction_ts", ties=["transaction_id"])
         .where(F.unix_micros("transaction_ts") - F.unix_micros("previous.transaction_ts") <= within)
         .select(
@@ -115,13 +115,13 @@ def restricted_activity(transactions: DataFrame, accounts: DataFrame, customers:
     account_states = dated_versions(accounts, ACCOUNTS, ["customer_id", "status"])
     # Stored, because which owners are hot shows only now.
     owned = materialize(
-        AsOfJoin.on("account_id", transactions, accounts)
+        AsOfJoin.on("account_id", transactions, accounts, "updated_at")
         .attach(entries, "transaction_ts", account_states, "updated_at", ["customer_id", "status"])
         .withColumnRenamed("status", "account_status")
     )
     owner_states = dated_versions(customers, CUSTOMERS, ["kyc_status"])
     return (
-        AsOfJoin.on("customer_id", owned, customers)
+        AsOfJoin.on("customer_id", owned, customers, "updated_at")
         .attach(owned, "transaction_ts", owner_states, "updated_at", ["kyc_status"])
         .where("account_status = 'CLOSED' OR kyc_status = 'REJECTED'")
     )

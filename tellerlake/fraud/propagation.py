@@ -1,11 +1,14 @@
 """Spreading risk over the graph of accounts and the merchants they pay (personalised PageRank)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.money import is_high_value
+from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.sources.scratch import cached, materialize
 
+_ENDS = ("account_id", "merchant")
+
 # Scores after an even number of steps, and after one step more.
 _PHASES = ("even", "odd")
 
@@ -19,32 +22,38 @@ def propagate_risk(fact: DataFrame, steps: int = 20, damping: float = 0.85) -> D
     """
     if steps < 2 or steps % 2:
         raise ValueError("steps must be a positive even number")
-    with cached(_edges(fact)) as edges:
-        restart = (1 - damping) * F.col("base")
+    payments = fact.where(F.col("account_id").isNotNull() & (F.col("merchant") != ""))
+    pairs = materialize(payments.groupBy(*_ENDS).agg(F.count("*").alias("weight")))
+    by_account, by_merchant = (HotKeys.find(pairs, end) for end in _ENDS)
+    restart = (1 - damping) * F.col("base")
+
+    def received(share: str, own: Column | int = 0) -> list[Column]:
+        return [(own + damping * F.sum(F.col(phase) * F.col(share))).alias(phase) for phase in _PHASES]
+
+    with cached(_edges(pairs, fact, by_account, by_merchant)) as edges:
         # After 0 steps accounts hold their base score. After 1 they have given all of it away.
         senders = edges.withColumns({"even": F.col("base"), "odd": restart})
         for _ in range(steps // 2):
-            sent = [(damping * F.sum(F.col(p) * F.col("account_share"))).alias(p) for p in _PHASES]
-            merchants = materialize(senders.groupBy("merchant").agg(*sent))
-            returned = [
-                (F.max(restart) + damping * F.sum(F.col(p) * F.col("merchant_share"))).alias(p) for p in _PHASES
-            ]
-            accounts = edges.join(merchants, "merchant").groupBy("account_id").agg(*returned)
-            senders = edges.join(accounts, "account_id")
+            merchants = materialize(senders.groupBy("merchant").agg(*received("account_share")))
+            returning = _attach(edges, merchants, by_merchant)
+            accounts = returning.groupBy("account_id").agg(*received("merchant_share", F.max(restart)))
+            senders = _attach(edges, accounts, by_account)
         account_scores = accounts.select(F.lit("ACCOUNT"), F.col("account_id").cast("string"), "even")
         # Merchant scores are one step ahead of the account scores that they were made from.
         merchant_scores = merchants.select(F.lit("MERCHANT"), "merchant", "odd")
         return materialize(account_scores.union(merchant_scores).toDF("node_type", "node_id", "score"))
 
 
-def _edges(fact: DataFrame) -> DataFrame:
-    """Account-merchant edges, with their share of each end's weight and the account's base score.
+def _attach(edges: DataFrame, nodes: DataFrame, end: HotKeys) -> DataFrame:
+    return lookup(edges, nodes, end, _ENDS, "inner")
 
-    They are partitioned and sorted by account, so a pass doesn't shuffle them as long as the
-    merchant scores are small enough for Spark to broadcast.
+
+def _edges(pairs: DataFrame, fact: DataFrame, by_account: HotKeys, by_merchant: HotKeys) -> DataFrame:
+    """The weighted pairs, with their share of each end's weight and the account's base score.
+
+    Unless one account has too many, they are partitioned and sorted by account. A pass then doesn't
+    shuffle them as long as the merchant scores are small enough for Spark to broadcast.
     """
-    payments = fact.where(F.col("account_id").isNotNull() & (F.col("merchant") != ""))
-    pairs = materialize(payments.groupBy("account_id", "merchant").agg(F.count("*").alias("weight")))
     flagged = fact.where(is_high_value()).select("account_id", F.lit(1).alias("is_seed"))
     accounts = materialize(
         pairs.unionByName(flagged, allowMissingColumns=True)
@@ -54,16 +63,10 @@ def _edges(fact: DataFrame) -> DataFrame:
     )
     merchants = materialize(pairs.groupBy("merchant").agg(F.sum("weight").alias("merchant_weight")))
     seeds = accounts.dropna(subset="is_seed").count()
-    return (
-        pairs.join(merchants, "merchant")
-        .join(accounts, "account_id")
-        .select(
-            "account_id",
-            "merchant",
-            (F.col("weight") / F.col("account_weight")).alias("account_share"),
-            (F.col("weight") / F.col("merchant_weight")).alias("merchant_share"),
-            (F.zeroifnull("is_seed") / max(seeds, 1)).alias("base"),
-        )
-        .repartition("account_id")
-        .sortWithinPartitions("account_id")
+    edges = _attach(_attach(pairs, merchants, by_merchant), accounts, by_account).select(
+        *_ENDS,
+        (F.col("weight") / F.col("account_weight")).alias("account_share"),
+        (F.col("weight") / F.col("merchant_weight")).alias("merchant_share"),
+        (F.zeroifnull("is_seed") / max(seeds, 1)).alias("base"),
     )
+    return edges if by_account else edges.repartition("account_id").sortWithinPartitions("account_id")

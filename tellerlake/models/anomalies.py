@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import utc_hour
-from tellerlake.functions.text import tidy_upper
 from tellerlake.operators.ranks import with_rank
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.sources.scratch import materialize
@@ -40,14 +39,11 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
         "amount",
         (F.signum(amount) * F.log1p(F.abs(amount))).alias("size"),
         F.coalesce(F.floor(utc_hour("transaction_ts") / 3), F.lit(-1)).alias("time"),
-        *(F.coalesce(tidy_upper(name), F.lit("")).alias(name) for name in ("channel", "merchant")),
+        *(F.coalesce(F.upper(F.trim(name)), F.lit("")).alias(name) for name in ("channel", "merchant")),
     )
-    scored = rows
-    for keys, habits in (
-        (("account_id", "time", "channel"), _routines(rows)),
-        (("account_id", "merchant"), _merchant_visits(rows)),
-    ):
-        scored = lookup(scored, habits, HotKeys.find(rows, *keys), ["transaction_id"])
+    scored = _with_habits(rows.where("merchant != ''"), _merchant_visits(rows), rows, "merchant")
+    scored = scored.unionByName(rows.where("merchant = ''"), allowMissingColumns=True)
+    scored = _with_habits(scored, _routines(rows), rows, "time", "channel")
 
     squared_deviation = (F.col("size") - F.col("usual_size")) ** 2 / F.col("size_variance")
     surprises = {
@@ -74,6 +70,10 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     )
 
 
+def _with_habits(scored: DataFrame, habits: DataFrame, rows: DataFrame, *traits: str) -> DataFrame:
+    return lookup(scored, habits, HotKeys.find(rows, "account_id", *traits), ["transaction_id"])
+
+
 def _routines(rows: DataFrame) -> DataFrame:
     """Per account, time of day and channel: how common each is, and the account's totals.
 

@@ -4,7 +4,7 @@ Rows and states are sorted into one timeline, so no row is ever paired with more
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tellerlake.operators.timeline import Fold, Timeline
 class AsOfJoin:
     """An as-of join on the keys of ``timeline``.
 
-    A key with very many states is cut into slices of time by the timeline. A key that is only
+    A key with very many states is cut into slices by the timeline. A key that is only
     ``crowded`` with rows is salted, which is cheaper: its few states are copied to every salt.
     """
 
@@ -25,9 +25,9 @@ class AsOfJoin:
     crowded: HotKeys
 
     @classmethod
-    def on(cls, key: str, rows: DataFrame, states: DataFrame) -> "AsOfJoin":
+    def on(cls, key: str, rows: DataFrame, states: DataFrame, state_time: str) -> "AsOfJoin":
         """A join that expects the skew of these tables, which should be cheap to scan."""
-        timeline = Timeline.over([key], states)
+        timeline = Timeline.over([key], states, state_time)
         return cls(timeline, HotKeys.find(rows, key).without(timeline.hot))
 
     def attach(
@@ -49,8 +49,8 @@ class AsOfJoin:
         asking = rows.withColumns({"_at": position, "_asks": F.lit(True)})
         telling = states.select(*timeline.keys, name, state_position.alias("_at"))
         if self.crowded:
-            asking, telling = self.crowded.salt(asking, telling, rows.columns)
-            timeline = Timeline((*timeline.keys, "_salt"), timeline.hot)
+            asking, telling = self.crowded.salt(asking, telling, rows.columns, salts_per_size=2)
+            timeline = replace(timeline, keys=(*timeline.keys, "_salt"))
         both = asking.unionByName(telling.withColumn("_asks", F.lit(False)), allowMissingColumns=True)
         answered = timeline.running(both, F.col("_at"), {name: Fold(F.max, F.col(name))}, ties=["_asks"])
         return answered.where("_asks").drop("_at", "_asks", "_salt")

@@ -55,12 +55,12 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     levels = [materialize(seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))]
     while not levels[-1].isEmpty():
         reached = levels[-1].join(memberships, "node").groupBy("group").agg(F.min("seed").alias("seed"))
-        known = reduce(DataFrame.union, levels[-2:])
+        offers = memberships.join(reached, "group").select("node", F.lit(len(levels)), "seed")
         frontier = (
-            memberships.join(reached, "group")
-            .join(known, "node", "anti")
+            reduce(DataFrame.union, [*levels[-2:], offers])
             .groupBy("node")
-            .agg(F.lit(len(levels)).alias("hops"), F.min("seed").alias("seed"))
+            .agg(F.min("hops").alias("hops"), F.min("seed").alias("seed"))
+            .where(F.col("hops") == len(levels))
         )
         levels.append(materialize(frontier))
     return reduce(DataFrame.union, levels)

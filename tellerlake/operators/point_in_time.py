@@ -1,13 +1,13 @@
 """Which version of a dimension was valid when.
 
-A range join would pair every row of a key with every version of it. Here the versions, which
-may overlap or leave gaps, become steps instead: "from this instant on, this version or none".
-Rows can then take an as-of join to those.
+Where every id has only a few versions, they are gathered into one row and joined on the id. A long
+history would make that as slow as a range join. Then the versions, which may overlap or leave gaps,
+become steps instead: "from this instant on, this version or none". Rows take an as-of join to those.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.as_of import AsOfJoin
@@ -19,27 +19,53 @@ from tellerlake.sources.scratch import materialize
 # Added to epoch microseconds so that every instant since the year 1 is positive.
 _ORIGIN = 2**60
 
+# The most versions of one id that are gathered into a row.
+_FEW_VERSIONS = 64
 
-def validity_steps(versions: DataFrame, dimension: Dimension, columns: Mapping[str, str]) -> DataFrame:
-    """Per id and ``step_ts``, the surrogate key and ``columns`` (new name: attribute) valid from then.
 
-    They are null in a gap. Among several valid versions the one that started last wins, then the
-    greatest surrogate key.
+def with_valid_version(
+    rows: DataFrame,
+    time: str,
+    versions: DataFrame,
+    dimension: Dimension,
+    columns: Mapping[str, str],
+    hot: HotKeys,
+) -> DataFrame:
+    """Add the surrogate key and ``columns`` (new name: attribute) valid at each row's time, or nulls.
+
+    Among several valid versions the one that started last wins, then the greatest surrogate key.
+    ``hot`` are the ids that have very many of the rows.
     """
-    added = [dimension.surrogate_key, *columns]
     renamed = [F.col(attribute).alias(name) for name, attribute in columns.items()]
     spans = versions.where("effective_start_ts < effective_end_ts").select(
         dimension.key,
-        (F.unix_micros("effective_start_ts") + _ORIGIN).alias("first"),
-        (F.unix_micros("effective_end_ts") + (_ORIGIN - 1)).alias("last"),
+        _instant("effective_start_ts").alias("first"),
+        (_instant("effective_end_ts") - 1).alias("last"),
         F.struct("effective_start_ts", dimension.surrogate_key, *renamed).alias("version"),
     )
-    steps = _steps(spans, dimension.key).select(
-        dimension.key,
-        F.timestamp_micros(F.col("instant") - _ORIGIN).alias("step_ts"),
-        *(f"version.{name}" for name in added),
-    )
-    return materialize(steps)
+    are_few = spans.groupBy(dimension.key).count().where(F.col("count") > _FEW_VERSIONS).isEmpty()
+    joined = (_join_gathered if are_few else _join_steps)(rows, time, spans, hot)
+    return joined.select(*rows.columns, *(f"version.{name}" for name in (dimension.surrogate_key, *columns)))
+
+
+def _instant(time: str) -> Column:
+    return F.unix_micros(time) + _ORIGIN
+
+
+def _join_gathered(rows: DataFrame, time: str, spans: DataFrame, hot: HotKeys) -> DataFrame:
+    gathered, instant = F.collect_list(F.struct("version", "first", "last")).alias("spans"), _instant(time)
+    joined = lookup(rows, spans.groupBy(*hot.keys).agg(gathered), hot, rows.columns)
+    valid = F.filter("spans", lambda span: (span["first"] <= instant) & (instant <= span["last"]))
+    return joined.withColumn("version", F.array_max(valid)["version"])
+
+
+def _join_steps(rows: DataFrame, time: str, spans: DataFrame, hot: HotKeys) -> DataFrame:
+    steps = materialize(_steps(spans, *hot.keys)).withColumn("step", F.struct("instant", "version"))
+    timeline = Timeline(hot.keys, HotKeys.find(steps, *hot.keys))
+    # Undated rows are placed before every step.
+    position = F.zeroifnull(_instant(time))
+    join = AsOfJoin(timeline, hot.without(timeline.hot))
+    return join.greatest_so_far(rows, position, steps, F.col("instant"), "step").select("*", "step.version")
 
 
 def _steps(spans: DataFrame, key: str) -> DataFrame:

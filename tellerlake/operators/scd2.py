@@ -63,7 +63,7 @@ def build_history(versions: DataFrame, dimension: Dimension, timeline: Timeline
 
     An id's first version opens a row, and so does each that changes a tracked column.
     """
-    timeline = timeline or Timeline.over([dimension.key], versions)
+    timeline = timeline or Timeline.over([dimension.key], versions, "updated_at")
     ordered = dated_versions(timeline.gather(versions), dimension.source, dimension.attributes)
     compared = timeline.with_previous(ordered, "updated_at", dimension.tracked)
     openings = compared.where(F.col("previous").isNull() | _differs(dimension, "previous", True))
@@ -85,7 +85,7 @@ def repair_intervals(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
     Of versions that start together the longest stays, and each version ends where the next starts.
     """
-    timeline = Timeline.over([dimension.key], stored)
+    timeline = Timeline.over([dimension.key], stored, "effective_start_ts")
     order = ["effective_end_ts", dimension.surrogate_key]
     kept = greatest_per_key(timeline.gather(stored), [dimension.key, "effective_start_ts"], order)
     is_open = F.col("next_start").isNull() & (F.col("effective_end_ts") == F.lit(END_OF_TIME))

@@ -1,5 +1,6 @@
 """Finding keys that are too large for one task, and joining on them."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -19,54 +20,56 @@ _HOT_KEYS_PER_TASK = 4
 _MAX_SALTS_PER_TASK = 8
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of the rows is planned for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of ``keys``, by their hash, each with the number of salts it needs.
+    """The heaviest values of ``keys``, by their hash, each with its size in ``HOT_KEY_ROWS``.
 
     They decide only where rows are processed. Results are the same for any set of hot keys.
     """
 
     keys: tuple[str, ...]
-    salts: Mapping[int, int] = field(default_factory=dict)
+    sizes: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
         """Estimate the hot keys from a sample. Pass a table that is cheap to scan."""
-        settings = rows.sparkSession.conf
-        threshold = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         sampled = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
         sample = rows.select(*keys).sample(fraction=sampled / threshold, seed=0)
         heavy = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sampled)
-        heaviest = heavy.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * tasks).collect()
-        # Powers of two, so that a row finds its number with a few set look-ups.
-        needed = {key_hash: 2 ** (count // sampled).bit_length() for key_hash, count in heaviest}
-        return cls(keys, {key_hash: min(n, _MAX_SALTS_PER_TASK * tasks) for key_hash, n in needed.items()})
+        heaviest = heavy.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * shuffle_tasks(rows))
+        return cls(keys, {key_hash: count // sampled for key_hash, count in heaviest.collect()})
 
     def __bool__(self) -> bool:
-        return bool(self.salts)
+        return bool(self.sizes)
 
     def without(self, others: "HotKeys") -> "HotKeys":
         """The keys that are hot here but not among the others."""
-        return HotKeys(self.keys, {key: n for key, n in self.salts.items() if key not in others.salts})
+        return HotKeys(self.keys, {key: size for key, size in self.sizes.items() if key not in others.sizes})
 
     def contain_row(self) -> Column:
         """Whether the row's key is hot."""
-        return self._key_is_among(self.salts)
+        return self._key_is_among(self.sizes)
 
     def salt(
-        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[Column | str]
+        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], salts_per_size: int
     ) -> tuple[DataFrame, DataFrame]:
         """Both sides of a join with ``_salt`` as a further key.
 
         Rows with a hot key are dealt to its salts by the hash of ``spread_by``. Only the table's
-        rows of those keys are copied to meet them.
+        rows of those keys are copied to meet them, so use few salts where a key has many of those.
         """
-        by_number = [
-            F.when(self._key_is_among(key for key, n in self.salts.items() if n == number), number)
-            for number in sorted(set(self.salts.values()), reverse=True)
-        ]
-        salts = F.when(self.contain_row(), F.coalesce(*by_number)).otherwise(1)
+        most, keys_by_salts = _MAX_SALTS_PER_TASK * shuffle_tasks(rows), defaultdict(list)
+        for key, size in self.sizes.items():
+            # Powers of two, so that a row finds its number with a few set look-ups.
+            keys_by_salts[min(salts_per_size * 2 ** size.bit_length(), most)].append(key)
+        choices = [F.when(self._key_is_among(keys), number) for number, keys in keys_by_salts.items()]
+        salts = F.when(self.contain_row(), F.coalesce(*choices)).otherwise(1)
         dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
         return dealt, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
@@ -85,5 +88,5 @@ def lookup(
     """
     if not hot:
         return rows.join(table, list(hot.keys), how)
-    dealt, copied = hot.salt(rows, table, spread_by)
+    dealt, copied = hot.salt(rows, table, spread_by, salts_per_size=16)
     return dealt.join(copied, [*hot.keys, "_salt"], how).drop("_salt")

@@ -1,44 +1,55 @@
 """Ordered work per key: running totals, neighbours and trailing spans.
 
 A window partitioned by key puts all rows of a key in one task. Here a hot key is cut into
-slices of time instead. Each slice is aggregated to one row, those few rows are accumulated, and
-the result enters the next slice as its opening row. Ordinary keys stay whole, so every
-operation shuffles the rows once and takes linear time after the sort.
+slices instead. Each slice is aggregated to one row, those few rows are accumulated, and the
+result enters the next slice as its opening row. Ordinary keys stay whole, so every operation
+shuffles them once and takes linear time after the sort.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import MINUTE
-from tellerlake.operators.skew import HotKeys
+from tellerlake.functions.clock import MINUTE, floor_to
+from tellerlake.operators.skew import HotKeys, shuffle_tasks
+from tellerlake.sources.scratch import materialize
 
 _SLICE = 10 * MINUTE
 
+# More slices than tasks, or hashing would leave some tasks with several and some with none.
+_EVEN_SLICES_PER_TASK = 3
+
+Aggregate = Callable[[str], Column]
+
 
 class Fold(NamedTuple):
     """A value and the aggregate that accumulates it: ``F.sum``, ``F.max`` or ``F.min``."""
 
-    aggregate: Callable[[str], Column]
+    aggregate: Aggregate
     value: Column
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and ordered by a position in microseconds."""
+    """Rows grouped by ``keys`` and ordered by a position in microseconds.
+
+    Hot keys are sliced every ten minutes. If they are ``bursty``, so that even those slices would
+    be too large, they take a further shuffle into slices of equal size.
+    """
 
     keys: tuple[str, ...]
     hot: HotKeys
+    bursty: bool = False
 
     @classmethod
-    def over(cls, keys: Sequence[str], *tables: DataFrame) -> "Timeline":
-        """A timeline that slices the keys that are hot in the tables taken together."""
-        rows = reduce(DataFrame.union, (table.select(*keys) for table in tables))
-        return cls(tuple(keys), HotKeys.find(rows, *keys))
+    def over(cls, keys: Sequence[str], table: DataFrame, time: str) -> "Timeline":
+        """A timeline that expects the skew of the table, which should be cheap to scan."""
+        hot = HotKeys.find(table, *keys)
+        bursts = hot and HotKeys.find(table.withColumn("_slice", floor_to(time, _SLICE)), *keys, "_slice")
+        return cls(tuple(keys), hot, bool(bursts))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together unless one is hot, so that the next steps share a shuffle."""
@@ -58,16 +69,8 @@ class Timeline:
         each sees all the others or, if ``exclusive``, none.
         """
         values = {name: fold.value for name, fold in folds.items()}
-        rows = rows.withColumns({"_position": position, "_opening": F.lit(False), **values})
-        window = Window.partitionBy(*self.keys)
-        if self.hot:
-            rows = self._sliced(rows, folds)
-            window = Window.partitionBy(*self.keys, "_slice")
-        window = window.orderBy("_position", *ties)
-        between = window.rowsBetween if ties else window.rangeBetween
-        frame = between(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-        totals = {name: fold.aggregate(name).over(frame) for name, fold in folds.items()}
-        return rows.withColumns(totals).where(~F.col("_opening")).drop("_position", "_opening", "_slice")
+        rows = rows.withColumns({"_position": position, "_hidden": F.lit(False), **values})
+        return self._accumulate(rows, {name: fold.aggregate for name, fold in folds.items()}, ties, exclusive)
 
     def with_previous(
         self, rows: DataFrame, time: str, columns: Sequence[str] = (), ties: Sequence[str] = ()
@@ -98,38 +101,65 @@ class Timeline:
         busy key. Here each row gets a twin that takes its values back when it leaves the span.
         ``folds`` are computed in the same pass, over all earlier rows.
         """
-        folds = folds or {}
-        leaving = F.col("_leaving")
-        both = rows.withColumn("_leaving", F.explode(F.lit([False, True]))).select(
+        folds, is_twin = folds or {}, F.col("_hidden")
+        both = rows.withColumn("_hidden", F.explode(F.lit([False, True]))).select(
             *self.keys,
-            leaving,
-            (position + F.when(leaving, span if exclusive else span + 1).otherwise(0)).alias("_at"),
-            *(F.when(~leaving, F.col(name)).alias(name) for name in rows.columns if name not in self.keys),
-            *(F.when(~leaving, fold.value).alias(name) for name, fold in folds.items()),
-            *(F.when(leaving, -value).otherwise(value).alias(name) for name, value in sums.items()),
+            is_twin,
+            (position + F.when(is_twin, span if exclusive else span + 1).otherwise(0)).alias("_position"),
+            *(F.when(~is_twin, F.col(name)).alias(name) for name in rows.columns if name not in self.keys),
+            *(F.when(~is_twin, fold.value).alias(name) for name, fold in folds.items()),
+            *(F.when(is_twin, -value).otherwise(value).alias(name) for name, value in sums.items()),
         )
-        accumulated = {name: Fold(F.sum, F.col(name)) for name in sums}
-        accumulated |= {name: Fold(fold.aggregate, F.col(name)) for name, fold in folds.items()}
-        totals = self.running(both, F.col("_at"), accumulated, exclusive=exclusive)
-        return totals.where(~leaving).select(*rows.columns, *accumulated)
+        aggregates = dict.fromkeys(sums, F.sum) | {name: fold.aggregate for name, fold in folds.items()}
+        return self._accumulate(both, aggregates, (), exclusive).select(*rows.columns, *aggregates)
+
+    def _accumulate(
+        self, rows: DataFrame, aggregates: Mapping[str, Aggregate], ties: Sequence[str], exclusive: bool
+    ) -> DataFrame:
+        """Replace columns by their aggregates so far. ``_hidden`` rows count, but are not returned."""
+        window = Window.partitionBy(*self.keys)
+        if self.hot:
+            rows = self._sliced(rows, aggregates, ties, exclusive)
+            window = Window.partitionBy(*self.keys, "_slice")
+        window = window.orderBy("_position", *ties)
+        between = window.rowsBetween if ties else window.rangeBetween
+        frame = between(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+        totals = {name: aggregate(name).over(frame) for name, aggregate in aggregates.items()}
+        return rows.withColumns(totals).where("NOT _hidden").drop("_position", "_hidden", "_slice")
 
-    def _sliced(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    def _sliced(
+        self, rows: DataFrame, aggregates: Mapping[str, Aggregate], ties: Sequence[str], exclusive: bool
+    ) -> DataFrame:
         """The rows with their slice, and an opening row just before each slice of a hot key."""
         is_hot = self.hot.contain_row()
-        slice_start = F.col("_position") - F.pmod("_position", F.lit(_SLICE))
-        per_slice = (
-            rows.where(is_hot)
-            .groupBy(*self.keys, slice_start.alias("_slice"))
-            .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-        )
-        earlier = Window.partitionBy(*self.keys).orderBy("_slice")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        openings = per_slice.select(
-            *self.keys,
-            "_slice",
-            (F.col("_slice") - 1).alias("_position"),
-            F.lit(True).alias("_opening"),
-            *(fold.aggregate(name).over(earlier).alias(name) for name, fold in folds.items()),
+        if self.bursty:
+            hot = rows.where(is_hot) if ties else self._untied(rows.where(is_hot), aggregates, exclusive)
+            order = [*self.keys, "_position", *ties, F.hash(*hot.columns)]
+            ranges = hot.repartitionByRange(_EVEN_SLICES_PER_TASK * shuffle_tasks(rows), *order)
+            # Stored, because Spark would draw other boundaries each time the ranges are computed.
+            hot = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+            sliced = rows.where(~is_hot).unionByName(hot, allowMissingColumns=True)
+        else:
+            slice_start = F.col("_position") - F.pmod("_position", F.lit(_SLICE))
+            sliced = rows.withColumn("_slice", F.when(is_hot, slice_start))
+            hot = sliced.where(is_hot)
+        return sliced.unionByName(self._openings(hot, aggregates), allowMissingColumns=True)
+
+    def _untied(self, rows: DataFrame, aggregates: Mapping[str, Aggregate], exclusive: bool) -> DataFrame:
+        """Move the values of simultaneous rows into one hidden row beside them, so that they can part."""
+        doubled = 2 * F.col("_position")
+        beside = (doubled + (1 if exclusive else -1)).alias("_position")
+        values = rows.groupBy(*self.keys, beside).agg(F.lit(True).alias("_hidden"), *_applied(aggregates))
+        shown = rows.where("NOT _hidden").drop(*aggregates).withColumn("_position", doubled)
+        return shown.unionByName(values, allowMissingColumns=True)
+
+    def _openings(self, sliced: DataFrame, aggregates: Mapping[str, Aggregate]) -> DataFrame:
+        per_slice = sliced.groupBy(*self.keys, "_slice").agg(
+            (F.min("_position") - 1).alias("_position"), F.lit(True).alias("_hidden"), *_applied(aggregates)
         )
-        sliced = rows.withColumn("_slice", F.when(is_hot, slice_start))
-        return sliced.unionByName(openings, allowMissingColumns=True)
+        earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        return per_slice.withColumns({name: total(name).over(earlier) for name, total in aggregates.items()})
+
+
+def _applied(aggregates: Mapping[str, Aggregate]) -> list[Column]:
+    return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import run_date
 from tellerlake.functions.money import is_readable, parse_money
-from tellerlake.operators.as_of import AsOfJoin
 from tellerlake.operators.latest import latest_rows, version_order
 from tellerlake.operators.merge import MergeCounts, insert_missing, upsert
-from tellerlake.operators.point_in_time import validity_steps
+from tellerlake.operators.point_in_time import with_valid_version
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.schemas import (
     ACCOUNTS,
@@ -38,14 +37,12 @@ _EVENT_ORDER = ["transaction_ts", *_EVENT_TIES, "status", "source_system"]
 
 
 def booked_transactions(transactions: DataFrame, columns: tuple[str, ...] = _BOOKED) -> DataFrame:
-    """Each core transaction's latest version in the fact's types; ``amount_text`` is as landed."""
-    return latest_rows(transactions, TRANSACTIONS, columns).withColumns(
-        {
-            "transaction_id": F.col("transaction_id").cast("string"),
-            "amount_text": F.col("amount"),
-            "amount": parse_money("amount"),
-        }
-    )
+    """Each core transaction's latest version, in the fact's types.
+
+    The id becomes text first, so that a join on it can keep the rows where they are.
+    """
+    versions = transactions.withColumn("transaction_id", F.col("transaction_id").cast("string"))
+    return latest_rows(versions, TRANSACTIONS, columns).withColumn("amount", parse_money("amount"))
 
 
 def account_owners(accounts: DataFrame) -> DataFrame:
@@ -53,13 +50,6 @@ def account_owners(accounts: DataFrame) -> DataFrame:
     return latest_rows(accounts, ACCOUNTS, ["customer_id"])
 
 
-def batch_rows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Booked transactions with their account's owner. Those of unknown accounts have to wait."""
-    hot = HotKeys.find(transactions, "account_id")
-    booked, owners = booked_transactions(transactions), account_owners(accounts)
-    return lookup(booked, owners, hot, ["transaction_id"], "inner").withColumn("source_system", F.lit(BATCH))
-
-
 def stream_rows(events: DataFrame) -> DataFrame:
     """The events that name a transaction, with the fact's columns added."""
     return events.where(F.col("transaction_id").isNotNull()).withColumns(
@@ -82,7 +72,9 @@ def unified_transactions(transactions: DataFrame, accounts: DataFrame, events: D
     )
     streamed = stream_rows(events).select("transaction_id", F.struct(*_EVENT_ORDER).alias("event"))
     both = versions.unionByName(streamed, allowMissingColumns=True)
-    newest = both.groupBy("transaction_id").agg(F.max("booked").alias("booked"), F.max("event").alias("event"))
+    # This aggregate sorts, and ids share their first characters. A leading hash tells them apart at once.
+    by_id = both.groupBy(F.xxhash64("transaction_id"), "transaction_id")
+    newest = by_id.agg(F.max("booked").alias("booked"), F.max("event").alias("event"))
 
     # Transactions that were only streamed have no account here, which makes null a hot key too.
     hot = HotKeys.find(both.select("booked.account_id"), "account_id")
@@ -138,19 +130,24 @@ def merge_fact(
 def change_feed(transactions: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
     """What merging the core transactions would really insert or alter, before and after."""
     compared = F.struct(*_BOOKED, "source_system")
-    new = batch_rows(transactions, accounts).select("transaction_id", compared.alias("new"))
+    booked = booked_transactions(transactions).withColumn("source_system", F.lit(BATCH))
+    new = booked.select("transaction_id", "account_id", compared.alias("new"))
     old = fact.select("transaction_id", compared.alias("old"))
     shown = ["amount", "status", "transaction_ts"]
-    return (
+    changes = (
         new.join(old, "transaction_id", "left")
         .where(~F.col("new").eqNullSafe(F.col("old")))
         .select(
+            "account_id",
             "transaction_id",
             F.when(F.col("old").isNull(), "INSERT").otherwise("UPDATE").alias("change_type"),
             *(F.col(f"old.{name}").alias(f"old_{name}") for name in (*shown, "source_system")),
             *(F.col(f"new.{name}").alias(f"new_{name}") for name in shown),
         )
     )
+    # Transactions of unknown accounts have to wait.
+    known, hot = accounts.select("account_id").distinct(), HotKeys.find(transactions, "account_id")
+    return lookup(changes, known, hot, ["transaction_id"], "inner").drop("account_id")
 
 
 def with_valid_versions(fact: DataFrame, dim_account: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -159,9 +156,8 @@ def with_valid_versions(fact: DataFrame, dim_account: DataFrame, dim_customer: D
         (dim_account, DIM_ACCOUNT, {"account_type": "account_type", "account_status": "status"}),
         (dim_customer, DIM_CUSTOMER, {"kyc_status": "kyc_status"}),
     ]
-    all_steps = in_parallel(fact.sparkSession, [partial(validity_steps, *request) for request in wanted])
-    rows = fact.where(F.col("transaction_ts").isNotNull())
-    for steps in all_steps:
-        key, step_ts, *added = steps.columns
-        rows = AsOfJoin.on(key, fact, steps).attach(rows, "transaction_ts", steps, step_ts, added)
-    return rows.unionByName(fact.where(F.col("transaction_ts").isNull()), allowMissingColumns=True)
+    rows = fact
+    for versions, dimension, columns in wanted:
+        hot = HotKeys.find(fact, dimension.key)
+        rows = with_valid_version(rows, "transaction_ts", versions, dimension, columns, hot)
+    return rows

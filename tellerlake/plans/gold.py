@@ -135,7 +135,7 @@ def correct_summary(warehouse: Warehouse, transactions: DataFrame) -> Collection
     fact = warehouse.table(FACT_TRANSACTIONS)
     stored_days = fact.read().select("transaction_id", fact.day().alias("old_day"))
     booked = booked_transactions(transactions, ("amount", "transaction_ts", "channel"))
-    with cached(booked.drop("amount_text").join(stored_days, "transaction_id")) as corrections:
+    with cached(booked.join(stored_days, "transaction_id")) as corrections:
         both_days = corrections.select(F.explode(F.array("old_day", fact.day())))
         days = {day for (day,) in both_days.distinct().collect()}
         uncorrected = fact.read(days).join(corrections, "transaction_id", "anti")

@@ -37,7 +37,7 @@ def broken_histories(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The ids with gaps, overlaps, impossible intervals, or not exactly one current version."""
     start, end = F.col("effective_start_ts"), F.col("effective_end_ts")
     versions = stored.select(dimension.key, dimension.surrogate_key, start, end, "is_current")
-    compared = Timeline.over([dimension.key], stored).running(
+    compared = Timeline.over([dimension.key], stored, "effective_start_ts").running(
         versions,
         F.unix_micros(start),
         {"covered_until": Fold(F.max, end)},

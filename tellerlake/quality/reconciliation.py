@@ -45,7 +45,7 @@ def unexplained_balance_changes(accounts: DataFrame, transactions: DataFrame) ->
     Each posting looks up the last balance before it and is summed under that, so no range join
     is needed.
     """
-    join = AsOfJoin.on("account_id", transactions, accounts)
+    join = AsOfJoin.on("account_id", transactions, accounts, "updated_at")
     balances = (
         dated_versions(join.timeline.gather(accounts), ACCOUNTS, ["balance"])
         .select("account_id", "updated_at", parse_money("balance", CORE_MONEY).alias("balance"))
@@ -58,9 +58,9 @@ def unexplained_balance_changes(accounts: DataFrame, transactions: DataFrame) ->
         "balance - previous.balance AS balance_change",
     )
     starts = balances.selectExpr("account_id", "updated_at AS from_ts")
-    just_before = F.unix_micros("transaction_ts") - 1
+    postings, just_before = _postings(transactions), F.unix_micros("transaction_ts") - 1
     posted = (
-        join.greatest_so_far(_postings(transactions), just_before, starts, F.unix_micros("from_ts"), "from_ts")
+        join.greatest_so_far(postings, just_before, starts, F.unix_micros("from_ts"), "from_ts")
         .groupBy("account_id", "from_ts")
         .agg(F.sum("posted").alias("posted_net"))
     )
@@ -80,7 +80,7 @@ def owner_mismatches(events: DataFrame, accounts: DataFrame) -> DataFrame:
     owners = dated_versions(accounts, ACCOUNTS, ["customer_id"])
     owners = owners.withColumnRenamed("customer_id", "owner_customer_id")
     return (
-        AsOfJoin.on("account_id", events, accounts)
+        AsOfJoin.on("account_id", events, accounts, "updated_at")
         .attach(claims, "event_ts", owners, "updated_at", ["owner_customer_id"])
         .where("event_customer_id != owner_customer_id")
         .groupBy("account_id", "event_customer_id", "owner_customer_id")
@@ -94,12 +94,12 @@ def owner_mismatches(events: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _postings(transactions: DataFrame) -> DataFrame:
-    """Account, time and signed amount of the transactions whose latest version succeeded."""
+    """The transactions whose latest version succeeded, with their signed amount as ``posted``."""
     booked = ["account_id", "transaction_type", "amount", "transaction_ts", "status"]
     return (
         latest_rows(transactions, TRANSACTIONS, booked)
         .where(F.col("status") == "SUCCESS")
         .dropna(subset=["account_id", "transaction_ts"])
         .withColumn("amount", parse_money("amount", CORE_MONEY))
-        .select("account_id", "transaction_ts", signed_amount().alias("posted"))
+        .select("transaction_id", "account_id", "transaction_ts", signed_amount().alias("posted"))
     )

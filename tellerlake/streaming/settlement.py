@@ -77,7 +77,7 @@ def _payments_confirmed_by(confirmed: DataFrame, settlements: Table, confirmatio
 
 def _first_confirmations(payments: DataFrame, confirmations: DataFrame) -> DataFrame:
     """An as-of join in reversed time, where the greatest so far is the earliest still to come."""
-    join = AsOfJoin.on("transaction_id", payments, confirmations)
+    join = AsOfJoin.on("transaction_id", payments, confirmations, "confirmed_ts")
     ids = payments.select("transaction_id").distinct()
     relevant = lookup(confirmations.distinct(), ids, join.timeline.hot, ["confirmed_ts"], "semi")
     reversed_time = relevant.withColumn("reversed", -F.unix_micros("confirmed_ts"))

@@ -68,7 +68,7 @@ def history_job(warehouse: Warehouse, dimension: Dimension, landed: DataFrame) -
         if not batch.is_in(versions):
             versions.append(dated_versions(batch.rows, source), batch.marks)
         touched, known = batch.rows.select(key).distinct(), versions.read()
-        timeline = Timeline.over([key], known)
+        timeline = Timeline.over([key], known, "updated_at")
         old = lookup(history.read(), touched, timeline.hot, ["effective_start_ts"], "semi")
         theirs = lookup(known, touched, timeline.hot, ["updated_at"], "semi")
         swap_rows(history, old, build_history(theirs, dimension, timeline), F.struct(key, "effective_start_ts"))

@@ -1,11 +1,8 @@
 """The session, a warehouse and the odd extract, shared by all tests."""
 
-from collections.abc import Iterator
-
 import pytest
 from pyspark.sql import SparkSession
 
-from tellerlake.operators.skew import HOT_KEY_ROWS
 from tellerlake.sources.warehouse import Warehouse
 from tests.building import small_session
 from tests.odd_extract import write_odd_extract
@@ -24,12 +21,3 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_odd_extract(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.fixture(params=["whole keys", "split keys"])
-def any_skew(request, spark) -> Iterator[None]:
-    """Runs a test twice, the second time with every key of three rows or more taken for hot."""
-    if request.param == "split keys":
-        spark.conf.set(HOT_KEY_ROWS, "3")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS)

@@ -8,15 +8,16 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import MINUTE
+from tellerlake.functions.clock import MINUTE, SECOND
 from tellerlake.operators.as_of import AsOfJoin
 from tellerlake.operators.graph import connected_components, nearest_seeds
 from tellerlake.operators.latest import latest_rows
+from tellerlake.operators.point_in_time import with_valid_version
 from tellerlake.operators.ranks import ceil_div, log_bucket, lowest_rows, values_at_ranks, with_rank
 from tellerlake.operators.similarity import near_matches
-from tellerlake.operators.skew import HotKeys, lookup
+from tellerlake.operators.skew import HOT_KEY_ROWS, HotKeys, lookup
 from tellerlake.operators.timeline import Fold, Timeline
-from tellerlake.schemas import CUSTOMERS
+from tellerlake.schemas import CUSTOMERS, DIM_ACCOUNT
 from tests.building import assert_rows, at, bag, frame, records
 
 ENTRY = {"id": "bigint", "key": "bigint", "at": "bigint", "value": "bigint"}
@@ -36,6 +37,13 @@ def rows(spark, entries):
     return frame(spark, ENTRY, "id key at value", entries)
 
 
+@pytest.fixture(params=["whole keys", "slices of time", "even slices"])
+def timeline(request, spark, rows):
+    spark.conf.set(HOT_KEY_ROWS, "1000" if request.param == "whole keys" else "3")
+    yield Timeline(("key",), HotKeys.find(rows, "key"), bursty=request.param == "even slices")
+    spark.conf.unset(HOT_KEY_ROWS)
+
+
 def test_latest_row_breaks_ties_by_code_point_with_nulls_lowest(spark):
     early, late = at("2025-01-01"), at("2025-01-02")
     versions = [(1, late, "a"), (1, early, "z"), (1, None, "z"), (2, late, "￿"), (2, late, "😀")]
@@ -46,19 +54,19 @@ def test_latest_row_breaks_ties_by_code_point_with_nulls_lowest(spark):
     assert_rows(latest_rows(landed, CUSTOMERS), "customer_id first_name", [(1, "a"), (2, "😀"), (3, "")])
 
 
-def test_lookup_is_a_left_join(spark, rows, entries, any_skew):
+def test_lookup_is_a_left_join(spark, rows, entries, timeline):
     names = {1: "busy", 2: "quiet"}
     table = frame(spark, {"key": "bigint", "name": "string"}, "key name", [*names.items(), (None, "null")])
 
-    joined = lookup(rows, table, HotKeys.find(rows, "key"), ["id"])
+    joined = lookup(rows, table, timeline.hot, ["id"])
 
     assert_rows(joined, "id name", [(n, names.get(key)) for n, key, _, _ in entries])
 
 
-def test_running_totals(rows, entries, any_skew):
+def test_running_totals(rows, entries, timeline):
     folds = {"total": Fold(F.sum, F.col("value"))}
 
-    totals = Timeline.over(["key"], rows).running(rows, F.col("at"), folds, ties=["id"])
+    totals = timeline.running(rows, F.col("at"), folds, ties=["id"])
 
     expected = [
         (n, sum(v for m, k, t, v in entries if k == key and (t, m) <= (time, n)))
@@ -68,10 +76,10 @@ def test_running_totals(rows, entries, any_skew):
 
 
 @pytest.mark.parametrize("exclusive", [False, True])
-def test_trailing_sums(rows, entries, any_skew, exclusive):
+def test_trailing_sums(rows, entries, timeline, exclusive):
     span = 15 * MINUTE
 
-    sums = Timeline.over(["key"], rows).trailing(rows, F.col("at"), span, {"sum": F.col("value")}, exclusive)
+    sums = timeline.trailing(rows, F.col("at"), span, {"sum": F.col("value")}, exclusive)
 
     expected = [
         (n, sum(v for _, k, t, v in entries if k == key and time - span <= t <= time - exclusive))
@@ -80,13 +88,15 @@ def test_trailing_sums(rows, entries, any_skew, exclusive):
     assert_rows(sums.fillna(0, "sum"), "id sum", expected)
 
 
-def test_as_of_join(spark, rows, entries, any_skew):
+@pytest.mark.parametrize("salted", [False, True])
+def test_as_of_join(spark, rows, entries, timeline, salted):
     changes = [(1, minutes * MINUTE, f"at {minutes}") for minutes in (-10, 0, 12, 45)] + [(2, 0, "only")]
     states = frame(spark, {"key": "bigint", "since": "bigint", "state": "string"}, "key since state", changes)
     rows = rows.withColumn("ts", F.timestamp_micros("at"))
     states = states.withColumn("since", F.timestamp_micros("since"))
 
-    joined = AsOfJoin.on("key", rows, states).attach(rows, "ts", states, "since", ["state"])
+    join = AsOfJoin(timeline, crowded=timeline.hot if salted else HotKeys(timeline.keys))
+    joined = join.attach(rows, "ts", states, "since", ["state"])
 
     def state_of(key, time):
         return max([(t, s) for k, t, s in changes if k == key and t <= time], default=(0, None))[1]
@@ -94,21 +104,44 @@ def test_as_of_join(spark, rows, entries, any_skew):
     assert_rows(joined, "id state", [(n, state_of(key, time)) for n, key, time, _ in entries])
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("spacing", [2 * SECOND, 0], ids=["over days", "in one instant"])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, spacing):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "12")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    step = timedelta(days=3) // timedelta(microseconds=120_000)
-    rows = session.range(120_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", f"id * {step} AS at")
-    timeline = Timeline.over(["key"], rows)
+    rows = session.range(120_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", f"id * {spacing} AS at")
+    timeline = Timeline.over(["key"], rows.withColumn("ts", F.timestamp_micros("at")), "ts")
 
-    running = timeline.running(rows, F.col("at"), {"value": Fold(F.sum, F.lit(1))})
-    joined = lookup(rows, session.range(9).selectExpr("id AS key", "id AS value"), timeline.hot, ["id"])
+    results = [
+        timeline.running(rows, F.col("at"), {"value": Fold(F.sum, F.lit(1))}, ties=["id"]),
+        timeline.trailing(rows, F.col("at"), MINUTE, {"value": F.lit(1)}),
+        lookup(rows, session.range(9).selectExpr("id AS key", "id AS value"), timeline.hot, ["id"]),
+    ]
 
-    for result in (running, joined):
+    for result in results:
         tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("value"))
-        assert max(task.rows for task in tasks.collect()) < 120_000 / 4
+        assert max(task.rows for task in tasks.collect()) < 120_000 / 5
+
+
+@pytest.mark.parametrize("count", [6, 200], ids=["few versions", "long history"])
+def test_the_valid_version_is_found_among_gaps_and_overlaps(spark, count):
+    draw, noon = random.Random(count), at("2025-01-01 12:00")
+    times = [noon + timedelta(minutes=minutes) for minutes in range(0, count * 5, 5)]
+    starts, lengths = draw.choices(times, k=count), [timedelta(minutes=n) for n in (0, 5, 5, 30)]
+    spans = [(start, f"v{n}", start + draw.choice(lengths)) for n, start in enumerate(starts)]
+    names = "effective_start_ts account_sk effective_end_ts account_id"
+    versions = frame(spark, DIM_ACCOUNT.table.columns, names, [(*span, 1) for span in spans])
+    asked = [(1, ts) for ts in times] + [(1, None), (2, noon), (None, noon)]
+    rows = frame(spark, {"account_id": "bigint", "ts": "timestamp"}, "account_id ts", asked)
+
+    joined = with_valid_version(rows, "ts", versions, DIM_ACCOUNT, {}, HotKeys(("account_id",)))
+
+    def valid(account, ts):
+        covering = [(start, key) for start, key, end in spans if account == 1 and ts and start <= ts < end]
+        return max(covering)[1] if covering else None
+
+    assert_rows(joined, "account_id ts account_sk", [(*row, valid(*row)) for row in asked])
 
 
 def test_order_statistics_and_lowest_rows(rows, entries):

@@ -57,7 +57,7 @@ def test_the_customer_overview_reads_two_columns_of_the_fact_and_forces_no_broad
 def test_unifying_transactions_shuffles_by_their_id_once(read):
     inputs = map(read, (TRANSACTIONS.landing, ACCOUNTS.landing, BRONZE_EVENTS))
 
-    assert plan_of(fact.unified_transactions(*inputs)).count("hashpartitioning(transaction_id") == 1
+    assert len(re.findall("Exchange .*transaction_id", plan_of(fact.unified_transactions(*inputs)))) == 1
 
 
 def test_the_ledger_takes_one_shuffle(read):
