@@ -1,5 +1,7 @@
 """Reports on transaction volumes, merchants and status changes, and the audit sample."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,21 +20,30 @@ from tellerlake.sources.scratch import materialize
 def summary_subtotals(fact: DataFrame) -> DataFrame:
     """Count, amount and accounts by month, channel and type, with every subtotal.
 
-    The cube multiplies its input by eight, so it runs on one row per account and cell.
+    Subtotals multiply their input by eight, so it is summed up first. Accounts stay exact as bits,
+    64 neighbouring ids to a block, which can be united where counts could not be added.
     """
     axes = ["month_start", "channel", "transaction_type"]
-    per_account = (
-        fact.withColumn("month_start", utc_month("transaction_ts"))
-        .groupBy(*axes, "account_id")
-        .agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
+    sums = [F.sum(name).alias(name) for name in ("total_transactions", "total_amount")]
+    bits = F.bit_or("bits").alias("bits")
+    singles = fact.withColumns(
+        {
+            "month_start": utc_month("transaction_ts"),
+            "total_transactions": F.lit(1),
+            "total_amount": F.col("amount"),
+            "block": F.shiftright("account_id", 6),
+            "bits": F.expr("shiftleft(1L, int(account_id & 63))"),
+        }
     )
-    totals = per_account.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("count").alias("total_transactions"),
-        F.sum("amount").alias("total_amount"),
-        F.count_distinct("account_id").alias("accounts"),
+    subsets = [["block", *subset] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    return (
+        singles.groupBy("block", *axes)
+        .agg(*sums, bits)
+        .groupingSets(subsets, "block", *axes)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums, bits)
+        .groupBy("rolled_up", *axes)
+        .agg(*sums, F.zeroifnull(F.sum(F.bit_count("bits"))).alias("accounts"))
     )
-    return totals.select("rolled_up", *axes, "total_transactions", "total_amount", "accounts")
 
 
 def channel_trend(fact: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ def bands(value: Column, edges: Sequence[float]) -> Column:
 
 
 def count_bins(rows: DataFrame, features: Features, label: str, *keys: str) -> DataFrame:
-    """All that training needs: the ``count`` of each combination of bins, ``label`` and keys."""
-    binned = (column.alias(name) for name, column in features.items())
-    return materialize(rows.groupBy(*binned, F.col(label).cast("double").alias("label"), *keys).count())
+    """All that training needs: per combination of bins and keys, its ``count`` and ``positives``."""
+    combinations = rows.groupBy(*(column.alias(name) for name, column in features.items()), *keys)
+    return materialize(combinations.agg(F.count("*").alias("count"), F.count_if(label).alias("positives")))
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,8 @@ class Scorecard:
     @classmethod
     def fit(cls, counts: DataFrame, features: Features, shrinkage: float = 2.0) -> "Scorecard":
         """Learn from ``count_bins``. ``shrinkage`` pulls the points of thin bins towards 0."""
-        outcomes = dict(counts.groupBy("label").agg(F.sum("count")).collect())
-        negatives, positives = outcomes.get(0.0, 0), outcomes.get(1.0, 0)
+        totals = counts.selectExpr("sum(count - positives)", "sum(positives)").first()
+        negatives, positives = (total or 0 for total in totals)
         bins = _telling_bins(counts, features, negatives + positives)
         if not (negatives and positives and bins):
             return cls(math.log((positives + 1) / (negatives + 1)), {})
@@ -65,7 +65,8 @@ class Scorecard:
         regression = GeneralizedLinearRegression(
             family="binomial", weightCol="count", regParam=penalty, tol=1e-3
         )
-        model = regression.fit(counts.withColumn("features", array_to_vector(indicators)))
+        share = F.col("positives") / F.col("count")
+        model = regression.fit(counts.withColumns({"features": array_to_vector(indicators), "label": share}))
         points = model.coefficients.toArray().round(_DECIMALS).tolist()
         return cls(round(model.intercept, _DECIMALS), dict(zip(bins, points)))
 

@@ -72,9 +72,7 @@ def unified_transactions(transactions: DataFrame, accounts: DataFrame, events: D
     )
     streamed = stream_rows(events).select("transaction_id", F.struct(*_EVENT_ORDER).alias("event"))
     both = versions.unionByName(streamed, allowMissingColumns=True)
-    # This aggregate sorts, and ids share their first characters. A leading hash tells them apart at once.
-    by_id = both.groupBy(F.xxhash64("transaction_id"), "transaction_id")
-    newest = by_id.agg(F.max("booked").alias("booked"), F.max("event").alias("event"))
+    newest = both.groupBy("transaction_id").agg(*(F.max(side).alias(side) for side in ("booked", "event")))
 
     # Transactions that were only streamed have no account here, which makes null a hot key too.
     hot = HotKeys.find(both.select("booked.account_id"), "account_id")
