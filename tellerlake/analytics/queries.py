@@ -13,75 +13,75 @@ from tellerlake.schemas import (
     FACT_TRANSACTIONS,
     TRANSACTIONS,
 )
-from tellerlake.sources.extract import QUARTER_END, QUARTER_START, Extract
+from tellerlake.sources.extract import QUARTER_END, QUARTER_START, Extract, open_tables
 
 
 def account_running_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posted transaction with its account's running net movement."""
-    return accounts.running_ledger(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return accounts.running_ledger(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly credits, debits and carried net movement."""
-    return accounts.monthly_statement(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return accounts.monthly_statement(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def average_daily_balance(
     spark: SparkSession, data_dir: str, first: date = QUARTER_START, last: date = QUARTER_END
 ) -> DataFrame:
     """Each account's mean and lowest end-of-day balance per month, for interest and fees."""
-    return accounts.average_daily_balance(Extract(spark, data_dir).read(ACCOUNTS.landing), first, last)
+    return accounts.average_daily_balance(open_tables(spark, data_dir).read(ACCOUNTS.landing), first, last)
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str, report_date: date = QUARTER_START) -> DataFrame:
     """Active accounts without a transaction in the last 60 days."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     return accounts.dormant_accounts(read(DIM_ACCOUNT.table), read(FACT_TRANSACTIONS), report_date)
 
 
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field-by-field trail of changes to customer records."""
-    return customers.change_log(Extract(spark, data_dir).read(CUSTOMERS.landing))
+    return customers.change_log(open_tables(spark, data_dir).read(CUSTOMERS.landing))
 
 
 def customer_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers keep transacting in the weeks after their first transaction."""
-    return customers.cohort_activity(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return customers.cohort_activity(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's grades from 1 to 5 for recency, frequency and turnover."""
-    return customers.value_scores(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return customers.value_scores(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def transaction_summary_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions by month, channel and type, with every subtotal and the grand total."""
-    return transactions.summary_subtotals(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return transactions.summary_subtotals(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def channel_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily volume, weekly change and seven-day failure rate."""
-    return transactions.channel_trend(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return transactions.channel_trend(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def top_merchants_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten merchants with the most customer spending."""
-    return transactions.top_merchants(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return transactions.top_merchants(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def transaction_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How transactions move between statuses in each channel, and how long that takes."""
-    return transactions.status_transitions(Extract(spark, data_dir).read(TRANSACTIONS.landing))
+    return transactions.status_transitions(open_tables(spark, data_dir).read(TRANSACTIONS.landing))
 
 
 def audit_sample_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible audit sample: all high-value transactions and one percent of the rest."""
-    return transactions.audit_sample(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return transactions.audit_sample(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of active accounts per day and channel."""
-    return sketches.active_accounts(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return sketches.active_accounts(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +94,9 @@ def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme amounts per month and channel, for tuning the high-value threshold."""
-    return sketches.amount_quantiles(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return sketches.amount_quantiles(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and merchants that dominate event traffic."""
-    return sketches.heavy_hitters(Extract(spark, data_dir).read(BRONZE_EVENTS))
+    return sketches.heavy_hitters(open_tables(spark, data_dir).read(BRONZE_EVENTS))

@@ -3,12 +3,14 @@
 A job that fails raises, so the process ends with a status other than 0.
 """
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,7 @@ from tellerlake.operators.scd2 import DEFERRED, IMMEDIATE
 from tellerlake.plans import backfills, dimensions
 from tellerlake.plans.audit import raise_on_failure
 from tellerlake.plans.batch_run import LAYERS, BatchRun
-from tellerlake.plans.bootstrap import create_missing_tables
+from tellerlake.plans.bootstrap import create_missing_tables, replace_settings
 from tellerlake.plans.bronze import BronzeLoader, Screen, configured_loads
 from tellerlake.plans.capture import ChangeCapture
 from tellerlake.plans.gold import run_gold
@@ -29,19 +31,22 @@ from tellerlake.quality.screens import Gate, Quarantine
 from tellerlake.schemas import (
     ACCOUNTS,
     AUDIT_LOG,
+    CDC_CONFIG,
     DIMENSIONS,
     FACT_TRANSACTIONS,
     INGESTION_CONFIG,
     MESSAGES,
     QUALITY_RULES,
     SOURCES,
+    TRANSACTIONS,
+    WAREHOUSE_TABLES,
+    SourceTable,
 )
 from tellerlake.session import build_session
 from tellerlake.sources.jdbc import JdbcSource
-from tellerlake.sources.landing import read_landing
 from tellerlake.sources.queue import kafka_messages, parquet_stream
 from tellerlake.sources.warehouse import Warehouse
-from tellerlake.streaming import accounts, ingest, upserts, windows
+from tellerlake.streaming import accounts, ingest, settlement, upserts, windows
 from tellerlake.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -56,7 +61,12 @@ _LIVE_VIEWS = {
     "lateness": windows.lateness_job,
     "unique-events": upserts.unique_events_job,
     "fact": upserts.fact_upsert_job,
+    "settlements": lambda warehouse, events: settlement.settlement_job(
+        warehouse, events, _landing_stream(warehouse, TRANSACTIONS)
+    ),
 }
+_TABLES = {spec.name: spec for spec in WAREHOUSE_TABLES}
+_DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -73,6 +83,16 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
     log.info("created tables: %s", create_missing_tables(warehouse))
 
 
+def _adopt(warehouse: Warehouse, args: Namespace) -> None:
+    """Before init, start a table from Parquet files exported elsewhere. They are never changed."""
+    warehouse.table(_TABLES[args.table]).create(adopt=args.path)
+
+
+def _configure(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace a configuration table with the array of rows in a JSON file."""
+    replace_settings(warehouse, _TABLES[args.table], args.path)
+
+
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Run capture, Bronze, Silver and Gold. Repeat the start time to resume a run that stopped."""
     create_missing_tables(warehouse)
@@ -115,6 +135,12 @@ def _live(warehouse: Warehouse, args: Namespace) -> None:
     _stream(_LIVE_VIEWS[args.view](warehouse, events), args)
 
 
+def _history(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep a dimension's full history, dated by when changes happened, up to date as files land."""
+    dimension = _DIMENSIONS[args.dimension]
+    _stream(upserts.history_job(warehouse, dimension, _landing_stream(warehouse, dimension.source)), args)
+
+
 def _replay(warehouse: Warehouse, args: Namespace) -> None:
     """Move dead letters that only lack a currency or merchant into Bronze."""
     log.info("replayed %d dead letters", ingest.replay_dead_letters(warehouse).count())
@@ -122,8 +148,7 @@ def _replay(warehouse: Warehouse, args: Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Recreate the daily balances and high-value snapshots of a past span."""
-    landed = read_landing(warehouse.spark, warehouse.landing_path(ACCOUNTS.name), ACCOUNTS)
-    backfills.backfill_balances(warehouse, landed, args.first, args.last)
+    backfills.backfill_balances(warehouse, warehouse.read(ACCOUNTS.landing), args.first, args.last)
     backfills.backfill_fraud_indicators(warehouse, warehouse.read(FACT_TRANSACTIONS), args.first, args.last)
 
 
@@ -159,8 +184,13 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _query(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a named query. Here the folder is an extract, and is only read."""
-    _emit(catalog.QUERIES[args.name](warehouse.spark, args.folder), args)
+    """Run a named report on a warehouse or an extract, or try a job on an extract."""
+    query, parsers = catalog.QUERIES[args.name], {date: date.fromisoformat, datetime: _instant}
+    parameters = inspect.signature(query).parameters.values()
+    dates = {p.name: parsers[p.annotation] for p in parameters if p.annotation in parsers}
+    if unknown := set(dict(args.date)) - set(dates):
+        raise SystemExit(f"{args.name} takes the dates {list(dates)}, not {sorted(unknown)}")
+    _emit(query(warehouse.spark, args.folder, **{name: dates[name](text) for name, text in args.date}), args)
 
 
 def _change_capture(warehouse: Warehouse, args: Namespace) -> ChangeCapture:
@@ -182,6 +212,10 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return parquet_stream(spark, args.inbox, MESSAGES, **dict(args.option))
 
 
+def _landing_stream(warehouse: Warehouse, source: SourceTable) -> DataFrame:
+    return parquet_stream(warehouse.spark, warehouse.landing_path(source.name), source.landing)
+
+
 def _stream(job: StreamJob, args: Namespace) -> None:
     if args.drain:
         job.drain()
@@ -215,6 +249,10 @@ def _parser() -> ArgumentParser:
 
     source = {"type": Path, "help": "a JSON file with the JDBC url and Spark's other JDBC options"}
     command(_init)
+    settings = [spec.name for spec in (CDC_CONFIG, INGESTION_CONFIG, QUALITY_RULES)]
+    for sub, tables in ((command(_adopt), _TABLES), (command(_configure), settings)):
+        sub.add_argument("table", choices=tables)
+        sub.add_argument("path")
     run = command(_run, _time_options, _capture_options, _bronze_options, _silver_options)
     run.add_argument("--source", **source)
     run.add_argument("--through", choices=LAYERS, default="gold", help="the last layer to run")
@@ -224,8 +262,9 @@ def _parser() -> ArgumentParser:
     silver = command(_silver, _time_options, _silver_options)
     silver.add_argument("--full", action="store_true", help="merge all of Bronze, not only what is new")
     command(_gold, _time_options)
-    command(_ingest, _queue_options)
-    command(_live, _queue_options).add_argument("view", choices=_LIVE_VIEWS)
+    command(_ingest, _queue_options, _stream_options)
+    command(_live, _queue_options, _stream_options).add_argument("view", choices=_LIVE_VIEWS)
+    command(_history, _stream_options).add_argument("dimension", choices=_DIMENSIONS)
     command(_replay)
     backfill = command(_backfill)
     backfill.add_argument("first", type=date.fromisoformat)
@@ -237,9 +276,14 @@ def _parser() -> ArgumentParser:
     command(_sql, _output_options).add_argument("statement")
     query = command(_query, _output_options)
     query.add_argument("name", choices=sorted(catalog.QUERIES), metavar="name", help="one of %(choices)s")
+    query.add_argument("--date", **_pairs("a date or time that the query takes, such as report_date"))
     return parser
 
 
+def _pairs(meaning: str) -> dict[str, Any]:
+    return {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE"), "help": meaning}
+
+
 def _time_options(parser: ArgumentParser) -> None:
     now = datetime.now(UTC).replace(microsecond=0)
     parser.add_argument("--run-ts", type=_instant, default=now, help="the run's start; UTC unless stated")
@@ -269,7 +313,10 @@ def _queue_options(parser: ArgumentParser) -> None:
     queue = parser.add_mutually_exclusive_group(required=True)
     queue.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
     queue.add_argument("--inbox", help="a folder in which Parquet files of messages arrive")
-    parser.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    parser.add_argument("--option", **_pairs("an option of Spark's reader, such as maxOffsetsPerTrigger"))
+
+
+def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="stop after what has arrived so far")
 
 

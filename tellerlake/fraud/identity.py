@@ -82,4 +82,5 @@ def link_distance(customers: DataFrame, fact: DataFrame) -> DataFrame:
     """How many shared contacts lie between a customer and the nearest one with a high-value amount."""
     spenders = fact.where(is_high_value()).select("customer_id").distinct()
     flagged = spenders.join(customers.select("customer_id").distinct(), "customer_id").toDF("node")
-    return nearest_seeds(shared_contacts(customers), flagged).toDF("customer_id", "hops", "nearest_flagged_id")
+    nearest = nearest_seeds(shared_contacts(customers), flagged)
+    return nearest.toDF("customer_id", "hops", "nearest_flagged_id")

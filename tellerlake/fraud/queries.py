@@ -4,56 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.fraud import identity, patterns, propagation
 from tellerlake.schemas import ACCOUNTS, CUSTOMERS, FACT_TRANSACTIONS, TRANSACTIONS
-from tellerlake.sources.extract import Extract
+from tellerlake.sources.extract import open_tables
 
 
 def fraud_velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that are at least the fifth on their account within ten minutes."""
-    return patterns.velocity_bursts(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return patterns.velocity_bursts(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def fraud_split_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that pass the high-value threshold in a day by amounts that each stay under it."""
-    return patterns.split_amounts(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return patterns.split_amounts(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def fraud_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts over ten times the account's own mean of the 30 days before."""
-    return patterns.amount_outliers(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return patterns.amount_outliers(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def fraud_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value credits that leave the account again within a day."""
-    return patterns.pass_through(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return patterns.pass_through(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debits charged twice within a minute under different transaction ids."""
-    return patterns.duplicate_charges(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return patterns.duplicate_charges(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def restricted_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful transactions on a closed account, or by an owner who failed the identity check."""
     landed = (TRANSACTIONS.landing, ACCOUNTS.landing, CUSTOMERS.landing)
-    return patterns.restricted_activity(*map(Extract(spark, data_dir).read, landed))
+    return patterns.restricted_activity(*map(open_tables(spark, data_dir).read, landed))
 
 
 def customer_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who are probably enrolled twice: same birth date and nearly the same name."""
-    return identity.duplicate_candidates(Extract(spark, data_dir).read(CUSTOMERS.landing))
+    return identity.duplicate_candidates(open_tables(spark, data_dir).read(CUSTOMERS.landing))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by shared e-mail addresses and phone numbers, directly or through others."""
-    return identity.identity_clusters(Extract(spark, data_dir).read(CUSTOMERS.landing))
+    return identity.identity_clusters(open_tables(spark, data_dir).read(CUSTOMERS.landing))
 
 
 def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's distance, through shared contacts, to one with a high-value transaction."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     return identity.link_distance(read(CUSTOMERS.landing), read(FACT_TRANSACTIONS))
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk spread from accounts with high-value transactions to merchants and other accounts."""
-    return propagation.propagate_risk(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return propagation.propagate_risk(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))

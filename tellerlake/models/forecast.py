@@ -25,11 +25,9 @@ def forecast_volume(fact: DataFrame, first: date, last: date, horizon: int = 14)
         raise ValueError("learning a weekly rhythm takes at least seven days")
     end = last + timedelta(days=horizon)
     ts, day = F.col("transaction_ts"), F.col("day")
-    counts = materialize(
-        fact.where(F.col("channel").isNotNull() & (ts >= start_of(first)) & (ts < start_of(end + timedelta(1))))
-        .groupBy("channel", utc_date(ts).alias("day"))
-        .count()
-    )
+    in_span = (ts >= start_of(first)) & (ts < start_of(end + timedelta(days=1)))
+    dated = fact.where(F.col("channel").isNotNull() & in_span).withColumn("day", utc_date(ts))
+    counts = materialize(dated.groupBy("channel", "day").count())
     calendar = F.explode(F.sequence(F.lit(first), F.lit(end)))
     channels = counts.where(day <= last).select("channel").distinct()
     series = channels.withColumn("day", calendar).join(counts, ["channel", "day"], "left").fillna(0)
@@ -38,8 +36,8 @@ def forecast_volume(fact: DataFrame, first: date, last: date, horizon: int = 14)
     return (
         series.where(day > last)
         .join(_weekday_forecasts(series.where(day <= last), last), ["channel", "weekday"])
-        .select("channel", day.alias("forecast_date"), F.col("count").alias("actual_transactions"), "forecast")
-        .withColumnRenamed("forecast", "forecast_transactions")
+        .select("channel", "day", "count", "forecast")
+        .toDF("channel", "forecast_date", "actual_transactions", "forecast_transactions")
     )
 
 

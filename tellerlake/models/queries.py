@@ -6,34 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.models import anomalies, closures, failures, forecast, segments
 from tellerlake.schemas import ACCOUNTS, DIM_ACCOUNT, FACT_TRANSACTIONS
-from tellerlake.sources.extract import QUARTER_START, Extract
+from tellerlake.sources.extract import QUARTER_START, open_tables
 
 
 def transaction_failure_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The probability of failure of each transaction after a cutoff, learned from those before."""
-    return failures.score_failures(Extract(spark, data_dir).read(FACT_TRANSACTIONS), cutoff)
+    return failures.score_failures(open_tables(spark, data_dir).read(FACT_TRANSACTIONS), cutoff)
 
 
 def account_closure_model(spark: SparkSession, data_dir: str, as_of: date = QUARTER_START) -> DataFrame:
     """The probability that each active account closes in the next quarter, cross-validated."""
     tables = (DIM_ACCOUNT.table, FACT_TRANSACTIONS, ACCOUNTS.landing)
-    return closures.score_closures(*map(Extract(spark, data_dir).read, tables), as_of)
+    return closures.score_closures(*map(open_tables(spark, data_dir).read, tables), as_of)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five segments by how much and through which channels they transact."""
-    return segments.segment_customers(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return segments.segment_customers(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def daily_volume_forecast(
     spark: SparkSession, data_dir: str, first: date = date(2025, 1, 1), last: date = date(2025, 3, 17)
 ) -> DataFrame:
     """Two weeks of forecast and actual daily counts per channel, following a training span."""
-    return forecast.forecast_volume(Extract(spark, data_dir).read(FACT_TRANSACTIONS), first, last)
+    return forecast.forecast_volume(open_tables(spark, data_dir).read(FACT_TRANSACTIONS), first, last)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is for its account, and its place in the review queue."""
-    return anomalies.rank_anomalies(Extract(spark, data_dir).read(FACT_TRANSACTIONS))
+    return anomalies.rank_anomalies(open_tables(spark, data_dir).read(FACT_TRANSACTIONS))

@@ -1,4 +1,4 @@
-"""Creating a warehouse's tables and its starting configuration."""
+"""Creating a warehouse's tables and setting its configuration."""
 
 from datetime import UTC, datetime
 from typing import Any
@@ -12,6 +12,8 @@ from tellerlake.schemas import (
     SOURCES,
     TRANSACTIONS,
     WAREHOUSE_TABLES,
+    TableSpec,
+    ddl,
 )
 from tellerlake.sources.literals import literal_rows
 from tellerlake.sources.warehouse import Warehouse
@@ -38,6 +40,12 @@ def create_missing_tables(warehouse: Warehouse) -> list[str]:
     return [table.spec.name for table in missing]
 
 
+def replace_settings(warehouse: Warehouse, spec: TableSpec, path: str) -> None:
+    """Replace a configuration table with the rows of a JSON file, unless that cannot be read."""
+    reader = warehouse.spark.read.schema(ddl(spec.columns)).option("timeZone", "UTC")
+    warehouse.table(spec).replace_all(reader.json(path, multiLine=True, mode="FAILFAST"))
+
+
 def _starting_settings(now: datetime) -> dict[str, list[dict[str, Any]]]:
     """Rows that capture every core table from the beginning, load it and check it."""
     captures = [

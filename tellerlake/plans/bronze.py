@@ -46,6 +46,7 @@ class Load:
 
     @property
     def keys(self) -> list[str]:
+        """The columns of the primary key."""
         return (self.primary_key or "").split(",")
 
     def validated_source(self) -> SourceTable:

@@ -1,5 +1,6 @@
 """Silver's customer and account dimensions."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,27 @@ from tellerlake.schemas import Dimension
 from tellerlake.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class DimensionMerge:
+    """A dimension as it was stored before and after a merge."""
+
+    before: DataFrame
+    after: DataFrame
+
+    def counts(self) -> MergeCounts:
+        """How many versions the merge opened, and how many it closed."""
+        signed = self.after.withColumn("sign", F.lit(1)).union(self.before.withColumn("sign", F.lit(-1)))
+        gained = dict(signed.groupBy("is_current").sum("sign").collect())
+        return MergeCounts(inserted=sum(gained.values()), updated=gained.get(False, 0))
+
+
 def merge_dimension(
     warehouse: Warehouse,
     dimension: Dimension,
     versions: DataFrame,
     run_ts: datetime,
     policy: scd2.MergePolicy = scd2.IMMEDIATE,
-) -> MergeCounts:
+) -> DimensionMerge:
     """Merge each id's latest source version in. Closes and inserts become visible together.
 
     The versions that close started on all sorts of days, so the dimension is written anew in one
@@ -27,7 +42,7 @@ def merge_dimension(
     table = warehouse.table(dimension.table)
     stored, latest = table.read(), latest_rows(versions, dimension.source, dimension.attributes)
     merged = table.replace_all(scd2.merge_versions(stored, latest, dimension, run_ts, policy)).rows
-    return _growth(stored, merged)
+    return DimensionMerge(stored, merged)
 
 
 def backfill_history(warehouse: Warehouse, dimension: Dimension, versions: DataFrame) -> None:
@@ -39,10 +54,3 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
     """Replace the dimension with one that has no doubled versions, gaps or overlaps."""
     table = warehouse.table(dimension.table)
     table.replace_all(scd2.repair_intervals(table.read(), dimension))
-
-
-def _growth(before: DataFrame, after: DataFrame) -> MergeCounts:
-    """How many more versions there are, and how many more closed ones."""
-    signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
-    gained = dict(signed.groupBy("is_current").sum("sign").collect())
-    return MergeCounts(inserted=sum(gained.values()), updated=gained.get(False, 0))

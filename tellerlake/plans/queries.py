@@ -34,7 +34,15 @@ from tellerlake.schemas import (
     Dimension,
     SourceTable,
 )
-from tellerlake.sources.extract import QUARTER_END, QUARTER_START, RUN_DATE, RUN_TS, Extract
+from tellerlake.sources.extract import (
+    QUARTER_END,
+    QUARTER_START,
+    RUN_DATE,
+    RUN_TS,
+    Extract,
+    landed_tables,
+    open_tables,
+)
 from tellerlake.sources.landing import land_history
 from tellerlake.sources.literals import literal_rows
 from tellerlake.sources.table import is_among
@@ -136,7 +144,7 @@ def dim_account_interval_repair(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fact_transactions_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next fact merge would take in: one row per transaction, batch before stream."""
-    return fact.unified_transactions(*map(Extract(spark, data_dir).read, _FACT_INPUTS))
+    return fact.unified_transactions(*map(open_tables(spark, data_dir).read, _FACT_INPUTS))
 
 
 def silver_fact_transactions_merge(
@@ -151,18 +159,18 @@ def silver_fact_transactions_merge(
 
 def fact_merge_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next fact merge would report: unreadable amounts, and events without a transaction id."""
-    return fact.input_issues(*map(Extract(spark, data_dir).read, (TRANSACTIONS.landing, BRONZE_EVENTS)))
+    return fact.input_issues(*map(open_tables(spark, data_dir).read, (TRANSACTIONS.landing, BRONZE_EVENTS)))
 
 
 def fact_merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and real updates that the landed transactions hold for the fact."""
     tables = (TRANSACTIONS.landing, ACCOUNTS.landing, FACT_TRANSACTIONS)
-    return fact.change_feed(*map(Extract(spark, data_dir).read, tables))
+    return fact.change_feed(*map(open_tables(spark, data_dir).read, tables))
 
 
 def fact_point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the account and customer versions of its time."""
-    customers, accounts, transactions = map(Extract(spark, data_dir).read, _SILVER)
+    customers, accounts, transactions = map(open_tables(spark, data_dir).read, _SILVER)
     rows = transactions.select("transaction_id", "transaction_ts", "amount", "account_id", "customer_id")
     return fact.with_valid_versions(rows, accounts, customers).drop("account_id", "customer_id")
 
@@ -276,7 +284,7 @@ def batch_run_end_to_end(spark: SparkSession, data_dir: str, run_ts: datetime =
     warehouse = extract.warehouse(BRONZE_EVENTS)
     landings = [
         partial(land_history, rows, warehouse.landing_path(name), capture="history")
-        for name, rows in extract.landed().items()
+        for name, rows in landed_tables(extract).items()
     ]
     in_parallel(spark, landings)
     BatchRun(warehouse, run_ts).run()
@@ -311,5 +319,4 @@ def _merge_dimension(
     extract: Extract, dimension: Dimension, run_ts: datetime, policy: MergePolicy
 ) -> DataFrame:
     warehouse, landed = extract.warehouse(dimension.table), extract.read(dimension.source.landing)
-    dimensions.merge_dimension(warehouse, dimension, landed, run_ts, policy)
-    return warehouse.read(dimension.table)
+    return dimensions.merge_dimension(warehouse, dimension, landed, run_ts, policy).after

@@ -13,7 +13,7 @@ from tellerlake.operators.scd2 import IMMEDIATE, MergePolicy
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.plans.dimensions import merge_dimension
 from tellerlake.plans.fact import account_owners, merge_fact
-from tellerlake.schemas import ACCOUNTS, BRONZE_EVENTS, DIMENSIONS, FACT_TRANSACTIONS, TRANSACTIONS
+from tellerlake.schemas import ACCOUNTS, BRONZE_EVENTS, DIMENSIONS, FACT_TRANSACTIONS, TRANSACTIONS, Dimension
 from tellerlake.sources.scratch import materialize
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
@@ -30,12 +30,12 @@ def run_silver(
     so it rewrites a few days of the fact instead of all. It gives the same rows as a full run,
     except that the others keep their ``silver_load_ts``.
     """
-    merges = {
-        dimension.name: partial(
-            merge_dimension, warehouse, dimension, warehouse.read(dimension.source.bronze), run_ts, policy
-        )
-        for dimension in DIMENSIONS
-    }
+
+    def merge(dimension: Dimension) -> MergeCounts:
+        versions = warehouse.read(dimension.source.bronze)
+        return merge_dimension(warehouse, dimension, versions, run_ts, policy).counts()
+
+    merges = {dimension.name: partial(merge, dimension) for dimension in DIMENSIONS}
     merges[FACT_TRANSACTIONS.name] = partial(merge_fact_from_bronze, warehouse, run_ts, incremental)
     return dict(zip(merges, in_parallel(warehouse.spark, list(merges.values()))))
 

@@ -19,14 +19,14 @@ from tellerlake.schemas import (
     QUALITY_RULES,
     TRANSACTIONS,
 )
-from tellerlake.sources.extract import RUN_TS, Extract
+from tellerlake.sources.extract import RUN_TS, Extract, landed_tables, open_tables
 from tellerlake.sources.literals import literal_rows
 
 
 def dq_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active rule with the number of latest rows that break it."""
-    extract = Extract(spark, data_dir)
-    return rules.rule_report(extract.read(QUALITY_RULES), extract.landed())
+    tables = open_tables(spark, data_dir)
+    return rules.rule_report(tables.read(QUALITY_RULES), landed_tables(tables))
 
 
 def dq_gated_bronze_load(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
@@ -60,22 +60,22 @@ def dq_quarantine_transactions(spark: SparkSession, data_dir: str, run_ts: datet
 
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, odd text and unreadable money in every landed column."""
-    return profiles.column_profile(Extract(spark, data_dir).landed())
+    return profiles.column_profile(landed_tables(open_tables(spark, data_dir)))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that landed more than once: repeats, real versions, or versions of undecidable order."""
-    return profiles.duplicate_keys(Extract(spark, data_dir).landed())
+    return profiles.duplicate_keys(landed_tables(open_tables(spark, data_dir)))
 
 
 def landing_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many changes landed late or again on each day, for choosing the capture's look-back."""
-    return profiles.arrival_lag(Extract(spark, data_dir).landed())
+    return profiles.arrival_lag(landed_tables(open_tables(spark, data_dir)))
 
 
 def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts and customers that rows name but that are missing from their own tables."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     parts = [
         integrity.orphans(read(child), column, read(parent)).select(
             F.lit(child.name).alias("child_table"), F.lit(column).alias("child_column"), "*"
@@ -87,7 +87,7 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and accounts whose dimension history is broken."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     parts = [
         integrity.broken_histories(read(dimension.table), dimension).select(
             F.lit(dimension.name).alias("table_name"), "*"
@@ -99,23 +99,23 @@ def dim_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction id, with whether the core system and the stream agree on it."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     return reconciliation.batch_against_stream(read(TRANSACTIONS.landing), read(BRONZE_EVENTS))
 
 
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance changes that the account's successful transactions don't explain."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     return reconciliation.unexplained_balance_changes(read(ACCOUNTS.landing), read(TRANSACTIONS.landing))
 
 
 def event_owner_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed events whose customer didn't own the account at the time."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     return reconciliation.owner_mismatches(read(BRONZE_EVENTS), read(ACCOUNTS.landing))
 
 
 def audit_load_health(spark: SparkSession, data_dir: str, now: datetime = RUN_TS) -> DataFrame:
     """Failures and freshness of every active load."""
-    read = Extract(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     return health.load_health(read(INGESTION_CONFIG), read(AUDIT_LOG), now)

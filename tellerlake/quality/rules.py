@@ -38,6 +38,7 @@ class Rule:
 
     @property
     def label(self) -> str:
+        """How the rule is named among a row's ``failed_rules``."""
         return f"{self.column_name}:{self.rule_type}"
 
     @property
@@ -104,7 +105,8 @@ def with_violations(rows: DataFrame, source: SourceTable, rules: Sequence[Rule])
 def rule_report(declared: DataFrame, landed: Mapping[str, DataFrame]) -> DataFrame:
     """Per active rule, how many of its table's latest rows break it: PASS, FAIL or INVALID."""
     rules = active_rules(declared)
-    columns = dict.fromkeys(Rule.__annotations__, "string") | {"rows_checked": "bigint", "violations": "bigint"}
+    columns = dict.fromkeys(Rule.__annotations__, "string")
+    columns |= {"rows_checked": "bigint", "violations": "bigint"}
     invalid = [asdict(rule) for rule in rules if not rule.is_valid]
     parts = [literal_rows(declared.sparkSession, invalid, columns)]
     for name, versions in landed.items():

@@ -20,7 +20,8 @@ class TableSpec:
     ``partition`` names the date that the folders are cut by: a column of the table or, with
     ``partition_from``, the UTC date of that timestamp, or the first of its month if ``monthly``.
     Files are sorted by ``cluster_by``. ``one_day_per_write`` says that a write fills a single
-    date, so it needs no shuffle.
+    date, so it needs no shuffle. ``small_days`` says that a date has only a few summary rows, so
+    that the number of files decides how long a write takes.
     """
 
     layer: str
@@ -31,6 +32,7 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     monthly: bool = False
     one_day_per_write: bool = False
+    small_days: bool = False
 
 
 @dataclass(frozen=True)
@@ -44,10 +46,12 @@ class SourceTable:
 
     @property
     def landing(self) -> TableSpec:
+        """Every captured version, with the date of its capture."""
         return TableSpec("landing", f"landing_{self.name}", {**self.columns, "ingestion_date": "date"})
 
     @property
     def bronze(self) -> TableSpec:
+        """The latest version per key of every load, with the time of that load."""
         return TableSpec(
             "bronze",
             f"bronze_{self.name}",
@@ -78,6 +82,7 @@ class Dimension:
 
     @property
     def key(self) -> str:
+        """The id that all versions of a customer or account share."""
         return self.source.key
 
     @property
@@ -316,6 +321,7 @@ DAILY_TRANSACTION_SUMMARY = TableSpec(
     },
     partition="transaction_date",
     cluster_by=("channel",),
+    small_days=True,
 )
 
 FRAUD_INDICATORS = TableSpec(

@@ -1,7 +1,7 @@
 """An extract: a read-only folder with one Parquet dataset per table, ``<table>.parquet``.
 
 The ``queries`` module of each package runs its jobs over an extract. Jobs that write get a
-scratch warehouse, so trying them changes nothing in the extract.
+scratch warehouse, so trying them changes nothing. Those that only read take a warehouse as well.
 """
 
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.schemas import SOURCES, TableSpec, ddl
+from tellerlake.schemas import RUN_LOG, SOURCES, TableSpec, ddl
 from tellerlake.sources import files
 from tellerlake.sources.queue import parquet_stream
 from tellerlake.sources.scratch import scratch_folder
@@ -31,18 +31,17 @@ class Extract:
     folder: str
 
     def path(self, spec: TableSpec) -> str:
+        """Where the table lies, in full."""
         return files.absolute(self.spark, f"{self.folder}/{spec.name}.parquet")
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """All rows of the table."""
         return self.spark.read.schema(ddl(spec.columns)).parquet(self.path(spec))
 
     def stream(self, spec: TableSpec) -> DataFrame:
+        """The table's files as a stream."""
         return parquet_stream(self.spark, self.path(spec), spec)
 
-    def landed(self) -> dict[str, DataFrame]:
-        """All landing tables, by the name of their source table."""
-        return {name: self.read(source.landing) for name, source in SOURCES.items()}
-
     def warehouse(self, *adopted: TableSpec) -> Warehouse:
         """A new scratch warehouse in which the given tables start out as the extract's.
 
@@ -53,3 +52,14 @@ class Extract:
         for spec in adopted:
             warehouse.table(spec).create(adopt=self.path(stand_ins.get(spec.name, spec)))
         return warehouse
+
+
+def open_tables(spark: SparkSession, folder: str) -> Warehouse | Extract:
+    """Whichever the folder holds, for reading its tables."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.table(RUN_LOG).exists else Extract(spark, folder)
+
+
+def landed_tables(tables: Warehouse | Extract) -> dict[str, DataFrame]:
+    """All landed versions, by the name of their source table."""
+    return {name: tables.read(source.landing) for name, source in SOURCES.items()}

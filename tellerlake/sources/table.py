@@ -38,6 +38,9 @@ Marks = Mapping[str, Any]
 # How the folders of a compaction start, so that the next one can leave them alone.
 _PACKED = "write=packed-"
 
+# Going by size alone, Spark would have one task write years of small days one after the other.
+_SMALL_DAY_WRITERS = 16
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -145,7 +148,7 @@ class Table:
         """
         if self.exists:
             raise FileExistsError(f"the table {self.path} exists already")
-        self._publish([], None, adopt)
+        self._publish([], None, adopt and files.absolute(self.spark, adopt))
 
     def stage(self, rows: DataFrame) -> "Part":
         """Write rows in the declared layout, unseen by readers until they are committed."""
@@ -197,7 +200,9 @@ class Table:
             (rows.sortWithinPartitions(*spec.cluster_by) if spec.cluster_by else rows).write.parquet(path)
             return Part(self, [folder])
         rows = rows.withColumn(spec.partition, self.day())
-        if not spec.one_day_per_write:
+        if spec.small_days:
+            rows = rows.repartition(_SMALL_DAY_WRITERS, spec.partition)
+        elif not spec.one_day_per_write:
             # Unlike repartition, this splits a day that is too large for one task.
             rows = rows.hint("rebalance", spec.partition)
         clustered = rows.sortWithinPartitions(spec.partition, *spec.cluster_by)
@@ -232,14 +237,17 @@ class Part:
 
     @property
     def days(self) -> set[Day]:
+        """The partitions that the folders belong to."""
         return {_day_of(folder) for folder in self.folders}
 
     @property
     def paths(self) -> list[str]:
+        """The folders in full."""
         return [f"{self.table.path}/data/{folder}" for folder in sorted(self.folders)]
 
     @cached_property
     def rows(self) -> DataFrame:
+        """The rows in the folders, under the table's declared schema."""
         spark, columns = self.table.spark, self.table.spec.columns
         if not self.folders:
             return no_rows(spark, columns)

@@ -6,11 +6,13 @@ from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.schemas import TableSpec
+from tellerlake.schemas import SOURCES, TableSpec, ddl
 from tellerlake.sources.table import Table
 
 _LOG_COMMITS = Lock()
 
+_LANDED_SOURCES = {source.landing.name: source for source in SOURCES.values()}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -24,7 +26,10 @@ class Warehouse:
         return Table(self.spark, self.resolve(f"{spec.layer}/{_folder_name(spec.name)}"), spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """All rows of the table's newest version."""
+        """All rows of a table's newest version, or of a source's landing folder."""
+        if source := _LANDED_SOURCES.get(spec.name):
+            landed = self.spark.read.schema(ddl(spec.columns)).parquet(self.landing_path(source.name))
+            return landed.select(*spec.columns)
         return self.table(spec).read()
 
     def log(self, spec: TableSpec, rows: DataFrame) -> None:

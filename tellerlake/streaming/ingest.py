@@ -14,7 +14,7 @@ from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import HOUR, MINUTE, floor_to, shifted
 from tellerlake.operators.latest import least_per_key
 from tellerlake.operators.merge import fields, insert_missing, merge, replace_if, swap_rows
-from tellerlake.schemas import BRONZE_EVENTS, DEAD_LETTERS, EVENT_FIELDS, LATE_EVENTS
+from tellerlake.schemas import BRONZE_EVENTS, DEAD_LETTERS, LATE_EVENTS
 from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse

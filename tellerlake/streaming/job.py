@@ -28,6 +28,7 @@ class MicroBatch:
     marks: Marks
 
     def is_in(self, table: Table) -> bool:
+        """Whether this batch has already been committed to the table."""
         return self.marks.items() <= table.marks.items()
 
 

@@ -71,7 +71,8 @@ def history_job(warehouse: Warehouse, dimension: Dimension, landed: DataFrame) -
         timeline = Timeline.over([key], known, "updated_at")
         old = lookup(history.read(), touched, timeline.hot, ["effective_start_ts"], "semi")
         theirs = lookup(known, touched, timeline.hot, ["updated_at"], "semi")
-        swap_rows(history, old, build_history(theirs, dimension, timeline), F.struct(key, "effective_start_ts"))
+        new = build_history(theirs, dimension, timeline)
+        swap_rows(history, old, new, F.struct(key, "effective_start_ts"))
 
     return StreamJob(warehouse, [dimension.history, all_versions], landed, process)
 

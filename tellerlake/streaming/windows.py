@@ -22,6 +22,7 @@ MINUTE_TOTALS = TableSpec(
     partition="window_date",
     partition_from="window_start",
     cluster_by=("window_start", "channel"),
+    small_days=True,
 )
 
 CLOSED_MINUTES = TableSpec(

@@ -86,9 +86,9 @@ def test_drifted_files_are_read_by_name_and_reported(spark, tmp_path):
     rows = transactions(spark, (1, "1.00", "UPI", RUN)).withColumnRenamed("channel", "route")
     rows.select(rows.columns[::-1]).write.parquet(str(tmp_path / "old"))
 
-    conformed = read_with_drift(spark, {"old": str(tmp_path / "old")}, TRANSACTIONS)
+    read = read_with_drift(spark, {"old": str(tmp_path / "old")}, TRANSACTIONS)
 
-    assert_rows(conformed, "amount channel missing_columns extra_columns", [("1.00", None, "channel", "route")])
+    assert_rows(read, "amount channel missing_columns extra_columns", [("1.00", None, "channel", "route")])
 
 
 def test_a_gate_writes_nothing_of_a_table_with_one_bad_row(warehouse):

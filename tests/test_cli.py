@@ -5,10 +5,12 @@ from decimal import Decimal
 
 import pytest
 
+from tellerlake.catalog import QUERIES
 from tellerlake.cli import main
 from tellerlake.plans.audit import LoadError
 from tellerlake.schemas import (
     ACCOUNTS,
+    CDC_CONFIG,
     CUSTOMER_360,
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -16,7 +18,8 @@ from tellerlake.schemas import (
     MESSAGES,
     TRANSACTIONS,
 )
-from tellerlake.sources.landing import land
+from tellerlake.sources.extract import Extract
+from tellerlake.sources.landing import land, land_history
 from tests.building import assert_rows, at, frame, payload
 
 FIRST, SECOND = date(2025, 7, 1), date(2025, 7, 2)
@@ -79,7 +82,32 @@ def test_messages_reach_bronze_and_a_live_view_where_sql_finds_them(spark, wareh
     assert_rows(spark.read.parquet(output), "*", [(1, Decimal("12.5"), "BAD_ENCODING")])
 
 
-def test_a_query_runs_by_its_name(spark, odd_dir, capsys):
-    main(["query", odd_dir, "fraud_split_amounts"])
+def test_reports_run_on_a_warehouse_as_on_an_extract(spark, warehouse, odd_dir, tmp_path):
+    land_history(Extract(spark, odd_dir).read(CUSTOMERS.landing), warehouse.landing_path("customers"), "all")
+    main(["adopt", warehouse.root, "fact_transactions", f"{odd_dir}/fact_transactions.parquet"])
+    main(["init", warehouse.root])
+
+    for name in ("fraud_split_amounts", "customer_change_log"):
+        main(["query", warehouse.root, name, "--output", str(tmp_path / name)])
+
+        assert bag(spark.read.parquet(str(tmp_path / name))) == bag(QUERIES[name](spark, odd_dir))
+
+
+def test_a_report_takes_its_own_dates_only(spark, odd_dir, capsys):
+    main(["query", odd_dir, "daily_volume_forecast", "--date", "last", "2025-02-01"])
+    assert "|2025-02-" in capsys.readouterr().out
+
+    with pytest.raises(SystemExit, match="report_date"):
+        main(["query", odd_dir, "dormant_accounts", "--date", "last", "2025-02-01"])
+
+
+def test_configuration_is_replaced_only_by_a_file_that_can_be_read(warehouse, tmp_path):
+    good, cut_off = tmp_path / "good.json", tmp_path / "cut_off.json"
+    good.write_text('[{"table_name": "loans", "last_success_ts": "2025-01-01T10:00:00"}]')
+    cut_off.write_text('[{"table_name": "cards"}, {"table_na')
+
+    main(["configure", warehouse.root, "cdc_config", str(good)])
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        main(["configure", warehouse.root, "cdc_config", str(cut_off)])
 
-    assert "total_amount" in capsys.readouterr().out
+    assert_rows(warehouse.read(CDC_CONFIG), "table_name last_success_ts", [("loans", at("2025-01-01 10:00"))])

@@ -74,7 +74,9 @@ def judged(spark):
 
 @pytest.mark.parametrize("reason", REJECTED)
 def test_a_bad_message_gets_the_first_reason_that_applies(judged, reason):
-    assert {sent: judged[sent]["reason"] for sent in REJECTED[reason]} == dict.fromkeys(REJECTED[reason], reason)
+    reasons = {sent: judged[sent]["reason"] for sent in REJECTED[reason]}
+
+    assert reasons == dict.fromkeys(reasons, reason)
 
 
 @pytest.mark.parametrize(("sent", "field", "value"), ACCEPTED, ids=range(len(ACCEPTED)))

@@ -105,7 +105,9 @@ def test_segments_are_the_same_when_run_again(spark, odd_dir):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "5")
 
-    assert bag(QUERIES["customer_segments"](spark, odd_dir)) == bag(QUERIES["customer_segments"](other, odd_dir))
+    segments, again = (bag(QUERIES["customer_segments"](session, odd_dir)) for session in (spark, other))
+
+    assert segments == again
 
 
 def test_forecast_beats_the_daily_mean(on_sample, sample_fact):
@@ -149,7 +151,8 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
 
     ranked = rank_anomalies(frame(spark, FACT_TRANSACTIONS.columns, names, habits + planted))
 
-    assert_rows(ranked.where("review_rank <= 4"), "transaction_id main_reason", [row[:1] * 2 for row in planted])
+    expected = [(reason, reason) for reason, *_ in planted]
+    assert_rows(ranked.where("review_rank <= 4"), "transaction_id main_reason", expected)
 
 
 def test_every_transaction_of_an_account_gets_a_finite_anomaly_score(spark, odd_dir, odd_fact):

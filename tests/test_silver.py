@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import END_OF_TIME
 from tellerlake.operators.scd2 import DEFERRED, IMMEDIATE
@@ -16,6 +17,7 @@ from tellerlake.schemas import (
     FACT_TRANSACTIONS,
     TRANSACTIONS,
 )
+from tellerlake.sources.extract import Extract
 from tests.building import assert_rows, at, bag, frame
 
 MONDAY, TUESDAY, WEDNESDAY = at("2025-06-02 10:00"), at("2025-06-03 10:00"), at("2025-06-04 10:00")
@@ -23,7 +25,7 @@ MONDAY, TUESDAY, WEDNESDAY = at("2025-06-02 10:00"), at("2025-06-03 10:00"), at(
 
 def merge_accounts(warehouse, run_ts, policy, *rows):
     versions = frame(warehouse.spark, ACCOUNTS.columns, "account_id status currency", rows)
-    return merge_dimension(warehouse, DIM_ACCOUNT, versions, run_ts, policy)
+    return merge_dimension(warehouse, DIM_ACCOUNT, versions, run_ts, policy).counts()
 
 
 def append(warehouse, spec, names, *rows):
@@ -93,3 +95,18 @@ def test_the_next_fact_merge_redoes_all_that_changed_and_nothing_else(warehouse)
     assert quiet_day.date() not in fact.changed_days(since=1)
     issues = [("UNREADABLE_AMOUNT", "11"), ("NO_TRANSACTION_ID", None)]
     assert set(bag(warehouse.read(FACT_MERGE_ISSUES), "issue transaction_id")) == set(issues)
+
+
+def test_a_full_merge_finds_nothing_that_the_incremental_ones_missed(warehouse, odd_dir):
+    read = Extract(warehouse.spark, odd_dir).read
+    inputs = [(source.bronze, read(source.landing)) for source in (TRANSACTIONS, ACCOUNTS)]
+    for half, run_ts in enumerate((MONDAY, TUESDAY)):
+        for spec, rows in [*inputs, (BRONZE_EVENTS, read(BRONZE_EVENTS))]:
+            arrived = rows.where(F.monotonically_increasing_id() % 2 == half)
+            warehouse.table(spec).append(arrived.withColumn("bronze_load_ts", F.lit(run_ts)))
+        merge_fact_from_bronze(warehouse, run_ts)
+    incremental = warehouse.read(FACT_TRANSACTIONS).drop("silver_load_ts")
+
+    merge_fact_from_bronze(warehouse, WEDNESDAY, incremental=False)
+
+    assert bag(warehouse.read(FACT_TRANSACTIONS).drop("silver_load_ts")) == bag(incremental)

@@ -112,7 +112,8 @@ def test_the_watermark_drops_only_what_comes_after_its_minute_closed(warehouse):
 
     counts = replay_deliveries([first, second], BRONZE_EVENTS, partial(windows.closed_minutes_job, warehouse))
 
-    assert_rows(counts, "window_start event_count", [(at("2025-07-01 10:00"), 1), (at("2025-07-01 10:01"), 2)])
+    closed = [(at("2025-07-01 10:00"), 1), (at("2025-07-01 10:01"), 2)]
+    assert_rows(counts, "window_start event_count", closed)
 
 
 def test_ingestion_needs_its_target_table(warehouse, odd_dir):
