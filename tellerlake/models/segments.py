@@ -39,9 +39,9 @@ def segment_customers(fact: DataFrame, segments: int = 5, restarts: int = 3) ->
     """The features with a ``segment``, from the best of several k-means fits on all customers."""
     features = materialize(customer_features(fact))
     names = features.columns[1:]
-    moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in names)
+    moments = (F.struct(F.round(F.avg(name), 9), F.round(F.stddev_pop(name), 9)) for name in names)
     customers, *scales = features.agg(F.count("*"), *moments).first()
-    if not customers:
+    if not any(deviation for _, deviation in scales):
         return features.withColumn("segment", F.lit(0))
     scaled = features.withColumn("features", array_to_vector(F.array(*map(_standardise, names, scales))))
 
@@ -58,5 +58,5 @@ def segment_customers(fact: DataFrame, segments: int = 5, restarts: int = 3) ->
 
 
 def _standardise(name: str, scale: tuple[float, float]) -> Column:
-    mean, deviation = (round(moment, 9) for moment in scale)
+    mean, deviation = scale
     return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

@@ -96,7 +96,7 @@ def input_issues(transactions: DataFrame, events: DataFrame) -> DataFrame:
         "'UNREADABLE_AMOUNT' AS issue", "string(transaction_id) AS transaction_id", "account_id", "amount"
     )
     nameless = events.where(F.col("transaction_id").isNull()).selectExpr(
-        "'NO_TRANSACTION_ID' AS issue", "event_id", "account_id", "string(amount) AS amount"
+        "'NO_TRANSACTION_ID' AS issue", "event_id", "account_id", "try_cast(amount AS string) AS amount"
     )
     return unreadable.unionByName(nameless, allowMissingColumns=True).distinct()
 

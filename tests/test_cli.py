@@ -20,7 +20,7 @@ from tellerlake.schemas import (
 )
 from tellerlake.sources.extract import Extract
 from tellerlake.sources.landing import land, land_history
-from tests.building import assert_rows, at, frame, payload
+from tests.building import assert_rows, at, bag, frame, payload
 
 FIRST, SECOND = date(2025, 7, 1), date(2025, 7, 2)
 

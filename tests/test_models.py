@@ -14,6 +14,7 @@ from tellerlake.models.anomalies import rank_anomalies
 from tellerlake.models.closures import score_closures
 from tellerlake.models.failures import score_failures
 from tellerlake.models.forecast import forecast_volume
+from tellerlake.models.segments import segment_customers
 from tellerlake.schemas import ACCOUNTS, DIM_ACCOUNT, FACT_TRANSACTIONS
 from tellerlake.sources.extract import Extract
 from tests.building import assert_rows, at, bag, frame
@@ -110,6 +111,14 @@ def test_segments_are_the_same_when_run_again(spark, odd_dir):
     assert segments == again
 
 
+@pytest.mark.parametrize("kinds", [0, 1, 2])
+def test_there_are_no_more_segments_than_kinds_of_customer(spark, kinds):
+    rows = [(customer, Decimal(1 + customer % kinds)) for customer in range(6 * kinds)]
+    fact = frame(spark, FACT_TRANSACTIONS.columns, "customer_id amount", rows)
+
+    assert list(bag(segment_customers(fact, restarts=1), "segment").values()) == [6] * kinds
+
+
 def test_forecast_beats_the_daily_mean(on_sample, sample_fact):
     dated = [(row["channel"], row["transaction_ts"].date()) for row in sample_fact if row["transaction_ts"]]
     training = Counter(channel for channel, day in dated if FIRST_DAY <= day <= LAST_DAY)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.clock import END_OF_TIME
 from tellerlake.operators.scd2 import DEFERRED, IMMEDIATE
 from tellerlake.plans.dimensions import merge_dimension
+from tellerlake.plans.fact import input_issues
 from tellerlake.plans.silver import merge_fact_from_bronze
 from tellerlake.schemas import (
     ACCOUNTS,
@@ -97,6 +98,16 @@ def test_the_next_fact_merge_redoes_all_that_changed_and_nothing_else(warehouse)
     assert set(bag(warehouse.read(FACT_MERGE_ISSUES), "issue transaction_id")) == set(issues)
 
 
+def test_reported_amounts_have_no_exponent_even_with_ansi_mode_off(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    events = frame(session, BRONZE_EVENTS.columns, "amount", [(Decimal("1e-9"),)])
+
+    issues = input_issues(frame(session, TRANSACTIONS.columns, "", []), events)
+
+    assert_rows(issues, "issue amount", [("NO_TRANSACTION_ID", "0.000000001")])
+
+
 def test_a_full_merge_finds_nothing_that_the_incremental_ones_missed(warehouse, odd_dir):
     read = Extract(warehouse.spark, odd_dir).read
     inputs = [(source.bronze, read(source.landing)) for source in (TRANSACTIONS, ACCOUNTS)]
