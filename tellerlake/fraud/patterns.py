@@ -8,6 +8,7 @@ from tellerlake.functions.money import HIGH_VALUE, compare_multiples, is_high_va
 from tellerlake.functions.postings import is_credit, is_debit, is_posted
 from tellerlake.operators.as_of import AsOfJoin
 from tellerlake.operators.latest import dated_versions, latest_rows
+from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.operators.timeline import Fold, Timeline
 from tellerlake.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tellerlake.sources.scratch import materialize
@@ -111,17 +112,26 @@ def restricted_activity(transactions: DataFrame, accounts: DataFrame, customers:
     """Successful transactions made while the account was closed or its owner stood rejected."""
     booked = latest_rows(transactions, TRANSACTIONS, ["account_id", "amount", "transaction_ts", "status"])
     successful = booked.where("status = 'SUCCESS'").dropna(subset=["account_id", "transaction_ts"])
-    entries = successful.withColumn("amount", parse_money("amount")).select(*_ENTRY)
+    join = AsOfJoin.on("account_id", transactions, accounts, "updated_at")
+    suspects = _ever_restricted(accounts, customers)
+    entries = lookup(successful, suspects, join.crowded, ["transaction_id"], "inner")
+    entries = entries.withColumn("amount", parse_money("amount")).select(*_ENTRY)
     account_states = dated_versions(accounts, ACCOUNTS, ["customer_id", "status"])
+    owned = join.attach(entries, "transaction_ts", account_states, "updated_at", ["customer_id", "status"])
     # Stored, because which owners are hot shows only now.
-    owned = materialize(
-        AsOfJoin.on("account_id", transactions, accounts, "updated_at")
-        .attach(entries, "transaction_ts", account_states, "updated_at", ["customer_id", "status"])
-        .withColumnRenamed("status", "account_status")
-    )
+    owned = materialize(owned.withColumnRenamed("status", "account_status"))
     owner_states = dated_versions(customers, CUSTOMERS, ["kyc_status"])
     return (
         AsOfJoin.on("customer_id", owned, customers, "updated_at")
         .attach(owned, "transaction_ts", owner_states, "updated_at", ["kyc_status"])
         .where("account_status = 'CLOSED' OR kyc_status = 'REJECTED'")
     )
+
+
+def _ever_restricted(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The few accounts that were closed at some time, or had an owner who was rejected at some time."""
+    rejected = customers.where("kyc_status = 'REJECTED'").select("customer_id").distinct()
+    holdings = accounts.select("account_id", "customer_id").distinct()
+    theirs = lookup(holdings, rejected, HotKeys.find(accounts, "customer_id"), ["account_id"], "semi")
+    closed = accounts.where("status = 'CLOSED'")
+    return materialize(closed.select("account_id").union(theirs.select("account_id")).distinct())

@@ -4,9 +4,12 @@ Each trait of a transaction gets a surprise: minus the logarithm of how likely t
 *other* transactions make it. Accounts with little history lean on the habits of the whole bank.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import utc_hour
 from tellerlake.operators.ranks import with_rank
 from tellerlake.operators.skew import HotKeys, lookup
@@ -18,7 +21,12 @@ _PRIOR = 5
 # Amounts follow Student's t on a logarithmic scale, so that one huge amount can't drown the rest.
 _DEGREES_OF_FREEDOM = 8
 
-_TRAITS = ("amount", "time", "channel", "merchant")
+# Even an account that always pays the same may vary by a tenth without being odd.
+_MIN_VARIANCE = 0.01
+
+_ROUTINE = ("account_id", "time", "channel")
+_VISIT = ("account_id", "merchant")
+_TOTALS = ("rows", "visits", "sizes", "size_sum", "size_squares")
 
 
 def rank_anomalies(fact: DataFrame) -> DataFrame:
@@ -31,33 +39,21 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
 
     A missing amount or merchant is no surprise; a missing time or channel is a value like any other.
     """
-    amount = F.col("amount").cast("double")
-    rows = fact.where(F.col("account_id").isNotNull()).select(
-        "transaction_id",
-        "account_id",
-        "transaction_ts",
-        "amount",
-        (F.signum(amount) * F.log1p(F.abs(amount))).alias("size"),
-        F.coalesce(F.floor(utc_hour("transaction_ts") / 3), F.lit(-1)).alias("time"),
-        *(F.coalesce(F.upper(F.trim(name)), F.lit("")).alias(name) for name in ("channel", "merchant")),
-    )
-    scored = _with_habits(rows.where("merchant != ''"), _merchant_visits(rows), rows, "merchant")
-    scored = scored.unionByName(rows.where("merchant = ''"), allowMissingColumns=True)
-    scored = _with_habits(scored, _routines(rows), rows, "time", "channel")
-
-    squared_deviation = (F.col("size") - F.col("usual_size")) ** 2 / F.col("size_variance")
+    rows = _traits(fact)
+    routines = materialize(_routines(rows))
+    bank = routines.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS)).first()
     surprises = {
-        "amount": (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(squared_deviation / _DEGREES_OF_FREEDOM),
+        "amount": _amount_surprise(bank),
         "time": _surprise("time_rows", "account_rows", "time_share"),
         "channel": _surprise("channel_rows", "account_rows", "channel_share"),
         "merchant": _surprise("visits", "account_visits", "merchant_share"),
     }
-    columns = {trait: F.col(f"{trait}_surprise") for trait in _TRAITS}
+    columns = {trait: F.col(f"{trait}_surprise") for trait in surprises}
     greatest = F.greatest(*columns.values())
     leading = F.coalesce(*(F.when(column == greatest, trait.upper()) for trait, column in columns.items()))
     return (
-        _with_usual_size(scored, rows)
-        .withColumns({f"{trait}_surprise": _to_thousandths(surprises[trait]) for trait in _TRAITS})
+        _with_habits(rows, routines, bank)
+        .withColumns({f"{trait}_surprise": _to_thousandths(value) for trait, value in surprises.items()})
         .select(
             "transaction_id",
             "account_id",
@@ -70,71 +66,83 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     )
 
 
-def _with_habits(scored: DataFrame, habits: DataFrame, rows: DataFrame, *traits: str) -> DataFrame:
-    return lookup(scored, habits, HotKeys.find(rows, "account_id", *traits), ["transaction_id"])
+def _traits(fact: DataFrame) -> DataFrame:
+    """``size`` is the amount on a logarithmic scale, and ``time`` the three-hour block of the day."""
+    amount = F.col("amount").cast("double")
+    return fact.where(F.col("account_id").isNotNull()).select(
+        "transaction_id",
+        "account_id",
+        "transaction_ts",
+        "amount",
+        (F.signum(amount) * F.log1p(F.abs(amount))).alias("size"),
+        F.coalesce(F.floor(utc_hour("transaction_ts") / 3), F.lit(-1)).alias("time"),
+        *(F.coalesce(F.upper(F.trim(name)), F.lit("")).alias(name) for name in ("channel", "merchant")),
+    )
 
 
 def _routines(rows: DataFrame) -> DataFrame:
-    """Per account, time of day and channel: how common each is, and the account's totals.
-
-    An account has a few dozen such rows at most, however many transactions it has.
-    """
-    cells = materialize(
-        rows.groupBy("account_id", "time", "channel").agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.col("merchant") != "").alias("visits"),
-            F.count("size").alias("sizes"),
-            F.sum("size").alias("sum"),
-            F.sum(F.col("size") ** 2).alias("squares"),
-        )
-    )
-    totals = [
-        F.sum(name).over(Window.partitionBy("account_id")).alias(f"account_{name}")
-        for name in ("rows", "visits", "sizes", "sum", "squares")
-    ]
-    habits = [
-        F.sum("rows").over(Window.partitionBy("account_id", trait)).alias(f"{trait}_rows")
-        for trait in ("time", "channel")
-    ]
-    return (
-        cells.select("account_id", "time", "channel", *totals, *habits)
-        .join(_bank_shares(cells, "time", "rows"), "time")
-        .join(_bank_shares(cells, "channel", "rows"), "channel")
+    """Totals per account, time of day and channel: a few dozen rows even for the busiest account."""
+    return rows.groupBy(*_ROUTINE).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("merchant") != "").alias("visits"),
+        F.count("size").alias("sizes"),
+        F.sum("size").alias("size_sum"),
+        F.sum(_squared(F.col("size"))).alias("size_squares"),
     )
 
 
-def _merchant_visits(rows: DataFrame) -> DataFrame:
-    visits = rows.where("merchant != ''").groupBy("account_id", "merchant")
-    visits = materialize(visits.agg(F.count("*").alias("visits")))
-    return visits.join(_bank_shares(visits, "merchant", "visits"), "merchant")
+def _with_habits(rows: DataFrame, routines: DataFrame, bank: Row) -> DataFrame:
+    """Add how common each of a row's traits is in its account and in the bank, and the account's totals."""
+    purchases = rows.where("merchant != ''")
+    visits = materialize(purchases.groupBy(*_VISIT).agg(F.count("*").alias("visits")))
+    steps = [
+        partial(_bank_shares, routines, "time", "rows", bank),
+        partial(_bank_shares, routines, "channel", "rows", bank),
+        partial(_bank_shares, visits, "merchant", "visits", bank),
+        partial(HotKeys.find, rows, *_ROUTINE),
+        partial(HotKeys.find, purchases, *_VISIT),
+    ]
+    times, channels, merchants, hot_routines, hot_visits = in_parallel(rows.sparkSession, steps)
+
+    account = Window.partitionBy("account_id")
+    habits = routines.select(
+        *_ROUTINE,
+        *(F.sum(name).over(account).alias(f"account_{name}") for name in _TOTALS),
+        F.sum("rows").over(Window.partitionBy("account_id", "time")).alias("time_rows"),
+        F.sum("rows").over(Window.partitionBy("account_id", "channel")).alias("channel_rows"),
+    )
+    habits = habits.join(times, "time").join(channels, "channel")
+    purchases = lookup(purchases, visits.join(merchants, "merchant"), hot_visits, ["transaction_id"])
+    rows = purchases.unionByName(rows.where("merchant = ''"), allowMissingColumns=True)
+    return lookup(rows, habits, hot_routines, ["transaction_id"])
 
 
-def _bank_shares(counts: DataFrame, trait: str, count: str) -> DataFrame:
-    """Each value's share of all transactions. Stored, so that Spark broadcasts it if it is small."""
-    totals = materialize(counts.groupBy(trait).agg(F.sum(count).alias("count")))
-    everything = totals.agg(F.sum("count")).first()[0] or 1
-    return totals.select(trait, (F.col("count") / everything).alias(f"{trait}_share"))
+def _bank_shares(counts: DataFrame, trait: str, count: str, bank: Row) -> DataFrame:
+    """Each value's share of the bank's total. Stored, so that Spark broadcasts it if it is small."""
+    return materialize(counts.groupBy(trait).agg((F.sum(count) / (bank[count] or 1)).alias(f"{trait}_share")))
 
 
-def _with_usual_size(scored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the mean and variance of the account's other log amounts, shrunk towards the bank's."""
-    moments = rows.agg(F.avg("size"), F.var_pop("size")).first()
-    bank_mean, bank_variance = (round(moment or 0.0, 6) for moment in moments)
-    others = F.col("account_sizes") - 1
-    total = F.col("account_sum") - F.col("size")
-    spread = F.col("account_squares") - F.col("size") ** 2 - F.zeroifnull(F.try_divide(total**2, others))
-    return scored.withColumns(
-        {
-            "usual_size": (total + bank_mean) / (others + 1),
-            "size_variance": F.greatest((spread + _PRIOR * bank_variance) / (others + _PRIOR), F.lit(0.01)),
-        }
-    )
+def _amount_surprise(bank: Row) -> Column:
+    """Judged by the mean and variance of the account's other sizes, shrunk towards the bank's."""
+    bank_mean = round(bank.size_sum / (bank.sizes or 1), 6)
+    bank_variance = round(bank.size_squares / (bank.sizes or 1) - bank_mean**2, 6)
+    size, others = F.col("size"), F.col("account_sizes") - 1
+    total = F.col("account_size_sum") - size
+    squares = F.col("account_size_squares") - _squared(size)
+    spread = squares - F.zeroifnull(F.try_divide(_squared(total), others))
+    mean = (total + bank_mean) / (others + 1)
+    variance = F.greatest((spread + _PRIOR * bank_variance) / (others + _PRIOR), F.lit(_MIN_VARIANCE))
+    return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(_squared(size - mean) / variance / _DEGREES_OF_FREEDOM)
 
 
 def _surprise(same: str, all_rows: str, bank_share: str) -> Column:
     return -F.log((F.col(same) - 1 + _PRIOR * F.col(bank_share)) / (F.col(all_rows) - 1 + _PRIOR))
 
 
+def _squared(value: Column) -> Column:
+    return value * value
+
+
 def _to_thousandths(surprise: Column) -> Column:
     # Hides the last bits, which depend on the order in which doubles were added.
     return F.rint(F.zeroifnull(surprise) * 1000) / 1000

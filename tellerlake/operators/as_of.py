@@ -27,8 +27,7 @@ class AsOfJoin:
     @classmethod
     def on(cls, key: str, rows: DataFrame, states: DataFrame, state_time: str) -> "AsOfJoin":
         """A join that expects the skew of these tables, which should be cheap to scan."""
-        timeline = Timeline.over([key], states, state_time)
-        return cls(timeline, HotKeys.find(rows, key).without(timeline.hot))
+        return cls(Timeline.over([key], states, state_time), HotKeys.find(rows, key))
 
     def attach(
         self, rows: DataFrame, time: str, states: DataFrame, state_time: str, columns: Sequence[str]
@@ -48,8 +47,8 @@ class AsOfJoin:
         timeline = self.timeline
         asking = rows.withColumns({"_at": position, "_asks": F.lit(True)})
         telling = states.select(*timeline.keys, name, state_position.alias("_at"))
-        if self.crowded:
-            asking, telling = self.crowded.salt(asking, telling, rows.columns, salts_per_size=2)
+        if salted := self.crowded.without(timeline.hot):
+            asking, telling = salted.salt(asking, telling, rows.columns, salts_per_size=2)
             timeline = replace(timeline, keys=(*timeline.keys, "_salt"))
         both = asking.unionByName(telling.withColumn("_asks", F.lit(False)), allowMissingColumns=True)
         answered = timeline.running(both, F.col("_at"), {name: Fold(F.max, F.col(name))}, ties=["_asks"])

@@ -61,10 +61,9 @@ def _join_gathered(rows: DataFrame, time: str, spans: DataFrame, hot: HotKeys) -
 
 def _join_steps(rows: DataFrame, time: str, spans: DataFrame, hot: HotKeys) -> DataFrame:
     steps = materialize(_steps(spans, *hot.keys)).withColumn("step", F.struct("instant", "version"))
-    timeline = Timeline(hot.keys, HotKeys.find(steps, *hot.keys))
+    join = AsOfJoin(Timeline(hot.keys, HotKeys.find(steps, *hot.keys)), crowded=hot)
     # Undated rows are placed before every step.
     position = F.zeroifnull(_instant(time))
-    join = AsOfJoin(timeline, hot.without(timeline.hot))
     return join.greatest_so_far(rows, position, steps, F.col("instant"), "step").select("*", "step.version")
 
 

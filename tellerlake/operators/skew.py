@@ -48,6 +48,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
+    @property
+    def largest(self) -> int:
+        """The size of the heaviest key; 0 if none is hot."""
+        return max(self.sizes.values(), default=0)
+
     def without(self, others: "HotKeys") -> "HotKeys":
         """The keys that are hot here but not among the others."""
         return HotKeys(self.keys, {key: size for key, size in self.sizes.items() if key not in others.sizes})

@@ -36,8 +36,8 @@ class Fold(NamedTuple):
 class Timeline:
     """Rows grouped by ``keys`` and ordered by a position in microseconds.
 
-    Hot keys are sliced every ten minutes. If they are ``bursty``, so that even those slices would
-    be too large, they take a further shuffle into slices of equal size.
+    Hot keys are sliced every ten minutes. If they are ``bursty``, so that one such slice would
+    be more than a task's share, they take a further shuffle into slices of equal size.
     """
 
     keys: tuple[str, ...]
@@ -48,8 +48,10 @@ class Timeline:
     def over(cls, keys: Sequence[str], table: DataFrame, time: str) -> "Timeline":
         """A timeline that expects the skew of the table, which should be cheap to scan."""
         hot = HotKeys.find(table, *keys)
-        bursts = hot and HotKeys.find(table.withColumn("_slice", floor_to(time, _SLICE)), *keys, "_slice")
-        return cls(tuple(keys), hot, bool(bursts))
+        if not hot:
+            return cls(tuple(keys), hot)
+        slices = HotKeys.find(table.withColumn("_slice", floor_to(time, _SLICE)), *keys, "_slice")
+        return cls(tuple(keys), hot, bursty=slices.largest > hot.largest / shuffle_tasks(table))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together unless one is hot, so that the next steps share a shuffle."""

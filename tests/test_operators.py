@@ -21,6 +21,7 @@ from tellerlake.schemas import CUSTOMERS, DIM_ACCOUNT
 from tests.building import assert_rows, at, bag, frame, records
 
 ENTRY = {"id": "bigint", "key": "bigint", "at": "bigint", "value": "bigint"}
+NOTHING_HOT = HotKeys(("key",))
 MEMBERSHIP = {"node": "bigint", "group": "string"}
 
 
@@ -37,11 +38,20 @@ def rows(spark, entries):
     return frame(spark, ENTRY, "id key at value", entries)
 
 
+@pytest.fixture(scope="module")
+def hot(spark, entries):
+    """The busy key and the null key."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "3")
+    found = HotKeys.find(frame(session, ENTRY, "id key at value", entries), "key")
+    assert len(found.sizes) == 2
+    return found
+
+
 @pytest.fixture(params=["whole keys", "slices of time", "even slices"])
-def timeline(request, spark, rows):
-    spark.conf.set(HOT_KEY_ROWS, "1000" if request.param == "whole keys" else "3")
-    yield Timeline(("key",), HotKeys.find(rows, "key"), bursty=request.param == "even slices")
-    spark.conf.unset(HOT_KEY_ROWS)
+def timeline(request, hot):
+    split = NOTHING_HOT if request.param == "whole keys" else hot
+    return Timeline(("key",), split, bursty=request.param == "even slices")
 
 
 def test_latest_row_breaks_ties_by_code_point_with_nulls_lowest(spark):
@@ -95,7 +105,7 @@ def test_as_of_join(spark, rows, entries, timeline, salted):
     rows = rows.withColumn("ts", F.timestamp_micros("at"))
     states = states.withColumn("since", F.timestamp_micros("since"))
 
-    join = AsOfJoin(timeline, crowded=timeline.hot if salted else HotKeys(timeline.keys))
+    join = AsOfJoin(timeline, crowded=hot if salted else NOTHING_HOT)
     joined = join.attach(rows, "ts", states, "since", ["state"])
 
     def state_of(key, time):
