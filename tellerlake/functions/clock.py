@@ -1,7 +1,7 @@
 """UTC calendar arithmetic that gives the same answer whatever the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def floor_to(ts: Column | str, width: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
-def shifted(ts: Column | str, micros: int) -> Column:
+def shifted(ts: Column | str, micros: Column | int) -> Column:
     """``ts`` moved by an exact duration."""
     return F.timestamp_micros(F.unix_micros(ts) + micros)
 
@@ -42,6 +42,11 @@ def utc_hour(ts: Column | str) -> Column:
     return F.floor(F.pmod(F.unix_micros(ts), F.lit(DAY)) / HOUR).cast("int")
 
 
+def is_in_calendar(ts: Column | str) -> Column:
+    """Whether ``ts`` lies in the UTC years 1 to 9999, the only ones that a partition can be named by."""
+    return F.year(utc_date(ts)).between(date.min.year, date.max.year)
+
+
 def start_of(day: date) -> datetime:
     """Midnight UTC at the start of ``day``."""
     return datetime.combine(day, time.min, UTC)
@@ -49,7 +54,8 @@ def start_of(day: date) -> datetime:
 
 def with_neighbours(days: Iterable[date]) -> set[date]:
     """The days together with the day before and the day after each."""
-    return {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
+    numbers = {day.toordinal() + offset for day in days for offset in (-1, 0, 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 def run_date(run_ts: datetime) -> date:

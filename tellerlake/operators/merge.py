@@ -42,8 +42,8 @@ def insert_missing(table: Table, rows: DataFrame, key: Column, marks: Marks | No
         return
     with cached(rows) as rows:
         # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling.
-        stored = with_keys_of(table.read_near(rows), rows, key)
-        table.append(without_keys_of(rows, stored, key), marks)
+        stored = _filter(table.read_near(rows), _keys(rows, key), key, "semi")
+        table.append(_filter(rows, _keys(stored, key), key, "anti"), marks)
 
 
 def merge(
@@ -79,7 +79,7 @@ def swap_rows(
         return
     with cached(outgoing) as outgoing:
         days = table.days_of(outgoing)
-        staying = without_keys_of(table.read(days), outgoing, key)
+        staying = _filter(table.read(days), _keys(outgoing, key), key, "anti")
         table.replace_days(staying.unionByName(incoming), days, marks)
 
 
@@ -105,16 +105,6 @@ def fields(row: Column, names: Sequence[str]) -> Column:
     return F.struct(*(row[name].alias(name) for name in names))
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
-    """The rows whose key occurs among the others."""
-    return _filter(rows, _keys(others, key), key, "semi")
-
-
-def without_keys_of(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
-    """The rows whose key doesn't occur among the others."""
-    return _filter(rows, _keys(others, key), key, "anti")
-
-
 def _keys(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key.alias("_key"))
 

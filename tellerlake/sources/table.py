@@ -51,7 +51,7 @@ class _Manifest:
 
 def is_among(day: Column, days: Collection[Day]) -> Column:
     """Whether the date is one of ``days``, where None matches null. Never null itself."""
-    dated = day.isin([value for value in days if value is not None])
+    dated = day.isin([value.isoformat() for value in days if value is not None])
     return day.isNull() | dated if None in days else day.isNotNull() & dated
 
 

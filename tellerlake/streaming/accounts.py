@@ -1,11 +1,9 @@
 """Live views per account: running totals, sessions, and alerts on high-value events."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import MINUTE, floor_to, shifted, start_of
+from tellerlake.functions.clock import DAY, MINUTE, floor_to, shifted
 from tellerlake.functions.money import MONEY, is_high_value
 from tellerlake.functions.postings import is_credit, is_debit
 from tellerlake.operators.merge import insert_missing, swap_rows
@@ -95,9 +93,9 @@ def sessions_job(warehouse: Warehouse, events: DataFrame, gap: int = 30 * MINUTE
             shifted(F.min("event_ts"), -gap).alias("earliest"),
             shifted(F.max("event_ts"), gap).alias("latest"),
         )
-        first_day = (start_of(min(new.days)) - timedelta(microseconds=gap)).date()
+        first_day = min(new.days)
         within_reach = (
-            sessions.read({day for day in sessions.days() if day >= first_day})
+            sessions.read({day for day in sessions.days() if (first_day - day).days <= gap // DAY + 1})
             .join(reach, "account_id")
             .where("session_end >= earliest AND session_start <= latest")
             .drop("earliest", "latest")

@@ -44,7 +44,10 @@ def is_in_time() -> Column:
 
 def valid_events(messages: DataFrame) -> DataFrame:
     """The events in all valid messages, late and repeated ones included: what live views read."""
-    return _as_events(parse_messages(messages).where(F.col("reason").isNull()))
+    judged = parse_messages(messages).withColumnRenamed("publish_ts", "ingest_ts")
+    # Spark would push a filter below the parsing, and parse again for every test in it.
+    one_or_none = F.when(F.col("reason").isNull(), F.array(F.struct(*BRONZE_EVENTS.columns)))
+    return judged.select(F.inline(one_or_none))
 
 
 def ingest_job(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
@@ -87,8 +90,8 @@ def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     events, dead = warehouse.table(BRONZE_EVENTS), warehouse.table(DEAD_LETTERS)
     incomplete = dead.read().where(F.col("reason") == "MISSING_FIELD")
     with cached(parse_messages(incomplete, REPAIR_DEFAULTS).drop("payload")) as judged:
-        repaired = _as_events(judged.where("reason IS NULL AND event_id IS NOT NULL"))
-        firsts = least_per_key(repaired, ["event_id"], _ARRIVAL)
+        repaired = judged.where("reason IS NULL AND event_id IS NOT NULL")
+        firsts = least_per_key(repaired.withColumnRenamed("publish_ts", "ingest_ts"), ["event_id"], _ARRIVAL)
         received = events.read().union(warehouse.read(LATE_EVENTS)).select("event_id").distinct()
         added = events.append(firsts.join(received, "event_id", "anti"))
     # Judged by Bronze itself, so that this is made up for if an earlier replay stopped here.
@@ -120,10 +123,6 @@ def _routed(messages: DataFrame) -> DataFrame:
     )
 
 
-def _as_events(valid: DataFrame) -> DataFrame:
-    return valid.withColumnRenamed("publish_ts", "ingest_ts").select(*BRONZE_EVENTS.columns)
-
-
 def _identity() -> list[Column]:
     """What makes two messages the same event in the same window."""
     return [

@@ -21,6 +21,7 @@ REJECTED = {
         GOOD.replace(b'"', b"'"),
         payload(merchant='"line\nbreak"'),
         payload(merchant='"\\x"'),
+        payload(extra="[" * 100_000),
     ],
     "MISSING_FIELD": [
         b"{}",
@@ -36,13 +37,15 @@ REJECTED = {
             for time in ("", " 10:00:00", "T10:00", "T24:00:00", "T23:59:60", "T10:00:00.1234567")
         ),
         *(payload(event_ts=f'"2025-07-01T10:00:00{z}"') for z in ("z", "+0530", "+05:60", "+24:00", "Z\\n")),
+        *(payload(event_ts=f'"{ts}"') for ts in ("9999-12-31T23:59:59-05:00", "0001-01-01T00:00:00+05:00")),
+        payload(event_ts='"294247-01-10T04:00:54-23:00"'),
     ],
     "BAD_TYPE": [
         *(payload(amount=value) for value in ('"12.5"', "true", "[1]", "1e-10", "0.0000000001", "1e29")),
         *(payload(amount=value) for value in ("1" + "0" * 29, "1." + "0" * 40 + "1", "1e999", "1e-999")),
-        *(payload(amount=value) for value in ("1e999999999", "1e-999999999")),
+        *(payload(amount=value) for value in ("1e99999999", "1e-99999999", '"1e-99999999"', "1e9999999999")),
         *(payload(account_id=value) for value in ('"1"', "1.5", "1.0", "1e2", "false", str(2**63))),
-        *(payload(channel=value) for value in ("7", "true", "{}", '["UPI"]')),
+        *(payload(channel=value) for value in ("7", "true", "{}", '["UPI"]', "[" * 900 + "]" * 900)),
     ],
 }
 

@@ -18,6 +18,7 @@ from tellerlake.schemas import (
     TRANSACTIONS,
 )
 from tellerlake.sources.extract import Extract
+from tellerlake.streaming.ingest import valid_events
 from tellerlake.streaming.messages import parse_messages
 from tests.building import plan_of
 
@@ -64,6 +65,10 @@ def test_the_ledger_takes_one_shuffle(read):
     assert plan_of(running_ledger(read(FACT_TRANSACTIONS))).count("Exchange") == 1
 
 
+def test_live_views_parse_each_message_once(read):
+    assert plan_of(valid_events(read(MESSAGES)), "formatted").count("parseJson") == 1
+
+
 def test_message_parsing_is_small_enough_for_the_jvm_to_compile(read):
     code = plan_of(parse_messages(read(MESSAGES)), "codegen")
 

@@ -116,6 +116,22 @@ def test_the_watermark_drops_only_what_comes_after_its_minute_closed(warehouse):
     assert_rows(counts, "window_start event_count", closed)
 
 
+def test_events_at_both_ends_of_the_calendar_stop_no_stream(warehouse):
+    extremes = [at("0001-01-01 00:05"), at("9999-12-31 23:50")]
+    sent = [(n, at("2025-07-01"), payload(event_ts=f'"{ts.isoformat()}"')) for n, ts in enumerate(extremes)]
+    messages = frame(warehouse.spark, MESSAGES.columns, "message_id publish_ts payload", sent)
+    warehouse.table(BRONZE_EVENTS).create()
+
+    def velocity_job(stream):
+        return windows.velocity_job(warehouse, ingest.valid_events(stream), minutes=1, min_events=1)
+
+    kept = replay_deliveries([messages, messages], MESSAGES, partial(ingest.ingest_job, warehouse))
+    busy = replay_deliveries([messages], MESSAGES, velocity_job)
+
+    assert_rows(kept, "event_ts", zip(extremes[1:]))
+    assert_rows(busy, "window_start", zip(extremes))
+
+
 def test_ingestion_needs_its_target_table(warehouse, odd_dir):
     with pytest.raises(FileNotFoundError, match="has not been created"):
         ingest.ingest_job(warehouse, Extract(warehouse.spark, odd_dir).stream(MESSAGES))
