@@ -4,10 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+# Used unless the cluster, spark-submit or the caller says otherwise.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # With thousands of shuffle partitions, a small batch would otherwise become as many tiny files.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -17,15 +16,19 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every Column triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for whatever cluster ``spark-submit`` points at; ``settings`` win over ours."""
-    builder = SparkSession.builder.appName("tellerlake")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session for whatever cluster ``spark-submit`` points at."""
+    # Recording the Python call site of every Column triples the time to build a plan.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.appName("tellerlake").config(map=dict(settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in _DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -47,6 +47,8 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     marks: dict[str, Any] = field(default_factory=dict)
+    # The declared columns and layout, for tools that read the table without this library.
+    spec: dict[str, Any] = field(default_factory=dict)
 
 
 def is_among(day: Column, days: Collection[Day]) -> Column:
@@ -220,7 +222,7 @@ class Table:
         return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
 
     def _publish(self, folders: Collection[str], marks: Marks | None, adopted: str | None = None) -> None:
-        manifest = _Manifest(sorted(folders), adopted, {**self.marks, **(marks or {})})
+        manifest = _Manifest(sorted(folders), adopted, {**self.marks, **(marks or {})}, asdict(self.spec))
         files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(asdict(manifest)))
         self.version, self._manifest = self.version + 1, manifest
 

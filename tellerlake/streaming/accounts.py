@@ -114,8 +114,11 @@ def alerts_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         with cached(batch.rows.select(*EVENT_FIELDS).distinct()) as raised:
             enriched = raised
             for dimension, attributes in standings:
-                current = current_versions(warehouse.read(dimension.table), dimension, *attributes)
-                enriched = lookup(enriched, current, HotKeys.find(raised, dimension.key), ["event_ts"])
+                hot, wanted = HotKeys.find(raised, dimension.key), raised.select(dimension.key).distinct()
+                # Narrowed first, so that a small batch doesn't shuffle the whole dimension.
+                versions = warehouse.read(dimension.table).join(wanted, dimension.key, "semi")
+                current = current_versions(versions, dimension, *attributes)
+                enriched = lookup(enriched, current, hot, raised.columns)
             enriched = enriched.withColumnRenamed("status", "account_status")
             insert_missing(alerts, enriched, event_identity())
 
