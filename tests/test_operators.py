@@ -99,7 +99,7 @@ def test_trailing_sums(rows, entries, timeline, exclusive):
 
 
 @pytest.mark.parametrize("salted", [False, True])
-def test_as_of_join(spark, rows, entries, timeline, salted):
+def test_as_of_join(spark, rows, entries, timeline, hot, salted):
     changes = [(1, minutes * MINUTE, f"at {minutes}") for minutes in (-10, 0, 12, 45)] + [(2, 0, "only")]
     states = frame(spark, {"key": "bigint", "since": "bigint", "state": "string"}, "key since state", changes)
     rows = rows.withColumn("ts", F.timestamp_micros("at"))
