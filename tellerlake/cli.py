@@ -6,7 +6,7 @@ A job that fails raises, so the process ends with a status other than 0.
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -275,7 +275,9 @@ def _parser() -> ArgumentParser:
     command(_health, _output_options)
     command(_sql, _output_options).add_argument("statement")
     query = command(_query, _output_options)
-    query.add_argument("name", choices=sorted(catalog.QUERIES), metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=sorted(catalog.QUERIES), metavar="name", help="one of those below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in catalog.QUERIES.items())
     query.add_argument("--date", **_pairs("a date or time that the query takes, such as report_date"))
     return parser
 
