@@ -1,10 +1,14 @@
 """Judging raw messages. All payloads are made up for the tests, and most are broken on purpose."""
 
+import json
+import random
+import re
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
 
-from tellerlake.schemas import MESSAGES
+from tellerlake.schemas import EVENT_FIELDS, MESSAGES
 from tellerlake.sources.queue import from_kafka_records
 from tellerlake.streaming.messages import parse_messages
 from tests.building import assert_rows, at, frame, payload, records
@@ -87,8 +91,43 @@ def test_a_good_message_keeps_its_values_exactly(judged, sent, field, value):
     assert (judged[sent]["reason"], judged[sent][field]) == (None, value)
 
 
+def test_mutated_messages_are_judged_as_by_a_strict_parser(spark):
+    draw, usual = random.Random(4), payload(status='"SUCCESS"')
+    scraps = [b"", b"null", b"\xff", "é".encode(), *(bytes([byte]) for byte in b'"\\,:{}[] \n\x7f0019-+.eZ')]
+    members, payloads = usual[1:-1].split(b", "), set()
+    for _ in range(3000):
+        chosen = draw.sample(members, draw.choice([10, 11, 11, 11]))
+        chosen += draw.sample(members, draw.choice([0, 0, 0, 1]))
+        text = b"{" + draw.choice([b",", b", "]).join(chosen) + b"}"
+        cut = draw.randint(0, len(text))
+        payloads |= {text, text[:cut] + draw.choice(scraps) + text[cut + draw.choice([0, 1, 2, 4]) :]}
+    messages = frame(spark, MESSAGES.columns, "payload", zip(payloads)).repartition(2)
+
+    for row in records(parse_messages(messages)):
+        event = None if row["reason"] else {name: row[name] for name in EVENT_FIELDS}
+        assert event == _strictly_parsed(row["payload"]), row["payload"]
+
+
 def test_kafka_records_get_distinct_ids_and_never_a_null_payload(spark):
     columns = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
     kafka = frame(spark, columns, "partition offset value", [(0, 1, b"a"), (1, 1, None)])
 
     assert_rows(from_kafka_records(kafka), "message_id payload", [(1, b"a"), (2**48 + 1, b"")])
+
+
+def _strictly_parsed(sent: bytes) -> dict | None:
+    """The event in a payload according to Python's own parsers; None if it is invalid."""
+    types = {"account_id": [int], "customer_id": [int], "amount": [int, Decimal]}
+    try:
+        pairs = json.loads(sent.decode(), parse_float=Decimal, object_pairs_hook=tuple)
+        event = {name: dict(pairs)[name] for name in EVENT_FIELDS}
+        instant, amount = datetime.fromisoformat(event["event_ts"]), event["amount"] or 0
+    except (KeyError, TypeError, ValueError):
+        return None
+    is_valid = (
+        len(pairs) == len(dict(pairs))
+        and all(value is None or type(value) in types.get(name, [str]) for name, value in event.items())
+        and re.fullmatch(r"[-\d]{10}T\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?", event["event_ts"])
+        and amount == round(amount, 9)
+    )
+    return event | {"event_ts": instant.replace(tzinfo=instant.tzinfo or UTC)} if is_valid else None
