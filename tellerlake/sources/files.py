@@ -47,10 +47,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     publish(spark, draft, path)
 
 
