@@ -1,49 +1,59 @@
-"""Connectivity in graphs whose nodes are linked by belonging to the same group.
+"""Connectivity in graphs whose nodes are linked directly, or by belonging to the same group.
 
-The input is always ``memberships``: distinct pairs of a bigint ``node`` and a ``group``. Members
-of a group are never paired with each other. Every iteration is written to scratch, which keeps
-plans short and limits what a lost executor costs to one step.
+``memberships`` are distinct pairs of a bigint ``node`` and a ``group``. Members of a group are never
+paired with each other, and joins on large groups, hubs and components are salted. Every iteration
+is written to scratch, which keeps plans short and limits what a lost executor costs to one step.
 """
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.skew import HotKeys, lookup
-from tellerlake.sources.scratch import materialize
+from tellerlake.sources.scratch import materialize, release
+
+# So many steps merge towards the lowest node, which finishes stars and dense clusters at once.
+_ORDERED_STEPS = 3
+
+# Every so many hops, a search drops the memberships of the nodes that it has left behind.
+_HOPS_PER_PRUNING = 4
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its lowest node) and ``size``, for nodes linked to another.
+    """``node``, ``component`` (its lowest node) and ``size``, for nodes that share a group with another."""
+    memberships = materialize(memberships)
+    hubs = memberships.groupBy("group").agg(F.min("node").alias("hub"))
+    spokes = lookup(memberships, hubs, HotKeys.find(memberships, "group"), ["node"])
+    components = linked_components(spokes.select("node", "hub"))
+    release(memberships)
+    return components
+
 
-    By randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the lowest hash. The graph shrinks by a constant factor each time, so even
-    a chain takes a logarithmic number of steps.
+def linked_components(links: DataFrame) -> DataFrame:
+    """``node``, ``component`` (its lowest node) and ``size``, for nodes that two bigint columns link to another.
+
+    By contraction: every node merges into its first neighbour, or stays if it comes first itself.
+    After a few steps the order is that of a hash (Boegeholz, Brand and Todor, 2020), under which the
+    graph shrinks by a constant factor each time, so even a chain takes a logarithmic number of steps.
     """
-    hubs = memberships.groupBy("group").agg(F.min("node").alias("hub"))
-    spokes = memberships.join(hubs, "group").where("node != hub")
-    edges = materialize(spokes.selectExpr("stack(2, node, hub, hub, node) AS (node, neighbour)"))
-    merges = []
-    while not merges or not edges.isEmpty():
-        # xxhash64 maps bigints one to one, so labels of different nodes never collide.
-        lowest = F.least(F.xxhash64("node"), F.min(F.xxhash64("neighbour")))
-        labels = materialize(edges.groupBy("node").agg(lowest.alias("label")))
-        merges.append(labels)
-        edges = materialize(
-            edges.join(labels, "node")
-            .join(labels.toDF("neighbour", "neighbour_label"), "neighbour")
-            .where("label != neighbour_label")
-            .selectExpr("label AS node", "neighbour_label AS neighbour")
-            .distinct()
-        )
+    edges, merges = materialize(links.toDF("node", "neighbour").where("node != neighbour")), []
+    for step in count():
+        if edges.isEmpty():
+            break
+        labels = materialize(_first_neighbours(edges, step))
+        hubs = HotKeys.among(labels, F.col("degree"), "node")
+        merges.append((labels, hubs))
+        edges, before = materialize(_contract(edges, labels.drop("degree"), hubs)), edges
+        release(before)
+    if not merges:
+        return edges.selectExpr("node", "node AS component", "node AS size").limit(0)
 
     roots = materialize(_follow_merges(merges))
-    components = roots.groupBy("depth", "label").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    labelled = lookup(roots, components, HotKeys.find(roots, "depth", "label"), ["node"])
-    return labelled.select("node", "component", "size")
+    release(edges, *(labels for labels, _ in merges))
+    components = roots.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(roots, components, HotKeys.find(roots, "label"), ["node"]).select("node", "component", "size")
 
 
 def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -52,28 +62,49 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     A breadth-first search from all ``seeds`` (distinct nodes) at once. A neighbour of the
     frontier is either new or on one of the last two levels, so older levels are not read again.
     """
+    unused = materialize(memberships)
+    large = HotKeys.find(unused, "group")
     levels = [materialize(seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed")))]
-    while not levels[-1].isEmpty():
-        reached = levels[-1].join(memberships, "node").groupBy("group").agg(F.min("seed").alias("seed"))
-        offers = memberships.join(reached, "group").select("node", F.lit(len(levels)), "seed")
-        frontier = (
-            reduce(DataFrame.union, [*levels[-2:], offers])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("seed").alias("seed"))
-            .where(F.col("hops") == len(levels))
-        )
+    for hops in count(1):
+        if levels[-1].isEmpty():
+            break
+        if hops % _HOPS_PER_PRUNING == 0:
+            settled = reduce(DataFrame.union, levels[-_HOPS_PER_PRUNING - 1 : -1])
+            unused, before = materialize(unused.join(settled, "node", "left_anti")), unused
+            release(before)
+        reached = levels[-1].join(unused, "node").groupBy("group").agg(F.min("seed").alias("seed"))
+        offers = lookup(unused, reached, large, ["node"], "inner").select("node", F.lit(hops), "seed")
+        known = reduce(DataFrame.union, [*levels[-2:], offers]).groupBy("node")
+        frontier = known.agg(F.min("hops").alias("hops"), F.min("seed").alias("seed")).where(F.col("hops") == hops)
         levels.append(materialize(frontier))
-    return reduce(DataFrame.union, levels)
-
-
-def _follow_merges(merges: list[DataFrame]) -> DataFrame:
-    """Each original node with the last ``label`` it was merged into, and the ``depth`` of that."""
-    roots = merges[-1].withColumn("depth", F.lit(len(merges) - 1))
-    for depth in reversed(range(len(merges) - 1)):
-        later = roots.selectExpr("node AS label", "label AS last_label", "depth")
-        roots = merges[depth].join(later, "label", "left").select(
-            "node",
-            F.coalesce("last_label", "label").alias("label"),
-            F.coalesce("depth", F.lit(depth)).alias("depth"),
-        )
+    found = materialize(reduce(DataFrame.union, levels))
+    release(unused, *levels)
+    return found
+
+
+def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with its ``degree``, and as ``label`` whichever of it and its neighbours comes first."""
+
+    def place(name: str) -> Column:
+        return F.col(name) if step < _ORDERED_STEPS else F.xxhash64(F.lit(step), name)
+
+    ends = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    yields = F.min(place("neighbour")) < place("node")
+    label = F.when(yields, F.min_by("neighbour", place("neighbour"))).otherwise(F.col("node"))
+    return ends.groupBy("node").agg(label.alias("label"), F.count("*").alias("degree"))
+
+
+def _contract(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    half = lookup(edges, labels, hubs, ["neighbour"])
+    both = lookup(half, labels.toDF("neighbour", "other"), hubs.named("neighbour"), ["node"])
+    ends = F.greatest("label", "other").alias("node"), F.least("label", "other").alias("neighbour")
+    return both.where("label != other").select(*ends).distinct()
+
+
+def _follow_merges(merges: list[tuple[DataFrame, HotKeys]]) -> DataFrame:
+    """Each original node with the last ``label`` it was merged into. Only a hub can be many nodes' label."""
+    roots = merges[-1][0].select("node", "label")
+    for labels, hubs in reversed(merges[:-1]):
+        followed = lookup(labels, roots.toDF("label", "last_label"), hubs.named("label"), ["node"])
+        roots = followed.select("node", F.coalesce("last_label", "label").alias("label"))
     return roots

@@ -7,14 +7,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: a key with about this many rows or more is spread over several tasks.
+# Session setting: a key with fewer rows than about this is never spread over several tasks.
 HOT_KEY_ROWS = "spark.tellerlake.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
-# Only the heaviest keys are spread. Each of the others holds under a quarter of a task's share.
-_HOT_KEYS_PER_TASK = 4
+# A key is hot from this part of a task's share of the rows on, so there are at most two per task.
+_HOT_SHARE_OF_TASK = 0.5
 
 # More salts than tasks, or hashing would leave some tasks with several and some with none.
 _MAX_SALTS_PER_TASK = 8
@@ -38,12 +38,24 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
         """Estimate the hot keys from a sample. Pass a table that is cheap to scan."""
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        sampled = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
-        sample = rows.select(*keys).sample(fraction=sampled / threshold, seed=0)
-        heavy = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sampled)
-        heaviest = heavy.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * shuffle_tasks(rows))
-        return cls(keys, {key_hash: count // sampled for key_hash, count in heaviest.collect()})
+        fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / _least_hot_rows(rows), 1.0)
+        sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+        return cls.among(sample.groupBy(*keys).count(), F.col("count") / fraction, *keys)
+
+    @classmethod
+    def among(cls, totals: DataFrame, size: Column, *keys: str) -> "HotKeys":
+        """The hot keys of a table that has one row per key, with its number of rows as ``size``."""
+        least, tasks = _least_hot_rows(totals), shuffle_tasks(totals)
+        # The light keys are summed under null, so that one pass also gives the number of all rows.
+        sizes = totals.groupBy(F.when(size >= least, F.xxhash64(*keys))).agg(F.sum(size).alias("size"))
+        heaviest = dict(sizes.orderBy(F.desc("size")).limit(int(tasks / _HOT_SHARE_OF_TASK) + 2).collect())
+        hot_rows = _HOT_SHARE_OF_TASK * sum(heaviest.values()) / tasks
+        heaviest.pop(None, None)
+        return cls(keys, {key: int(rows // least) for key, rows in heaviest.items() if rows >= hot_rows})
+
+    def named(self, *keys: str) -> "HotKeys":
+        """The same values in other columns."""
+        return HotKeys(keys, self.sizes)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -95,3 +107,7 @@ def lookup(
         return rows.join(table, list(hot.keys), how)
     dealt, copied = hot.salt(rows, table, spread_by, salts_per_size=16)
     return dealt.join(copied, [*hot.keys, "_salt"], how).drop("_salt")
+
+
+def _least_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))

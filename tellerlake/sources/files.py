@@ -59,10 +59,16 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     publish(spark, draft, path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent``. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/tellerlake-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder under ``parent``. It alone is removed, on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/tellerlake-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was put into it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

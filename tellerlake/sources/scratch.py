@@ -3,21 +3,20 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.sources import files
 
+_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that every executor can reach, under ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared)
+    """A new folder that every executor can reach, under ``spark.checkpoint.dir``, for the whole session."""
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,9 +25,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and lets Spark choose the next join by the rows' real size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the scratch behind results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        _folders.pop(rows).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all that is materialized inside at the end, for work that stores its results elsewhere."""
+    made: list[files.TemporaryFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
@@ -41,3 +63,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession) -> files.TemporaryFolder:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return files.TemporaryFolder(spark, shared)
