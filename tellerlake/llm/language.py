@@ -24,6 +24,8 @@ from tellerlake.sources.scratch import cached
 
 UNDETERMINED = "und"
 
+_VERDICT = "lang_pred string, score double"
+
 # A model has a column per language. More than this is an error, not a cut.
 MAX_LANGUAGES = 500
 
@@ -53,7 +55,12 @@ class LanguageModel:
         no language was learned. Every row gives one row, whether it is repeated or has null in other
         columns, and no rows give none. Other columns are kept, unless they are named like a result.
         """
-        return with_fields(docs, per_text(docs, self._identify, "lang_pred string, score double"))
+        return with_fields(docs, per_text(docs, self._identify, _VERDICT))
+
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+        """The rows, unchanged, whose language ``identify`` determines with at least that score."""
+        verdict = per_text(docs, self._identify, _VERDICT)
+        return docs.where((verdict.lang_pred != UNDETERMINED) & (verdict.score >= min_score))
 
     @cached_property
     def _trie(self) -> PieceTrie:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tellerlake.llm.arrays import equal_runs, offsets_of, ranges
-from tellerlake.llm.texts import utf8
+from tellerlake.llm.texts import raw_bytes
 
 
 class PieceTrie:
@@ -43,7 +43,7 @@ class Lattice:
     """
 
     def __init__(self, trie: PieceTrie, words: pa.Array) -> None:
-        data, offsets = utf8(words)
+        data, offsets = raw_bytes(words)
         lengths = np.diff(offsets)
         word, depth = np.repeat(np.arange(len(words)), lengths), ranges(np.zeros_like(lengths), lengths)
         start, length, self.piece = trie.matches(data, lengths[word] - depth)

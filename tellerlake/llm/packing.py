@@ -25,17 +25,17 @@ _PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>
 _PLACES = dict.fromkeys(("length", "first", "end", "at_a_time", "first_sequence", "offset"), "bigint")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_bytes: int = 4) -> DataFrame:
     """One row per piece of each ``text``, with ``piece`` (from 0), ``start``, ``length`` and ``ids``.
 
-    A document is its tokens and then ``end_id``; ``ids`` holds them as little-endian unsigned 32-bit
-    integers. Only a document over the capacity is cut, and all its pieces but the first are full.
+    A document is its tokens and then ``end_id``; ``ids`` holds them as little-endian unsigned integers
+    of ``id_bytes`` each. Only a document over the capacity is cut, and all its pieces but the first are full.
 
     A null or empty text is the end token alone. Every row is a document, whether it is repeated or
     has null in other columns. Those are kept, unless they are named like a result; the text is not.
     """
     (piece,) = free_names(docs, "piece")
-    cut = partial(_cut, load_tokenizer(tokenizer), capacity, end_id)
+    cut = partial(_cut, load_tokenizer(tokenizer), capacity, end_id, id_bytes)
     pieces = docs.withColumn(piece, F.explode(per_text(docs, cut, _PIECES))).drop("text")
     return with_fields(pieces, F.col(piece)).drop(piece)
 
@@ -81,9 +81,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(tokenizer: Tokenizer, capacity: int, end_id: int, texts: pa.Array) -> pa.Array:
+def _cut(tokenizer: Tokenizer, capacity: int, end_id: int, id_bytes: int, texts: pa.Array) -> pa.Array:
     ids, tokens = tokenizer.encode(texts)
-    ids, tokens = np.insert(ids, np.cumsum(tokens), end_id).astype("<u4", copy=False), tokens + 1
+    if ids.max(initial=end_id) >= 256**id_bytes:
+        raise ValueError(f"the token ids don't fit into {id_bytes} bytes")
+    ids, tokens = np.insert(ids, np.cumsum(tokens), end_id).astype(f"<u{id_bytes}", copy=False), tokens + 1
     pieces = -(-tokens // capacity)
     first_piece = offsets_of(pieces)
     doc, number = owners(first_piece), ranges(np.zeros_like(pieces), pieces)

@@ -7,8 +7,10 @@ The extract holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.llm import quality
+from tellerlake.llm import neighbours, quality
 from tellerlake.llm.columns import byte_count, word_count
+from tellerlake.llm.embedding_dedup import near_duplicates
+from tellerlake.llm.jaccard_join import JaccardJoin
 from tellerlake.llm.language import LanguageModel, train_language_model
 from tellerlake.llm.mixing import mix_sources, repeating
 from tellerlake.llm.packing import pack, token_pieces
@@ -22,6 +24,7 @@ SEQUENCE_TOKENS, END_ID = 2048, 0
 CONTEXT_TOKENS = 4096
 SHARDS = 24
 QUALITY_PASS_MARK = 0.3
+NEIGHBOURS, RELAXATION = 10, 1.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,14 +54,14 @@ def standard_mix(sized: DataFrame) -> DataFrame:
     return mix_sources(sized, repeating(5, 2, 1), budget=1.5, max_epochs=2)
 
 
-def standard_pieces(docs: DataFrame) -> DataFrame:
+def standard_pieces(docs: DataFrame, id_bytes: int) -> DataFrame:
     """The documents' ids in pieces that fit a sequence."""
-    return token_pieces(docs.select("doc_id", "text"), BYTE_TOKENIZER, SEQUENCE_TOKENS, END_ID)
+    return token_pieces(docs.select("doc_id", "text"), BYTE_TOKENIZER, SEQUENCE_TOKENS, END_ID, id_bytes)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes among sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = standard_pieces(read_table(spark, folder, "documents"))
+    pieces = standard_pieces(read_table(spark, folder, "documents"), id_bytes=4)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -114,3 +117,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = read_table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
     per_document = standard_mix(materialize(sized)).groupBy("source", "position", "doc_id", "size", "source_size", "target")
     return per_document.agg(F.sum("taken").alias("taken")).drop("source", "position")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its component, and whether it is the one kept."""
+    return near_duplicates(read_table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all vectors, for each one whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 100 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, NEIGHBOURS, RELAXATION)
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, at a similarity of 0.8 or more."""
+    return JaccardJoin(read_table(spark, folder, "documents")).components()

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tellerlake.llm.arrays import equal_runs, owners, reduce_runs, scramble, sort_runs
-from tellerlake.llm.texts import Words, utf8
+from tellerlake.llm.arrays import equal_runs, owners, reduce_runs, sort_runs
+from tellerlake.llm.texts import Words, raw_bytes
 
 # Kinds of ASCII characters whose share of the bytes is a signal.
 _CHARACTERS = {
@@ -46,7 +46,7 @@ def text_signals(texts: pa.Array) -> np.ndarray:
 
 
 def _character_shares(texts: pa.Array) -> list[np.ndarray]:
-    data, offsets = utf8(texts)
+    data, offsets = raw_bytes(texts)
     kind_of = bytearray(256)
     for kind, characters in enumerate(_CHARACTERS.values(), start=1):
         for byte in characters.encode():
@@ -58,24 +58,21 @@ def _character_shares(texts: pa.Array) -> list[np.ndarray]:
 
 def _word_signals(words: Words) -> list[np.ndarray]:
     length = pc.utf8_length(words.distinct).to_numpy()
-    text, hashes = owners(words.offsets), words.hashes()
-    triples = scramble(hashes[:-2] + 3 * hashes[1:-1] + 5 * hashes[2:])
-    inside = text[:-2] == text[2:]
     return [
         np.log1p(np.diff(words.offsets)) / 12,
         _mean(words, length) / 20,
         _mean(words, length <= 3),
         _mean(words, length > 20),
-        1 - _mean(words, _matches(words.distinct, r"\pL")),
-        *_repetition(hashes, text, len(words.offsets) - 1),
-        *_repetition(triples[inside], text[2:][inside], len(words.offsets) - 1),
+        _mean(words, ~_matches(words.distinct, r"\pL")),
+        *_repetition(words.codes, words.offsets),
+        *_repetition(*words.shingles(3)),
     ]
 
 
 def _line_signals(texts: pa.Array) -> list[np.ndarray]:
     lines = Words.of_parts(pc.split_pattern(texts, "\n"))
     last = pc.utf8_slice_codeunits(pc.utf8_rtrim_whitespace(lines.distinct), -1)
-    return [*_repetition(lines.hashes(), owners(lines.offsets), len(texts)), _mean(lines, _matches(last, '[.?"。]'))]
+    return [*_repetition(lines.codes, lines.offsets), _mean(lines, _matches(last, '[.?"。]'))]
 
 
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
@@ -86,9 +83,8 @@ def _mean(words: Words, per_distinct: np.ndarray) -> np.ndarray:
     return reduce_runs(np.add, per_distinct[words.codes], words.offsets) / np.maximum(np.diff(words.offsets), 1)
 
 
-def _repetition(hashes: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarray]:
+def _repetition(items: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """The share of each text's items that repeat an earlier one, and that repeat the commonest."""
-    offsets = np.searchsorted(text, np.arange(texts + 1))
-    runs = equal_runs(sort_runs(hashes, offsets), text)
+    runs = equal_runs(sort_runs(items, offsets), owners(offsets))
     repeats, first_run = np.diff(runs) - 1, np.searchsorted(runs, offsets)
     return [reduce_runs(how, repeats, first_run) / np.maximum(np.diff(offsets), 1) for how in (np.add, np.maximum)]

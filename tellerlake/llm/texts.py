@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tellerlake.llm.arrays import offsets_of
+from tellerlake.llm.arrays import offsets_of, ranges, scramble
 from tellerlake.llm.workers import share
 
 # Text handled at once. Working arrays take about twenty times as much.
@@ -40,7 +40,7 @@ def per_text(
 
 def byte_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Slices of about equal bytes, each at most one text over ``batch_bytes``. There is at least one."""
-    _, offsets = utf8(texts)
+    _, offsets = raw_bytes(texts)
     marks = np.linspace(0, offsets[-1], -(-offsets[-1] // batch_bytes) + 1)[1:-1]
     start = 0
     for end in sorted({*np.searchsorted(offsets, marks).tolist(), len(texts)}):
@@ -48,9 +48,9 @@ def byte_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa
         start = end
 
 
-def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, not copied, and their offsets."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -58,7 +58,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def from_utf8(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def cut_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The texts that the offsets cut out of the bytes."""
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
@@ -91,3 +91,18 @@ class Words:
         """A 64-bit hash in place of every code, the same in any batch."""
         contents = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, contents), np.uint64, len(contents))[self.codes]
+
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """64-bit hashes of every ``size`` consecutive words, and each text's offset into them.
+
+        A text with fewer words, but at least one, has a single shingle of them all.
+        """
+        words, lengths = self.hashes(), np.diff(self.offsets)
+        counts = np.maximum(lengths - size + 1, lengths > 0)
+        starts, offsets = ranges(self.offsets[:-1], counts), offsets_of(counts)
+        shingles = np.zeros(len(starts), np.uint64)
+        for position, factor in enumerate(scramble(np.arange(size)) | np.uint64(1)):
+            word = words.take(starts + position, mode="clip")
+            word[offsets[:-1][(lengths > 0) & (lengths <= position)]] = 0
+            shingles += factor * word
+        return scramble(shingles), offsets

@@ -20,7 +20,7 @@ import tiktoken
 import tokenizers
 
 from tellerlake.llm.arrays import offsets_of, ranges, reduce_runs
-from tellerlake.llm.texts import Words, byte_batches, from_utf8, utf8
+from tellerlake.llm.texts import Words, byte_batches, cut_texts, raw_bytes
 
 # Ids laid end to end, and how many belong to each text.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -54,7 +54,7 @@ def load_tokenizer(name: str) -> "Tokenizer":
 
 def safe_segments(texts: pa.Array) -> Words:
     """Cut before every space that follows a visible character and doesn't end its text."""
-    data, offsets = utf8(texts)
+    data, offsets = raw_bytes(texts)
     spaces = np.flatnonzero(data == 0x20)
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # All white space beyond ASCII, and the word mark U+2581, start with C2 or with E1 to E3.
@@ -64,7 +64,7 @@ def safe_segments(texts: pa.Array) -> Words:
     is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    segments = from_utf8(data, cuts).dictionary_encode()
+    segments = cut_texts(data, cuts).dictionary_encode()
     return Words(segments.dictionary, segments.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 
@@ -163,7 +163,7 @@ class JsonTokenizer(Tokenizer):
     def _encode_plain(self, segments: pa.Array) -> Encoded:
         """Joined, plain segments still part at the same places, so one call encodes them all."""
         merger, token_bytes = self._merger
-        data, offsets = utf8(segments)
+        data, offsets = raw_bytes(segments)
         if not len(data):
             return _flatten([])
         ids = merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())

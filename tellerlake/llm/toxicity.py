@@ -4,6 +4,7 @@ The features say which telling terms a text holds at all, so one insult counts t
 in a book.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,13 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.arrays import equal_runs, owners
+from tellerlake.llm.arrays import equal_runs, owners, reduce_runs
 from tellerlake.llm.columns import with_fields
 from tellerlake.llm.labelled import sample_labels
 from tellerlake.llm.logistic import SparseRows, fit_logistic, sigmoid
-from tellerlake.llm.texts import Words, byte_batches, from_utf8, per_text, readable_text, utf8
+from tellerlake.llm.texts import Words, byte_batches, cut_texts, per_text, raw_bytes, readable_text
 from tellerlake.llm.workers import Batches, map_batches
-from tellerlake.sources.scratch import materialize
+from tellerlake.sources.scratch import materialize, release
 
 # Common English words that tell which kind of toxicity a flagged text has.
 SEED_WORDS = {
@@ -30,7 +31,7 @@ SEED_WORDS = {
 }
 
 # The first so many characters of a word are a term too, which stands for all its inflections.
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = (3, 5, 7)
 
 # Turns the ASCII characters that are no letter or digit into spaces.
 _SEPARATE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
@@ -52,23 +53,36 @@ class ToxicityChain:
         Every row gives one row, whether it is repeated or has null in other columns, and no rows give
         none. Other columns are kept, unless they are named like a result.
         """
-        names = [f"p_{category}" for category in self.coefficients]
-        scored = with_fields(docs, per_text(docs, self._predict, ", ".join(f"{name} double" for name in names)))
-        return scored.withColumn("toxic", F.array_max(F.array(*names)) > threshold)
+        return with_fields(docs, self._verdicts(docs, threshold))
 
-    def _predict(self, texts: pa.Array) -> pa.Array:
+    def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """The rows, unchanged, that ``classify`` doesn't find toxic."""
+        return docs.where(~self._verdicts(docs, threshold).toxic)
+
+    def _verdicts(self, docs: DataFrame, threshold: float) -> Column:
+        fields = [*(f"p_{category} double" for category in self.coefficients), "toxic boolean"]
+        return per_text(docs, partial(self._predict, threshold), ", ".join(fields))
+
+    def _predict(self, threshold: float, texts: pa.Array) -> pa.Array:
         features, results = _features(_terms_held(self.terms, texts), len(self.terms)), {}
         for category, coefficients in self.coefficients.items():
             results[f"p_{category}"] = probability = sigmoid(features @ coefficients)
             features = features.with_column(probability)
-        return pa.record_batch(results).to_struct_array()
+        toxic = np.max(list(results.values()), axis=0) > threshold
+        return pa.record_batch(results | {"toxic": toxic}).to_struct_array()
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_labels: int = 20_000) -> DataFrame:
-    """``doc_id``, ``text`` and the label columns of at most ``max_labels`` documents, one row per id."""
+    """``doc_id``, ``text``, ``sketch`` and the label columns of at most ``max_labels`` documents.
+
+    Of texts with the same labels and sketch, a min-hash, one stays. Otherwise every word of a
+    much-copied toxic text would look toxic. Of rows that repeat an id, the last text in order counts.
+    """
     sample = F.broadcast(sample_labels(labels, columns, max_labels))
     matched = docs.select("doc_id", readable_text()).join(sample, "doc_id")
-    return matched.groupBy("doc_id", *columns).agg(F.max("text").alias("text"))
+    unique = matched.groupBy("doc_id", *columns).agg(F.max("text").alias("text"))
+    copies = unique.withColumn("sketch", per_text(unique, _min_hashes, "bigint")).groupBy("sketch", *columns)
+    return copies.agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
 
 
 def with_kinds(examples: DataFrame, flag: str, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS) -> DataFrame:
@@ -78,36 +92,38 @@ def with_kinds(examples: DataFrame, flag: str, seed_words: Mapping[str, Sequence
     return examples.withColumns({kind: ((F.col(flag) == 1) & test).cast("int") for kind, test in held.items()})
 
 
-def train_chain(examples: DataFrame, categories: Sequence[str], max_terms: int = 2_000, folds: int = 5) -> ToxicityChain:
+def train_chain(
+    examples: DataFrame, categories: Sequence[str], max_terms: int = 2_000, folds: int = 5
+) -> ToxicityChain:
     """Fit the categories in their order, on examples from ``labelled_texts``, which bounds their number.
 
-    Spark counts all terms by category and picks at most ``max_terms`` that are significantly more
-    common in one. Only which of those each example holds is collected. A later model is trained on the
-    earlier ones' out-of-fold probabilities, so it trusts them no more than they deserve on new texts.
+    Spark counts all terms by category and picks the ``max_terms`` that are most over-represented in
+    one. Only which of those each example holds is collected. A later model is trained on the earlier
+    ones' out-of-fold probabilities, so it trusts them no more than they deserve on new texts.
 
     A null label leaves the example out for that category. A category without a positive example is
     never predicted.
     """
     marks = F.array(*(F.coalesce(name, F.lit(-1)) for name in categories)).alias("labels")
-    examples = materialize(examples.select("doc_id", "text", marks))
+    examples = materialize(examples.select("doc_id", "text", marks, F.pmod("sketch", F.lit(folds)).alias("fold")))
     terms = _telling_terms(examples, len(categories), max_terms)
     held = per_text(examples, partial(_terms_held, terms), "array<int>").alias("terms")
-    fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
-    sample = examples.select("doc_id", held, "labels", fold).toArrow().sort_by("doc_id")
+    sample = examples.select("doc_id", held, "labels", "fold").toArrow().sort_by("doc_id")
+    release(examples)
 
     features, fold = _features(sample["terms"].combine_chunks(), len(terms)), sample["fold"].to_numpy()
     penalty, coefficients = np.append(np.full(len(terms), _PENALTY), _INTERCEPT_PENALTY), {}
-    for category, labels in zip(categories, _label_matrix(sample["labels"].combine_chunks(), len(categories)).T):
+    for category, labels in zip(categories, _matrix(sample["labels"].combine_chunks(), len(categories)).T):
         fit = partial(fit_logistic, features, labels == 1, penalty)
-        coefficients[category], out_of_fold = fit(labels >= 0), np.zeros(len(labels))
-        for left_out in (fold == number for number in range(folds if category != categories[-1] else 0)):
+        coefficients[category], out_of_fold = fit(labels >= 0), np.zeros(len(fold))
+        for left_out in (fold == number for number in range(folds)):
             out_of_fold[left_out] = sigmoid(features @ fit((labels >= 0) & ~left_out))[left_out]
         features, penalty = features.with_column(out_of_fold), np.append(penalty, _PENALTY)
     return ToxicityChain(terms, coefficients)
 
 
 def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list[str]:
-    """The terms with the highest G statistic for being over-represented in a category."""
+    """The terms with the highest G statistic for a category, if that passes the Bayesian information criterion."""
     positives = [F.count_if(F.col("labels")[i] == 1) for i in range(categories)]
     total, *positive = examples.agg(F.count("*"), *positives).first()
     counts = ["docs", *(f"docs_{i}" for i in range(categories))]
@@ -115,9 +131,7 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list
     partial_counts = map_batches(examples, partial(_count_terms, counts), schema)
     terms = partial_counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts))
     statistics = [_g_statistic(F.col(name), F.col("docs"), own, total) for name, own in zip(counts[1:], positive)]
-    ranked = terms.select("term", F.array_max(F.array(*statistics)).alias("g"))
-    # Chance alone gives some term about this much, as terms grow in number with the examples.
-    telling = ranked.where(F.col("g") > 2 * np.log(max(total, 1)).item())
+    telling = terms.withColumn("g", F.array_max(F.array(*statistics))).where(F.col("g") > math.log(total + 1))
     return [row.term for row in telling.orderBy(F.desc("g"), "term").limit(max_terms).collect()]
 
 
@@ -137,7 +151,7 @@ def _g_statistic(both: Column, with_term: Column, positive: int, total: int) ->
 
 def _count_terms(names: list[str], batches: Batches) -> Batches:
     for batch in batches:
-        labels, done = _label_matrix(batch["labels"], len(names) - 1), 0
+        labels, done = _matrix(batch["labels"], len(names) - 1), 0
         for texts in byte_batches(batch["text"]):
             words, own_labels, done = _words(texts), labels[done : done + len(texts)], done + len(texts)
             for forms in map(pc.dictionary_encode, _forms(words)):
@@ -159,8 +173,8 @@ def _terms_held(terms: Sequence[str], texts: pa.Array) -> pa.Array:
 
 
 def _words(texts: pa.Array) -> Words:
-    data, offsets = utf8(texts)
-    return Words.of(from_utf8(np.frombuffer(data.tobytes().translate(_SEPARATE), np.uint8), offsets))
+    data, offsets = raw_bytes(texts)
+    return Words.of(cut_texts(np.frombuffer(data.tobytes().translate(_SEPARATE), np.uint8), offsets))
 
 
 def _forms(words: Words) -> Iterator[pa.Array]:
@@ -177,10 +191,14 @@ def _distinct_pairs(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    return pa.array(reduce_runs(np.minimum, *Words.of(texts).shingles(3)).view(np.int64))
+
+
 def _features(held: pa.ListArray, terms: int) -> SparseRows:
     rows, columns = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
     return SparseRows(rows, columns, np.ones(len(rows)), (len(held), terms)).with_column(np.ones(len(held)))
 
 
-def _label_matrix(labels: pa.ListArray, categories: int) -> np.ndarray:
-    return labels.flatten().to_numpy().reshape(-1, categories)
+def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, width)
