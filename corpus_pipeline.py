@@ -13,7 +13,7 @@ from tellerlake.llm.columns import word_count
 from tellerlake.llm.jaccard_join import drop_near_duplicates
 from tellerlake.llm.mixing import whole_copies
 from tellerlake.llm.packing import pack
-from tellerlake.sources.scratch import materialize, release
+from tellerlake.sources.scratch import scratch_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the extract's documents through all stages, storing each result as Parquet for the next."""
-    docs, stored = queries.read_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release(*stored)
-        stored = [docs]
+    docs, folder = queries.read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
