@@ -103,9 +103,10 @@ class JaccardJoin:
         offer = F.when(F.col("place") < F.col("index_lists"), F.col("doc_id")).alias("offer")
         originals = self._sets.where("probe_lists > 0").join(self._copies, "doc_id", "left_anti")
         by_list = originals.select("doc_id", cost, "index_lists", shortest).select("doc_id", "cost", "key", offer)
+        by_list = materialize(by_list)
         own_cells = F.explode("cells").alias("key"), F.array_min("cells").alias("offer")
-        by_cell = _lowest_offers(by_list := materialize(by_list)).select("doc_id", "cost", *own_cells)
-        merged = _lowest_offers(by_cell := materialize(by_cell))
+        by_cell = materialize(_lowest_offers(by_list).select("doc_id", "cost", *own_cells))
+        merged = _lowest_offers(by_cell)
         members = materialize(merged.select("doc_id", "cost", F.explode("cells").alias("cell")))
         release(by_list, by_cell)
 
@@ -179,7 +180,8 @@ def _spanning_links(threshold: Fraction, block: pa.Table) -> pa.Table:
 def _all_links(threshold: Fraction, block: pa.Table) -> pa.Table:
     block = block.sort_by("doc_id")
     index, ids, numbers = BlockIndex(block, threshold), block["doc_id"].to_numpy(), np.arange(len(block))
-    found = [(*match, query) for query in range(len(block)) for match in index.search(query, bytearray(numbers < query))]
+    searches = (index.search(query, bytearray(numbers < query)) for query in range(len(block)))
+    found = [(*match, query) for query, matches in enumerate(searches) for match in matches]
     left, overlap, right = np.array(found, np.int64).reshape(-1, 3).T
     jaccard = overlap / (index.sizes[left] + index.sizes[right] - overlap)
     return pa.table({"left_id": ids[left], "right_id": ids[right], "jaccard": jaccard})

@@ -151,6 +151,6 @@ def _spans(
     given = F.col(quota)
     low, high = F.greatest(start, given.start), F.least(start + size, given.end)
     overlap = (source == given.source) & (F.col(bin_) == given.bin) & (low < high) & (bin_of(source, low) == given.bin)
-    matched = given.isNotNull()
-    span = {"shard": given.shard, "first": F.when(matched, low - start), "taken": F.when(matched, high - low).otherwise(0)}
-    return copies.join(quotas.select(F.struct("*").alias(quota)), overlap, "left").withColumns(span).drop(bin_, quota)
+    matched = copies.join(quotas.select(F.struct("*").alias(quota)), overlap, "left")
+    first, taken = F.when(given.isNotNull(), low - start), F.when(given.isNotNull(), high - low).otherwise(0)
+    return matched.withColumns({"shard": given.shard, "first": first, "taken": taken}).drop(bin_, quota)

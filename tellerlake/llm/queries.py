@@ -115,7 +115,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     sized = read_table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
-    per_document = standard_mix(materialize(sized)).groupBy("source", "position", "doc_id", "size", "source_size", "target")
+    spans = standard_mix(materialize(sized))
+    per_document = spans.groupBy("source", "position", "doc_id", "size", "source_size", "target")
     return per_document.agg(F.sum("taken").alias("taken")).drop("source", "position")
 
 

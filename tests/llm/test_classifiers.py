@@ -107,7 +107,8 @@ def test_odd_rows_and_odd_labels_give_every_row_a_quality(spark, rows, marks):
 
 
 def test_each_category_is_found_anywhere_in_a_text(spark, chain):
-    texts = [prose(0, 20_000) + " «BLOCKHEADS»", "clobbered " + prose(1, 9), prose(2, 20_000), "walrus " + prose(400, 60)]
+    texts = [prose(0, 20_000) + " «BLOCKHEADS»", "clobbered " + prose(1, 9)]
+    texts += [prose(2, 20_000), "walrus " + prose(400, 60)]
 
     rows = records(chain.classify(documents(spark, enumerate(texts), "doc_id text")))
 
