@@ -1,7 +1,7 @@
 """Which active accounts will close."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +29,13 @@ def score_closures(
     )
     features = _features(as_of)
     counts = count_bins(rows, features, "closed", "fold")
-    fits = [partial(Scorecard.fit, counts.where(F.col("fold") != fold), features) for fold in range(folds)]
-    cards = in_parallel(rows.sparkSession, fits)
 
-    binned = {name: F.col(name) for name in features}
-    by_fold = (F.when(F.col("fold") == fold, card.probability(binned)) for fold, card in enumerate(cards))
-    probability = F.coalesce(*by_fold).alias("closure_probability")
-    return rows.withColumns(features).select("account_id", "fold", "closed", probability)
+    def score(fold: int) -> DataFrame:
+        card = Scorecard.fit(counts.where(F.col("fold") != fold), features, open_ended=["type"])
+        scored = card.score(rows.where(F.col("fold") == fold).withColumns(features), "closure_probability")
+        return scored.select("account_id", "fold", "closed", "closure_probability")
+
+    return reduce(DataFrame.union, in_parallel(rows.sparkSession, [partial(score, fold) for fold in range(folds)]))
 
 
 def _labelled_accounts(

@@ -49,6 +49,6 @@ def score_failures(fact: DataFrame, cutoff: datetime) -> DataFrame:
     }
     rows = lookup(decided, history, HotKeys.find(fact, "account_id"), ["transaction_ts"])
     counts = count_bins(rows.where(is_past), features, "failed")
-    scorecard = Scorecard.fit(counts, features, shrinkage=5.0)
-    probability = scorecard.probability(features).alias("failure_probability")
-    return rows.where(~is_past).select("transaction_id", "failed", probability)
+    scorecard = Scorecard.fit(counts, features, open_ended=["channel", "type"], shrinkage=5.0)
+    scored = scorecard.score(rows.where(~is_past).withColumns(features), "failure_probability")
+    return scored.select("transaction_id", "failed", "failure_probability")

@@ -2,21 +2,27 @@
 
 Training reads the rows once, to count each combination of bins, and MLlib then takes a few Newton
 steps over those weighted combinations. Scoring is a sum of look-ups that runs inside the scan.
+
+A feature with any number of values, such as a channel, is first reduced to bands of each value's
+smoothed rate in training. So the model stays small, and yet no value is left out of it.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.sources.scratch import materialize
 
-# Rarer bins of a feature get no points of their own, like bins that training never saw.
-_MAX_BINS = 50
+# A value's band is its log-odds relative to all rows', in steps of this size, up to so many either way.
+_BAND_WIDTH, _OUTERMOST_BAND = 0.2, 30
+
+# A value starts out as if it had this many rows at the overall rate.
+_PRIOR_ROWS = 20
 
 # Points are cut to this many decimals, which hides the order in which tasks added up gradients.
 _DECIMALS = 4
@@ -46,19 +52,33 @@ def count_bins(rows: DataFrame, features: Features, label: str, *keys: str) -> D
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The log-odds of an outcome: ``intercept`` plus the points of the bins that a row is in."""
+    """The log-odds of an outcome: ``intercept`` plus the points of the bins that a row is in.
+
+    ``risk_bands`` has, for each open-ended feature, a table of every ``bin`` with its ``band``.
+    """
 
     intercept: float
     points: Mapping[Bin, float]
+    risk_bands: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, counts: DataFrame, features: Features, shrinkage: float = 2.0) -> "Scorecard":
-        """Learn from ``count_bins``. ``shrinkage`` pulls the points of thin bins towards 0."""
+    def fit(
+        cls, counts: DataFrame, features: Features, open_ended: Collection[str], shrinkage: float = 2.0
+    ) -> "Scorecard":
+        """Learn from ``count_bins``. All features but the ``open_ended`` must have a bounded number of bins.
+
+        ``shrinkage`` pulls the points of thin bins towards 0.
+        """
         totals = counts.selectExpr("sum(count - positives)", "sum(positives)").first()
         negatives, positives = (total or 0 for total in totals)
-        bins = _telling_bins(counts, features, negatives + positives)
-        if not (negatives and positives and bins):
-            return cls(math.log((positives + 1) / (negatives + 1)), {})
+        constant = cls(math.log((positives + 1) / (negatives + 1)), {}, {})
+        if not (negatives and positives):
+            return constant
+        risk_bands = _risk_bands(counts, open_ended, positives / (negatives + positives))
+        counts = _banded(counts, risk_bands)
+        sizes = _per_bin(counts, features).where(F.col("count") < negatives + positives)
+        if not (bins := sorted((row.feature, row.bin) for row in sizes.collect())):
+            return constant
         indicators = F.array(*((F.col(name) == value).cast("double") for name, value in bins))
         # The solver scales the penalty by the outcome's total variance, which is undone here.
         penalty = shrinkage * (1 / negatives + 1 / positives)
@@ -68,23 +88,33 @@ class Scorecard:
         share = F.col("positives") / F.col("count")
         model = regression.fit(counts.withColumns({"features": array_to_vector(indicators), "label": share}))
         points = model.coefficients.toArray().round(_DECIMALS).tolist()
-        return cls(round(model.intercept, _DECIMALS), dict(zip(bins, points)))
+        return cls(round(model.intercept, _DECIMALS), dict(zip(bins, points)), risk_bands)
 
-    def probability(self, features: Features) -> Column:
-        """The probability of the outcome. Never null, whatever the row holds."""
+    def score(self, binned: DataFrame, name: str) -> DataFrame:
+        """Add the outcome's probability to rows that have their bins as columns. It is never null."""
         log_odds = F.lit(self.intercept)
-        for feature, column in features.items():
-            card = {value: points for (name, value), points in self.points.items() if name == feature}
-            if card:
-                table = F.map_from_arrays(F.lit(list(card)), F.lit(list(card.values())))
-                log_odds += F.coalesce(F.try_element_at(table, column), F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
-
-
-def _telling_bins(counts: DataFrame, features: Features, all_rows: int) -> list[Bin]:
-    """The bins that get points: each feature's commonest, unless every row is in the same one."""
-    sizes = counts.unpivot("count", list(features), "feature", "bin").groupBy("feature", "bin")
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "bin"))
-    ranked = sizes.agg(F.sum("count").alias("rows")).withColumn("place", place)
-    commonest = ranked.where(F.col("place") <= _MAX_BINS).collect()
-    return sorted((row.feature, row.bin) for row in commonest if row.rows < all_rows)
+        for feature in sorted({feature for feature, _ in self.points}):
+            card = {value: points for (own, value), points in self.points.items() if own == feature}
+            table = F.map_from_arrays(F.lit(list(card)), F.lit(list(card.values())))
+            log_odds += F.coalesce(F.try_element_at(table, F.col(feature)), F.lit(0.0))
+        return _banded(binned, self.risk_bands).withColumn(name, 1 / (1 + F.exp(-log_odds)))
+
+
+def _per_bin(counts: DataFrame, features: Collection[str]) -> DataFrame:
+    cells = counts.unpivot(["count", "positives"], list(features), "feature", "bin")
+    return cells.groupBy("feature", "bin").agg(*(F.sum(name).alias(name) for name in ("count", "positives")))
+
+
+def _risk_bands(counts: DataFrame, features: Collection[str], overall: float) -> dict[str, DataFrame]:
+    rate = (F.col("positives") + _PRIOR_ROWS * overall) / (F.col("count") + _PRIOR_ROWS)
+    steps = F.round((F.log(rate / (1 - rate)) - math.log(overall / (1 - overall))) / _BAND_WIDTH).cast("int")
+    band = category(F.greatest(F.least(steps, F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND)))
+    table = materialize(_per_bin(counts, features).withColumn("band", band))
+    return {name: table.where(F.col("feature") == name).select("bin", "band") for name in features}
+
+
+def _banded(binned: DataFrame, risk_bands: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with bands in place of open-ended bins; null for one that training never saw."""
+    for name, table in risk_bands.items():
+        binned = binned.join(table.toDF(name, "band"), name, "left").drop(name).withColumnRenamed("band", name)
+    return binned

@@ -169,3 +169,20 @@ def test_every_transaction_of_an_account_gets_a_finite_anomaly_score(spark, odd_
 
     assert scores.total() == len(scores) == odd_fact.dropna(subset="account_id").count()
     assert all(0 <= score < float("inf") for _, score in scores)
+
+
+def test_each_of_seventy_channels_is_learned(spark):
+    def failures(channel: int) -> int:
+        return {60: 90, 61: 1}.get(channel, 30)
+
+    rows = [
+        (f"{channel}/{number}", f"c{channel}", "FAILED" if number < failures(channel) else "SUCCESS", at("2025-02-01"))
+        for channel in range(70)
+        for number in range(160 - channel)
+    ]
+    rows += [(name, name, "SUCCESS", MARCH) for name in ("c60", "c61", "unseen")]
+    fact = frame(spark, FACT_TRANSACTIONS.columns, "transaction_id channel status transaction_ts", rows)
+
+    scores = dict(score_failures(fact, MARCH).select("transaction_id", "failure_probability").collect())
+
+    assert scores["c61"] < 0.1 < 0.2 < scores["unseen"] < 0.35 < 0.7 < scores["c60"]
