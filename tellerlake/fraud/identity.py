@@ -10,6 +10,7 @@ from tellerlake.functions.text import digits_only, tidy_lower
 from tellerlake.operators.graph import connected_components, nearest_seeds
 from tellerlake.operators.latest import latest_rows
 from tellerlake.operators.similarity import near_matches
+from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.schemas import CUSTOMERS
 from tellerlake.sources.scratch import materialize
 
@@ -28,17 +29,14 @@ def duplicate_candidates(customers: DataFrame) -> DataFrame:
         .where((first != "") & (last != "") & (F.col("date_of_birth") != PLACEHOLDER_BIRTH_DATE))
         .select("customer_id", "date_of_birth", F.concat(first, F.lit(" "), last).alias("name"))
     )
-    identical = (
-        people.groupBy("date_of_birth", "name")
-        .count()
-        .where("count > 1")
-        .selectExpr("date_of_birth", "name", "name AS other", "0 AS distance")
-    )
+    namesakes = materialize(people.groupBy("date_of_birth", F.col("name").alias("other")).count().where("count > 1"))
+    identical = namesakes.selectExpr("date_of_birth", "other AS name", "other", "0 AS distance")
+    names = near_matches(people, "date_of_birth", "name").unionByName(identical)
+    half = names.join(people.toDF("one", "date_of_birth", "name"), ["date_of_birth", "name"])
+    # A name is as heavy as the pairs that its bearers make.
+    common = HotKeys.among(namesakes, F.col("count") ** 2, "date_of_birth", "other")
     return (
-        near_matches(people, "date_of_birth", "name")
-        .unionByName(identical)
-        .join(people.toDF("one", "date_of_birth", "name"), ["date_of_birth", "name"])
-        .join(people.toDF("another", "date_of_birth", "other"), ["date_of_birth", "other"])
+        lookup(half, people.toDF("another", "date_of_birth", "other"), common, ["one"], "inner")
         .where("distance > 0 OR one < another")
         .select(
             F.least("one", "another").alias("customer_id"),

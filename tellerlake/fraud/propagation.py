@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.money import is_high_value
 from tellerlake.operators.skew import HotKeys, lookup
-from tellerlake.sources.scratch import cached, materialize
+from tellerlake.sources.scratch import cached, materialize, release
 
 _ENDS = ("account_id", "merchant")
 
@@ -33,8 +33,11 @@ def propagate_risk(fact: DataFrame, steps: int = 20, damping: float = 0.85) -> D
     with cached(_edges(pairs, fact, by_account, by_merchant)) as edges:
         # After 0 steps accounts hold their base score. After 1 they have given all of it away.
         senders = edges.withColumns({"even": F.col("base"), "odd": restart})
+        stored = []
         for _ in range(steps // 2):
             merchants = materialize(senders.groupBy("merchant").agg(*received("account_share")))
+            release(*stored)
+            stored = [merchants]
             returning = _attach(edges, merchants, by_merchant)
             accounts = returning.groupBy("account_id").agg(*received("merchant_share", F.max(restart)))
             senders = _attach(edges, accounts, by_account)

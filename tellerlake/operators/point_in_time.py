@@ -1,8 +1,7 @@
 """Which version of a dimension was valid when.
 
-Where every id has only a few versions, they are gathered into one row and joined on the id. A long
-history would make that as slow as a range join. Then the versions, which may overlap or leave gaps,
-become steps instead: "from this instant on, this version or none". Rows take an as-of join to those.
+The versions, which may overlap or leave gaps, become steps: "from this instant on, this version or
+none". Rows take an as-of join to those, which costs the same per row however long a history is.
 """
 
 from collections.abc import Mapping
@@ -19,9 +18,6 @@ from tellerlake.sources.scratch import materialize
 # Added to epoch microseconds so that every instant since the year 1 is positive.
 _ORIGIN = 2**60
 
-# The most versions of one id that are gathered into a row.
-_FEW_VERSIONS = 64
-
 
 def with_valid_version(
     rows: DataFrame,
@@ -43,8 +39,7 @@ def with_valid_version(
         (_instant("effective_end_ts") - 1).alias("last"),
         F.struct("effective_start_ts", dimension.surrogate_key, *renamed).alias("version"),
     )
-    are_few = spans.groupBy(dimension.key).count().where(F.col("count") > _FEW_VERSIONS).isEmpty()
-    joined = (_join_gathered if are_few else _join_steps)(rows, time, spans, hot)
+    joined = _join_steps(rows, time, spans, hot)
     return joined.select(*rows.columns, *(f"version.{name}" for name in (dimension.surrogate_key, *columns)))
 
 
@@ -52,13 +47,6 @@ def _instant(time: str) -> Column:
     return F.unix_micros(time) + _ORIGIN
 
 
-def _join_gathered(rows: DataFrame, time: str, spans: DataFrame, hot: HotKeys) -> DataFrame:
-    gathered, instant = F.collect_list(F.struct("version", "first", "last")).alias("spans"), _instant(time)
-    joined = lookup(rows, spans.groupBy(*hot.keys).agg(gathered), hot, rows.columns)
-    valid = F.filter("spans", lambda span: (span["first"] <= instant) & (instant <= span["last"]))
-    return joined.withColumn("version", F.array_max(valid)["version"])
-
-
 def _join_steps(rows: DataFrame, time: str, spans: DataFrame, hot: HotKeys) -> DataFrame:
     steps = materialize(_steps(spans, *hot.keys)).withColumn("step", F.struct("instant", "version"))
     join = AsOfJoin(Timeline(hot.keys, HotKeys.find(steps, *hot.keys)), crowded=hot)

@@ -1,63 +1,96 @@
 """Finding all texts within two edits of each other, without comparing all pairs."""
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.skew import HotKeys, lookup
+from tellerlake.sources.scratch import materialize
+
 MAX_EDITS = 2
 _SEGMENTS = 5
 
+# A signature that more texts have is split further, by the characters that it leaves out.
+_CROWD = 100
+
+# Which two segments the edits may have spoiled, how much longer than its partner a text is, and how much
+# of that comes from the first of those segments and so moves what lies between them.
+_SPOILED = list(combinations(range(_SEGMENTS), MAX_EDITS))
+_AS_SHORTER = [(first, second, 0, 0) for first, second in _SPOILED]
+_AS_LONGER = [
+    (first, second, growth, shift)
+    for first, second in _SPOILED
+    for growth in range(MAX_EDITS + 1)
+    for shift in (range(growth - 1, 2) if second > first + 1 else [0])
+]
+
 
 def near_matches(texts: DataFrame, block: str, text: str) -> DataFrame:
     """Every pair of different texts in a block at most two edits apart, once.
 
-    Returns ``block``, ``text``, ``other`` and ``distance``. Cut the shorter text in five
-    segments: two edits spare three of them, which the longer text then holds at known places.
-    Texts are joined on those segments, so only pairs that agree on most of their characters
-    are ever compared, and no match is missed.
+    Returns ``block``, ``text``, ``other`` and ``distance``.
     """
-    distinct = texts.select(block, text).distinct()
-    spoiled = list(combinations(range(_SEGMENTS), MAX_EDITS))
-    as_shorter = [(first, second, 0, 0) for first, second in spoiled]
-    as_longer = [
-        (first, second, growth, shift)
-        for first, second in spoiled
-        for growth in range(MAX_EDITS + 1)
-        # The first edit moves what lies between the two segments, if anything does.
-        for shift in (range(growth - 1, 2) if second > first + 1 else [0])
-    ]
-    shorter = _signatures(distinct, block, text, as_shorter).drop("growth")
-    longer = _signatures(distinct, block, text, as_longer).withColumnRenamed(text, "other")
     return (
-        shorter.join(longer, [block, "signature"])
-        .where((F.col("growth") > 0) | (F.col(text) < F.col("other")))
-        .select(block, text, "other", F.levenshtein(text, "other", MAX_EDITS).alias("distance"))
+        candidate_pairs(texts, block, text)
+        .withColumn("distance", F.levenshtein(text, "other", MAX_EDITS))
         .where(F.col("distance") > 0)
         .distinct()
     )
 
 
-def _signatures(
-    texts: DataFrame, block: str, text: str, cases: list[tuple[int, int, int, int]]
-) -> DataFrame:
-    """One hash per text and case, of what is left without segments ``first`` and ``second``.
+def candidate_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
+    """The pairs that ``near_matches`` compares, some of them several times.
 
-    A case supposes that the text is ``growth`` longer than its partner, ``shift`` of which comes
-    from the first of those segments.
+    Cut the shorter text in five segments: two edits spare three of them, which the longer text then
+    holds at known places. Texts are joined on those segments, so no match is missed. Where a crowd
+    agrees on them, the other two are again within two edits, and are cut up in the same way.
     """
+    whole = texts.select(block, text).dropna().distinct()
+    whole = whole.withColumns({"signature": F.xxhash64(block), "rest": F.col(text), "known_growth": F.lit(None)})
+    shorter, longer, joined = whole, whole.withColumnRenamed(text, "other"), []
+    while True:
+        shorter, longer = _refine(shorter, _AS_SHORTER), _refine(longer, _AS_LONGER)
+        sizes = shorter.groupBy("signature").agg(F.count("*").alias("texts"), F.max(F.length("rest")).alias("left"))
+        crowds = materialize(sizes.where(F.col("texts") > _CROWD))
+        if crowds.isEmpty():
+            joined.append(_pair(shorter, longer, block, HotKeys(("signature",))))
+            break
+        # With so little left out, a crowd consists of real matches, and can only be spread.
+        is_final = F.col("left") <= MAX_EDITS
+        hot = HotKeys.among(crowds.where(is_final), F.col("texts") ** 2, "signature")
+        divisible = crowds.where(~is_final).select("signature")
+        joined.append(_pair(shorter.join(divisible, "signature", "anti"), longer, block, hot))
+        shorter, longer = (materialize(side.join(divisible, "signature", "semi")) for side in (shorter, longer))
+    in_order = (F.length(text) < F.length("other")) | (F.col(text) < F.col("other"))
+    return reduce(DataFrame.unionByName, joined).where(in_order).select(block, text, "other")
+
+
+def _pair(shorter: DataFrame, longer: DataFrame, block: str, hot: HotKeys) -> DataFrame:
+    shorter, longer = (side.drop("rest", "known_growth") for side in (shorter, longer))
+    paired = lookup(longer, shorter.withColumnRenamed(block, "_block"), hot, ["other"], "inner")
+    return paired.where(F.col(block) == F.col("_block"))
+
+
+def _refine(texts: DataFrame, cases: list[tuple[int, int, int, int]]) -> DataFrame:
+    """A row per text and case, with three more segments of the ``rest`` in its ``signature``."""
     listed = ", ".join(f"struct{case}" for case in cases)
     cased = texts.selectExpr("*", f"inline(array({listed})) AS (first, second, growth, shift)")
-    first, second, length = F.col("first"), F.col("second"), F.length(text) - F.col("growth")
+    first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
+    length = F.length("rest") - growth
 
-    def start(segment: Column) -> Column:
-        return F.floor(length * segment / _SEGMENTS).cast("int")
+    def start(segment: Column, offset: Column | int) -> Column:
+        return F.floor(length * segment / _SEGMENTS).cast("int") + offset
 
-    def between(low: Column, high: Column, offset: Column) -> Column:
-        return F.col(text).substr(start(low) + offset + 1, start(high) - start(low))
+    def between(low: Column, high: Column) -> Column:
+        return F.col("rest").substr(low + 1, high - low)
 
-    head = between(F.lit(0), first, F.lit(0))
-    middle = between(first + 1, second, F.col("shift"))
-    tail = between(second + 1, F.lit(_SEGMENTS), F.col("growth"))
-    signature = F.xxhash64(length, first, second, head, middle, tail)
-    return cased.select(block, text, "growth", signature.alias("signature"))
+    cuts = [F.lit(0), start(first, 0), start(first + 1, shift), start(second, shift), start(second + 1, growth)]
+    head, spoiled, middle, also_spoiled, tail = map(between, cuts, [*cuts[1:], F.length("rest")])
+    refined = {
+        "signature": F.xxhash64("signature", length, first, second, head, middle, tail),
+        "rest": F.concat(spoiled, also_spoiled),
+        "known_growth": growth,
+    }
+    return cased.where(growth == F.coalesce("known_growth", growth)).withColumns(refined).select(*texts.columns)

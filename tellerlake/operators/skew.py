@@ -7,13 +7,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: a key with fewer rows than about this is never spread over several tasks.
+# Session setting: a key with about this many rows or more is spread over several tasks. Without it,
+# a key must have the default number of rows and also be large for a task.
 HOT_KEY_ROWS = "spark.tellerlake.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
-# A key is hot from this part of a task's share of the rows on, so there are at most two per task.
+# A key is large from this part of a task's share of the rows on, so there are at most two per task.
 _HOT_SHARE_OF_TASK = 0.5
 
 # More salts than tasks, or hashing would leave some tasks with several and some with none.
@@ -25,6 +26,13 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_sizes(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys in a sample, each with the number of rows that it stands for as ``_size``."""
+    fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / _least_hot_rows(rows), 1.0)
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The heaviest values of ``keys``, by their hash, each with its size in ``HOT_KEY_ROWS``.
@@ -38,9 +46,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
         """Estimate the hot keys from a sample. Pass a table that is cheap to scan."""
-        fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / _least_hot_rows(rows), 1.0)
-        sample = rows.select(*keys).sample(fraction=fraction, seed=0)
-        return cls.among(sample.groupBy(*keys).count(), F.col("count") / fraction, *keys)
+        return cls.among(estimated_sizes(rows, *keys), F.col("_size"), *keys)
 
     @classmethod
     def among(cls, totals: DataFrame, size: Column, *keys: str) -> "HotKeys":
@@ -49,7 +55,8 @@ class HotKeys:
         # The light keys are summed under null, so that one pass also gives the number of all rows.
         sizes = totals.groupBy(F.when(size >= least, F.xxhash64(*keys))).agg(F.sum(size).alias("size"))
         heaviest = dict(sizes.orderBy(F.desc("size")).limit(int(tasks / _HOT_SHARE_OF_TASK) + 2).collect())
-        hot_rows = _HOT_SHARE_OF_TASK * sum(heaviest.values()) / tasks
+        is_set = totals.sparkSession.conf.get(HOT_KEY_ROWS, None) is not None
+        hot_rows = 0 if is_set else _HOT_SHARE_OF_TASK * sum(heaviest.values()) / tasks
         heaviest.pop(None, None)
         return cls(keys, {key: int(rows // least) for key, rows in heaviest.items() if rows >= hot_rows})
 
@@ -98,7 +105,7 @@ class HotKeys:
 def lookup(
     rows: DataFrame, table: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key, salting the hot keys.
+    """Join ``rows`` to a ``table``, whose rows of the hot keys are copied to each of their salts.
 
     Spark's own skew handling doesn't apply when the table is an aggregate on the join key,
     which is the usual case here.

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import MINUTE, floor_to
-from tellerlake.operators.skew import HotKeys, shuffle_tasks
-from tellerlake.sources.scratch import materialize
+from tellerlake.operators.skew import HotKeys, estimated_sizes, shuffle_tasks
+from tellerlake.sources.scratch import cached, materialize
 
 _SLICE = 10 * MINUTE
 
@@ -47,10 +47,12 @@ class Timeline:
     @classmethod
     def over(cls, keys: Sequence[str], table: DataFrame, time: str) -> "Timeline":
         """A timeline that expects the skew of the table, which should be cheap to scan."""
-        hot = HotKeys.find(table, *keys)
-        if not hot:
-            return cls(tuple(keys), hot)
-        slices = HotKeys.find(table.withColumn("_slice", floor_to(time, _SLICE)), *keys, "_slice")
+        sliced = table.withColumn("_slice", floor_to(time, _SLICE))
+        with cached(estimated_sizes(sliced, *keys, "_slice")) as sample:
+            hot = HotKeys.among(sample.groupBy(*keys).agg(F.sum("_size").alias("_size")), F.col("_size"), *keys)
+            if not hot:
+                return cls(tuple(keys), hot)
+            slices = HotKeys.among(sample, F.col("_size"), *keys, "_slice")
         return cls(tuple(keys), hot, bursty=slices.largest > hot.largest / shuffle_tasks(table))
 
     def gather(self, rows: DataFrame) -> DataFrame:

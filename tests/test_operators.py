@@ -1,24 +1,26 @@
 """The building blocks against brute force, with keys left whole and with keys split."""
 
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from tellerlake.fraud.identity import duplicate_candidates
 from tellerlake.functions.clock import MINUTE, SECOND
 from tellerlake.operators.as_of import AsOfJoin
-from tellerlake.operators.graph import connected_components, nearest_seeds
+from tellerlake.operators.graph import connected_components, linked_components, nearest_seeds
 from tellerlake.operators.latest import latest_rows
 from tellerlake.operators.point_in_time import with_valid_version
 from tellerlake.operators.ranks import ceil_div, log_bucket, lowest_rows, values_at_ranks, with_rank
-from tellerlake.operators.similarity import near_matches
+from tellerlake.operators.similarity import candidate_pairs, near_matches
 from tellerlake.operators.skew import HOT_KEY_ROWS, HotKeys, lookup
 from tellerlake.operators.timeline import Fold, Timeline
 from tellerlake.schemas import CUSTOMERS, DIM_ACCOUNT
-from tests.building import assert_rows, at, bag, frame, records
+from tests.building import assert_rows, at, bag, frame, plan_of, records
 
 ENTRY = {"id": "bigint", "key": "bigint", "at": "bigint", "value": "bigint"}
 NOTHING_HOT = HotKeys(("key",))
@@ -134,7 +136,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, spacing)
         assert max(task.rows for task in tasks.collect()) < 120_000 / 5
 
 
-@pytest.mark.parametrize("count", [6, 200], ids=["few versions", "long history"])
+@pytest.mark.parametrize("count", [3, 300], ids=["few versions", "long history"])
 def test_the_valid_version_is_found_among_gaps_and_overlaps(spark, count):
     draw, noon = random.Random(count), at("2025-01-01 12:00")
     times = [noon + timedelta(minutes=minutes) for minutes in range(0, count * 5, 5)]
@@ -152,6 +154,7 @@ def test_the_valid_version_is_found_among_gaps_and_overlaps(spark, count):
         return max(covering)[1] if covering else None
 
     assert_rows(joined, "account_id ts account_sk", [(*row, valid(*row)) for row in asked])
+    assert re.findall("Window|Union|Join|Aggregate", plan_of(joined)) == ["Window", "Union"]
 
 
 def test_order_statistics_and_lowest_rows(rows, entries):
@@ -186,6 +189,53 @@ def test_near_matches_miss_no_pair(spark):
     assert sorted((*sorted(pair), edits) for *pair, edits in found) == [d for d in distances if d[2] <= 2]
 
 
+def test_a_crowd_with_a_long_common_start_is_not_compared_pair_by_pair(spark):
+    draw = random.Random(5)
+    endings = sorted({"".join(draw.choices("abcdef", k=draw.randint(7, 8))) for _ in range(500)})
+    rows = frame(spark, {"block": "bigint", "text": "string"}, "block text", [(1, "x" * 30 + end) for end in endings])
+
+    matches = bag(near_matches(rows, "block", "text"), "text other")
+    found = {tuple(sorted(text[30:] for text in pair)) for pair in matches}
+
+    assert found == {pair for pair in combinations(endings, 2) if _edit_distance(*pair) <= 2}
+    assert candidate_pairs(rows, "block", "text").distinct().count() < len(endings) ** 2 / 20
+
+
+def test_the_pairs_of_one_common_name_come_once_and_from_many_tasks(spark):
+    session = spark.newSession()
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "8"}
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    rows = [(number, "No", "Name", at("2000-01-01").date()) for number in range(300)]
+    customers = frame(session, CUSTOMERS.columns, "customer_id first_name last_name date_of_birth", rows)
+
+    pairs = duplicate_candidates(customers)
+
+    found = records(pairs.withColumn("task", F.spark_partition_id()))
+    assert sorted((row["customer_id"], row["other_customer_id"]) for row in found) == list(combinations(range(300), 2))
+    assert max(Counter(row["task"] for row in found).values()) < len(found) / 3
+
+
+def test_a_giant_component_is_found_with_its_hubs_salted(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "50")
+    spokes = session.range(5000).selectExpr("id", "4999 - id % 7")
+    between_hubs = session.range(4993, 4999).selectExpr("id", "id + 1")
+
+    components = linked_components(spokes.union(between_hubs))
+
+    assert "_salt" in plan_of(components)
+    assert_rows(components, "node component size", [(node, 0, 5000) for node in range(5000)])
+
+
+def test_a_search_along_a_long_chain_forgets_nothing_it_needs(spark):
+    links = [(node, f"link {number}") for number in range(10) for node in (number, number + 1)]
+
+    found = nearest_seeds(frame(spark, MEMBERSHIP, "node group", links), frame(spark, MEMBERSHIP, "node", [(0,)]))
+
+    assert_rows(found, "node hops", [(node, node) for node in range(11)])
+
+
 def test_components_of_a_long_chain_and_a_large_group(spark):
     chain = random.Random(3).sample(range(100, 400), 300)
     links = [(node, f"link {n}") for n in range(299) for node in chain[n : n + 2]]
