@@ -10,10 +10,11 @@ import pytest
 
 from tellerlake.schemas import EVENT_FIELDS, MESSAGES
 from tellerlake.sources.queue import from_kafka_records
-from tellerlake.streaming.messages import parse_messages
+from tellerlake.streaming.messages import field_census, parse_messages
 from tests.building import assert_rows, at, frame, payload, records
 
 GOOD = payload()
+DEEP = '[{"k": ' * 600 + "1" + "}]" * 600
 
 REJECTED = {
     "BAD_ENCODING": [b"\xff", GOOD.replace(b"UPI", b"\xc3("), GOOD.replace(b"UPI", b"\xed\xa0\x80")],
@@ -26,6 +27,9 @@ REJECTED = {
         payload(merchant='"line\nbreak"'),
         payload(merchant='"\\x"'),
         payload(extra="[" * 100_000),
+        *(payload(extra=DEEP.replace("1", inner)) for inner in ("", "NaN", '1, "k": 2', "01", "[1}", '"\\x"', '"')),
+        *(payload(extra=DEEP) + tail for tail in (b"x", b"}", b"]", b"{}")),
+        payload(extra="0" + "1" * 1100),
     ],
     "MISSING_FIELD": [
         b"{}",
@@ -49,7 +53,10 @@ REJECTED = {
         *(payload(amount=value) for value in ("1" + "0" * 29, "1." + "0" * 40 + "1", "1e999", "1e-999")),
         *(payload(amount=value) for value in ("1e99999999", "1e-99999999", '"1e-99999999"', "1e9999999999")),
         *(payload(account_id=value) for value in ('"1"', "1.5", "1.0", "1e2", "false", str(2**63))),
-        *(payload(channel=value) for value in ("7", "true", "{}", '["UPI"]', "[" * 900 + "]" * 900)),
+        *(payload(channel=value) for value in ("7", "true", "{}", '["UPI"]', "[" * 900 + "]" * 900, DEEP)),
+        *(payload(**{name: "1" * 1100}) for name in ("amount", "account_id")),
+        *(payload(event_id=f'"a{half}"') for half in ("\\ud800", "\\uDC00", "\\ud83d\\ud83d\\ude00")),
+        payload(event_id='"a\\ud800"', extra=DEEP),
     ],
 }
 
@@ -61,6 +68,14 @@ ACCEPTED = [
     (payload(amount="1.5" + "0" * 12), "amount", Decimal("1.5")),
     (payload(amount="1." + "0" * 50), "amount", Decimal(1)),
     (payload(amount="0e5"), "amount", Decimal(0)),
+    (payload(amount="-0.0e99999"), "amount", Decimal(0)),
+    (payload(amount="1.5" + "0" * 1100), "amount", Decimal("1.5")),
+    (payload(amount="0." + "0" * 20_000 + "25e20002"), "amount", Decimal(25)),
+    (payload(extra=DEEP, merchant='"[é{\\""'), "merchant", '[é{"'),
+    (payload(extra="[" * 100_000 + "]" * 100_000), "amount", Decimal("12.5")),
+    (payload(extra="7" * 1100), "account_id", 10),
+    (payload(**{"k" * 60_000: "1"}), "account_id", 10),
+    (payload(event_id='"a?\\\\ud800"', extra='"\\ud800"'), "event_id", "a?\\ud800"),
     (payload(amount="null"), "amount", None),
     (payload(account_id=str(-(2**63))), "account_id", -(2**63)),
     (payload(event_id="null"), "event_id", None),
@@ -108,6 +123,13 @@ def test_mutated_messages_are_judged_as_by_a_strict_parser(spark):
         assert event == _strictly_parsed(row["payload"]), row["payload"]
 
 
+def test_the_census_sees_oversized_messages(spark):
+    sent = f'{{"a": {DEEP}, "b": {"7" * 1100}}}'.encode()
+    messages = frame(spark, MESSAGES.columns, "message_id payload", [(1, sent)])
+
+    assert_rows(field_census(messages), "field_name json_type", [("a", "array"), ("b", "number")])
+
+
 def test_kafka_records_get_distinct_ids_and_never_a_null_payload(spark):
     columns = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
     kafka = frame(spark, columns, "partition offset value", [(0, 1, b"a"), (1, 1, None)])
