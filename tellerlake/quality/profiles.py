@@ -58,7 +58,9 @@ def _profile_columns(rows: DataFrame, source: SourceTable) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     cells = rows.select(F.posexplode(F.array(*map(cell, columns))).alias("position", "cell"))
-    values = cells.groupBy("position", "cell.text", "cell.number").count()
+    # A null that occurs no times gives each column its row, even in an empty table.
+    declared = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "NULL", "0")
+    values = cells.groupBy("position", "cell.text", "cell.number").count().union(declared)
     name = F.col("column_name")
     is_null = F.col("text").isNull() & F.col("number").isNull()
     is_text = name.isin([column for column, data_type in columns.items() if data_type == "string"])
