@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import utc_date, utc_month
 from tellerlake.functions.money import MONEY
-from tellerlake.operators.merge import upsert
+from tellerlake.operators.merge import merge
 from tellerlake.schemas import TableSpec
 from tellerlake.sources.scratch import materialize
 from tellerlake.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def store_customer_sketches(warehouse: Warehouse, fact: DataFrame) -> None:
             F.hll_sketch_agg("customer_id", _HLL_LG_REGISTERS).alias("customers"),
         )
     )
-    upsert(warehouse.table(DAILY_CUSTOMER_SKETCHES).stage(sketches), F.col("activity_date"))
+    merge(warehouse.table(DAILY_CUSTOMER_SKETCHES), sketches, F.col("activity_date"))
 
 
 def rolling_active_customers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.analytics import queries as analytics
 from tellerlake.analytics.sketches import DAILY_CUSTOMER_SKETCHES
 from tellerlake.fraud import queries as fraud
+from tellerlake.governance import queries as governance
 from tellerlake.models import queries as models
 from tellerlake.plans import queries as plans
 from tellerlake.plans.backfills import BALANCE_HISTORY, FRAUD_HISTORY
@@ -18,9 +19,10 @@ from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming import queries as streaming
 from tellerlake.streaming.accounts import ACCOUNT_SESSIONS, ACCOUNT_STATE, HIGH_VALUE_ALERTS
-from tellerlake.streaming.settlement import SETTLEMENTS
-from tellerlake.streaming.upserts import UNIQUE_EVENTS
-from tellerlake.streaming.windows import CLOSED_MINUTES, LATENESS, MINUTE_TOTALS, VELOCITY_WINDOWS
+from tellerlake.streaming.event_log import event_log_of
+from tellerlake.streaming.settlement import CONFIRMATIONS, SETTLEMENTS
+from tellerlake.streaming.upserts import KEY_INDEXES, UNIQUE_EVENTS
+from tellerlake.streaming.windows import CLOSED_MINUTES, LATENESS, MINUTE_TOTALS, UNTIMELY_EVENTS, VELOCITY_WINDOWS
 
 TABLES = (
     *WAREHOUSE_TABLES,
@@ -38,12 +40,17 @@ TABLES = (
     CLOSED_MINUTES,
     VELOCITY_WINDOWS,
     LATENESS,
+    UNTIMELY_EVENTS,
+    CONFIRMATIONS,
+    *KEY_INDEXES.values(),
+    *(dimension.versions for dimension in DIMENSIONS),
+    *map(event_log_of, (ACCOUNT_STATE, ACCOUNT_SESSIONS, MINUTE_TOTALS, VELOCITY_WINDOWS)),
 )
 
 # The public functions of the ``queries`` modules. Each takes a session and an extract's folder.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (plans, quality, streaming, analytics, fraud, models)
+    for module in (plans, governance, quality, streaming, analytics, fraud, models)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -57,4 +64,4 @@ def stored_tables(warehouse: Warehouse) -> list[Table]:
 def create_views(warehouse: Warehouse) -> None:
     """Let ``spark.sql`` see every stored table under its name, as it is now."""
     for table in stored_tables(warehouse):
-        table.read().createOrReplaceTempView(table.spec.name)
+        warehouse.create_view(table.spec)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake import catalog
 from tellerlake.functions.clock import run_date
+from tellerlake.governance.erasure import erase_customers, leavers
+from tellerlake.governance.registration import register_sources
 from tellerlake.operators.scd2 import DEFERRED, IMMEDIATE
 from tellerlake.plans import backfills, dimensions
 from tellerlake.plans.audit import raise_on_failure
@@ -47,6 +49,7 @@ from tellerlake.sources.jdbc import JdbcSource
 from tellerlake.sources.queue import kafka_messages, parquet_stream
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming import accounts, ingest, settlement, upserts, windows
+from tellerlake.streaming.catch_up import catch_up
 from tellerlake.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -98,7 +101,8 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
     create_missing_tables(warehouse)
     log.info("to resume this run, pass --run-ts %s", args.run_ts.isoformat())
     capture = _change_capture(warehouse, args) if args.source else None
-    run = BatchRun(warehouse, args.run_ts, capture, screen=_screen(warehouse, args), policy=args.policy)
+    screen = _screen(warehouse, args)
+    run = BatchRun(warehouse, args.run_ts, capture, screen=screen, policy=args.policy, listed_keys=args.listed_keys)
     run.run(args.through)
 
 
@@ -109,7 +113,7 @@ def _capture(warehouse: Warehouse, args: Namespace) -> None:
 
 def _bronze(warehouse: Warehouse, args: Namespace) -> None:
     """Load and audit every configured table, and fail afterwards if one of them did."""
-    loader = BronzeLoader(warehouse, args.run_ts, _screen(warehouse, args))
+    loader = BronzeLoader(warehouse, args.run_ts, _screen(warehouse, args), listed_keys=args.listed_keys)
     loads = configured_loads(warehouse)
     raise_on_failure(loader.resume_last_run(loads)[1] if args.resume else loader.load_all(loads))
 
@@ -129,6 +133,11 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     _stream(ingest.ingest_job(warehouse, _messages(warehouse.spark, args)), args)
 
 
+def _publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Ingest what the queue holds, merge it into the fact, and publish the transaction marts."""
+    catch_up(warehouse, _messages(warehouse.spark, args), args.run_ts)
+
+
 def _live(warehouse: Warehouse, args: Namespace) -> None:
     """Keep one live view up to date from the queue's valid messages."""
     events = ingest.valid_events(_messages(warehouse.spark, args))
@@ -159,11 +168,22 @@ def _repair(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Pack small folders, and list the folders that no table uses any more."""
+    """Pack small folders, and list the data and manifests that have expired."""
     for table in catalog.stored_tables(warehouse):
         table.compact(args.max_folders)
-        for folder in table.retired_folders():
-            print(folder)
+        for path in table.expired_paths(args.keep_versions):
+            print(path)
+
+
+def _register(warehouse: Warehouse, args: Namespace) -> None:
+    """Add a Bronze load for every captured table that has none, and say which could not be added."""
+    _emit(register_sources(warehouse, datetime.now(UTC)), args)
+
+
+def _erase(warehouse: Warehouse, args: Namespace) -> None:
+    """Erase the personal data of customers who have left, and list the old copies that must be removed."""
+    for path in erase_customers(warehouse, leavers(warehouse.read(ACCOUNTS.landing))):
+        print(path)
 
 
 def _check(warehouse: Warehouse, args: Namespace) -> None:
@@ -188,8 +208,8 @@ def _query(warehouse: Warehouse, args: Namespace) -> None:
     query, parsers = catalog.QUERIES[args.name], {date: date.fromisoformat, datetime: _instant}
     parameters = inspect.signature(query).parameters.values()
     dates = {p.name: parsers[p.annotation] for p in parameters if p.annotation in parsers}
-    if unknown := set(dict(args.date)) - set(dates):
-        raise SystemExit(f"{args.name} takes the dates {list(dates)}, not {sorted(unknown)}")
+    if set(given := dict(args.date)) != set(dates):
+        raise SystemExit(f"{args.name} takes the dates {list(dates)}, not {list(given)}")
     _emit(query(warehouse.spark, args.folder, **{name: dates[name](text) for name, text in args.date}), args)
 
 
@@ -263,6 +283,7 @@ def _parser() -> ArgumentParser:
     silver.add_argument("--full", action="store_true", help="merge all of Bronze, not only what is new")
     command(_gold, _time_options)
     command(_ingest, _queue_options, _stream_options)
+    command(_publish, _time_options, _queue_options)
     command(_live, _queue_options, _stream_options).add_argument("view", choices=_LIVE_VIEWS)
     command(_history, _stream_options).add_argument("dimension", choices=_DIMENSIONS)
     command(_replay)
@@ -270,7 +291,11 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
     command(_repair)
-    command(_compact).add_argument("--max-folders", type=int, default=30, help="to tolerate per partition")
+    compact = command(_compact)
+    compact.add_argument("--max-folders", type=int, default=30, help="to tolerate per partition")
+    compact.add_argument("--keep-versions", type=int, default=2000, help="of each table, for incremental runs")
+    command(_register, _output_options)
+    command(_erase)
     command(_check, _output_options)
     command(_health, _output_options)
     command(_sql, _output_options).add_argument("statement")
@@ -278,7 +303,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(catalog.QUERIES), metavar="name", help="one of those below")
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in catalog.QUERIES.items())
-    query.add_argument("--date", **_pairs("a date or time that the query takes, such as report_date"))
+    query.add_argument("--date", **_pairs("a date or time that the query needs, such as report_date"))
     return parser
 
 
@@ -298,6 +323,7 @@ def _capture_options(parser: ArgumentParser) -> None:
 
 def _bronze_options(parser: ArgumentParser) -> None:
     parser.add_argument("--quality", choices=["gate", "quarantine"], help="hold back bad tables, or bad rows")
+    parser.add_argument("--listed-keys", action="store_true", help="read commas in a primary key as a list of columns")
 
 
 def _silver_options(parser: ArgumentParser) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,8 @@ _MAX_THREADS = 8
 def in_parallel(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run every step to its end, then return the results in order or raise the first failure.
 
-    The steps inherit the caller's job group, so cancelling the caller cancels them too.
+    The steps inherit the caller's context and job group, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -1,6 +1,5 @@
 """UTC calendar arithmetic that gives the same answer whatever the session's time zone."""
 
-from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -15,6 +14,8 @@ DAY = 24 * HOUR
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
+_RUN_ID_FORMAT = "%Y%m%d%H%M%S"
+
 
 def floor_to(ts: Column | str, width: int) -> Column:
     """The start of the minute, hour or other epoch-aligned span of ``width`` that holds ``ts``."""
@@ -52,12 +53,6 @@ def start_of(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
-def with_neighbours(days: Iterable[date]) -> set[date]:
-    """The days together with the day before and the day after each."""
-    numbers = {day.toordinal() + offset for day in days for offset in (-1, 0, 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
-
-
 def run_date(run_ts: datetime) -> date:
     """The UTC date on which a run starts."""
     return run_ts.astimezone(UTC).date()
@@ -65,4 +60,9 @@ def run_date(run_ts: datetime) -> date:
 
 def run_id_of(run_ts: datetime) -> str:
     """A run's id: its UTC start time, so that ids sort as runs do."""
-    return run_ts.astimezone(UTC).strftime("%Y%m%d%H%M%S")
+    return run_ts.astimezone(UTC).strftime(_RUN_ID_FORMAT)
+
+
+def start_of_run(run_id: str) -> datetime:
+    """When the run with that id started, to the second."""
+    return datetime.strptime(run_id, _RUN_ID_FORMAT).replace(tzinfo=UTC)

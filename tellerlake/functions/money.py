@@ -28,6 +28,17 @@ def is_high_value(threshold: int = HIGH_VALUE) -> Column:
     return F.col("amount") > F.lit(threshold).cast(MONEY)
 
 
+def guarded_sums(*names: str) -> list[Column]:
+    """Aggregates that never raise: the sum of each column, and whether the group has ``overflowed``.
+
+    The rows carry that flag too. Once one has it, or a sum doesn't fit, the group's sums are null.
+    """
+    overflowed = F.bool_or("overflowed")
+    for name in names:
+        overflowed |= F.try_sum(name).isNull() & (F.count(name) > 0)
+    return [*(F.when(~overflowed, F.try_sum(name)).alias(name) for name in names), overflowed.alias("overflowed")]
+
+
 def minus(left: Column, right: Column) -> Column:
     """``left - right``. On two MONEY values Spark would give up the last decimal for a carry."""
     return left.cast("decimal(37,9)") - right.cast("decimal(37,9)")

@@ -1,6 +1,6 @@
 """The models, each trained and applied on an extract."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +31,8 @@ def daily_volume_forecast(
     spark: SparkSession, data_dir: str, first: date = date(2025, 1, 1), last: date = date(2025, 3, 17)
 ) -> DataFrame:
     """Two weeks of forecast and actual daily counts per channel, following a training span."""
-    return forecast.forecast_volume(open_tables(spark, data_dir).read(FACT_TRANSACTIONS), first, last)
+    fact = open_tables(spark, data_dir).read_days(FACT_TRANSACTIONS, first, last + timedelta(days=14))
+    return forecast.forecast_volume(fact, first, last, horizon=14)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,27 @@
-"""Merging rows into a stored table in one commit, rewriting only the partitions that lose a row.
+"""Merging rows into a stored table in one commit, rewriting only the files that lose a row.
 
-A merge first reads just the stored keys, to find the rows that are affected. Whole rows are then
-read only on the days of those.
-
-Incoming and stored rows must each be unique by ``key``. For several columns pass a struct, in
-which null equals null. If equal keys always fall in the same minute, ``key_fixes_time`` confines the
-search for stored rows to the time of the incoming ones.
+A merge first reads just the stored keys, to find the files that are affected. Whole rows are then
+read only from those. For a key of several columns pass a struct, in which null equals null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.concurrency import in_parallel
+from tellerlake.operators.narrowing import near_in_time, sharing_a_key
 from tellerlake.sources.scratch import cached
-from tellerlake.sources.table import Day, Marks, Part, Table, is_among
+from tellerlake.sources.table import FILE, Marks, Part, Table
 
 # From the incoming rows, the stored rows that share a key with one, and the key: what to write.
 Resolver = Callable[[DataFrame, DataFrame, Column], DataFrame]
 
+# From a table and incoming rows: the ``located`` rows among which those of the same keys must be.
+Scope = Callable[[Table, DataFrame], DataFrame]
+
 
 class MergeCounts(NamedTuple):
     """The rows that a merge added, and the stored ones that it changed."""
@@ -28,59 +30,82 @@ class MergeCounts(NamedTuple):
     updated: int
 
 
-def upsert(incoming: Part, key: Column, key_fixes_time: bool = False, marks: Marks | None = None) -> int:
-    """Commit staged rows in place of the stored rows of the same key, and count the latter."""
-    table = incoming.table
-    stored = table.read_near(incoming.rows) if key_fixes_time and not table.is_blank else table.read()
-    return _displace(incoming, _dated_keys(table, stored, key), key, marks)
+class RepeatedKeyError(ValueError):
+    """A merge was offered several rows for each of ``keys`` keys, and has stored nothing."""
 
+    def __init__(self, table: str, keys: int) -> None:
+        super().__init__(f"the rows for {table} repeat {keys} keys")
+        self.keys = keys
 
-def insert_missing(table: Table, rows: DataFrame, key: Column, marks: Marks | None = None) -> None:
-    """Append the rows whose key isn't stored yet. Equal keys must fall in the same minute."""
-    if table.is_blank:
-        table.append(rows, marks)
-        return
-    with cached(rows) as rows:
-        # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling.
-        stored = _filter(table.read_near(rows), _keys(rows, key), key, "semi")
-        table.append(_filter(rows, _keys(stored, key), key, "anti"), marks)
+
+def anywhere(table: Table, rows: DataFrame) -> DataFrame:
+    """Scope: a key says nothing about where its row is."""
+    return table.located()
+
+
+def same_partitions(table: Table, rows: DataFrame) -> DataFrame:
+    """Scope: equal keys fall in the same partition. If they fall in the same minute, use ``near_in_time``."""
+    return table.located(table.partitions_of(rows))
 
 
 def merge(
     table: Table,
     rows: DataFrame,
     key: Column,
-    resolve: Resolver,
-    key_fixes_time: bool = False,
+    resolve: Resolver | None = None,
+    scope: Scope = anywhere,
     marks: Marks | None = None,
-) -> None:
-    """Add the rows, leaving it to ``resolve`` what happens where their key is stored already."""
+) -> MergeCounts:
+    """Add the rows. Where their key is stored they replace that row, unless ``resolve`` decides otherwise.
+
+    Raises ``RepeatedKeyError`` if they hold a key twice.
+    """
+    with cached(table.conform(rows)) as rows:
+        offered = _count_unique(table, rows, key)
+        if table.is_blank:
+            table.append(rows, marks)
+            return MergeCounts(offered, 0)
+        stored = scope(table, rows)
+        with cached(matching_keys(stored, rows, key)) as matched:
+            losses = _per_file(matched)
+            if resolve and losses:
+                rivals = _filter(stored.where(F.col(FILE).isin(*losses)), matched, key, "semi")
+                incoming = table.stage(resolve(rows, table.conform(rivals), key))
+                lost = matched.join(_keys(incoming.rows, key), "_key", "semi")
+                known, losses = sum(losses.values()), _per_file(lost)
+                survivors = _stage_survivors(table, lost, losses, key)
+            else:
+                steps = [partial(table.stage, rows), partial(_stage_survivors, table, matched, losses, key)]
+                known, (incoming, survivors) = sum(losses.values()), in_parallel(table.spark, steps)
+    table.commit([incoming, survivors], replaced_files=losses, marks=marks)
+    return MergeCounts(offered - known, sum(losses.values()))
+
+
+def matching_keys(stored: DataFrame, rows: DataFrame, key: Column) -> DataFrame:
+    """``_key`` and file of the ``located`` rows that share a key with one of ``rows``."""
+    return sharing_a_key(stored.select(key.alias("_key"), FILE), F.col("_key"), _keys(rows, key))
+
+
+def insert_missing(table: Table, rows: DataFrame, key: Column, marks: Marks | None = None) -> None:
+    """Append the rows whose key isn't stored yet. Equal keys must fall in the same minute."""
     if table.is_blank:
         table.append(rows, marks)
         return
-    with cached(rows) as rows:
-        # Filling the cache first also tells Spark the size of the batch, for the joins below.
-        near = table.read_near(rows)
-        stored = _dated_keys(table, near if key_fixes_time else table.read(), key)
-        with cached(stored.join(_keys(rows, key), "_key", "semi")) as matched:
-            if contested := _days(matched):
-                rivals = _filter(table.read(contested), matched, key, "semi")
-                _displace(table.stage(resolve(rows, rivals, key)), matched, key, marks)
-            else:
-                table.append(rows, marks)
+    with cached(table.conform(rows)) as rows:
+        table.append(_filter(rows, matching_keys(near_in_time(table, rows), rows, key), key, "anti"), marks)
 
 
 def swap_rows(
     table: Table, outgoing: DataFrame, incoming: DataFrame, key: Column, marks: Marks | None = None
 ) -> None:
-    """Remove the stored rows ``outgoing``, and add ``incoming``."""
+    """Remove the ``located`` rows ``outgoing``, and add ``incoming``."""
     if table.is_blank:
         table.append(incoming, marks)
         return
     with cached(outgoing) as outgoing:
-        days = table.days_of(outgoing)
-        staying = _filter(table.read(days), _keys(outgoing, key), key, "anti")
-        table.replace_days(staying.unionByName(incoming), days, marks)
+        thinned = _per_file(outgoing)
+        staying = _without(table, thinned, _keys(outgoing, key), key)
+        table.commit([table.stage(staying.union(table.conform(incoming)))], replaced_files=thinned, marks=marks)
 
 
 def replace_if(supersedes: Callable[[Column, Column], Column]) -> Resolver:
@@ -88,13 +113,18 @@ def replace_if(supersedes: Callable[[Column, Column], Column]) -> Resolver:
 
     def resolve(rows: DataFrame, stored: DataFrame, key: Column) -> DataFrame:
         old = stored.select(key.alias("_key"), F.struct("*").alias("old"))
-        new = rows.select(key.alias("_key"), F.struct(*stored.columns).alias("new"))
+        new = rows.select(key.alias("_key"), F.struct("*").alias("new"))
         wins = F.col("old").isNull() | supersedes(F.col("new"), F.col("old"))
         return new.join(old, "_key", "left").where(wins).select("new.*")
 
     return resolve
 
 
+def replace_if_changed(names: Sequence[str]) -> Resolver:
+    """Resolver: the stored row stays unless one of these columns differs."""
+    return replace_if(lambda new, old: fields(new, names) != fields(old, names))
+
+
 def combine_with(aggregate: Callable[[DataFrame], DataFrame]) -> Resolver:
     """Resolver: stored and incoming rows are partial results, which ``aggregate`` adds up."""
     return lambda rows, stored, _: aggregate(rows.unionByName(stored))
@@ -109,30 +139,27 @@ def _keys(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key.alias("_key"))
 
 
-def _dated_keys(table: Table, rows: DataFrame, key: Column) -> DataFrame:
-    return rows.select(key.alias("_key"), table.day().alias("_day"))
+def _filter(rows: DataFrame, keys: DataFrame, key: Column, how: str) -> DataFrame:
+    return rows.withColumn("_key", key).join(keys.select("_key"), "_key", how).drop("_key")
+
 
+def _per_file(located: DataFrame) -> dict[str, int]:
+    return dict(located.groupBy(FILE).count().collect())
 
-def _days(stored_keys: DataFrame) -> set[Day]:
-    return {day for (day,) in stored_keys.select("_day").distinct().collect()}
 
+def _count_unique(table: Table, rows: DataFrame, key: Column) -> int:
+    keys, repeated = _keys(rows, key).groupBy("_key").count().selectExpr("count(*)", "count_if(count > 1)").first()
+    if repeated:
+        raise RepeatedKeyError(table.spec.name, repeated)
+    return keys
 
-def _filter(rows: DataFrame, keys: DataFrame, key: Column, how: str) -> DataFrame:
-    return rows.withColumn("_key", key).join(keys, "_key", how).drop("_key")
 
+def _without(table: Table, names: Collection[str], keys: DataFrame, key: Column) -> DataFrame:
+    return table.conform(_filter(table.located_in(names), keys, key, "anti"))
 
-def _displace(incoming: Part, stored_keys: DataFrame, key: Column, marks: Marks | None) -> int:
-    """Commit the staged rows, and write the days that lose a row anew without it.
 
-    Staging first means that the rows are computed once, and that only their keys are read again.
-    """
-    table, losses, parts = incoming.table, {}, [incoming]
-    if incoming.days and not table.is_blank:
-        with cached(stored_keys.join(_keys(incoming.rows, key), "_key", "semi")) as lost:
-            losses = dict(lost.groupBy("_day").count().collect())
-            sizes = dict(table.read(losses).groupBy(table.day()).count().collect())
-            if thinned := {day for day in losses if losses[day] < sizes[day]}:
-                gone = lost.where(is_among(F.col("_day"), thinned))
-                parts.append(table.stage(_filter(table.read(thinned), gone, key, "anti")))
-    table.commit(parts, losses, marks)
-    return sum(losses.values())
+def _stage_survivors(table: Table, lost: DataFrame, losses: dict[str, int], key: Column) -> Part:
+    """Write the files that lose a row anew without it. Those that lose every row aren't read."""
+    sizes = _per_file(table.located_in(losses))
+    thinned = [name for name in losses if losses[name] < sizes[name]]
+    return table.stage(_without(table, thinned, lost, key)) if thinned else Part(table, [])

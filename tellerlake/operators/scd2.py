@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import END_OF_TIME
 from tellerlake.operators.latest import dated_versions, greatest_per_key
+from tellerlake.operators.narrowing import maybe_sharing_a_key
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.operators.timeline import Timeline
 from tellerlake.schemas import Dimension
@@ -29,33 +30,35 @@ IMMEDIATE = MergePolicy(nulls_count=True, successor_in_same_run=True)
 DEFERRED = MergePolicy(nulls_count=False, successor_in_same_run=False)
 
 
-def merge_versions(
-    stored: DataFrame,
+def compare_current(stored: DataFrame, latest: DataFrame, dimension: Dimension, policy: MergePolicy) -> DataFrame:
+    """The current versions of the ids in ``latest``, which has one row per id, and whether each ``changed``."""
+    key, current = dimension.key, stored.where("is_current")
+    incoming = latest.select(key, F.struct(*dimension.tracked).alias("incoming"))
+    candidates = maybe_sharing_a_key(current, F.col(key), latest.select(key))
+    compared = lookup(candidates, incoming, HotKeys.find(current, key), [dimension.surrogate_key], "inner")
+    return compared.withColumn("changed", _differs(dimension, "incoming", policy.nulls_count)).drop("incoming")
+
+
+def closed_versions(compared: DataFrame, run_ts: datetime) -> DataFrame:
+    """The versions that a merge at ``run_ts`` closes, as they are afterwards."""
+    return compared.where("changed").withColumns({"effective_end_ts": F.lit(run_ts), "is_current": F.lit(False)})
+
+
+def opened_versions(
+    compared: DataFrame,
     latest: DataFrame,
+    same_day: DataFrame,
     dimension: Dimension,
     run_ts: datetime,
-    policy: MergePolicy = IMMEDIATE,
+    policy: MergePolicy,
 ) -> DataFrame:
-    """The dimension after a merge at ``run_ts``, which closes changed versions and opens new ones.
-
-    ``latest`` has one row per id. Ids that are missing from it are left alone.
-    """
+    """The versions that a merge at ``run_ts`` opens. ``same_day`` are the stored ones that start on its day."""
     key, now = dimension.key, F.lit(run_ts)
-    latest = latest.where(F.col(key).isNotNull())
-    incoming = latest.select(key, F.struct(*dimension.tracked).alias("incoming"))
-    current = stored.where("is_current")
-    compared = lookup(current, incoming, HotKeys.find(current, key), [dimension.surrogate_key])
-    changed = F.col("incoming").isNotNull() & _differs(dimension, "incoming", policy.nulls_count)
-    end = F.when(changed, now).otherwise(F.col("effective_end_ts"))
-    judged = compared.withColumns({"effective_end_ts": end, "is_current": ~changed})
-
-    standing = judged.where("is_current") if policy.successor_in_same_run else current
-    opened = latest.join(standing.select(key).distinct(), key, "anti")
-    opened = _with_surrogate_keys(opened, stored, dimension, now).withColumns(
+    standing = compared.where("NOT changed") if policy.successor_in_same_run else compared
+    opened = latest.where(F.col(key).isNotNull()).join(standing.select(key).distinct(), key, "anti")
+    return _with_surrogate_keys(opened, same_day, dimension, now).withColumns(
         {"effective_start_ts": now, "effective_end_ts": F.lit(END_OF_TIME), "is_current": F.lit(True)}
     )
-    parts = (stored.where("NOT is_current"), judged, opened)
-    return reduce(DataFrame.union, (part.select(*dimension.table.columns) for part in parts))
 
 
 def build_history(versions: DataFrame, dimension: Dimension, timeline: Timeline | None = None) -> DataFrame:

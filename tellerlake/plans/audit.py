@@ -68,7 +68,7 @@ def last_run_id(warehouse: Warehouse) -> str | None:
     return warehouse.read(AUDIT_LOG).agg(F.max("run_id")).first()[0]
 
 
-def finished_loads(warehouse: Warehouse, run_id: str) -> set[tuple[str, str]]:
-    """The source and target tables of the loads that succeeded in a run."""
+def finished_sources(warehouse: Warehouse, run_id: str) -> set[str]:
+    """The source tables of the loads that succeeded in a run."""
     of_run = warehouse.read(AUDIT_LOG).where((F.col("run_id") == run_id) & (F.col("status") == SUCCESS))
-    return set(map(tuple, of_run.select("source_table", "target_table").distinct().collect()))
+    return {name for (name,) in of_run.select("source_table").distinct().collect()}

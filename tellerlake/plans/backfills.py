@@ -55,7 +55,7 @@ def end_of_day_states(accounts: DataFrame, first: date, last: date) -> DataFrame
 def backfill_balances(warehouse: Warehouse, accounts: DataFrame, first: date, last: date) -> DataFrame:
     """Store every account's balance for every day of the span, and return it as stored."""
     daily = carry_forward(end_of_day_states(accounts, first, last), ["account_id"], last, "balance_date")
-    return warehouse.table(BALANCE_HISTORY).replace_days(daily, _days(first, last)).rows
+    return warehouse.table(BALANCE_HISTORY).replace_partitions(daily, _days(first, last)).rows
 
 
 def backfill_fraud_indicators(warehouse: Warehouse, fact: DataFrame, first: date, last: date) -> DataFrame:
@@ -78,7 +78,7 @@ def backfill_fraud_indicators(warehouse: Warehouse, fact: DataFrame, first: date
     )
     daily = carry_forward(states, ["account_id"], last, "snapshot_date")
     daily = daily.withColumn("newly_flagged", F.col("flagged_on") == F.col("snapshot_date"))
-    return warehouse.table(FRAUD_HISTORY).replace_days(daily, _days(first, last)).rows
+    return warehouse.table(FRAUD_HISTORY).replace_partitions(daily, _days(first, last)).rows
 
 
 def _days(first: date, last: date) -> set[date]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import run_date, run_id_of
 from tellerlake.operators.scd2 import IMMEDIATE, MergePolicy
-from tellerlake.plans.audit import finished_loads, raise_on_failure
+from tellerlake.plans.audit import raise_on_failure
 from tellerlake.plans.bootstrap import create_missing_tables
 from tellerlake.plans.bronze import BronzeLoader, Load, Screen, configured_loads
 from tellerlake.plans.capture import ChangeCapture
@@ -32,7 +32,7 @@ class BatchRun:
     """One run of the warehouse.
 
     Without ``capture`` it starts from whatever has landed. Without ``loads`` it takes them from
-    ``table_ingestion_config``.
+    ``table_ingestion_config``. ``screen``, ``allow_empty`` and ``listed_keys`` go to the ``BronzeLoader``.
     """
 
     warehouse: Warehouse
@@ -41,6 +41,8 @@ class BatchRun:
     loads: list[Load] | None = None
     screen: Screen | None = None
     policy: MergePolicy = IMMEDIATE
+    allow_empty: bool = False
+    listed_keys: bool = False
 
     def run(self, through: str = "gold") -> list[str]:
         """Run the unfinished layers up to and including ``through``, and return their names."""
@@ -69,9 +71,8 @@ class BatchRun:
 
     def _bronze(self) -> None:
         loads = configured_loads(self.warehouse) if self.loads is None else self.loads
-        finished = finished_loads(self.warehouse, run_id_of(self.run_ts))
-        pending = [load for load in loads if (load.source_table, load.target_table) not in finished]
-        raise_on_failure(BronzeLoader(self.warehouse, self.run_ts, self.screen).load_all(pending))
+        loader = BronzeLoader(self.warehouse, self.run_ts, self.screen, self.allow_empty, self.listed_keys)
+        raise_on_failure(loader.load_all(loader.unfinished(loads, run_id_of(self.run_ts))))
 
     def _record(self, layer: str) -> None:
         entry = {"run_id": run_id_of(self.run_ts), "layer": layer, "finished_ts": datetime.now(UTC)}

@@ -41,7 +41,7 @@ def create_missing_tables(warehouse: Warehouse) -> list[str]:
 
 
 def replace_settings(warehouse: Warehouse, spec: TableSpec, path: str) -> None:
-    """Replace a configuration table with the rows of a JSON file, unless that cannot be read."""
+    """Replace a configuration table with the rows of a JSON file, unless one is unreadable or incomplete."""
     reader = warehouse.spark.read.schema(ddl(spec.columns)).option("timeZone", "UTC")
     warehouse.table(spec).replace_all(reader.json(path, multiLine=True, mode="FAILFAST"))
 

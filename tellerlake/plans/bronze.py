@@ -1,10 +1,12 @@
 """Bronze: landed files become append-only raw tables, with the latest row per key of each load."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import run_id_of
 from tellerlake.operators.latest import latest_rows
-from tellerlake.plans.audit import Attempt, LoadError, audited, finished_loads, last_run_id
-from tellerlake.schemas import INGESTION_CONFIG, SOURCES, SourceTable
+from tellerlake.plans.audit import Attempt, LoadError, audited, finished_sources, last_run_id
+from tellerlake.schemas import INGESTION_CONFIG, SOURCES, SourceTable, TableSpec
 from tellerlake.sources.extract import Extract
 from tellerlake.sources.landing import landed_captures, read_landing
 from tellerlake.sources.scratch import cached
@@ -23,13 +25,17 @@ from tellerlake.sources.warehouse import Warehouse
 # The target_dataset of the config rows that this job serves.
 BRONZE_DATASET = "banking_bronze"
 
-# Sees a table's rows before they are appended; returns those to load, or raises LoadError.
-Screen = Callable[[SourceTable, DataFrame], DataFrame]
+# Sees a table's rows before they are appended; returns those to load, or raises LoadError. The last
+# argument names the run and the load, and is the same when that load is tried again.
+Screen = Callable[[SourceTable, DataFrame, str], DataFrame]
+
+# A target remembers so many of its newest captures by name, and the older ones by a digest.
+_NAMED_CAPTURES = 100
 
 
 @dataclass(frozen=True)
 class Load:
-    """One row of ``table_ingestion_config``. ``primary_key`` may list columns, split by commas."""
+    """One row of ``table_ingestion_config``."""
 
     source_table: str
     target_table: str
@@ -45,16 +51,20 @@ class Load:
         return cls(source.name, source.bronze.name, source.key, "updated_at", path)
 
     @property
-    def keys(self) -> list[str]:
-        """The columns of the primary key."""
-        return (self.primary_key or "").split(",")
+    def identity(self) -> str:
+        """What tells this load from others into the same target."""
+        return _digest(map(repr, astuple(self)))
+
+    def keys(self, listed: bool) -> list[str | None]:
+        """The columns of the primary key: one or, if it is ``listed``, those between its commas."""
+        return (self.primary_key or "").split(",") if listed else [self.primary_key]
 
-    def validated_source(self) -> SourceTable:
+    def validated_source(self, listed_keys: bool) -> SourceTable:
         """The declared table that the load is for, if its settings fit that table."""
         source = SOURCES.get(self.source_table)
         if source is None:
             raise LoadError(f"no schema is declared for table {self.source_table!r}")
-        if not set(self.keys) <= set(source.columns):
+        if not set(self.keys(listed_keys)) <= set(source.columns):
             raise LoadError(f"primary key {self.primary_key!r} is no column of {source.name}")
         if self.watermark_column not in source.columns:
             raise LoadError(f"watermark {self.watermark_column!r} is no column of {source.name}")
@@ -78,13 +88,15 @@ class BronzeLoader:
     """Loads tables side by side, auditing each. One that fails doesn't affect the rest.
 
     An INCREMENTAL load takes only the captures that its target doesn't hold yet. A FULL load,
-    or one from a folder without captures, takes every file.
+    or one from a folder without captures, takes every file. With ``listed_keys``, a primary key may
+    name several columns, split by commas.
     """
 
     warehouse: Warehouse
     run_ts: datetime
     screen: Screen | None = None
     allow_empty: bool = False
+    listed_keys: bool = False
 
     def load_all(self, loads: Iterable[Load], run_id: str | None = None) -> list[Attempt]:
         """Try every load, under the id of this run unless another is given."""
@@ -95,11 +107,19 @@ class BronzeLoader:
         steps = [partial(self._load_in_turn, queue, run_id) for queue in by_target.values()]
         return [attempt for attempts in in_parallel(self.warehouse.spark, steps) for attempt in attempts]
 
-    def resume_last_run(self, loads: Iterable[Load]) -> tuple[str, list[Attempt]]:
-        """Load the source tables that the newest audited run didn't finish, under that run's id."""
+    def unfinished(self, loads: Iterable[Load], run_id: str) -> list[Load]:
+        """The loads whose rows that run has not committed. The commit itself says so."""
+        return [load for load in loads if self._target(load).marks.get(f"run of {load.identity}") != run_id]
+
+    def resume_last_run(self, loads: Sequence[Load]) -> tuple[str, list[Attempt]]:
+        """Try the loads that the newest audited run didn't finish, under that run's id.
+
+        The audit log names only tables, so its word counts for a source that has a single load.
+        """
         run_id = last_run_id(self.warehouse) or run_id_of(self.run_ts)
-        finished = {source_table for source_table, _ in finished_loads(self.warehouse, run_id)}
-        pending = [load for load in loads if load.source_table not in finished]
+        per_source = Counter(load.source_table for load in set(loads))
+        finished = {source for source in finished_sources(self.warehouse, run_id) if per_source[source] == 1}
+        pending = [load for load in self.unfinished(loads, run_id) if load.source_table not in finished]
         return run_id, self.load_all(pending, run_id)
 
     def _load_in_turn(self, loads: list[Load], run_id: str) -> list[Attempt]:
@@ -109,26 +129,46 @@ class BronzeLoader:
                 self._load(load, attempt)
         return attempts
 
+    def _target(self, load: Load) -> Table:
+        source = SOURCES.get(load.source_table)
+        spec = source.bronze if source else TableSpec("bronze", load.target_table, {})
+        return self.warehouse.table(replace(spec, name=load.target_table))
+
     def _load(self, load: Load, attempt: Attempt) -> None:
-        source = load.validated_source()
+        source, target = load.validated_source(self.listed_keys), self._target(load)
         spark, path = self.warehouse.spark, self.warehouse.resolve(load.source_path)
-        target = self.warehouse.table(replace(source.bronze, name=load.target_table))
 
-        landed = landed_captures(spark, path) if load.load_type == "INCREMENTAL" else set()
-        mark = f"captures of {load.source_path}"
-        loaded = set(target.marks.get(mark, ()))
-        rows = read_landing(spark, path, source, load.file_format, landed - loaded if landed else None)
+        landed = sorted(landed_captures(spark, path)) if load.load_type == "INCREMENTAL" else []
+        captures_mark = f"captures of {load.source_path}"
+        new = _new_captures(landed, target.marks.get(captures_mark))
+        rows = read_landing(spark, path, source, load.file_format, new if landed else None)
         # Counts come from file footers. Accumulators would count a retried stage twice.
         attempt.records_read = rows.count()
-        if attempt.records_read:
-            latest = latest_rows(rows, source, keys=load.keys, watermark=load.watermark_column)
-            attempt.records_written = self._append(target, source, latest, {mark: sorted(landed)})
-        elif not (self.allow_empty or landed & loaded):
-            raise LoadError(f"no rows have landed at {load.source_path}")
+        if not attempt.records_read:
+            if not self.allow_empty and new == landed:
+                raise LoadError(f"no rows have landed at {load.source_path}")
+            return
 
-    def _append(self, target: Table, source: SourceTable, latest: DataFrame, marks: Marks) -> int:
+        latest = latest_rows(rows, source, keys=load.keys(self.listed_keys), watermark=load.watermark_column)
         stamped = latest.withColumn("bronze_load_ts", F.lit(self.run_ts))
-        if self.screen is None:
-            return target.append(stamped, marks).rows.count()
-        with cached(stamped) as stamped:
-            return target.append(self.screen(source, stamped), marks).rows.count()
+        marks = {captures_mark: _summarise(landed), f"run of {load.identity}": attempt.run_id}
+        with cached(stamped) if self.screen else nullcontext():
+            passed = self.screen(source, stamped, f"{attempt.run_id}/{load.identity}") if self.screen else stamped
+            attempt.records_written = target.append(passed, marks).rows.count()
+
+
+def _digest(texts: Iterable[str]) -> str:
+    return sha256("\n".join(texts).encode()).hexdigest()[:16]
+
+
+def _summarise(captures: list[str]) -> Marks:
+    return {"newest": captures[-_NAMED_CAPTURES:], "older": _digest(captures[:-_NAMED_CAPTURES])}
+
+
+def _new_captures(landed: list[str], loaded: Marks | None) -> list[str]:
+    """Those not loaded yet. If one has turned up among the older ones, all of those count as new."""
+    if not loaded or not loaded["newest"]:
+        return landed
+    older = [capture for capture in landed if capture < loaded["newest"][0]]
+    known = {*loaded["newest"], *(older if _digest(older) == loaded["older"] else ())}
+    return [capture for capture in landed if capture not in known]

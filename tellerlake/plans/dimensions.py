@@ -1,48 +1,46 @@
 """Silver's customer and account dimensions."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.concurrency import in_parallel
+from tellerlake.functions.clock import run_date
 from tellerlake.operators import scd2
 from tellerlake.operators.latest import latest_rows
-from tellerlake.operators.merge import MergeCounts
+from tellerlake.operators.merge import MergeCounts, swap_rows
 from tellerlake.schemas import Dimension
+from tellerlake.sources.scratch import cached
+from tellerlake.sources.table import Marks
 from tellerlake.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class DimensionMerge:
-    """A dimension as it was stored before and after a merge."""
-
-    before: DataFrame
-    after: DataFrame
-
-    def counts(self) -> MergeCounts:
-        """How many versions the merge opened, and how many it closed."""
-        signed = self.after.withColumn("sign", F.lit(1)).union(self.before.withColumn("sign", F.lit(-1)))
-        gained = dict(signed.groupBy("is_current").sum("sign").collect())
-        return MergeCounts(inserted=sum(gained.values()), updated=gained.get(False, 0))
-
-
 def merge_dimension(
     warehouse: Warehouse,
     dimension: Dimension,
     versions: DataFrame,
     run_ts: datetime,
     policy: scd2.MergePolicy = scd2.IMMEDIATE,
-) -> DimensionMerge:
-    """Merge each id's latest source version in. Closes and inserts become visible together.
+    marks: Marks | None = None,
+) -> MergeCounts:
+    """Merge each id's latest source version in, and count the versions opened and closed.
 
-    The versions that close started on all sorts of days, so the dimension is written anew in one
-    pass rather than partition by partition.
+    Ids without a source version are left alone. Source and dimension are compared once, only files
+    in which a version closes are rewritten, and closes and inserts become visible together.
     """
     table = warehouse.table(dimension.table)
-    stored, latest = table.read(), latest_rows(versions, dimension.source, dimension.attributes)
-    merged = table.replace_all(scd2.merge_versions(stored, latest, dimension, run_ts, policy)).rows
-    return DimensionMerge(stored, merged)
+    with (
+        cached(latest_rows(versions, dimension.source, dimension.attributes)) as latest,
+        cached(scd2.compare_current(table.located(), latest, dimension, policy)) as compared,
+    ):
+        closed = scd2.closed_versions(compared, run_ts)
+        opened = scd2.opened_versions(compared, latest, table.read([run_date(run_ts)]), dimension, run_ts, policy)
+        changes = table.conform(closed).union(table.conform(opened))
+        # Counting first fills both caches for the steps that run side by side.
+        updated = closed.count()
+        steps = [opened.count, lambda: swap_rows(table, closed, changes, F.col(dimension.surrogate_key), marks)]
+        return MergeCounts(in_parallel(warehouse.spark, steps)[0], updated)
 
 
 def backfill_history(warehouse: Warehouse, dimension: Dimension, versions: DataFrame) -> None:

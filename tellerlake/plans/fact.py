@@ -1,16 +1,14 @@
 """Silver's transaction fact, which unites the core system's transactions with streamed events."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import run_date
 from tellerlake.functions.money import is_readable, parse_money
-from tellerlake.operators.latest import latest_rows, version_order
-from tellerlake.operators.merge import MergeCounts, insert_missing, upsert
+from tellerlake.operators.latest import greatest_per_key, latest_rows, version_order
+from tellerlake.operators.merge import MergeCounts, insert_missing, merge, replace_if_changed
 from tellerlake.operators.point_in_time import with_valid_version
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.schemas import (
@@ -22,12 +20,20 @@ from tellerlake.schemas import (
     FACT_TRANSACTIONS,
     TRANSACTIONS,
 )
+from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Marks
 from tellerlake.sources.warehouse import Warehouse
 
 BATCH = "BATCH"
 STREAMING = "STREAMING"
 
+UNKNOWN_ACCOUNT = "UNKNOWN_ACCOUNT"
+UNREADABLE_AMOUNT = "UNREADABLE_AMOUNT"
+NO_TRANSACTION_ID = "NO_TRANSACTION_ID"
+
+# What a fact row says about its transaction.
+_VALUES = [name for name in FACT_TRANSACTIONS.columns if name not in ("transaction_id", "silver_load_ts")]
+
 # What the core system knows about a transaction.
 _BOOKED = ("account_id", "transaction_type", "amount", "transaction_ts", "channel", "status")
 
@@ -64,41 +70,20 @@ def stream_rows(events: DataFrame) -> DataFrame:
 def unified_transactions(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
     """One row per transaction id: the core system's if its account is known, else the newest event's.
 
-    One aggregate picks both the latest version and the newest event, which saves shuffling the
-    bank's largest table a second time. ``unreadable_amount`` keeps text that is no amount.
+    ``unreadable_amount`` keeps text that is no amount.
     """
-    versions = transactions.select(
-        F.col("transaction_id").cast("string"), F.struct(*version_order(TRANSACTIONS)).alias("booked")
-    )
-    streamed = stream_rows(events).select("transaction_id", F.struct(*_EVENT_ORDER).alias("event"))
-    both = versions.unionByName(streamed, allowMissingColumns=True)
-    newest = both.groupBy("transaction_id").agg(*(F.max(side).alias(side) for side in ("booked", "event")))
+    unreadable = F.when(F.col("finding.issue") == UNREADABLE_AMOUNT, F.col("finding.amount"))
+    rows = _fact_rows(_judge(transactions, accounts, events))
+    return rows.withColumn("unreadable_amount", unreadable).drop("finding")
 
-    # Transactions that were only streamed have no account here, which makes null a hot key too.
-    hot = HotKeys.find(both.select("booked.account_id"), "account_id")
-    owners = account_owners(accounts).withColumn("source_system", F.lit(BATCH))
-    owned = lookup(newest.select("transaction_id", "booked.*", "event"), owners, hot, ["transaction_id"])
-
-    is_batch = F.col("source_system").isNotNull()
-    from_batch = {"amount": parse_money("amount"), "currency": F.lit(None), "merchant": F.lit(None)}
-    chosen = [
-        F.when(is_batch, from_batch.get(name, F.col(name))).otherwise(F.col("event")[name]).alias(name)
-        for name in FACT_TRANSACTIONS.columns
-        if name in _EVENT_ORDER
-    ]
-    unreadable = F.when(is_batch & ~is_readable("amount"), F.col("amount")).alias("unreadable_amount")
-    return owned.where(is_batch | F.col("event").isNotNull()).select("transaction_id", *chosen, unreadable)
 
+def input_issues(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """What the fact cannot hold. Every landed transaction is in the fact, or listed here, or both.
 
-def input_issues(transactions: DataFrame, events: DataFrame) -> DataFrame:
-    """What the fact cannot hold: amounts that are unreadable, and events without a transaction id."""
-    unreadable = transactions.where(~is_readable("amount")).selectExpr(
-        "'UNREADABLE_AMOUNT' AS issue", "string(transaction_id) AS transaction_id", "account_id", "amount"
-    )
-    nameless = events.where(F.col("transaction_id").isNull()).selectExpr(
-        "'NO_TRANSACTION_ID' AS issue", "event_id", "account_id", "try_cast(amount AS string) AS amount"
-    )
-    return unreadable.unionByName(nameless, allowMissingColumns=True).distinct()
+    A transaction's latest version is an UNKNOWN_ACCOUNT until its account has landed, and then an
+    UNREADABLE_AMOUNT if that is so. An event is listed if it has NO_TRANSACTION_ID.
+    """
+    return _issues(_judge(transactions, accounts, events), events)
 
 
 def merge_fact(
@@ -108,21 +93,25 @@ def merge_fact(
     events: DataFrame,
     run_ts: datetime,
     marks: Marks | None = None,
+    restamp: bool = False,
 ) -> MergeCounts:
-    """Upsert the unified transactions into the fact, and note what is wrong with the input.
+    """Upsert the unified transactions into the fact, and add the input's issues to ``fact_merge_issues``.
 
-    Only days that lose a row are rewritten, which includes the old day of a row whose date moved.
-    Unreadable amounts and events without a transaction id go to ``fact_merge_issues``.
+    Only files that lose a row are rewritten. A row that comes out as it is stored keeps its place and
+    its ``silver_load_ts``, unless ``restamp`` asks for every matched row to be written again.
     """
-    issues = input_issues(transactions, events).withColumn("run_date", F.lit(run_date(run_ts)))
-    rows = unified_transactions(transactions, accounts, events).withColumn("silver_load_ts", F.lit(run_ts))
-    steps = [
-        partial(warehouse.table(FACT_TRANSACTIONS).stage, rows),
-        partial(insert_missing, warehouse.table(FACT_MERGE_ISSUES), issues, F.struct(*issues.columns)),
-    ]
-    incoming, _ = in_parallel(warehouse.spark, steps)
-    updated = upsert(incoming, F.col("transaction_id"), marks=marks)
-    return MergeCounts(inserted=incoming.rows.count() - updated, updated=updated)
+    with cached(_judge(transactions, accounts, events)) as judged:
+        # Issues go first: the fact's commit says that this input needs no second look.
+        issues = _issues(judged, events).withColumn("run_date", F.lit(run_date(run_ts)))
+        insert_missing(warehouse.table(FACT_MERGE_ISSUES), issues, F.struct(*issues.columns))
+        rows = _fact_rows(judged).withColumn("silver_load_ts", F.lit(run_ts))
+        resolve = None if restamp else replace_if_changed(_VALUES)
+        return merge(warehouse.table(FACT_TRANSACTIONS), rows, F.col("transaction_id"), resolve, marks=marks)
+
+
+def newest_events(events: DataFrame) -> DataFrame:
+    """Of the ``stream_rows`` of each transaction, the one that counts."""
+    return greatest_per_key(stream_rows(events), ["transaction_id"], _EVENT_ORDER)
 
 
 def change_feed(transactions: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
@@ -159,3 +148,46 @@ def with_valid_versions(fact: DataFrame, dim_account: DataFrame, dim_customer: D
         hot = HotKeys.find(fact, dimension.key)
         rows = with_valid_version(rows, "transaction_ts", versions, dimension, columns, hot)
     return rows
+
+
+def _judge(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """Each transaction id with its fact columns, all null if it gets no row, and any ``finding``.
+
+    One aggregate picks both the latest version and the newest event, which saves shuffling the
+    bank's largest table a second time.
+    """
+    versions = transactions.select(
+        F.col("transaction_id").cast("string"), F.struct(*version_order(TRANSACTIONS)).alias("booked")
+    )
+    streamed = stream_rows(events).select("transaction_id", F.struct(*_EVENT_ORDER).alias("event"))
+    both = versions.unionByName(streamed, allowMissingColumns=True)
+    newest = both.groupBy("transaction_id").agg(*(F.max(side).alias(side) for side in ("booked", "event")))
+
+    # Transactions that were only streamed have no account here, which makes null a hot key too.
+    hot = HotKeys.find(both.select("booked.account_id"), "account_id")
+    owners = account_owners(accounts).withColumn("source_system", F.lit(BATCH))
+    flat = newest.select("transaction_id", "booked.*", "event", F.col("booked").isNotNull().alias("is_booked"))
+    owned = lookup(flat, owners, hot, ["transaction_id"])
+
+    is_batch = F.col("source_system").isNotNull()
+    from_batch = {"amount": parse_money("amount"), "currency": F.lit(None), "merchant": F.lit(None)}
+    chosen = [
+        F.when(is_batch, from_batch.get(name, F.col(name))).otherwise(F.col("event")[name]).alias(name)
+        for name in _VALUES
+    ]
+    issue = F.when(~is_batch & F.col("is_booked"), UNKNOWN_ACCOUNT).when(~is_readable("amount"), UNREADABLE_AMOUNT)
+    finding = F.when(issue.isNotNull(), F.struct(issue.alias("issue"), "account_id", "amount"))
+    return owned.select("transaction_id", *chosen, finding.alias("finding"))
+
+
+def _fact_rows(judged: DataFrame) -> DataFrame:
+    return judged.where("source_system IS NOT NULL")
+
+
+def _issues(judged: DataFrame, events: DataFrame) -> DataFrame:
+    booked = judged.where("finding IS NOT NULL")
+    booked = booked.select("finding.issue", "transaction_id", "finding.account_id", "finding.amount")
+    nameless = events.where(F.col("transaction_id").isNull()).select(
+        F.lit(NO_TRANSACTION_ID).alias("issue"), "event_id", "account_id", F.col("amount").try_cast("string")
+    )
+    return booked.unionByName(nameless.distinct(), allowMissingColumns=True)

@@ -25,7 +25,7 @@ from tellerlake.schemas import (
     TableSpec,
 )
 from tellerlake.sources.scratch import cached
-from tellerlake.sources.table import Day
+from tellerlake.sources.table import Partition
 from tellerlake.sources.warehouse import Warehouse
 
 HIGH_VALUE_REASON = "HIGH_VALUE_TXNS"
@@ -114,33 +114,33 @@ def run_gold(warehouse: Warehouse, day: date) -> None:
 
 def publish_snapshot(warehouse: Warehouse, mart: TableSpec, rows: DataFrame, day: date) -> DataFrame:
     """Make the rows the mart's snapshot of that day, even if there are none; return it as stored."""
-    return warehouse.table(mart).replace_days(rows, [day]).rows
+    return warehouse.table(mart).replace_partitions(rows, [day]).rows
 
 
 def publish_summary(warehouse: Warehouse) -> None:
     """Bring the daily summary up to date with the fact, redoing only the days that changed."""
     fact, summary = warehouse.table(FACT_TRANSACTIONS), warehouse.table(DAILY_TRANSACTION_SUMMARY)
     summarised, marks = summary.marks.get("fact_version"), {"fact_version": fact.version}
-    if summarised is None:
+    if not fact.remembers(summarised):
         summary.replace_all(daily_transaction_summary(fact.read()), marks)
-    elif days := fact.changed_days(since=summarised):
-        summary.replace_days(daily_transaction_summary(fact.read(days)), days, marks)
+    elif days := fact.changed_partitions(since=summarised):
+        summary.replace_partitions(daily_transaction_summary(fact.read(days)), days, marks)
 
 
-def correct_summary(warehouse: Warehouse, transactions: DataFrame) -> Collection[Day]:
+def correct_summary(warehouse: Warehouse, transactions: DataFrame) -> Collection[Partition]:
     """Apply landed corrections of stored transactions to the summary, ahead of the next merge.
 
     Returns the days that were redone: those that a corrected transaction was on or moves to.
     """
     fact = warehouse.table(FACT_TRANSACTIONS)
-    stored_days = fact.read().select("transaction_id", fact.day().alias("old_day"))
+    stored_days = fact.read().select("transaction_id", fact.partition().alias("old_day"))
     booked = booked_transactions(transactions, ("amount", "transaction_ts", "channel"))
     with cached(booked.join(stored_days, "transaction_id")) as corrections:
-        both_days = corrections.select(F.explode(F.array("old_day", fact.day())))
+        both_days = corrections.select(F.explode(F.array("old_day", fact.partition())))
         days = {day for (day,) in both_days.distinct().collect()}
         uncorrected = fact.read(days).join(corrections, "transaction_id", "anti")
         corrected = uncorrected.unionByName(corrections, allowMissingColumns=True)
-        warehouse.table(DAILY_TRANSACTION_SUMMARY).replace_days(daily_transaction_summary(corrected), days)
+        warehouse.table(DAILY_TRANSACTION_SUMMARY).replace_partitions(daily_transaction_summary(corrected), days)
     return days
 
 

@@ -16,7 +16,7 @@ def append_new_dates(warehouse: Warehouse, source: SourceTable, landed: DataFram
     is taken once: load it after its last capture. ``load_no`` counts the loads from 1.
     """
     history = warehouse.table(_by_ingestion_date(source, "bronze", "history", {"load_no": "int"}))
-    new = landed.where(~is_among(F.col("ingestion_date"), history.days()))
+    new = landed.where(~is_among(F.col("ingestion_date"), history.partitions()))
     latest = latest_rows(new, source, keys=["ingestion_date", source.key])
     history.append(latest.withColumn("load_no", F.lit(history.version + 1)))
     return history

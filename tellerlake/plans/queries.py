@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.concurrency import in_parallel
+from tellerlake.functions.clock import run_date, run_id_of
+from tellerlake.functions.money import MONEY
+from tellerlake.operators.merge import RepeatedKeyError, merge
 from tellerlake.operators.scd2 import DEFERRED, IMMEDIATE, MergePolicy
 from tellerlake.plans import backfills, dimensions, fact, gold, landing_history
 from tellerlake.plans.audit import raise_on_failure
@@ -50,6 +53,18 @@ from tellerlake.sources.table import is_among
 _SILVER = (DIM_CUSTOMER.table, DIM_ACCOUNT.table, FACT_TRANSACTIONS)
 _FACT_INPUTS = (TRANSACTIONS.landing, ACCOUNTS.landing, BRONZE_EVENTS)
 
+_DAILY_ACTIVITY = """
+    SELECT table_name, activity_date, account_id, count(*) AS row_count, sum(amount) AS total_amount, max(ts) AS last_ts
+    FROM (
+        SELECT 'fact_transactions', transaction_date, account_id, amount, transaction_ts FROM fact_transactions
+        UNION ALL
+        SELECT 'bronze_streaming_transactions', event_date, account_id, amount, event_ts
+        FROM bronze_streaming_transactions
+    ) AS activity (table_name, activity_date, account_id, amount, ts)
+    WHERE activity_date >= :first AND activity_date <= :last
+    GROUP BY ALL
+"""
+
 
 def bronze_load_customers(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Bronze after loading the landed customers: the latest row of each, with the load time."""
@@ -153,13 +168,38 @@ def silver_fact_transactions_merge(
     """The fact after upserting the landed transactions and the streamed events."""
     extract = Extract(spark, data_dir)
     warehouse = extract.warehouse(FACT_TRANSACTIONS)
-    fact.merge_fact(warehouse, *map(extract.read, _FACT_INPUTS), run_ts)
+    fact.merge_fact(warehouse, *map(extract.read, _FACT_INPUTS), run_ts, restamp=True)
     return warehouse.read(FACT_TRANSACTIONS)
 
 
 def fact_merge_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next fact merge would report: unreadable amounts, and events without a transaction id."""
-    return fact.input_issues(*map(open_tables(spark, data_dir).read, (TRANSACTIONS.landing, BRONZE_EVENTS)))
+    """What the next fact merge would report: unknown accounts, unreadable amounts, events without an id."""
+    return fact.input_issues(*map(open_tables(spark, data_dir).read, _FACT_INPUTS))
+
+
+def fact_merge_key_guard(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """What the fact makes of all events, which may repeat a key, and then of the newest per transaction."""
+    extract = Extract(spark, data_dir)
+    table, events = extract.warehouse(FACT_TRANSACTIONS).table(FACT_TRANSACTIONS), extract.read(BRONZE_EVENTS)
+    report = []
+    for attempt, offered in enumerate((fact.stream_rows(events), fact.newest_events(events)), start=1):
+        try:
+            counts = merge(table, offered.withColumn("silver_load_ts", F.lit(run_ts)), F.col("transaction_id"))
+            outcome = (0, "MERGED", *counts)
+        except RepeatedKeyError as refusal:
+            outcome = (refusal.keys, "REFUSED", 0, 0)
+        report.append((attempt, offered.count(), *outcome, *table.read().agg(F.count("*"), F.sum("amount")).first()))
+    columns = {
+        "attempt": "int",
+        "source_rows": "bigint",
+        "repeated_keys": "bigint",
+        "outcome": "string",
+        "rows_inserted": "bigint",
+        "rows_updated": "bigint",
+        "rows_after": "bigint",
+        "amount_after": MONEY,
+    }
+    return literal_rows(spark, [dict(zip(columns, line)) for line in report], columns)
 
 
 def fact_merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +219,7 @@ def fact_partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per partition of the fact, once rewritten by day and sorted by account."""
     table = Extract(spark, data_dir).warehouse(FACT_TRANSACTIONS).table(FACT_TRANSACTIONS)
     table.replace_all(table.read())
-    partitions = table.read().groupBy(table.day().alias("transaction_date"))
+    partitions = table.read().groupBy(table.partition().alias("transaction_date"))
     return partitions.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("account_id").alias("accounts"),
@@ -196,7 +236,7 @@ def silver_layer_run(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_
     warehouse = Extract(spark, data_dir).warehouse(*bronze, BRONZE_EVENTS, *_SILVER)
     report = []
     for run_no in (1, 2):
-        counts = run_silver(warehouse, run_ts + timedelta(days=run_no - 1), DEFERRED, incremental=False)
+        counts = run_silver(warehouse, run_ts + timedelta(days=run_no - 1), DEFERRED, incremental=False, restamp=True)
         sizes = in_parallel(spark, [warehouse.read(spec).count for spec in _SILVER])
         report += [(run_no, spec.name, *counts[spec.name], size) for spec, size in zip(_SILVER, sizes)]
     columns = {
@@ -300,6 +340,34 @@ def batch_run_resume(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_
     return warehouse.read(DAILY_TRANSACTION_SUMMARY)
 
 
+def batch_run_incremental(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """The fact after a run on the day before and this one, which takes only what has come since."""
+    extract, day_before = Extract(spark, data_dir), run_ts - timedelta(days=1)
+    warehouse = extract.warehouse(*_SILVER)
+    for start, is_later in ((day_before, False), (run_ts, True)):
+        is_captured = (F.col("ingestion_date") > run_date(day_before)) == is_later
+        events = extract.read(BRONZE_EVENTS).where((F.col("ingest_ts") > day_before) == is_later)
+        arrivals = [
+            partial(land_history, rows.where(is_captured), warehouse.landing_path(name), run_id_of(start))
+            for name, rows in landed_tables(extract).items()
+        ]
+        in_parallel(spark, [*arrivals, partial(warehouse.table(BRONZE_EVENTS).append, events)])
+        BatchRun(warehouse, start, allow_empty=True).run()
+    return warehouse.read(FACT_TRANSACTIONS)
+
+
+def warehouse_sql_by_date(
+    spark: SparkSession, data_dir: str, first: date = date(2025, 3, 29), last: date = date(2025, 4, 4)
+) -> DataFrame:
+    """Each account's daily activity in a span, asked in SQL of the stored fact and events."""
+    extract = Extract(spark, data_dir)
+    warehouse, specs = extract.warehouse(), (FACT_TRANSACTIONS, BRONZE_EVENTS)
+    in_parallel(spark, [partial(warehouse.table(spec).append, extract.read(spec)) for spec in specs])
+    for spec in specs:
+        warehouse.create_view(spec)
+    return spark.sql(_DAILY_ACTIVITY, args={"first": first, "last": last})
+
+
 def _pointed_at(extract: Extract, load: Load) -> Load:
     """The load, reading the extract's table if it names its source's landing folder, else nothing."""
     source = SOURCES.get(load.source_table)
@@ -319,4 +387,5 @@ def _merge_dimension(
     extract: Extract, dimension: Dimension, run_ts: datetime, policy: MergePolicy
 ) -> DataFrame:
     warehouse, landed = extract.warehouse(dimension.table), extract.read(dimension.source.landing)
-    return dimensions.merge_dimension(warehouse, dimension, landed, run_ts, policy).after
+    dimensions.merge_dimension(warehouse, dimension, landed, run_ts, policy)
+    return warehouse.read(dimension.table)

@@ -1,77 +1,110 @@
 """The Silver layer: both dimensions and the fact, merged from stored Bronze."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.concurrency import in_parallel
 from tellerlake.operators.merge import MergeCounts
+from tellerlake.operators.narrowing import maybe_sharing_a_key, sharing_a_key, within_range
 from tellerlake.operators.scd2 import IMMEDIATE, MergePolicy
-from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.plans.dimensions import merge_dimension
 from tellerlake.plans.fact import account_owners, merge_fact
 from tellerlake.schemas import ACCOUNTS, BRONZE_EVENTS, DIMENSIONS, FACT_TRANSACTIONS, TRANSACTIONS, Dimension
-from tellerlake.sources.scratch import materialize
-from tellerlake.sources.table import Table
+from tellerlake.sources.scratch import materialize, scratch_scope
+from tellerlake.sources.table import Marks, Table
 from tellerlake.sources.warehouse import Warehouse
 
 _FACT_INPUTS = (TRANSACTIONS.bronze, ACCOUNTS.bronze, BRONZE_EVENTS)
 
 
 def run_silver(
-    warehouse: Warehouse, run_ts: datetime, policy: MergePolicy = IMMEDIATE, incremental: bool = True
+    warehouse: Warehouse,
+    run_ts: datetime,
+    policy: MergePolicy = IMMEDIATE,
+    incremental: bool = True,
+    restamp: bool = False,
 ) -> dict[str, MergeCounts]:
     """Run the three merges side by side and say what each did. If one fails, so does the run.
 
-    An ``incremental`` run merges only the transactions that can have changed since the last one,
-    so it rewrites a few days of the fact instead of all. It gives the same rows as a full run,
-    except that the others keep their ``silver_load_ts``.
+    An ``incremental`` run merges only the ids that can have changed since the last one, and gives
+    the same rows as a full run. ``restamp`` is as for ``merge_fact``.
     """
+    merges = {
+        dimension.name: partial(merge_dimension_from_bronze, warehouse, dimension, run_ts, policy, incremental)
+        for dimension in DIMENSIONS
+    }
+    merges[FACT_TRANSACTIONS.name] = partial(merge_fact_from_bronze, warehouse, run_ts, incremental, restamp)
+    return dict(zip(merges, in_parallel(warehouse.spark, list(merges.values()))))
 
-    def merge(dimension: Dimension) -> MergeCounts:
-        versions = warehouse.read(dimension.source.bronze)
-        return merge_dimension(warehouse, dimension, versions, run_ts, policy).counts()
 
-    merges = {dimension.name: partial(merge, dimension) for dimension in DIMENSIONS}
-    merges[FACT_TRANSACTIONS.name] = partial(merge_fact_from_bronze, warehouse, run_ts, incremental)
-    return dict(zip(merges, in_parallel(warehouse.spark, list(merges.values()))))
+def merge_dimension_from_bronze(
+    warehouse: Warehouse, dimension: Dimension, run_ts: datetime, policy: MergePolicy, incremental: bool = True
+) -> MergeCounts:
+    """Merge a dimension's Bronze table in, and note up to which version of it nothing is left to do."""
+    bronze, key = warehouse.table(dimension.source.bronze), dimension.key
+    versions, settled = bronze.read(), warehouse.table(dimension.table).marks.get("bronze_versions")
+    if incremental and _can_tell_changes([bronze], settled):
+        versions = sharing_a_key(versions, F.col(key), bronze.written_since(settled[bronze.spec.name]).rows.select(key))
+    # Other policies leave changes for a later run, which must then see these ids again.
+    marks = _versions_mark([bronze]) if policy == IMMEDIATE else None
+    return merge_dimension(warehouse, dimension, versions, run_ts, policy, marks)
 
 
-def merge_fact_from_bronze(warehouse: Warehouse, run_ts: datetime, incremental: bool = True) -> MergeCounts:
+def merge_fact_from_bronze(
+    warehouse: Warehouse, run_ts: datetime, incremental: bool = True, restamp: bool = False
+) -> MergeCounts:
     """Merge the stored Bronze tables into the fact, and note which versions of them it now holds."""
     # Opened once, because the stream goes on appending events while this runs.
     inputs = [warehouse.table(spec) for spec in _FACT_INPUTS]
-    transactions, accounts, events = (table.read() for table in inputs)
     merged = warehouse.table(FACT_TRANSACTIONS).marks.get("bronze_versions")
-    if incremental and merged:
-        transactions, events = _affected_rows(*inputs, merged)
-    marks = {"bronze_versions": {table.spec.name: table.version for table in inputs}}
-    return merge_fact(warehouse, transactions, accounts, events, run_ts, marks)
+    with scratch_scope():
+        if incremental and _can_tell_changes(inputs, merged):
+            rows = _affected_rows(*inputs, merged)
+        else:
+            rows = [table.read() for table in inputs]
+        return merge_fact(warehouse, *rows, run_ts, _versions_mark(inputs), restamp)
 
 
-def _affected_rows(
-    transactions: Table, accounts: Table, events: Table, merged: Mapping[str, int]
-) -> tuple[DataFrame, DataFrame]:
-    """All versions and events of the transactions that have a new one, or whose account moved.
+def _versions_mark(tables: Sequence[Table]) -> Marks:
+    return {"bronze_versions": {table.spec.name: table.version for table in tables}}
 
-    ``merged`` has the version of each table that the last run saw. An account moves when it
-    changes hands, or when it first appears after its transactions did.
-    """
-    new_versions, new_events = (t.written_since(merged[t.spec.name]).rows for t in (transactions, events))
-    old_owners = account_owners(accounts.at(merged[accounts.spec.name]).read())
-    moved = account_owners(accounts.read()).subtract(old_owners).select("account_id")
-    versions = transactions.read()
-    on_moved = lookup(versions, moved, HotKeys.find(versions, "account_id"), ["transaction_id"], "semi")
 
-    def ids_of(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("transaction_id").cast("string").alias("id"))
+def _can_tell_changes(tables: Sequence[Table], merged: Mapping[str, int] | None) -> bool:
+    """Whether the versions merged last are still known, and no files have been adopted since."""
+    return bool(merged) and all(
+        table.remembers(seen := merged[table.spec.name]) and (seen > 0 or not table.is_adopted) for table in tables
+    )
 
-    ids = materialize(ids_of(new_versions).union(ids_of(on_moved)).union(ids_of(new_events)).distinct())
 
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return rows.join(ids, rows.transaction_id.cast("string") == ids.id, "semi")
+def _affected_rows(transactions: Table, accounts: Table, events: Table, merged: Mapping[str, int]) -> list[DataFrame]:
+    """All versions, accounts and events of the transactions that have a new row, or whose account moved.
 
-    return narrowed(versions), narrowed(events.read()).union(new_events.where("transaction_id IS NULL"))
+    ``merged`` has the version of each table that the last run saw. The large tables are narrowed in
+    their scans, and what remains is stored once.
+    """
+    new_versions, new_events = (table.written_since(merged[table.spec.name]).rows for table in (transactions, events))
+    versions, account, transaction = transactions.read(), F.col("account_id"), F.col("transaction_id")
+    concerned = [new_versions, new_events]
+    if not (moved := _moved_accounts(accounts, merged[accounts.spec.name])).isEmpty():
+        concerned.append(sharing_a_key(within_range(versions, "account_id", moved), account, moved))
+    ids = reduce(DataFrame.union, (rows.select(transaction.cast("string")) for rows in concerned))
+    ids = materialize(ids.distinct())
+
+    numbers = ids.select(transaction.try_cast("bigint"))
+    narrowed = [
+        sharing_a_key(within_range(versions, "transaction_id", numbers), transaction.cast("string"), ids),
+        sharing_a_key(events.read(), transaction, ids).union(new_events.where(transaction.isNull())),
+    ]
+    versions, streamed = in_parallel(transactions.spark, [partial(materialize, rows) for rows in narrowed])
+    return [versions, maybe_sharing_a_key(accounts.read(), account, versions.select(account)), streamed]
+
+
+def _moved_accounts(accounts: Table, since: int) -> DataFrame:
+    """The accounts that have changed hands after a version, or have only now appeared."""
+    touched = accounts.written_since(since).rows.select("account_id")
+    now, then = (maybe_sharing_a_key(t.read(), F.col("account_id"), touched) for t in (accounts, accounts.at(since)))
+    return materialize(account_owners(now).subtract(account_owners(then)).select("account_id"))

@@ -1,8 +1,11 @@
-SELECT 'UNREADABLE_AMOUNT' AS issue, CAST(transaction_id AS VARCHAR) AS transaction_id, account_id,
+SELECT 'UNKNOWN_ACCOUNT' AS issue, CAST(transaction_id AS VARCHAR) AS transaction_id, account_id,
     amount, CAST(NULL AS VARCHAR) AS event_id
-FROM landing_transactions
-WHERE NOT regexp_full_match(amount, '-?[0-9]{1,13}([.][0-9]{1,2})?')
-UNION
-SELECT 'NO_TRANSACTION_ID', NULL, account_id, CAST(amount AS VARCHAR), event_id
+FROM latest_transactions ANTI JOIN landing_accounts USING (account_id)
+UNION ALL
+SELECT 'UNREADABLE_AMOUNT', transaction_id, account_id, unreadable_amount, NULL
+FROM unified_rows
+WHERE unreadable_amount IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'NO_TRANSACTION_ID', NULL, account_id, CAST(amount AS VARCHAR), event_id
 FROM bronze_streaming_transactions
 WHERE transaction_id IS NULL

@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.merge import swap_rows
 from tellerlake.plans.audit import LoadError
 from tellerlake.quality.rules import ERROR, Rule, rules_for, with_violations
-from tellerlake.schemas import SourceTable, TableSpec
+from tellerlake.schemas import SOURCES, SourceTable, TableSpec
 from tellerlake.sources.warehouse import Warehouse
 
+# Loads of one source into several targets run side by side, and share its violations table.
+_WRITERS = {name: Lock() for name in SOURCES}
+
 
 @dataclass
 class Gate:
@@ -22,7 +27,7 @@ class Gate:
     rules: Sequence[Rule]
     findings: dict[str, dict[str, int]] = field(default_factory=dict)
 
-    def __call__(self, source: SourceTable, rows: DataFrame) -> DataFrame:
+    def __call__(self, source: SourceTable, rows: DataFrame, load_id: str) -> DataFrame:
         blocking = [rule for rule in rules_for(self.rules, source) if rule.severity == ERROR]
         checked, bad, example = (
             with_violations(rows, source, blocking)
@@ -40,20 +45,24 @@ class Quarantine:
     """Holds back only the rows that break a row rule of severity ERROR.
 
     They are stored whole in the table's violations table, with their reasons. Rows that merely
-    draw a warning are listed there too, but are loaded as well.
+    draw a warning are listed there too, but are loaded as well. A load that is tried again replaces
+    what it listed before.
     """
 
     warehouse: Warehouse
     rules: Sequence[Rule]
 
-    def __call__(self, source: SourceTable, rows: DataFrame) -> DataFrame:
+    def __call__(self, source: SourceTable, rows: DataFrame, load_id: str) -> DataFrame:
         row_rules = [rule for rule in rules_for(self.rules, source) if rule.is_row_rule]
         judged = with_violations(rows, source, row_rules).withColumnRenamed("has_error", "quarantined")
-        self.warehouse.log(violations_of(source), judged.where("failed_rules != ''"))
+        found = judged.where("failed_rules != ''").withColumn("load_id", F.lit(load_id))
+        with _WRITERS[source.name]:
+            table = self.warehouse.table(violations_of(source))
+            swap_rows(table, table.located().where(F.col("load_id") == load_id), found, F.struct("load_id", source.key))
         return judged.where(~F.col("quarantined")).select(*rows.columns)
 
 
 def violations_of(source: SourceTable) -> TableSpec:
     """The table of a source's rows that broke a rule."""
-    columns = {**source.bronze.columns, "failed_rules": "string", "quarantined": "boolean"}
+    columns = {**source.bronze.columns, "failed_rules": "string", "quarantined": "boolean", "load_id": "string"}
     return replace(source.bronze, name=f"{source.name}_violations", columns=columns)

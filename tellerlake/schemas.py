@@ -19,9 +19,10 @@ class TableSpec:
 
     ``partition`` names the date that the folders are cut by: a column of the table or, with
     ``partition_from``, the UTC date of that timestamp, or the first of its month if ``monthly``.
+    With ``buckets`` it is instead a hash of that column, for tables that are looked up by a key.
     Files are sorted by ``cluster_by``. ``one_day_per_write`` says that a write fills a single
     date, so it needs no shuffle. ``small_days`` says that a date has only a few summary rows, so
-    that the number of files decides how long a write takes.
+    that the number of files decides how long a write takes. Writes refuse null in a ``required`` column.
     """
 
     layer: str
@@ -33,6 +34,18 @@ class TableSpec:
     monthly: bool = False
     one_day_per_write: bool = False
     small_days: bool = False
+    buckets: int = 0
+    required: tuple[str, ...] = ()
+
+    @property
+    def derived_columns(self) -> Columns:
+        """The partition column, if only the folder names hold it."""
+        return {self.partition: "int" if self.buckets else "date"} if self.partition_from else {}
+
+
+def bucketed(layer: str, name: str, columns: Columns, key: str, buckets: int = 32) -> TableSpec:
+    """A table that is cut into buckets by a key, and sorted by it."""
+    return TableSpec(layer, name, columns, "bucket", partition_from=key, cluster_by=(key,), buckets=buckets)
 
 
 @dataclass(frozen=True)
@@ -99,20 +112,14 @@ class Dimension:
 
     @property
     def history(self) -> TableSpec:
-        """The rebuilt history, whose versions are dated by when the change happened.
-
-        It is cut by when versions ended, so the current ones lie together and old months stay put.
-        """
+        """The rebuilt history, whose versions are dated by when the change happened."""
         kept = {column: self.source.columns[column] for column in (self.key, *self.attributes)}
-        return TableSpec(
-            "silver",
-            f"{self.name}_history",
-            {**kept, **VALIDITY},
-            partition="effective_end_month",
-            partition_from="effective_end_ts",
-            cluster_by=(self.key,),
-            monthly=True,
-        )
+        return bucketed("silver", f"{self.name}_history", {**kept, **VALIDITY}, self.key)
+
+    @property
+    def versions(self) -> TableSpec:
+        """All source versions, from which a stream rebuilds the history of an id."""
+        return bucketed("state", f"{self.source.name}_versions", self.source.columns, self.key)
 
 
 # Core banking tables
@@ -374,6 +381,17 @@ INGESTION_CONFIG = TableSpec(
         "created_at": "timestamp",
         "updated_at": "timestamp",
     },
+    required=(
+        "source_system",
+        "source_table",
+        "target_dataset",
+        "target_table",
+        "load_type",
+        "primary_key",
+        "source_path",
+        "file_format",
+        "is_active",
+    ),
 )
 
 QUALITY_RULES = TableSpec(
@@ -388,6 +406,7 @@ QUALITY_RULES = TableSpec(
         "is_active": "boolean",
         "created_at": "timestamp",
     },
+    required=("source_table", "column_name", "rule_type", "severity", "is_active"),
 )
 
 AUDIT_LOG = TableSpec(
@@ -405,6 +424,7 @@ AUDIT_LOG = TableSpec(
         "error_message": "string",
         "created_at": "timestamp",
     },
+    required=("run_id", "source_table", "target_table", "status"),
 )
 
 RUN_LOG = TableSpec(

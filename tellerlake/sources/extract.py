@@ -8,15 +8,17 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tellerlake.functions.clock import DAY, shifted, start_of
 from tellerlake.schemas import RUN_LOG, SOURCES, TableSpec, ddl
 from tellerlake.sources import files
 from tellerlake.sources.queue import parquet_stream
 from tellerlake.sources.scratch import scratch_folder
 from tellerlake.sources.warehouse import Warehouse
 
-# The dates that queries assume unless told otherwise: the run that is due, and the quarter
-# that has landed since Silver was last loaded.
+# The dates of the sample extracts: the run that is due, and the quarter that has landed since Silver
+# was last loaded. The ``queries`` functions default to them; jobs and the command line never do.
 RUN_TS = datetime(2025, 7, 1, 10, tzinfo=UTC)
 RUN_DATE = RUN_TS.date()
 QUARTER_START = date(2025, 4, 1)
@@ -38,6 +40,11 @@ class Extract:
         """All rows of the table."""
         return self.spark.read.schema(ddl(spec.columns)).parquet(self.path(spec))
 
+    def read_days(self, spec: TableSpec, first: date, last: date) -> DataFrame:
+        """The rows of a table that is dated by a timestamp, from one day to another."""
+        time = F.col(spec.partition_from)
+        return self.read(spec).where((time >= start_of(first)) & (time < shifted(F.lit(start_of(last)), DAY)))
+
     def stream(self, spec: TableSpec) -> DataFrame:
         """The table's files as a stream."""
         return parquet_stream(self.spark, self.path(spec), spec)

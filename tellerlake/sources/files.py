@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop file system."""
 
+from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
@@ -24,10 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path component of everything that matches a glob, sorted and without repeats."""
+def matching_names(spark: SparkSession, pattern: str, depth: int = 1) -> list[str]:
+    """The last ``depth`` path components of everything that matches a glob, sorted and without repeats."""
     system, location = _locate(spark, pattern)
-    return sorted({status.getPath().getName() for status in system.globStatus(location) or ()})
+    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted({"/".join(path.split("/")[-depth:]) for path in paths})
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
@@ -72,3 +74,11 @@ class TemporaryFolder:
         """Remove the folder and all that was put into it."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+    def remove_inside(self, paths: Iterable[str]) -> None:
+        """Remove some of what this run has put into the folder. Any other path is refused."""
+        for path in paths:
+            inner = path.removeprefix(f"{self.path}/")
+            if inner == path or {"", ".."} & set(inner.split("/")):
+                raise ValueError(f"{path} is not inside {self.path}")
+            self._system.delete(self._location.suffix(f"/{inner}"), True)

@@ -16,6 +16,9 @@ from tellerlake.schemas import SourceTable, ddl
 from tellerlake.sources import files
 from tellerlake.sources.literals import no_rows
 
+# The columns that name a capture's folder.
+CAPTURE_FOLDER = {"ingestion_date": "date", "capture": "string"}
+
 # Reader options of the supported file formats.
 _FORMATS = {
     "parquet": {},
@@ -40,7 +43,34 @@ def land(rows: DataFrame, path: str, ingestion_date: date, capture: str) -> Data
 def land_history(rows: DataFrame, path: str, capture: str) -> None:
     """Land rows that were captured elsewhere, each under its own ``ingestion_date``."""
     dated = rows.withColumn("capture", F.lit(capture)).hint("rebalance", "ingestion_date")
-    dated.write.mode("append").partitionBy("ingestion_date", "capture").parquet(path)
+    dated.write.mode("append").partitionBy(*CAPTURE_FOLDER).parquet(path)
+
+
+def replace_captures(rows: DataFrame, path: str) -> None:
+    """Put rows from ``read_captures`` in place of their captures, which become ``superseded_paths``."""
+    draft = f"{path}/.draft-{uuid4().hex}"
+    rows.hint("rebalance", *CAPTURE_FOLDER).write.partitionBy(*CAPTURE_FOLDER).parquet(draft)
+    files.publish(rows.sparkSession, draft, f"{path}/.replacing-{uuid4().hex}")
+    finish_replacing(rows.sparkSession, path)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Move fully written replacements into place, also those of a job that stopped halfway."""
+    for name in files.matching_names(spark, f"{path}/.replacing-*/ingestion_date=*/capture=*", depth=3):
+        capture = f"{path}/{name.partition('/')[2]}"
+        if files.exists(spark, capture):
+            files.publish(spark, capture, f"{path}/.superseded-{uuid4().hex}")
+        files.publish(spark, f"{path}/{name}", capture)
+
+
+def superseded_paths(spark: SparkSession, path: str) -> list[str]:
+    """Replaced captures and unfinished drafts, which no reader sees, for a retention job to remove."""
+    return [f"{path}/{name}" for name in files.matching_names(spark, f"{path}/.{{superseded,draft}}-*")]
+
+
+def read_captures(spark: SparkSession, path: str, source: SourceTable) -> DataFrame:
+    """All landed rows, each with the columns of its ``CAPTURE_FOLDER``."""
+    return spark.read.schema(ddl({**source.columns, **CAPTURE_FOLDER})).parquet(path)
 
 
 def landed_captures(spark: SparkSession, path: str) -> set[str]:

@@ -14,9 +14,20 @@ _folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionar
 _scope: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+def temporary_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """A new folder that every executor can reach, under ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return files.TemporaryFolder(spark, shared)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that every executor can reach, under ``spark.checkpoint.dir``, for the whole session."""
-    return _new_folder(spark).path
+    """The path of a new ``temporary_folder`` that lasts as long as the session."""
+    return temporary_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and lets Spark choose the next join by the rows' real size.
     """
     spark = rows.sparkSession
-    folder = _new_folder(spark)
+    folder = temporary_folder(spark)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     rows.write.parquet(f"{folder.path}/rows")
@@ -63,13 +74,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def _new_folder(spark: SparkSession) -> files.TemporaryFolder:
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return files.TemporaryFolder(spark, shared)

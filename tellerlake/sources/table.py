@@ -1,18 +1,16 @@
-"""Date-partitioned Parquet tables whose writes appear whole or not at all.
+"""Partitioned Parquet tables whose writes appear whole or not at all.
 
 Plain Parquet cannot be overwritten while a merge reads it, and shows half of a write that
 fails. So every write goes to a new folder, and a small numbered manifest then says which
-partition folders make up the table::
+partition folders make up the table, and which of their files a merge has replaced::
 
-    <table>/data/write=<id>/<partition>=<date>/*.parquet
-    <table>/manifests/<version>.json
+    <table>/data/write=<id>/<partition>=<value>/*.parquet
+    <table>/manifests/<thousands>/<version>.json
 
-Spark reads and writes all rows; only folder names pass through here. Nothing is deleted or
-changed in place.
+Spark reads and writes all rows; only names pass through here. Nothing is deleted or changed in place.
 """
 
 import json
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -24,17 +22,21 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import MINUTE, floor_to, utc_date, utc_month
+from tellerlake.functions.clock import utc_date, utc_month
 from tellerlake.schemas import TableSpec, ddl
 from tellerlake.sources import files
 from tellerlake.sources.literals import no_rows
 
-# A partition's date. None is the partition of undated rows, and all of an unpartitioned table.
-Day = date | None
+# A date or a bucket. None is the partition of undated rows, and all of an unpartitioned table.
+Partition = date | int | None
 
 # What a job notes beside its rows, in the same commit, to know later how far it got.
 Marks = Mapping[str, Any]
 
+# The column in which ``located`` rows name their file. Adopted files all go by one name.
+FILE = "_file"
+_ADOPTED = "adopted"
+
 # How the folders of a compaction start, so that the next one can leave them alone.
 _PACKED = "write=packed-"
 
@@ -42,19 +44,29 @@ _PACKED = "write=packed-"
 _SMALL_DAY_WRITERS = 16
 
 
+class MissingFieldError(ValueError):
+    """A row lacks a value that its table requires."""
+
+
 @dataclass(frozen=True)
 class _Manifest:
     folders: list[str] = field(default_factory=list)
+    replaced_files: list[str] = field(default_factory=list)
     adopted: str | None = None
     marks: dict[str, Any] = field(default_factory=dict)
     # The declared columns and layout, for tools that read the table without this library.
     spec: dict[str, Any] = field(default_factory=dict)
 
 
-def is_among(day: Column, days: Collection[Day]) -> Column:
-    """Whether the date is one of ``days``, where None matches null. Never null itself."""
-    dated = day.isin([value.isoformat() for value in days if value is not None])
-    return day.isNull() | dated if None in days else day.isNotNull() & dated
+def is_among(partition: Column, partitions: Collection[Partition]) -> Column:
+    """Whether the value is one of ``partitions``, where None matches null. Never null itself."""
+    listed = partition.isin([str(value) for value in partitions if value is not None])
+    return partition.isNull() | listed if None in partitions else partition.isNotNull() & listed
+
+
+def missing_fields(spec: TableSpec) -> Column:
+    """The table's required columns that are null in the row, joined by commas."""
+    return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in spec.required))
 
 
 class Table:
@@ -77,106 +89,138 @@ class Table:
         """Whether the table has been created or written."""
         return self.version > 0
 
+    @property
+    def is_adopted(self) -> bool:
+        """Whether the table still consists of files from elsewhere."""
+        return self._manifest.adopted is not None
+
     @property
     def is_blank(self) -> bool:
         """Whether the table has no files at all."""
-        return not self._manifest.folders and not self._manifest.adopted
+        return not self._manifest.folders and not self.is_adopted
 
     @property
     def marks(self) -> Marks:
         """The latest value of every mark that has been committed."""
         return self._manifest.marks
 
+    def remembers(self, version: int | None) -> bool:
+        """Whether there is such a version, and it has not expired."""
+        return version is not None and (version == 0 or files.exists(self.spark, self._manifest_path(version)))
+
     def at(self, version: int) -> "Table":
         """The table as it was after that many commits."""
         return Table(self.spark, self.path, self.spec, version)
 
-    def day(self) -> Column:
+    def partition(self) -> Column:
         """The partition that a row belongs to."""
-        if self.spec.partition_from:
-            return (utc_month if self.spec.monthly else utc_date)(self.spec.partition_from)
-        return F.col(self.spec.partition) if self.spec.partition else F.lit(None).cast("date")
-
-    def days_of(self, rows: DataFrame) -> set[Day]:
-        """The partitions that the rows belong to; no more than the calendar has days."""
-        return {day for (day,) in rows.select(self.day()).distinct().collect()}
-
-    def days(self) -> set[Day]:
+        spec = self.spec
+        if spec.buckets:
+            key = F.col(spec.partition_from).cast(spec.columns[spec.partition_from])
+            return F.pmod(F.xxhash64(key), F.lit(spec.buckets)).cast("int")
+        if spec.partition_from:
+            return (utc_month if spec.monthly else utc_date)(spec.partition_from)
+        return F.col(spec.partition) if spec.partition else F.lit(None).cast("date")
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that the rows belong to; no more than there are buckets, or days in the calendar."""
+        return {partition for (partition,) in rows.select(self.partition()).distinct().collect()}
+
+    def partitions(self) -> set[Partition]:
         """The stored partitions."""
-        if self._manifest.adopted:
-            return self.days_of(self.read())
-        return Part(self, self._manifest.folders).days
+        return self.partitions_of(self.read()) if self.is_adopted else set(map(_partition_of, self._manifest.folders))
 
-    def changed_days(self, since: int) -> set[Day]:
+    def changed_partitions(self, since: int) -> set[Partition]:
         """The partitions written or emptied after a version."""
         earlier = self.at(since)
-        if earlier._manifest.adopted != self._manifest.adopted:
-            return earlier.days() | self.days()
-        return Part(self, set(self._manifest.folders) ^ set(earlier._manifest.folders)).days
+        now, then = self._manifest, earlier._manifest
+        if now.adopted != then.adopted:
+            return earlier.partitions() | self.partitions()
+        return set(map(_partition_of, {*now.folders, *now.replaced_files} ^ {*then.folders, *then.replaced_files}))
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of the rows, in their declared types."""
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()))
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions. Later writes don't affect the DataFrame."""
-        if self._manifest.adopted and (days is None or days):
-            rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(self._manifest.adopted)
-            rows = rows.select(*self.spec.columns)
-            return rows if days is None else rows.where(is_among(self.day(), days))
-        return Part(self, [f for f in self._manifest.folders if days is None or _day_of(f) in days]).rows
+        return self.located(partitions).select(*self.spec.columns)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows on the days of ``rows``, from their first minute to their last.
+    def located(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Like ``read``, with each row's ``FILE`` and its partition column, by which Spark prunes."""
+        if self.is_adopted and (partitions is None or partitions):
+            rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(self._manifest.adopted)
+            derived = [self.partition().alias(name) for name in self.spec.derived_columns]
+            rows = rows.select(*self.spec.columns, *derived, F.lit(_ADOPTED).alias(FILE))
+            return rows if partitions is None else rows.where(is_among(self.partition(), partitions))
+        folders = self._manifest.folders
+        return self._part([name for name in folders if partitions is None or _partition_of(name) in partitions]).located
 
-        For a micro-batch that is a few minutes, so Parquet's statistics rule out most of the day.
-        """
-        time = self.spec.partition_from
-        if not time:
-            return self.read(self.days_of(rows))
-        minute = F.unix_micros(floor_to(time, MINUTE))
-        spans = rows.groupBy(self.day()).agg(F.min(minute), F.max(minute) + MINUTE - 1).collect()
-        days = {day for day, _, _ in spans}
-        if not days or None in days:
-            return self.read(days)
-        bounds = min(first for _, first, _ in spans), max(last for _, _, last in spans)
-        return self.read(days).where(F.col(time).between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
+    def located_in(self, names: Collection[str]) -> DataFrame:
+        """All ``located`` rows of some files."""
+        return self.located() if _ADOPTED in names else Part(self, names).located
 
     def written_since(self, version: int) -> "Part":
         """What has been appended or rewritten after a version."""
-        return Part(self, set(self._manifest.folders) - set(self.at(version)._manifest.folders))
+        return self._part(set(self._manifest.folders) - set(self.at(version)._manifest.folders))
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table, empty or from the Parquet dataset at ``adopt``.
 
-        Adopted files are read in place and never touched. The first write copies their rows
+        Adopted files are read in place and never touched. The first change copies their rows
         into the declared layout.
         """
         if self.exists:
             raise FileExistsError(f"the table {self.path} exists already")
-        self._publish([], None, adopt and files.absolute(self.spark, adopt))
+        if adopt and self.spec.required:
+            self._require_fields(self.spark.read.schema(ddl(self.spec.columns)).parquet(adopt))
+        self._publish([], adopted=adopt and files.absolute(self.spark, adopt))
 
     def stage(self, rows: DataFrame) -> "Part":
-        """Write rows in the declared layout, unseen by readers until they are committed."""
+        """Write rows in the declared layout, unseen by readers until they are committed.
+
+        If one of them lacks a required field, none is written.
+        """
+        if self.spec.required:
+            self._require_fields(rows)
         return self._write(rows, f"write={uuid4().hex[:16]}")
 
-    def commit(self, parts: Sequence["Part"], days: Collection[Day] = (), marks: Marks | None = None) -> None:
-        """Drop the partitions of ``days`` and add the staged parts, in one step."""
-        kept = [folder for folder in self._manifest.folders if _day_of(folder) not in days]
-        if self._manifest.adopted:
-            kept = self.stage(self.read().where(~is_among(self.day(), days))).folders
-        self._publish([*kept, *(folder for part in parts for folder in part.folders)], marks)
+    def commit(
+        self,
+        parts: Sequence["Part"],
+        partitions: Collection[Partition] = (),
+        replaced_files: Collection[str] = (),
+        marks: Marks | None = None,
+    ) -> None:
+        """Drop some partitions and files and add the staged parts, in one step."""
+        added = [name for part in parts for name in part.names]
+        if self.is_adopted and _ADOPTED not in replaced_files:
+            if not added and not partitions:
+                self._publish([], marks=marks, adopted=self._manifest.adopted)
+                return
+            added += self.stage(self.read().where(~is_among(self.partition(), partitions))).names
+        replaced = {*self._manifest.replaced_files, *replaced_files}
+        thinned = set(map(_folder_of, replaced_files)) & set(self._manifest.folders)
+        emptied = {folder for folder in thinned if replaced.issuperset(self._files_in(folder))}
+        kept = [name for name in set(self._manifest.folders) - emptied if _partition_of(name) not in partitions]
+        self._publish([*kept, *added], replaced, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Part":
         """Add the rows."""
-        return self.replace_days(rows, (), marks)
+        return self.replace_partitions(rows, (), marks)
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day], marks: Marks | None = None) -> "Part":
-        """Drop the partitions of ``days`` and add the rows, in one step."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], marks: Marks | None = None
+    ) -> "Part":
+        """Drop the partitions and add the rows, in one step."""
         staged = self.stage(rows)
-        self.commit([staged], days, marks)
+        self.commit([staged], partitions, marks=marks)
         return staged
 
     def replace_all(self, rows: DataFrame, marks: Marks | None = None) -> "Part":
         """Make the rows, which may be derived from the table itself, its whole content."""
         staged = self.stage(rows)
-        self._publish(staged.folders, marks)
+        self._publish(staged.names, marks=marks)
         return staged
 
     def compact(self, max_folders: int = 1) -> None:
@@ -185,78 +229,125 @@ class Table:
         Packed folders don't count and aren't packed again, so this rewrites a row only once.
         """
         loose = [folder for folder in self._manifest.folders if not folder.startswith(_PACKED)]
-        per_day = Counter(map(_day_of, loose))
-        if scattered := {folder for folder in loose if per_day[_day_of(folder)] > max_folders}:
-            packed = self._write(Part(self, scattered).rows, f"{_PACKED}{uuid4().hex[:16]}")
-            self._publish([*set(self._manifest.folders) - scattered, *packed.folders], None)
+        per_partition = Counter(map(_partition_of, loose))
+        if scattered := {folder for folder in loose if per_partition[_partition_of(folder)] > max_folders}:
+            packed = self._write(self._part(scattered).rows, f"{_PACKED}{uuid4().hex[:16]}")
+            self._publish([*set(self._manifest.folders) - scattered, *packed.names], self._manifest.replaced_files)
 
-    def retired_folders(self) -> list[str]:
-        """The folders that only earlier versions use, for a retention job to remove."""
-        used_before = set().union(*(self.at(version)._manifest.folders for version in range(self.version)))
-        return Part(self, used_before - set(self._manifest.folders)).paths
+    def expired_paths(self, keep_versions: int = 1) -> list[str]:
+        """The data and manifests that the last ``keep_versions`` don't use, for a retention job to remove.
+
+        That includes what failed writes left behind, so ask only while no job writes the table.
+        """
+        oldest = max(self.version - max(keep_versions, 1), 0) + 1
+        kept = [self.at(version)._manifest for version in range(oldest, self.version + 1)]
+        used = {folder for manifest in kept for folder in manifest.folders}
+        used_writes = {folder.partition("/")[0] for folder in used}
+        unused = set(self._names("data", "write=*")) - used_writes
+        unused |= {name for name in self._names("data", "write=*/*=*") if _folder_of(name) in used_writes} - used
+        unused |= {name for name in kept[0].replaced_files if files.exists(self.spark, f"{self.path}/data/{name}")}
+        versions = sorted(map(_version_of, self._names("manifests", "*/*.json")))
+        return [*Part(self, unused).paths, *(self._manifest_path(old) for old in versions if old < oldest)]
+
+    def _part(self, folders: Collection[str]) -> "Part":
+        replaced = set(self._manifest.replaced_files)
+        thinned = set(map(_folder_of, replaced)).intersection(folders)
+        remaining = {name for folder in thinned for name in self._files_in(folder)} - replaced
+        return Part(self, set(folders) - thinned | remaining)
+
+    def _files_in(self, folder: str) -> list[str]:
+        return self._names("data", f"{folder}/*.parquet")
+
+    def _names(self, area: str, pattern: str) -> list[str]:
+        return files.matching_names(self.spark, f"{self.path}/{area}/{pattern}", depth=pattern.count("/") + 1)
+
+    def _require_fields(self, rows: DataFrame) -> None:
+        complete = rows.withColumns({name: F.lit(None) for name in self.spec.required if name not in rows.columns})
+        if bad := complete.select(missing_fields(self.spec).alias("missing")).where("missing != ''").first():
+            raise MissingFieldError(f"a row for {self.spec.name} lacks {bad.missing}")
 
     def _write(self, rows: DataFrame, folder: str) -> "Part":
-        spec, path = self.spec, f"{self.path}/data/{folder}"
-        rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in spec.columns.items()))
+        spec, path, rows = self.spec, f"{self.path}/data/{folder}", self.conform(rows)
         if not spec.partition:
             (rows.sortWithinPartitions(*spec.cluster_by) if spec.cluster_by else rows).write.parquet(path)
             return Part(self, [folder])
-        rows = rows.withColumn(spec.partition, self.day())
+        rows = rows.withColumn(spec.partition, self.partition())
         if spec.small_days:
             rows = rows.repartition(_SMALL_DAY_WRITERS, spec.partition)
         elif not spec.one_day_per_write:
-            # Unlike repartition, this splits a day that is too large for one task.
+            # Unlike repartition, this splits a partition that is too large for one task.
             rows = rows.hint("rebalance", spec.partition)
         clustered = rows.sortWithinPartitions(spec.partition, *spec.cluster_by)
         clustered.write.partitionBy(spec.partition).parquet(path)
-        partitions = files.matching_names(self.spark, f"{path}/{spec.partition}=*")
-        return Part(self, [f"{folder}/{partition}" for partition in partitions])
+        return Part(self, self._names("data", f"{folder}/{spec.partition}=*"))
 
     def _newest_version(self) -> int:
-        def is_missing(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(version))
-
-        bound = 1
-        while not is_missing(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
-
-    def _publish(self, folders: Collection[str], marks: Marks | None, adopted: str | None = None) -> None:
-        manifest = _Manifest(sorted(folders), adopted, {**self.marks, **(marks or {})}, asdict(self.spec))
+        for thousands in reversed(self._names("manifests", "[0-9]*")):
+            if names := self._names("manifests", f"{thousands}/*.json"):
+                return _version_of(names[-1])
+        return 0
+
+    def _publish(
+        self,
+        folders: Collection[str],
+        replaced_files: Collection[str] = (),
+        marks: Marks | None = None,
+        adopted: str | None = None,
+    ) -> None:
+        folders = set(folders)
+        replaced = sorted(name for name in replaced_files if _folder_of(name) in folders)
+        manifest = _Manifest(sorted(folders), replaced, adopted, {**self.marks, **(marks or {})}, asdict(self.spec))
         files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(asdict(manifest)))
         self.version, self._manifest = self.version + 1, manifest
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/manifests/{version:010d}.json"
+        return f"{self.path}/manifests/{version // 1000:07d}/{version:010d}.json"
 
 
 @dataclass(frozen=True)
 class Part:
-    """Some of a table's folders, whether or not they are committed."""
+    """Some of a table's folders and files, whether or not they are committed."""
 
     table: Table
-    folders: Collection[str]
+    names: Collection[str]
 
     @property
-    def days(self) -> set[Day]:
-        """The partitions that the folders belong to."""
-        return {_day_of(folder) for folder in self.folders}
+    def partitions(self) -> set[Partition]:
+        """The partitions that they belong to."""
+        return set(map(_partition_of, self.names))
 
     @property
     def paths(self) -> list[str]:
-        """The folders in full."""
-        return [f"{self.table.path}/data/{folder}" for folder in sorted(self.folders)]
+        """The names in full."""
+        return [f"{self.table.path}/data/{name}" for name in sorted(self.names)]
 
-    @cached_property
+    @property
     def rows(self) -> DataFrame:
-        """The rows in the folders, under the table's declared schema."""
-        spark, columns = self.table.spark, self.table.spec.columns
-        if not self.folders:
-            return no_rows(spark, columns)
-        reader = spark.read.schema(ddl({**columns, "write": "string"}))
-        return reader.option("basePath", f"{self.table.path}/data").parquet(*self.paths).select(*columns)
+        """Their rows, under the table's declared schema."""
+        return self.located.select(*self.table.spec.columns)
+
+    @cached_property
+    def located(self) -> DataFrame:
+        """Their rows with the partition column and ``FILE``."""
+        spark, spec = self.table.spark, self.table.spec
+        columns = {**spec.columns, **spec.derived_columns}
+        if not self.names:
+            return no_rows(spark, {**columns, FILE: "string"})
+        reader = spark.read.schema(ddl({**columns, "write": "string"})).option("basePath", f"{self.table.path}/data")
+        name = F.substring_index("_metadata.file_path", "/", -3 if spec.partition else -2)
+        return reader.parquet(*self.paths).select(*columns, name.alias(FILE))
+
+
+def _partition_of(name: str) -> Partition:
+    value = name.partition("/")[2].partition("/")[0].partition("=")[2]
+    if value in ("", "__HIVE_DEFAULT_PARTITION__"):
+        return None
+    return int(value) if value.isdigit() else date.fromisoformat(value)
+
+
+def _folder_of(name: str) -> str:
+    return name.rpartition("/")[0]
 
 
-def _day_of(folder: str) -> Day:
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else date.fromisoformat(value)
+def _version_of(name: str) -> int:
+    return int(name.rpartition("/")[2].removesuffix(".json"))

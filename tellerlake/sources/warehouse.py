@@ -1,13 +1,15 @@
 """A warehouse: one root folder with the landing area, the tables and the stream checkpoints."""
 
 from dataclasses import dataclass
+from datetime import date
 from threading import Lock
 from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerlake.schemas import SOURCES, TableSpec, ddl
-from tellerlake.sources.table import Table
+from tellerlake.sources.table import FILE, Table
 
 _LOG_COMMITS = Lock()
 
@@ -32,6 +34,14 @@ class Warehouse:
             return landed.select(*spec.columns)
         return self.table(spec).read()
 
+    def read_days(self, spec: TableSpec, first: date, last: date) -> DataFrame:
+        """The rows of a dated table from one day to another, without reading other partitions."""
+        return self.table(spec).located().where(F.col(spec.partition).between(first, last)).select(*spec.columns)
+
+    def create_view(self, spec: TableSpec) -> None:
+        """Let SQL see the table as it is now, under its name and with its partition column to filter by."""
+        self.table(spec).located().drop(FILE).createOrReplaceTempView(spec.name)
+
     def log(self, spec: TableSpec, rows: DataFrame) -> None:
         """Append to a table that the steps of a job add to side by side, such as the audit log."""
         staged = self.table(spec).stage(rows)

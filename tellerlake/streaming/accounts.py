@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.clock import DAY, MINUTE, floor_to, shifted
-from tellerlake.functions.money import MONEY, is_high_value
+from tellerlake.functions.money import MONEY, guarded_sums, is_high_value
 from tellerlake.functions.postings import is_credit, is_debit
-from tellerlake.operators.merge import insert_missing, swap_rows
+from tellerlake.operators.merge import combine_with, insert_missing, merge, same_partitions, swap_rows
 from tellerlake.operators.scd2 import current_versions
 from tellerlake.operators.skew import HotKeys, lookup
-from tellerlake.schemas import DIM_ACCOUNT, DIM_CUSTOMER, EVENT_FIELDS, TableSpec
+from tellerlake.schemas import DIM_ACCOUNT, DIM_CUSTOMER, EVENT_FIELDS, TableSpec, bucketed
 from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.event_log import event_identity, event_log_of, first_sightings
 from tellerlake.streaming.job import MicroBatch, StreamJob
 
-ACCOUNT_STATE = TableSpec(
+ACCOUNT_STATE = bucketed(
     "live",
     "account_state",
     {
@@ -27,8 +27,9 @@ ACCOUNT_STATE = TableSpec(
         "high_value_count": "bigint",
         "last_event_ts": "timestamp",
         "last_channel": "string",
+        "overflowed": "boolean",
     },
-    cluster_by=("account_id",),
+    key="account_id",
 )
 
 ACCOUNT_SESSIONS = TableSpec(
@@ -40,6 +41,7 @@ ACCOUNT_SESSIONS = TableSpec(
         "session_end": "timestamp",
         "event_count": "bigint",
         "total_amount": MONEY,
+        "overflowed": "boolean",
     },
     partition="end_date",
     partition_from="session_end",
@@ -66,13 +68,14 @@ def account_state_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         singles = first_sightings(log, batch).rows.select(
             "account_id",
             F.lit(1).alias("event_count"),
-            F.when(is_credit(), F.col("amount")).alias("credits"),
-            F.when(is_debit(), F.col("amount")).alias("debits"),
-            is_high_value().cast("int").alias("high_value_count"),
+            F.when(is_credit(), F.zeroifnull("amount")).otherwise(0).alias("credits"),
+            F.when(is_debit(), F.zeroifnull("amount")).otherwise(0).alias("debits"),
+            F.when(is_high_value(), 1).otherwise(0).alias("high_value_count"),
             F.col("event_ts").alias("last_event_ts"),
             F.col("channel").alias("last_channel"),
+            F.lit(False).alias("overflowed"),
         )
-        state.replace_all(_add_states(singles.unionByName(state.read())), batch.marks)
+        merge(state, _add_states(singles), F.col("account_id"), combine_with(_add_states), same_partitions, batch.marks)
 
     return StreamJob(warehouse, outputs, events.where(F.col("account_id").isNotNull()), process)
 
@@ -87,20 +90,20 @@ def sessions_job(warehouse: Warehouse, events: DataFrame, gap: int = 30 * MINUTE
 
     def process(batch: MicroBatch, sessions: Table, log: Table) -> None:
         new = first_sightings(log, batch)
-        if batch.is_in(sessions) or not new.days:
+        if batch.is_in(sessions) or not new.partitions:
             return
         reach = new.rows.groupBy("account_id").agg(
             shifted(F.min("event_ts"), -gap).alias("earliest"),
             shifted(F.max("event_ts"), gap).alias("latest"),
         )
-        first_day = min(new.days)
+        first_day = min(new.partitions)
         within_reach = (
-            sessions.read({day for day in sessions.days() if (first_day - day).days <= gap // DAY + 1})
+            sessions.located({day for day in sessions.partitions() if (first_day - day).days <= gap // DAY + 1})
             .join(reach, "account_id")
             .where("session_end >= earliest AND session_start <= latest")
             .drop("earliest", "latest")
         )
-        merged = _merge_sessions(_session_fragments(new.rows, gap).unionByName(within_reach), gap)
+        merged = _merge_sessions(_session_fragments(new.rows, gap).unionByName(sessions.conform(within_reach)), gap)
         swap_rows(sessions, within_reach, merged, F.struct("account_id", "session_start"), batch.marks)
 
     return StreamJob(warehouse, outputs, events.where(F.col("account_id").isNotNull()), process)
@@ -127,10 +130,8 @@ def alerts_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
 
 def _add_states(states: DataFrame) -> DataFrame:
     last = F.max(F.struct("last_event_ts", "last_channel"))
-    totals = [
-        F.coalesce(F.sum(name), F.lit(0).cast(ACCOUNT_STATE.columns[name])).alias(name)
-        for name in ("event_count", "credits", "debits", "high_value_count")
-    ]
+    counts = (F.sum(name).alias(name) for name in ("event_count", "high_value_count"))
+    totals = [*counts, *guarded_sums("credits", "debits")]
     return states.groupBy("account_id").agg(*totals, last.alias("last")).select("*", "last.*").drop("last")
 
 
@@ -139,11 +140,12 @@ def _session_fragments(events: DataFrame, gap: int) -> DataFrame:
 
     This leaves even the busiest account with a few dozen rows a day.
     """
-    fragments = events.groupBy("account_id", floor_to("event_ts", gap)).agg(
+    singles = events.withColumns({"total_amount": F.col("amount"), "overflowed": F.lit(False)})
+    fragments = singles.groupBy("account_id", floor_to("event_ts", gap)).agg(
         F.min("event_ts").alias("session_start"),
         F.max("event_ts").alias("session_end"),
         F.count("*").alias("event_count"),
-        F.sum("amount").alias("total_amount"),
+        *guarded_sums("total_amount"),
     )
     return fragments.select(*ACCOUNT_SESSIONS.columns)
 
@@ -159,7 +161,7 @@ def _merge_sessions(fragments: DataFrame, gap: int) -> DataFrame:
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("event_count").alias("event_count"),
-            F.sum("total_amount").alias("total_amount"),
+            *guarded_sums("total_amount"),
         )
         .drop("session")
     )

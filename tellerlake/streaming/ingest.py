@@ -14,12 +14,14 @@ from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import HOUR, MINUTE, floor_to, shifted
 from tellerlake.operators.latest import least_per_key
 from tellerlake.operators.merge import fields, insert_missing, merge, replace_if, swap_rows
-from tellerlake.schemas import BRONZE_EVENTS, DEAD_LETTERS, LATE_EVENTS
+from tellerlake.operators.narrowing import near_in_time
+from tellerlake.schemas import BRONZE_EVENTS, DEAD_LETTERS, LATE_EVENTS, MESSAGES
 from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.job import MicroBatch, StreamJob
-from tellerlake.streaming.messages import parse_messages
+from tellerlake.streaming.messages import parse_messages, payload_text
+from tellerlake.streaming.oversized import may_be_oversized
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,9 @@ REPAIR_DEFAULTS = {"currency": "INR", "merchant": None}
 
 _ARRIVAL = ["ingest_ts", "message_id"]
 
+# The route of a message that the JVM's parser may have refused only for its size.
+_SECOND_READING = "second reading"
+
 
 def window_end() -> Column:
     """The end of the one-minute window that holds the row's ``event_ts``."""
@@ -61,22 +66,31 @@ def ingest_job(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
     message = F.col("message_id")
     came_first = replace_if(lambda new, old: fields(new, _ARRIVAL) < fields(old, _ARRIVAL))
 
-    def process(batch: MicroBatch, events: Table, late: Table, dead: Table) -> None:
-        with cached(_routed(batch.rows.distinct())) as routed:
-            # Counting fills the cache, so that the writes below share one parse.
-            counts = dict(routed.groupBy("route").count().collect())
-            log.info("messages in this batch, by table: %s", counts)
-
-            def bound_for(table: Table) -> DataFrame:
-                return routed.where(F.col("route") == table.spec.name).select(*table.spec.columns)
-
-            firsts, identity = least_per_key(bound_for(events), _identity(), _ARRIVAL), F.struct(*_identity())
-            writes = {
-                events.spec.name: partial(merge, events, firsts, identity, came_first, key_fixes_time=True),
-                late.spec.name: partial(insert_missing, late, bound_for(late), message),
-                dead.spec.name: partial(insert_missing, dead, bound_for(dead), message),
-            }
-            in_parallel(warehouse.spark, [writes[route] for route in counts])
+    def store(routed: DataFrame, events: Table, late: Table, dead: Table) -> None:
+        # Counting fills the cache, so that the writes below share one parse.
+        counts = dict(routed.groupBy("route").count().collect())
+        if _SECOND_READING in counts:
+            is_doubtful = F.col("route") == _SECOND_READING
+            reread = _routed(routed.where(is_doubtful).select(*MESSAGES.columns), any_size=True)
+            with cached(routed.where(~is_doubtful).union(reread)) as settled:
+                store(settled, events, late, dead)
+            return
+        log.info("messages in this batch, by table: %s", counts)
+
+        def bound_for(table: Table) -> DataFrame:
+            return routed.where(F.col("route") == table.spec.name).select(*table.spec.columns)
+
+        firsts, identity = least_per_key(bound_for(events), _identity(), _ARRIVAL), F.struct(*_identity())
+        writes = {
+            events.spec.name: partial(merge, events, firsts, identity, came_first, near_in_time),
+            late.spec.name: partial(insert_missing, late, bound_for(late).distinct(), message),
+            dead.spec.name: partial(insert_missing, dead, bound_for(dead).distinct(), message),
+        }
+        in_parallel(warehouse.spark, [writes[route] for route in counts])
+
+    def process(batch: MicroBatch, *tables: Table) -> None:
+        with cached(_routed(batch.rows, any_size=False)) as routed:
+            store(routed, *tables)
 
     return StreamJob(warehouse, [BRONZE_EVENTS, LATE_EVENTS, DEAD_LETTERS], messages, process)
 
@@ -88,7 +102,7 @@ def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     nothing. Run it while the ingestion is stopped, since both write the same tables.
     """
     events, dead = warehouse.table(BRONZE_EVENTS), warehouse.table(DEAD_LETTERS)
-    incomplete = dead.read().where(F.col("reason") == "MISSING_FIELD")
+    incomplete = dead.located().where(F.col("reason") == "MISSING_FIELD")
     with cached(parse_messages(incomplete, REPAIR_DEFAULTS).drop("payload")) as judged:
         repaired = judged.where("reason IS NULL AND event_id IS NOT NULL")
         firsts = least_per_key(repaired.withColumnRenamed("publish_ts", "ingest_ts"), ["event_id"], _ARRIVAL)
@@ -107,17 +121,18 @@ def hourly_totals(warehouse: Warehouse) -> DataFrame:
     stored = events.unionByName(letters, allowMissingColumns=True)
     return stored.groupBy(floor_to("publish_ts", HOUR).alias("publish_hour")).agg(
         F.count_if(F.col("reason").isNull()).alias("events_written"),
-        F.sum("amount").alias("amount_written"),
+        F.try_sum("amount").alias("amount_written"),
         F.count("reason").alias("dead_letters"),
     )
 
 
-def _routed(messages: DataFrame) -> DataFrame:
+def _routed(messages: DataFrame, any_size: bool) -> DataFrame:
     """The parsed messages with the table each goes to as ``route``. Only dead letters keep their bytes."""
     is_dead = F.col("reason").isNotNull()
-    route = F.when(is_dead, DEAD_LETTERS.name).when(is_in_time(), BRONZE_EVENTS.name)
+    is_doubtful = F.lit(not any_size) & (F.col("reason") == "BAD_JSON") & may_be_oversized(payload_text())
+    route = F.when(is_doubtful, _SECOND_READING).when(is_dead, DEAD_LETTERS.name).when(is_in_time(), BRONZE_EVENTS.name)
     return (
-        parse_messages(messages)
+        parse_messages(messages, any_size=any_size)
         .withColumns({"ingest_ts": F.col("publish_ts"), "payload": F.when(is_dead, F.col("payload"))})
         .withColumn("route", route.otherwise(LATE_EVENTS.name))
     )

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerlake.schemas import TableSpec
 from tellerlake.sources.queue import parquet_stream
-from tellerlake.sources.scratch import scratch_folder
+from tellerlake.sources.scratch import scratch_folder, scratch_scope
 from tellerlake.sources.table import Marks, Table
 from tellerlake.sources.warehouse import Warehouse
 
-# Every batch adds a folder to the days it touches. A day with more than this is compacted.
-_MAX_FOLDERS_PER_DAY = 100
+# Every batch adds a folder to the partitions it touches. One with more than this is compacted.
+_MAX_LOOSE_FOLDERS = 100
 
 
 @dataclass(frozen=True)
@@ -64,9 +64,10 @@ class StreamJob:
         # Batch ids start again with a new checkpoint, and so does the query id.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         tables = [self.warehouse.table(spec) for spec in self.outputs]
-        self.process(MicroBatch(rows, {"last_batch": f"{query_id}/{batch_id}"}), *tables)
+        with scratch_scope():
+            self.process(MicroBatch(rows, {"last_batch": f"{query_id}/{batch_id}"}), *tables)
         for table in tables:
-            table.compact(_MAX_FOLDERS_PER_DAY)
+            table.compact(_MAX_LOOSE_FOLDERS)
 
 
 def replay_deliveries(

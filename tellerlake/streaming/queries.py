@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tellerlake.schemas import (
     BRONZE_EVENTS,
     CUSTOMERS,
+    DAILY_TRANSACTION_SUMMARY,
     DEAD_LETTERS,
     DIM_ACCOUNT,
     DIM_CUSTOMER,
@@ -19,9 +20,10 @@ from tellerlake.schemas import (
     TRANSACTIONS,
     TableSpec,
 )
-from tellerlake.sources.extract import Extract
+from tellerlake.sources.extract import RUN_TS, Extract
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming import accounts, ingest, messages, settlement, upserts, windows
+from tellerlake.streaming.catch_up import catch_up
 from tellerlake.streaming.job import StreamJob, replay_deliveries
 
 
@@ -30,6 +32,15 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(Extract(spark, data_dir)).read(BRONZE_EVENTS).drop("message_id")
 
 
+def stream_run_end_to_end(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """The daily summary after the queue has been carried through Bronze and the fact into the marts."""
+    extract = Extract(spark, data_dir)
+    warehouse = extract.warehouse(FACT_TRANSACTIONS)
+    warehouse.table(BRONZE_EVENTS).create()
+    catch_up(warehouse, extract.stream(MESSAGES), run_ts)
+    return warehouse.read(DAILY_TRANSACTION_SUMMARY)
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that ingestion rejects, with their raw bytes and the reason."""
     return _ingest(Extract(spark, data_dir)).read(DEAD_LETTERS)
@@ -52,11 +63,11 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and amounts per minute and channel, accepting five minutes of lateness."""
-    return _drain_events(Extract(spark, data_dir), windows.minute_totals_job)
+    return _drain_events(Extract(spark, data_dir), windows.minute_totals_job).drop("overflowed")
 
 
 def stream_closed_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct event ids in each minute that a five-minute watermark has closed."""
+    """Distinct ids of timely events in each minute, and whether the watermark has closed it."""
     return _drain_events(Extract(spark, data_dir), windows.closed_minutes_job)
 
 
@@ -67,12 +78,12 @@ def stream_lateness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding five-minute windows in which an account has five or more events."""
-    return _drain_events(Extract(spark, data_dir), windows.velocity_job)
+    return _drain_events(Extract(spark, data_dir), windows.velocity_job).drop("overflowed")
 
 
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's sessions, which more than 30 quiet minutes separate."""
-    return _drain_events(Extract(spark, data_dir), accounts.sessions_job)
+    return _drain_events(Extract(spark, data_dir), accounts.sessions_job).drop("overflowed")
 
 
 def stream_account_state(
@@ -82,7 +93,7 @@ def stream_account_state(
     extract = Extract(spark, data_dir)
     deliveries = _split(extract.read(BRONZE_EVENTS), "ingest_ts", [restart_at])
     make_job = partial(accounts.account_state_job, extract.warehouse())
-    return replay_deliveries(deliveries, BRONZE_EVENTS, make_job)
+    return replay_deliveries(deliveries, BRONZE_EVENTS, make_job).drop("overflowed")
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ it. Here a payment is stored at once, and updated when its confirmation arrives,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import DAY, MINUTE, shifted, with_neighbours
+from tellerlake.functions.clock import DAY, MINUTE, shifted
 from tellerlake.operators.as_of import AsOfJoin
-from tellerlake.operators.merge import merge, replace_if
-from tellerlake.operators.skew import HotKeys, lookup
+from tellerlake.operators.merge import merge, replace_if_changed
+from tellerlake.operators.narrowing import maybe_sharing_a_key, near_in_time, within_range
 from tellerlake.schemas import TableSpec
 from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Table
@@ -48,17 +48,17 @@ CONFIRMATIONS = TableSpec(
 def settlement_job(warehouse: Warehouse, events: DataFrame, transactions: DataFrame) -> StreamJob:
     """Keep, for each event with a core transaction id, the first confirmation within a day."""
     payment = ["transaction_id", "event_ts"]
-    has_changed = replace_if(lambda new, old: ~new.confirmed_ts.eqNullSafe(old.confirmed_ts))
 
     def process(batch: MicroBatch, settlements: Table, confirmations: Table) -> None:
         paid, confirmed = batch.rows.dropna(subset="event_ts"), batch.rows.dropna(subset="confirmed_ts")
         if not batch.is_in(confirmations):
             confirmations.append(confirmed, batch.marks)
-        affected = _payments_confirmed_by(confirmed, settlements, confirmations)
+        affected = _concerned(settlements, confirmed, "confirmed_ts", before=_AFTER, after=_BEFORE)
         with cached(paid.select(payment).union(affected.select(payment)).distinct()) as payments:
-            candidates = confirmations.read(with_neighbours(settlements.days_of(payments)))
-            matches = _first_confirmations(payments, candidates)
-            merge(settlements, matches, F.struct(*payment), has_changed, key_fixes_time=True)
+            nearby = _concerned(confirmations, payments, "event_ts", before=_BEFORE, after=_AFTER)
+            with cached(nearby.distinct()) as candidates:
+                matches = _first_confirmations(payments, candidates)
+                merge(settlements, matches, F.struct(*payment), replace_if_changed(["confirmed_ts"]), near_in_time)
 
     paid = events.where(F.col("transaction_id").rlike(r"\A[0-9]+\z")).select(payment)
     confirmed = transactions.where("status = 'SUCCESS' AND updated_at IS NOT NULL").selectExpr(
@@ -68,19 +68,19 @@ def settlement_job(warehouse: Warehouse, events: DataFrame, transactions: DataFr
     return StreamJob(warehouse, [SETTLEMENTS, CONFIRMATIONS], both, process)
 
 
-def _payments_confirmed_by(confirmed: DataFrame, settlements: Table, confirmations: Table) -> DataFrame:
-    """The stored payments that the new confirmations may be for."""
-    days = () if settlements.is_blank else with_neighbours(confirmations.days_of(confirmed))
-    waiting, ids = settlements.read(days), confirmed.select("transaction_id").distinct()
-    return lookup(waiting, ids, HotKeys.find(waiting, "transaction_id"), ["event_ts"], "semi")
+def _concerned(table: Table, rows: DataFrame, time: str, before: int, after: int) -> DataFrame:
+    """The stored rows that may have the id of one of ``rows`` and lie within reach of its time."""
+    if table.is_blank:
+        return table.read()
+    near = near_in_time(table, rows.select(F.col(time).alias(table.spec.partition_from)), before, after)
+    ids = rows.select("transaction_id")
+    return table.conform(maybe_sharing_a_key(within_range(near, "transaction_id", ids), F.col("transaction_id"), ids))
 
 
 def _first_confirmations(payments: DataFrame, confirmations: DataFrame) -> DataFrame:
     """An as-of join in reversed time, where the greatest so far is the earliest still to come."""
     join = AsOfJoin.on("transaction_id", payments, confirmations, "confirmed_ts")
-    ids = payments.select("transaction_id").distinct()
-    relevant = lookup(confirmations.distinct(), ids, join.timeline.hot, ["confirmed_ts"], "semi")
-    reversed_time = relevant.withColumn("reversed", -F.unix_micros("confirmed_ts"))
+    reversed_time = confirmations.withColumn("reversed", -F.unix_micros("confirmed_ts"))
     opens = -(F.unix_micros("event_ts") - _BEFORE)
     matched = join.greatest_so_far(payments, opens, reversed_time, F.col("reversed"), "reversed")
     earliest = F.timestamp_micros(-F.col("reversed"))

@@ -13,6 +13,7 @@ from tellerlake.schemas import EVENT_FIELDS, FACT_TRANSACTIONS, Dimension, Table
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.job import MicroBatch, StreamJob
+from tellerlake.streaming.key_index import indexed_by, key_index_of
 
 UNIQUE_EVENTS = TableSpec(
     "silver",
@@ -23,6 +24,11 @@ UNIQUE_EVENTS = TableSpec(
     cluster_by=("event_id",),
 )
 
+KEY_INDEXES = {
+    UNIQUE_EVENTS.name: key_index_of(UNIQUE_EVENTS, "event_id"),
+    FACT_TRANSACTIONS.name: key_index_of(FACT_TRANSACTIONS, "transaction_id"),
+}
+
 _NEWEST_FIRST = ["transaction_ts", "silver_load_ts"]
 _FACT_ORDER = [
     *_NEWEST_FIRST,
@@ -33,12 +39,13 @@ _FACT_ORDER = [
 def unique_events_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep the first arrival of every event id, however far apart its rows are, and count them."""
 
-    def process(batch: MicroBatch, table: Table) -> None:
+    def process(batch: MicroBatch, table: Table, index: Table) -> None:
         if not batch.is_in(table):
             firsts = _first_deliveries(batch.rows.withColumn("deliveries", F.lit(1)))
-            merge(table, firsts, F.col("event_id"), combine_with(_first_deliveries), marks=batch.marks)
+            merge(table, firsts, F.col("event_id"), combine_with(_first_deliveries), indexed_by(index), batch.marks)
 
-    return StreamJob(warehouse, [UNIQUE_EVENTS], events.where(F.col("event_id").isNotNull()), process)
+    outputs = [UNIQUE_EVENTS, KEY_INDEXES[UNIQUE_EVENTS.name]]
+    return StreamJob(warehouse, outputs, events.where(F.col("event_id").isNotNull()), process)
 
 
 def fact_upsert_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
@@ -47,34 +54,35 @@ def fact_upsert_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     def supersedes(new: Column, old: Column) -> Column:
         return (old.source_system != BATCH) & (fields(new, _FACT_ORDER) > fields(old, _FACT_ORDER))
 
-    def process(batch: MicroBatch, fact: Table) -> None:
+    def process(batch: MicroBatch, fact: Table, index: Table) -> None:
         newest = greatest_per_key(batch.rows, ["transaction_id"], _FACT_ORDER)
-        merge(fact, newest, F.col("transaction_id"), replace_if(supersedes))
+        merge(fact, newest, F.col("transaction_id"), replace_if(supersedes), indexed_by(index))
 
     candidates = stream_rows(events).withColumn("silver_load_ts", F.col("ingest_ts"))
-    return StreamJob(warehouse, [FACT_TRANSACTIONS], candidates, process)
+    return StreamJob(warehouse, [FACT_TRANSACTIONS, KEY_INDEXES[FACT_TRANSACTIONS.name]], candidates, process)
 
 
 def history_job(warehouse: Warehouse, dimension: Dimension, landed: DataFrame) -> StreamJob:
     """Keep a dimension's history up to date as files land.
 
     A late version can turn one that changed nothing into one that does, so all versions are kept
-    and the history of each id in a batch is built again.
+    and the history of each id in a batch is built again. Both tables are read only in the batch's buckets.
     """
     key, source = dimension.key, dimension.source
-    all_versions = TableSpec("state", f"{source.name}_versions", source.columns)
 
     def process(batch: MicroBatch, history: Table, versions: Table) -> None:
         if not batch.is_in(versions):
             versions.append(dated_versions(batch.rows, source), batch.marks)
-        touched, known = batch.rows.select(key).distinct(), versions.read()
+        touched = batch.rows.select(key).distinct()
+        buckets = history.partitions_of(touched)
+        known = versions.read(buckets)
         timeline = Timeline.over([key], known, "updated_at")
-        old = lookup(history.read(), touched, timeline.hot, ["effective_start_ts"], "semi")
+        old = lookup(history.located(buckets), touched, timeline.hot, ["effective_start_ts"], "semi")
         theirs = lookup(known, touched, timeline.hot, ["updated_at"], "semi")
         new = build_history(theirs, dimension, timeline)
         swap_rows(history, old, new, F.struct(key, "effective_start_ts"))
 
-    return StreamJob(warehouse, [dimension.history, all_versions], landed, process)
+    return StreamJob(warehouse, [dimension.history, dimension.versions], landed, process)
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.clock import HOUR, MINUTE, floor_to, shifted, with_neighbours
-from tellerlake.functions.money import MONEY
-from tellerlake.operators.merge import insert_missing, upsert
-from tellerlake.schemas import TableSpec
+from tellerlake.functions.clock import HOUR, MINUTE, floor_to, shifted
+from tellerlake.functions.money import MONEY, guarded_sums
+from tellerlake.operators.merge import insert_missing, merge, replace_if_changed
+from tellerlake.operators.narrowing import near_in_time
+from tellerlake.schemas import EVENT_FIELDS, TableSpec
+from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.event_log import event_log_of, first_sightings
 from tellerlake.streaming.ingest import ALLOWED_LATENESS, WINDOW, is_in_time, window_end
 from tellerlake.streaming.job import MicroBatch, StreamJob
 
+# How far a sender's clock may be ahead of the queue's before it is not believed.
+CLOCK_SKEW = MINUTE
+
 _WINDOW_COLUMNS = {"window_start": "timestamp", "window_end": "timestamp"}
 
 MINUTE_TOTALS = TableSpec(
     "live",
     "minute_channel_totals",
-    {**_WINDOW_COLUMNS, "channel": "string", "event_count": "bigint", "total_amount": MONEY},
+    {**_WINDOW_COLUMNS, "channel": "string", "event_count": "bigint", "total_amount": MONEY, "overflowed": "boolean"},
     partition="window_date",
     partition_from="window_start",
     cluster_by=("window_start", "channel"),
@@ -28,13 +33,22 @@ MINUTE_TOTALS = TableSpec(
 CLOSED_MINUTES = TableSpec(
     "live",
     "closed_minute_counts",
-    {**_WINDOW_COLUMNS, "event_count": "bigint"},
+    {**_WINDOW_COLUMNS, "event_count": "bigint", "is_closed": "boolean"},
     partition="window_month",
     partition_from="window_start",
     cluster_by=("window_start",),
     monthly=True,
 )
 
+UNTIMELY_EVENTS = TableSpec(
+    "live",
+    "untimely_events",
+    {**EVENT_FIELDS, "ingest_ts": "timestamp"},
+    partition="ingest_month",
+    partition_from="ingest_ts",
+    monthly=True,
+)
+
 VELOCITY_WINDOWS = TableSpec(
     "live",
     "velocity_windows",
@@ -44,6 +58,7 @@ VELOCITY_WINDOWS = TableSpec(
         "event_count": "bigint",
         "total_amount": MONEY,
         "max_amount": MONEY,
+        "overflowed": "boolean",
     },
     partition="window_date",
     partition_from="window_start",
@@ -77,35 +92,49 @@ def minute_totals_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
             "channel",
             F.lit(1).alias("event_count"),
             F.col("amount").alias("total_amount"),
+            F.lit(False).alias("overflowed"),
         )
-        windows = singles.unionByName(totals.read(new.days)).groupBy(*_WINDOW_COLUMNS, "channel")
-        sums = (F.sum(name).alias(name) for name in ("event_count", "total_amount"))
-        totals.replace_days(windows.agg(*sums), new.days, batch.marks)
+        windows = singles.unionByName(totals.read(new.partitions)).groupBy(*_WINDOW_COLUMNS, "channel")
+        sums = F.sum("event_count").alias("event_count"), *guarded_sums("total_amount")
+        totals.replace_partitions(windows.agg(*sums), new.partitions, batch.marks)
 
     return StreamJob(warehouse, outputs, events.where(is_in_time()), process)
 
 
 def closed_minutes_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
-    """Append each minute's number of distinct event ids, once the watermark has closed it.
+    """Keep each minute's number of distinct event ids, and whether the watermark has closed it.
 
-    This is the cheap counterpart of ``minute_totals_job``: its state covers six minutes and its
-    rows never change. In exchange, which stragglers count depends on how batches are cut.
+    This is the cheap counterpart of ``minute_totals_job``: Spark holds its state, for seven minutes.
+    Events that came too late, or are dated ahead of their arrival, go to ``untimely_events`` and never
+    move the watermark. So it drops none of the others, as long as the queue is read in order.
     """
+    delay = ALLOWED_LATENESS + CLOCK_SKEW
+    identified = events.where(F.col("event_id").isNotNull())
+    is_timely = is_in_time() & (F.col("event_ts") <= shifted("ingest_ts", CLOCK_SKEW))
     counts = (
-        events.where(F.col("event_id").isNotNull())
-        .withWatermark("event_ts", f"{ALLOWED_LATENESS} microseconds")
+        identified.where(is_timely)
+        .withWatermark("event_ts", f"{delay} microseconds")
         .select("event_id", F.window("event_ts", f"{WINDOW} microseconds"))
         .dropDuplicates()
         .groupBy("window")
         .count()
-        .select("window.start", "window.end", "count")
-        .toDF(*CLOSED_MINUTES.columns)
+        .selectExpr("window.start AS window_start", "window.end AS window_end", "count AS event_count")
     )
+    untimely = identified.where(~is_timely).select(*UNTIMELY_EVENTS.columns)
 
-    def process(batch: MicroBatch, table: Table) -> None:
-        insert_missing(table, batch.rows, F.col("window_start"))
+    def process(batch: MicroBatch, minutes: Table, set_aside: Table) -> None:
+        with cached(batch.rows) as rows:
+            strays = set_aside.conform(rows.where("window_start IS NULL")).distinct()
+            insert_missing(set_aside, strays, F.struct(*UNTIMELY_EVENTS.columns))
+            still_open = minutes.read().where("NOT is_closed")
+            counted = rows.where("window_start IS NOT NULL").unionByName(still_open, allowMissingColumns=True)
+            newest = counted.agg(F.max(F.unix_micros("window_start"))).first()[0]
+            latest = counted.groupBy(*_WINDOW_COLUMNS).agg(F.max("event_count").alias("event_count"))
+            judged = latest.withColumn("is_closed", F.unix_micros("window_end") + delay <= F.lit(newest))
+            merge(minutes, judged, F.col("window_start"), scope=near_in_time)
 
-    return StreamJob(warehouse, [CLOSED_MINUTES], counts, process)
+    both = counts.unionByName(untimely, allowMissingColumns=True)
+    return StreamJob(warehouse, [CLOSED_MINUTES, UNTIMELY_EVENTS], both, process, output_mode="update")
 
 
 def velocity_job(warehouse: Warehouse, events: DataFrame, minutes: int = 5, min_events: int = 5) -> StreamJob:
@@ -118,9 +147,10 @@ def velocity_job(warehouse: Warehouse, events: DataFrame, minutes: int = 5, min_
     def process(batch: MicroBatch, table: Table, log: Table) -> None:
         new = first_sightings(log, batch)
         touched = _by_starting_hour(new.rows, minutes).select("account_id", "hour").distinct()
-        logged = _by_starting_hour(log.read(with_neighbours(new.days)), minutes)
+        reach = HOUR + minutes * MINUTE
+        logged = _by_starting_hour(near_in_time(log, new.rows, before=reach, after=reach), minutes)
         busy = _busy_windows(logged.join(touched, ["account_id", "hour"], "semi"), minutes, min_events)
-        upsert(table.stage(busy), F.struct("account_id", "window_start"), key_fixes_time=True)
+        merge(table, busy, F.struct("account_id", "window_start"), replace_if_changed(["event_count"]), near_in_time)
 
     return StreamJob(warehouse, outputs, events.where(F.col("account_id").isNotNull()), process)
 
@@ -139,7 +169,7 @@ def lateness_job(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     )
 
     def process(batch: MicroBatch, table: Table) -> None:
-        upsert(table.stage(batch.rows), F.col("ingest_hour"))
+        merge(table, batch.rows, F.col("ingest_hour"))
 
     return StreamJob(warehouse, [LATENESS], hourly, process, output_mode="update")
 
@@ -153,8 +183,9 @@ def _by_starting_hour(events: DataFrame, minutes: int) -> DataFrame:
 
 def _busy_windows(events: DataFrame, minutes: int, min_events: int) -> DataFrame:
     """Sum up minutes first, and make windows only in the hours that could fill one."""
-    panes = events.groupBy("account_id", "hour", floor_to("event_ts", MINUTE).alias("minute")).agg(
-        F.count("*").alias("count"), F.sum("amount").alias("sum"), F.max("amount").alias("max")
+    singles = events.withColumns({"total_amount": F.col("amount"), "overflowed": F.lit(False)})
+    panes = singles.groupBy("account_id", "hour", floor_to("event_ts", MINUTE).alias("minute")).agg(
+        F.count("*").alias("count"), *guarded_sums("total_amount"), F.max("amount").alias("max")
     )
     return (
         panes.withColumn("in_hour", F.sum("count").over(Window.partitionBy("account_id", "hour")))
@@ -165,7 +196,7 @@ def _busy_windows(events: DataFrame, minutes: int, min_events: int) -> DataFrame
         .groupBy("account_id", "hour", *_WINDOW_COLUMNS)
         .agg(
             F.sum("count").alias("event_count"),
-            F.sum("sum").alias("total_amount"),
+            *guarded_sums("total_amount"),
             F.max("max").alias("max_amount"),
         )
         .where(F.col("event_count") >= min_events)

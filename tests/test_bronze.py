@@ -5,12 +5,16 @@ from datetime import date
 
 import pytest
 
+from tellerlake.plans import bronze
 from tellerlake.plans.audit import LoadError, raise_on_failure
+from tellerlake.plans.batch_run import BatchRun
+from tellerlake.plans.bootstrap import create_missing_tables
 from tellerlake.plans.bronze import BronzeLoader, Load
 from tellerlake.quality.rules import Rule
 from tellerlake.quality.screens import Gate, Quarantine, violations_of
 from tellerlake.schemas import AUDIT_LOG, TRANSACTIONS
 from tellerlake.sources.landing import land, read_landing, read_with_drift
+from tellerlake.sources.table import Table
 from tests.building import assert_rows, at, bag, frame, records
 
 RUN = at("2025-07-01 10:00")
@@ -35,6 +39,7 @@ def test_each_failure_is_audited_and_stops_no_other_load(warehouse):
     faults = {
         "no schema": {"source_table": "loans"},
         "primary key": {"primary_key": ""},
+        "transaction_id,channel": {"primary_key": "transaction_id,channel"},
         "watermark": {"watermark_column": None},
         "no rows": {"source_path": "landing/nothing/"},
         "file format": {"file_format": "xlsx"},
@@ -44,14 +49,14 @@ def test_each_failure_is_audited_and_stops_no_other_load(warehouse):
 
     assert all(text in attempt.error_message for text, attempt in zip(faults, attempts))
     audit = warehouse.read(AUDIT_LOG).where("start_ts <= end_ts")
-    assert_rows(audit, "status records_read records_written", [("SUCCESS", 2, 1), *[("FAILED", 0, 0)] * 5])
+    assert_rows(audit, "status records_read records_written", [("SUCCESS", 2, 1), *[("FAILED", 0, 0)] * 6])
     assert_rows(warehouse.read(TRANSACTIONS.bronze), "amount bronze_load_ts", [("2.00", RUN)])
     with pytest.raises(LoadError, match="no schema"):
         raise_on_failure(attempts)
 
 
 def test_an_incremental_load_takes_each_capture_once(warehouse):
-    loader = BronzeLoader(warehouse, RUN)
+    loader = BronzeLoader(warehouse, RUN, listed_keys=True)
     load = replace(LOAD, load_type="INCREMENTAL", primary_key="transaction_id,channel")
     land_transactions(warehouse, "morning", (1, "1.00", "UPI", RUN), (1, "1.00", "ATM", RUN))
     attempts = loader.load_all([load])
@@ -63,6 +68,52 @@ def test_an_incremental_load_takes_each_capture_once(warehouse):
     assert_rows(warehouse.read(TRANSACTIONS.bronze), "transaction_id", [(1,), (1,), (2,)])
 
 
+def test_only_the_newest_captures_are_named_and_yet_none_is_missed(warehouse, monkeypatch):
+    monkeypatch.setattr(bronze, "_NAMED_CAPTURES", 2)
+    read = []
+    for captures in ("2456", "7", "", "3"):
+        for capture in captures:
+            land_transactions(warehouse, capture, (int(capture), "1.00", "UPI", RUN))
+        read += BronzeLoader(warehouse, RUN).load_all([replace(LOAD, load_type="INCREMENTAL")])
+
+    table = warehouse.table(TRANSACTIONS.bronze)
+    assert [attempt.records_read for attempt in read] == [4, 1, 0, 4]
+    assert table.marks[f"captures of {LOAD.source_path}"]["newest"] == ["6", "7"]
+    assert set(bag(table.read(), "transaction_id")) == set(zip(range(2, 8)))
+
+
+def test_a_resumed_run_tries_a_failed_load_that_shares_its_target(warehouse):
+    land_transactions(warehouse, "a", (1, "1.00", "UPI", RUN))
+    run = BatchRun(warehouse, RUN, loads=[LOAD, replace(LOAD, source_path="branch")])
+    with pytest.raises(LoadError, match="no rows"):
+        run.run(through="bronze")
+    transactions(warehouse.spark, (2, "2.00", "UPI", RUN)).write.parquet(warehouse.resolve("branch"))
+
+    assert run.run(through="bronze") == ["bronze"]
+
+    assert_rows(warehouse.read(TRANSACTIONS.bronze), "transaction_id", [(1,), (2,)])
+
+
+@pytest.mark.parametrize("victim", ["transactions_violations", "bronze_transactions", "ingestion_audit_log"])
+def test_a_crash_at_any_commit_doubles_neither_bronze_nor_violations(warehouse, monkeypatch, victim):
+    def commit(table, *args, real=Table.commit, **options):
+        if table.spec.name == victim:
+            raise OSError("disk full")
+        real(table, *args, **options)
+
+    create_missing_tables(warehouse)
+    land_transactions(warehouse, "a", (1, "5.00", "UPI", RUN), (2, "N/A", "UPI", RUN))
+    run = BatchRun(warehouse, RUN, loads=[LOAD], screen=Quarantine(warehouse, RULES))
+    with monkeypatch.context() as broken, pytest.raises((LoadError, OSError), match="disk full"):
+        broken.setattr(Table, "commit", commit)
+        run.run(through="bronze")
+
+    run.run(through="bronze")
+
+    assert_rows(warehouse.read(TRANSACTIONS.bronze), "transaction_id", [(1,)])
+    assert_rows(warehouse.read(violations_of(TRANSACTIONS)), "transaction_id", [(2,)])
+
+
 def test_resuming_twice_loads_nothing_the_second_time(warehouse):
     BronzeLoader(warehouse, at("2025-06-30")).load_all([LOAD])
     land_transactions(warehouse, "late", (1, "1.00", "UPI", RUN))

@@ -93,12 +93,13 @@ def test_reports_run_on_a_warehouse_as_on_an_extract(spark, warehouse, odd_dir,
         assert bag(spark.read.parquet(str(tmp_path / name))) == bag(QUERIES[name](spark, odd_dir))
 
 
-def test_a_report_takes_its_own_dates_only(spark, odd_dir, capsys):
-    main(["query", odd_dir, "daily_volume_forecast", "--date", "last", "2025-02-01"])
+def test_a_report_needs_its_own_dates_and_takes_no_others(spark, odd_dir, capsys):
+    main(["query", odd_dir, "daily_volume_forecast", "--date", "first", "2025-01-01", "--date", "last", "2025-02-01"])
     assert "|2025-02-" in capsys.readouterr().out
 
-    with pytest.raises(SystemExit, match="report_date"):
-        main(["query", odd_dir, "dormant_accounts", "--date", "last", "2025-02-01"])
+    for dates in ([], ["--date", "last", "2025-02-01"]):
+        with pytest.raises(SystemExit, match="report_date"):
+            main(["query", odd_dir, "dormant_accounts", *dates])
 
 
 def test_configuration_is_replaced_only_by_a_file_that_can_be_read(warehouse, tmp_path):

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tellerlake.operators.merge import upsert
+from tellerlake.operators.merge import merge
 from tellerlake.plans import gold
 from tellerlake.schemas import (
     ACCOUNTS,
@@ -58,10 +58,10 @@ def test_the_summary_follows_a_transaction_that_moves_to_another_day(warehouse):
     fact = warehouse.table(FACT_TRANSACTIONS)
     fact.append(transactions(("1", MAY), ("2", JUNE)))
     gold.publish_summary(warehouse)
-    upsert(fact.stage(transactions(("2", JULY), ("3", JULY))), F.col("transaction_id"))
+    merge(fact, transactions(("2", JULY), ("3", JULY)), F.col("transaction_id"))
 
     gold.publish_summary(warehouse)
 
     summary = warehouse.table(DAILY_TRANSACTION_SUMMARY)
     assert_rows(summary.read(), "transaction_date total_transactions", [(MAY.date(), 1), (JULY.date(), 2)])
-    assert summary.changed_days(since=1) == {JUNE.date(), JULY.date()}
+    assert summary.changed_partitions(since=1) == {JUNE.date(), JULY.date()}

@@ -4,9 +4,15 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from tellerlake import catalog
 from tellerlake.analytics.accounts import running_ledger
+from tellerlake.models import forecast
+from tellerlake.models.queries import daily_volume_forecast
 from tellerlake.operators.latest import latest_rows
+from tellerlake.operators.merge import matching_keys
+from tellerlake.operators.narrowing import maybe_sharing_a_key
 from tellerlake.plans import fact, gold
 from tellerlake.schemas import (
     ACCOUNTS,
@@ -15,6 +21,7 @@ from tellerlake.schemas import (
     DIM_CUSTOMER,
     FACT_TRANSACTIONS,
     MESSAGES,
+    RUN_LOG,
     TRANSACTIONS,
 )
 from tellerlake.sources.extract import Extract
@@ -73,3 +80,30 @@ def test_message_parsing_is_small_enough_for_the_jvm_to_compile(read):
     code = plan_of(parse_messages(read(MESSAGES)), "codegen")
 
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_a_merge_filters_the_stored_ids_before_any_shuffle(read):
+    stored, key = read(FACT_TRANSACTIONS).withColumn("_file", F.lit("one")), F.col("transaction_id")
+    batch = stored.sparkSession.range(9).selectExpr("string(id) AS transaction_id")
+
+    above_scan = plan_of(matching_keys(stored, batch, key)).partition("FileScan")[0]
+
+    assert "BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]
+
+
+def test_the_key_filter_passes_every_wanted_key_and_hardly_any_other(spark):
+    passed = maybe_sharing_a_key(spark.range(500_000), F.col("id"), spark.range(0, 500_000, 10))
+
+    assert passed.where("id % 10 = 0").count() == 50_000 > passed.count() - 100
+
+
+def test_sql_and_the_forecast_prune_the_facts_partitions(warehouse, odd_dir, monkeypatch):
+    warehouse.table(RUN_LOG).create()
+    warehouse.table(FACT_TRANSACTIONS).append(Extract(warehouse.spark, odd_dir).read(FACT_TRANSACTIONS))
+    catalog.create_views(warehouse)
+    monkeypatch.setattr(forecast, "materialize", lambda rows: rows)
+
+    one_day = warehouse.spark.sql("SELECT sum(amount) FROM fact_transactions WHERE transaction_date = '2025-02-03'")
+
+    for rows in (one_day, daily_volume_forecast(warehouse.spark, warehouse.root)):
+        assert re.search(r"PartitionFilters: \[.*transaction_date#\d+ >?= 2025-0", plan_of(rows, "formatted"))

@@ -1,6 +1,7 @@
 """Merging dimensions and the fact, once and run after run."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from tellerlake.functions.clock import END_OF_TIME
 from tellerlake.operators.scd2 import DEFERRED, IMMEDIATE
 from tellerlake.plans.dimensions import merge_dimension
-from tellerlake.plans.fact import input_issues
-from tellerlake.plans.silver import merge_fact_from_bronze
+from tellerlake.plans.fact import input_issues, unified_transactions
+from tellerlake.plans.silver import merge_fact_from_bronze, run_silver
 from tellerlake.schemas import (
     ACCOUNTS,
     BRONZE_EVENTS,
@@ -26,7 +27,7 @@ MONDAY, TUESDAY, WEDNESDAY = at("2025-06-02 10:00"), at("2025-06-03 10:00"), at(
 
 def merge_accounts(warehouse, run_ts, policy, *rows):
     versions = frame(warehouse.spark, ACCOUNTS.columns, "account_id status currency", rows)
-    return merge_dimension(warehouse, DIM_ACCOUNT, versions, run_ts, policy).counts()
+    return merge_dimension(warehouse, DIM_ACCOUNT, versions, run_ts, policy)
 
 
 def append(warehouse, spec, names, *rows):
@@ -81,7 +82,7 @@ def test_the_next_fact_merge_redoes_all_that_changed_and_nothing_else(warehouse)
     corrections = [(11, 1, "1.10", TUESDAY, TUESDAY), (14, 1, "4.00", MONDAY, TUESDAY)]
     append(warehouse, TRANSACTIONS.bronze, booked, *corrections, (15, 1, "0.01", MONDAY, quiet_day))
     append(warehouse, BRONZE_EVENTS, streamed, ("15", 900, five, TUESDAY), (None, 900, five, TUESDAY))
-    assert merge_fact_from_bronze(warehouse, TUESDAY) == (1, 4)
+    assert merge_fact_from_bronze(warehouse, TUESDAY) == (1, 3)
 
     fact = warehouse.table(FACT_TRANSACTIONS)
     expected = {
@@ -90,11 +91,11 @@ def test_the_next_fact_merge_redoes_all_that_changed_and_nothing_else(warehouse)
         "account changed hands": ("12", 201, Decimal("2.00"), TUESDAY),
         "account came late": ("13", 300, Decimal("3.00"), TUESDAY),
         "booked after it was streamed": ("14", 100, Decimal("4.00"), TUESDAY),
-        "neither an older version nor an event wins": ("15", 100, Decimal("6.00"), TUESDAY),
+        "neither an older version nor an event wins": ("15", 100, Decimal("6.00"), MONDAY),
     }
     assert_rows(fact.read(), "transaction_id customer_id amount silver_load_ts", expected.values())
-    assert quiet_day.date() not in fact.changed_days(since=1)
-    issues = [("UNREADABLE_AMOUNT", "11"), ("NO_TRANSACTION_ID", None)]
+    assert quiet_day.date() not in fact.changed_partitions(since=1)
+    issues = [("UNREADABLE_AMOUNT", "11"), ("UNKNOWN_ACCOUNT", "13"), ("NO_TRANSACTION_ID", None)]
     assert set(bag(warehouse.read(FACT_MERGE_ISSUES), "issue transaction_id")) == set(issues)
 
 
@@ -103,7 +104,7 @@ def test_reported_amounts_have_no_exponent_even_with_ansi_mode_off(spark):
     session.conf.set("spark.sql.ansi.enabled", "false")
     events = frame(session, BRONZE_EVENTS.columns, "amount", [(Decimal("1e-9"),)])
 
-    issues = input_issues(frame(session, TRANSACTIONS.columns, "", []), events)
+    issues = input_issues(*(frame(session, source.columns, "", []) for source in (TRANSACTIONS, ACCOUNTS)), events)
 
     assert_rows(issues, "issue amount", [("NO_TRANSACTION_ID", "0.000000001")])
 
@@ -116,8 +117,46 @@ def test_a_full_merge_finds_nothing_that_the_incremental_ones_missed(warehouse,
             arrived = rows.where(F.monotonically_increasing_id() % 2 == half)
             warehouse.table(spec).append(arrived.withColumn("bronze_load_ts", F.lit(run_ts)))
         merge_fact_from_bronze(warehouse, run_ts)
-    incremental = warehouse.read(FACT_TRANSACTIONS).drop("silver_load_ts")
+    incremental = warehouse.read(FACT_TRANSACTIONS)
 
-    merge_fact_from_bronze(warehouse, WEDNESDAY, incremental=False)
+    assert merge_fact_from_bronze(warehouse, WEDNESDAY, incremental=False) == (0, 0)
 
-    assert bag(warehouse.read(FACT_TRANSACTIONS).drop("silver_load_ts")) == bag(incremental)
+    assert bag(warehouse.read(FACT_TRANSACTIONS)) == bag(incremental)
+
+
+def test_issues_judge_the_latest_version_and_list_all_that_the_fact_drops(spark):
+    versions = [(1, 7, "N/A", MONDAY), (1, 7, "1.00", TUESDAY), (2, 7, "2.00", MONDAY), (2, 7, "?", TUESDAY)]
+    versions += [(3, 7, "3.00", MONDAY), (3, 8, "3.00", TUESDAY), (4, None, "?", MONDAY), (5, 7, None, MONDAY)]
+    inputs = [
+        frame(spark, TRANSACTIONS.columns, "transaction_id account_id amount updated_at", versions),
+        frame(spark, ACCOUNTS.columns, "account_id", [(7,)]),
+        frame(spark, BRONZE_EVENTS.columns, "transaction_id", [("txn_a",)]),
+    ]
+
+    issues = [("UNREADABLE_AMOUNT", "2", "?"), ("UNKNOWN_ACCOUNT", "3", "3.00"), ("UNKNOWN_ACCOUNT", "4", "?")]
+    assert_rows(input_issues(*inputs), "issue transaction_id amount", issues)
+    assert_rows(unified_transactions(*inputs), "transaction_id", zip(["1", "2", "5", "txn_a"]))
+
+
+@pytest.mark.parametrize("history", ["known", "ignored", "expired"])
+def test_a_run_that_changes_nothing_rewrites_no_file(warehouse, history):
+    for run_ts in (MONDAY, TUESDAY):
+        before = [warehouse.read(spec).inputFiles() for spec in (DIM_ACCOUNT.table, FACT_TRANSACTIONS)]
+        append(warehouse, ACCOUNTS.bronze, "account_id customer_id updated_at", (1, 100, run_ts))
+        append(warehouse, TRANSACTIONS.bronze, "transaction_id account_id updated_at", (10, 1, run_ts))
+        if history == "expired" and run_ts == TUESDAY:
+            Path(warehouse.table(ACCOUNTS.bronze).expired_paths()[0]).unlink()
+        counts = run_silver(warehouse, run_ts, incremental=history != "ignored")
+
+    assert set(counts.values()) == {(0, 0)}
+    assert [warehouse.read(spec).inputFiles() for spec in (DIM_ACCOUNT.table, FACT_TRANSACTIONS)] == before
+    assert all(before)
+
+
+def test_a_dimension_is_rewritten_only_where_a_version_closes(warehouse):
+    merge_accounts(warehouse, MONDAY, IMMEDIATE, (1, "ACTIVE", "INR"))
+    merge_accounts(warehouse, TUESDAY, IMMEDIATE, (2, "ACTIVE", "INR"))
+
+    merge_accounts(warehouse, WEDNESDAY, IMMEDIATE, (1, "ACTIVE", "INR"), (2, "CLOSED", "INR"))
+
+    assert warehouse.table(DIM_ACCOUNT.table).changed_partitions(since=2) == {TUESDAY.date(), WEDNESDAY.date()}

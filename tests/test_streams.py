@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is ordered, cut and replayed."""
 
 from dataclasses import replace
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -21,7 +22,6 @@ from tellerlake.schemas import (
 from tellerlake.sources.extract import Extract
 from tellerlake.sources.queue import parquet_stream
 from tellerlake.sources.scratch import scratch_folder
-from tellerlake.sources.table import Table
 from tellerlake.streaming import accounts, ingest, settlement, upserts, windows
 from tellerlake.streaming.job import replay_deliveries
 from tests.building import assert_rows, at, frame, payload
@@ -57,7 +57,7 @@ def crashing_after(process, batch, *tables):
 
 @pytest.fixture(scope="module")
 def disturbed_results(request, spark, odd_dir):
-    """Each job's output after two arbitrary halves of its input, the second one processed twice."""
+    """Each job's outputs after two arbitrary halves of its input, the second one processed twice."""
     extract = Extract(spark, odd_dir)
 
     def run(name):
@@ -77,17 +77,29 @@ def disturbed_results(request, spark, odd_dir):
         deliver(1)
         with pytest.raises(StreamingQueryException, match="crashed before"):
             replace(job, process=partial(crashing_after, job.process)).drain()
-        return job.drain().read().toArrow()
+        job.drain()
+        return [warehouse.read(spec).toArrow() for spec in job.outputs]
 
     yield from side_by_side(request, run)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_order_cuts_and_replays_change_nothing(name, disturbed_results, odd_dir):
+def assert_as_stated(stored, name, odd_dir):
     with connect(odd_dir) as connection:
         stated_columns = connection.sql(STATEMENTS[name]).columns
+    assert_matches_sql(stored.select(stated_columns), STATEMENTS[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_order_cuts_and_replays_change_nothing(name, disturbed_results, odd_dir):
+    assert_as_stated(disturbed_results[name].result()[0], name, odd_dir)
 
-    assert_matches_sql(disturbed_results[name].result().select(stated_columns), STATEMENTS[name], odd_dir)
+
+@pytest.mark.parametrize("name", ["stream_ingest_transactions"])
+def test_replays_double_neither_late_events_nor_dead_letters(name, disturbed_results, odd_dir):
+    _, late, dead = disturbed_results[name].result()
+
+    assert_as_stated(late, "stream_late_events", odd_dir)
+    assert_as_stated(dead, "stream_dead_letters", odd_dir)
 
 
 def test_a_crash_between_logging_events_and_counting_them_loses_none(warehouse, tmp_path, monkeypatch):
@@ -95,25 +107,63 @@ def test_a_crash_between_logging_events_and_counting_them_loses_none(warehouse,
     frame(spark, BRONZE_EVENTS.columns, "account_id event_ts", [(1, at("2025-07-01"))]).write.parquet(inbox)
     job = accounts.account_state_job(warehouse, parquet_stream(spark, inbox, BRONZE_EVENTS))
 
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="replace_all"):
-        broken.delattr(Table, "replace_all")
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="merge"):
+        broken.delattr(accounts, "merge")
         job.drain()
 
     assert_rows(job.drain().read(), "account_id event_count", [(1, 1)])
 
 
-def test_the_watermark_drops_only_what_comes_after_its_minute_closed(warehouse):
+def test_untimely_events_are_set_aside_and_cost_no_other_its_count(warehouse):
     def events(*rows):
-        timed = [(event_id, at(f"2025-07-01 {time}")) for event_id, time in rows]
-        return frame(warehouse.spark, BRONZE_EVENTS.columns, "event_id event_ts", timed)
+        timed = [(event_id, at(f"2025-07-01 {sent}"), at(f"2025-07-01 {came}")) for event_id, sent, came in rows]
+        return frame(warehouse.spark, BRONZE_EVENTS.columns, "event_id event_ts ingest_ts", timed)
+
+    repeats = [("a", sent, "10:01") for sent in ("10:00:10", "10:00:20", "10:01:05")]
+    batches = [
+        events(*repeats, ("ahead", "23:00", "10:01")),
+        events(("b", "10:07:30", "10:06:30")),
+        events(("too late", "10:00:30", "10:06:40"), ("late", "10:01:30", "10:06:59"), ("a", "10:01:06", "10:06:59")),
+    ]
+
+    counts = replay_deliveries(batches, BRONZE_EVENTS, partial(windows.closed_minutes_job, warehouse))
+
+    minutes = [("10:00", 1, True), ("10:01", 2, False), ("10:07", 1, False)]
+    assert_rows(counts, "window_start event_count is_closed", [(at(f"2025-07-01 {t}"), *rest) for t, *rest in minutes])
+    assert_rows(warehouse.read(windows.UNTIMELY_EVENTS), "event_id", [("ahead",), ("too late",)])
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        windows.minute_totals_job,
+        partial(windows.velocity_job, minutes=1, min_events=1),
+        accounts.sessions_job,
+        accounts.account_state_job,
+    ],
+)
+def test_a_sum_that_overflows_is_flagged_and_stops_no_stream(warehouse, make_job):
+    noon, names = at("2025-07-01 12:00"), "event_id amount account_id transaction_type event_ts ingest_ts"
+    rows = [(name, Decimal(amount), 1, "DEBIT", noon, noon) for name, amount in zip("abc", ("9e28", "9e28", "1"))]
+    batches = [frame(warehouse.spark, BRONZE_EVENTS.columns, names, part) for part in (rows[:2], rows[2:])]
+
+    stored = replay_deliveries(batches, BRONZE_EVENTS, partial(make_job, warehouse))
 
-    first = events(("a", "10:00:10"), ("a", "10:00:20"), ("a", "10:01:05"), ("b", "10:06:30"))
-    second = events(("too late", "10:00:30"), ("late", "10:01:30"), ("a", "10:01:06"), ("c", "10:08"))
+    totals = stored.withColumnRenamed("debits", "total_amount")
+    assert_rows(totals, "event_count total_amount overflowed", [(3, None, True)])
+
+
+def test_ingestion_takes_valid_messages_beyond_the_parsers_limits(warehouse):
+    deep = "[" * 1100 + "]" * 1100
+    payloads = [payload(event_id='"plain"'), payload(event_id='"deep"', extra=deep), payload(extra=deep[:-1])]
+    sent = [(number, at("2025-07-01 10:00"), content) for number, content in enumerate(payloads)]
+    messages = frame(warehouse.spark, MESSAGES.columns, "message_id publish_ts payload", sent * 2)
+    warehouse.table(BRONZE_EVENTS).create()
 
-    counts = replay_deliveries([first, second], BRONZE_EVENTS, partial(windows.closed_minutes_job, warehouse))
+    kept = replay_deliveries([messages], MESSAGES, partial(ingest.ingest_job, warehouse))
 
-    closed = [(at("2025-07-01 10:00"), 1), (at("2025-07-01 10:01"), 2)]
-    assert_rows(counts, "window_start event_count", closed)
+    assert_rows(kept, "event_id", [("plain",), ("deep",)])
+    assert_rows(warehouse.read(DEAD_LETTERS), "payload reason", [(payloads[2], "BAD_JSON")])
 
 
 def test_events_at_both_ends_of_the_calendar_stop_no_stream(warehouse):

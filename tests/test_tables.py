@@ -1,15 +1,16 @@
-"""Stored tables: layout, commits that are whole or absent, and merges that touch few days."""
+"""Stored tables: layout, commits that are whole or absent, and merges that touch few files."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tellerlake.operators.merge import insert_missing, upsert
-from tellerlake.schemas import TableSpec
-from tellerlake.sources.scratch import materialize
+from tellerlake.operators.merge import RepeatedKeyError, insert_missing, merge, same_partitions
+from tellerlake.operators.narrowing import near_in_time
+from tellerlake.schemas import TableSpec, bucketed
+from tellerlake.sources.scratch import materialize, scratch_scope, temporary_folder
 from tests.building import assert_rows, at, frame
 
 SPEC = TableSpec(
@@ -26,7 +27,7 @@ def things(spark):
 def test_files_are_cut_by_utc_day_and_sorted(warehouse, things):
     written = warehouse.table(SPEC).append(things((3, FIRST), (1, FIRST), (2, FIRST), (4, SECOND), (5, None)))
 
-    assert written.days == {date(2025, 1, 1), date(2025, 1, 2), None}
+    assert written.partitions == {date(2025, 1, 1), date(2025, 1, 2), None}
     assert Path(written.paths[0]).name == "day=2025-01-01"
     assert pq.read_table(written.paths[0])["id"].to_pylist() == [1, 2, 3]
 
@@ -36,13 +37,15 @@ def test_replacing_days_keeps_the_others_and_drops_emptied_ones(warehouse, thing
     table.append(things((1, FIRST), (2, SECOND), (3, None)))
     before = table.read()
 
-    table.replace_days(things((4, SECOND)), {SECOND.date(), None})
+    table.replace_partitions(things((4, SECOND)), {SECOND.date(), None})
 
     assert_rows(warehouse.read(SPEC), "id", [(1,), (4,)])
     assert_rows(before, "id", [(1,), (2,), (3,)])
-    assert table.changed_days(since=1) == {SECOND.date(), None}
-    assert len(table.retired_folders()) == 2
-    assert all(Path(folder).exists() for folder in table.retired_folders())
+    assert table.changed_partitions(since=1) == {SECOND.date(), None}
+    expired = [Path(path) for path in table.expired_paths()]
+    assert [path.name for path in expired] == ["day=2025-01-02", "day=__HIVE_DEFAULT_PARTITION__", "0000000001.json"]
+    assert all(path.exists() for path in expired)
+    assert table.expired_paths(keep_versions=2) == []
 
 
 def test_a_write_that_fails_leaves_no_trace(warehouse, things):
@@ -74,10 +77,10 @@ def test_adopted_files_are_never_touched(warehouse, things, tmp_path):
     table = warehouse.table(SPEC)
     table.create(adopt=str(original))
 
-    upsert(table.stage(things((2, THIRD))), F.col("id"))
+    merge(table, things((2, THIRD)), F.col("id"))
 
     assert_rows(table.read(), "id ts", [(1, FIRST), (2, THIRD)])
-    assert SECOND.date() in table.changed_days(since=1)
+    assert SECOND.date() in table.changed_partitions(since=1)
     assert {path: path.read_bytes() for path in original.iterdir()} == files
 
 
@@ -85,20 +88,65 @@ def test_an_upsert_rewrites_only_the_days_that_lose_a_row(warehouse, things):
     table = warehouse.table(SPEC)
     table.append(things((1, FIRST), (2, SECOND), (3, SECOND), (4, None)))
 
-    replaced = upsert(table.stage(things((2, THIRD), (4, THIRD), (5, THIRD))), F.col("id"))
+    counts = merge(table, things((2, THIRD), (4, THIRD), (5, THIRD)), F.col("id"))
 
-    assert replaced == 2
+    assert counts == (1, 2)
     assert_rows(table.read(), "id ts", [(1, FIRST), (2, THIRD), (3, SECOND), (4, THIRD), (5, THIRD)])
-    assert FIRST.date() not in table.changed_days(since=1)
+    assert FIRST.date() not in table.changed_partitions(since=1)
     assert table.version == 2
 
 
+def test_a_merge_rewrites_only_the_files_that_lose_a_row_and_outlives_their_expiry(warehouse, things):
+    spec = TableSpec("silver", "flat", SPEC.columns)
+    table = warehouse.table(spec)
+    table.append(things(*((number, FIRST) for number in range(30))).repartitionByRange(3, "id"))
+    before = set(table.read().inputFiles())
+
+    merge(table, things((0, SECOND)), F.col("id"))
+
+    assert len(before - set(table.read().inputFiles())) == 1
+    for path in table.expired_paths():
+        Path(path).unlink()
+    assert not warehouse.table(spec).remembers(1)
+    assert_rows(warehouse.read(spec), "id ts", [(0, SECOND), *((number, FIRST) for number in range(1, 30))])
+
+
+@pytest.mark.parametrize("stored", [[], [(1, FIRST)]])
+def test_a_merge_refuses_repeated_keys_and_stores_nothing(warehouse, things, stored):
+    table = warehouse.table(SPEC)
+    table.append(things(*stored))
+    before = set(Path(table.path).rglob("*"))
+
+    with pytest.raises(RepeatedKeyError, match="repeat 2 keys"):
+        merge(table, things((1, FIRST), (1, FIRST), (2, FIRST), (2, THIRD), (3, THIRD)), F.col("id"))
+
+    assert set(Path(table.path).rglob("*")) == before
+
+
+def test_a_bucketed_table_is_merged_in_the_buckets_of_the_batch(warehouse, things):
+    table = warehouse.table(bucketed("silver", "keyed", SPEC.columns, "id", buckets=8))
+    table.append(things(*((number, FIRST) for number in range(100))))
+
+    merge(table, things((7, SECOND)).withColumn("id", F.col("id").cast("int")), F.col("id"), scope=same_partitions)
+
+    assert (table.partitions(), len(table.changed_partitions(since=1))) == (set(range(8)), 1)
+    assert_rows(table.read().where("id = 7"), "ts", [(SECOND,)])
+
+
+def test_scattered_times_are_all_found(warehouse, things):
+    table, times = warehouse.table(SPEC), [FIRST + timedelta(minutes=7 * number**2) for number in range(40)]
+    table.append(things(*enumerate([*times, None])))
+
+    assert near_in_time(table, table.read()).count() == 41
+    assert_rows(near_in_time(table, things((0, times[2])), before=21 * 60 * 10**6), "id", [(1,), (2,)])
+
+
 def test_missing_rows_are_looked_for_only_near_their_own_time(warehouse, things):
     table, noon = warehouse.table(SPEC), at("2025-01-02 12:00:59")
     table.append(things((1, SECOND), (2, noon), (3, THIRD)))
     batch = things((2, noon), (4, at("2025-01-02 12:00:01")))
 
-    assert_rows(table.read_near(batch), "id", [(2,)])
+    assert_rows(near_in_time(table, batch), "id", [(2,)])
     insert_missing(table, batch, F.col("id"))
     assert_rows(table.read(), "id", [(1,), (2,), (3,), (4,)])
 
@@ -111,7 +159,7 @@ def test_compaction_rewrites_a_row_once(warehouse, things):
 
     assert_rows(table.read(), "id", [(0,), (1,), (2,), (3,)])
     assert_rows(table.written_since(table.version - 1).rows, "id", [(2,), (3,)])
-    assert len(table.written_since(0).folders) == 2
+    assert len(table.written_since(0).names) == 2
 
 
 def test_a_configured_name_cannot_lead_out_of_the_warehouse(warehouse):
@@ -129,3 +177,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
 
     assert_rows(stored, "id", [(0,), (1,), (2,)])
     assert all(str(tmp_path) in file for file in stored.inputFiles())
+
+
+def test_a_scope_frees_its_own_scratch_and_no_other(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope():
+        paths = [Path(file.removeprefix("file:")) for file in materialize(spark.range(1)).inputFiles()]
+        assert all(path.exists() for path in paths)
+
+    assert not any(path.exists() for path in paths)
+    assert outer.count() == 1
+
+
+def test_a_temporary_folder_removes_nothing_outside_itself(spark, tmp_path):
+    folder = temporary_folder(spark)
+    for path in (str(tmp_path), f"{folder.path}/../other", f"{folder.path}-other/file"):
+        with pytest.raises(ValueError, match="is not inside"):
+            folder.remove_inside([path])
