@@ -26,6 +26,11 @@ class SparseRows:
     def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
+    def emptying(self, marked: np.ndarray) -> "SparseRows":
+        """The matrix with zeros in the marked columns."""
+        kept = ~marked[self.columns]
+        return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
+
     def with_column(self, values: np.ndarray) -> "SparseRows":
         """The matrix with one more column."""
         height, width = self.shape

@@ -38,6 +38,9 @@ _SEPARATE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in
 
 _PENALTY, _INTERCEPT_PENALTY = 0.1, 0.001
 
+# Terms with less weight are chance, of which a very long text would gather enough to seem toxic.
+_WEAK = 0.5
+
 
 @dataclass(frozen=True)
 class ToxicityChain:
@@ -112,16 +115,27 @@ def train_chain(
     release(examples)
 
     features, fold = _features(sample["terms"].combine_chunks(), len(terms)), sample["fold"].to_numpy()
-    penalty, coefficients = np.append(np.full(len(terms), _PENALTY), _INTERCEPT_PENALTY), {}
+    coefficients = {}
     for category, labels in zip(categories, _matrix(sample["labels"].combine_chunks(), len(categories)).T):
-        fit = partial(fit_logistic, features, labels == 1, penalty)
+        fit = partial(_fit_pruned, features, len(terms), labels == 1)
         coefficients[category], out_of_fold = fit(labels >= 0), np.zeros(len(fold))
         for left_out in (fold == number for number in range(folds)):
             out_of_fold[left_out] = sigmoid(features @ fit((labels >= 0) & ~left_out))[left_out]
-        features, penalty = features.with_column(out_of_fold), np.append(penalty, _PENALTY)
+        features = features.with_column(out_of_fold)
     return ToxicityChain(terms, coefficients)
 
 
+def _fit_pruned(features: SparseRows, terms: int, labels: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Fit the counted examples, again and again without the terms that come out weak."""
+    column = np.arange(features.shape[1])
+    while True:
+        coefficients = fit_logistic(features, labels, np.where(column == terms, _INTERCEPT_PENALTY, _PENALTY), counted)
+        weak = (column < terms) & (coefficients != 0) & (np.abs(coefficients) < _WEAK)
+        if not weak.any():
+            return coefficients
+        features = features.emptying(weak)
+
+
 def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list[str]:
     """The terms with the highest G statistic for a category, if that passes the Bayesian information criterion."""
     positives = [F.count_if(F.col("labels")[i] == 1) for i in range(categories)]
