@@ -6,17 +6,19 @@ Distances are chords between unit vectors, so ``cosine >= c`` means ``distance <
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
+from math import isqrt
 
 import numpy as np
 
 from tellerlake.llm.arrays import equal_runs, ranges
 from tellerlake.llm.vectors import ArrayRecord
 
-# A node with at most this many points has them as its children.
+# So few points get no node of their own, which would cost more to visit than it could prune.
 _FEW_POINTS = 32
 
 # Cosines computed at once.
-_TILE = 1 << 19
+_TILE = 1 << 20
 
 # Bounds are widened by more than a chord's rounding error, so that only points decide close cases.
 _ROUNDING = 1e-6
@@ -28,7 +30,7 @@ class CoverTree(ArrayRecord):
 
     Its children are ``children[n]`` nodes from ``first_child[n]`` on; a single point is its own child.
     Levels are nested, as the first child keeps its parent's centre. At each level the covering
-    distance halves, and siblings' centres lie further apart than that. Node 0 is the root.
+    distance halves, and the centres of inner siblings lie further apart than that. Node 0 is the root.
     """
 
     ids: np.ndarray
@@ -56,7 +58,8 @@ class CoverTree(ArrayRecord):
             else:
                 centre = greedy_cover(points[members], 2.0 ** (np.ceil(np.log2(0.99 * radius)) - 1))
                 members[:] = members[np.argsort(centre, kind="stable")]
-                offsets = equal_runs(np.sort(centre))
+                centre = np.sort(centre)
+                offsets = equal_runs(centre, np.where(np.bincount(centre)[centre] > _FEW_POINTS, 0, np.arange(size)))
             nodes.append((start, size, radius, len(spans), len(offsets) - 1))
             spans.extend(zip((start + offsets[:-1]).tolist(), np.diff(offsets).tolist()))
         return cls(ids[order], weights[order], vectors[order], *map(np.array, zip(*nodes)))
@@ -108,8 +111,8 @@ def close_nodes(left: CoverTree, right: CoverTree, cosine: float) -> Iterator[tu
     pending = [(root, root)]
     while pending:
         rows, columns = pending.pop()
-        if len(rows) > 1 and len(rows) * len(columns) > _TILE:
-            pending += [(half, columns) for half in np.array_split(rows, 2)]
+        if len(rows) * len(columns) > _TILE:
+            pending += product(*(np.array_split(side, 1 + len(side) // isqrt(_TILE)) for side in (rows, columns)))
             continue
         a, b, between = _within_reach(left, right, rows, columns, reach)
         single = (left.size[a] == 1) & (right.size[b] == 1)
@@ -128,12 +131,17 @@ def _within_reach(
     left: CoverTree, right: CoverTree, rows: np.ndarray, columns: np.ndarray, reach: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs that the covering radii cannot rule out, and the cosines of their centres."""
-    between = left.points[left.start[rows]] @ right.points[right.start[columns]].T
-    own, other = left.radius[rows] + reach + _ROUNDING, right.radius[columns]
-    # 1 - (own + other)**2 / 2 for all pairs, as one more matrix product.
-    least = np.array([1 - own**2 / 2, -own, np.ones(len(own))]).T @ [np.ones(len(other)), other, -(other**2) / 2]
-    kept = np.flatnonzero(between >= least)
-    return rows[kept // len(columns)], columns[kept % len(columns)], between.ravel()[kept]
+    ours, theirs = left.points[left.start[rows]], right.points[right.start[columns]]
+    own, other = left.radius[rows] + reach, right.radius[columns]
+    # Three more coordinates make one product give ``cosine - (1 - (own + other)**2 / 2)``. It is only a
+    # bound, so single precision will do, with a margin above its worst rounding error.
+    widened = np.column_stack([ours, own**2 / 2 - 1, own, np.ones(len(own))]).astype(np.float32)
+    slack = widened @ np.column_stack([theirs, np.ones(len(other)), other, other**2 / 2]).astype(np.float32).T
+    near = slack >= -16 * widened.shape[1] * np.finfo(np.float32).eps
+    some_rows, some_columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    row, column = np.nonzero(near[some_rows][:, some_columns])
+    between = ours[some_rows] @ theirs[some_columns].T
+    return rows[some_rows[row]], columns[some_columns[column]], between[row, column]
 
 
 def _partners(nodes: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
