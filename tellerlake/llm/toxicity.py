@@ -36,6 +36,10 @@ _STEM_LENGTHS = (3, 5, 7)
 # Turns the ASCII characters that are no letter or digit into spaces.
 _SEPARATE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
+# A term must be this many times likelier in a category's texts than in the others. Everyday words are
+# significant too if a category leans towards one language, and would fill the model.
+_LIKELIHOOD_RATIO = 5
+
 _PENALTY, _INTERCEPT_PENALTY = 0.1, 0.001
 
 # Terms with less weight are chance, of which a very long text would gather enough to seem toxic.
@@ -118,10 +122,10 @@ def train_chain(
     coefficients = {}
     for category, labels in zip(categories, _matrix(sample["labels"].combine_chunks(), len(categories)).T):
         fit = partial(_fit_pruned, features, len(terms), labels == 1)
-        coefficients[category], out_of_fold = fit(labels >= 0), np.zeros(len(fold))
-        for left_out in (fold == number for number in range(folds)):
-            out_of_fold[left_out] = sigmoid(features @ fit((labels >= 0) & ~left_out))[left_out]
-        features = features.with_column(out_of_fold)
+        coefficients[category] = fit(labels >= 0)
+        if len(coefficients) < len(categories):
+            without_fold = [sigmoid(features @ fit((labels >= 0) & (fold != number))) for number in range(folds)]
+            features = features.with_column(np.array(without_fold)[fold, np.arange(len(fold))])
     return ToxicityChain(terms, coefficients)
 
 
@@ -160,7 +164,7 @@ def _g_statistic(both: Column, with_term: Column, positive: int, total: int) ->
         + part(positive - both, without, positive)
         + part(negative - with_term + both, without, negative)
     )
-    return F.when(both * total > with_term * positive, statistic)
+    return F.when(both * negative > _LIKELIHOOD_RATIO * (with_term - both) * positive, statistic)
 
 
 def _count_terms(names: list[str], batches: Batches) -> Batches:
