@@ -1,22 +1,24 @@
 """Language identification by unigram models that sum over all segmentations of a text.
 
 Each language has a probability for every piece of one fixed public vocabulary. No piece spans two
-words, so a text's likelihood is the product of its words', and a batch scores each word once.
+words, so a text's likelihood is the product of its words', and a batch scores each word once. A
+word of over a thousand bytes is scored as the product of stretches that long.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.arrays import reduce_runs
+from tellerlake.llm.arrays import equal_runs, offsets_of, owners, ranges, reduce_runs
 from tellerlake.llm.columns import with_fields
 from tellerlake.llm.lattice import Lattice, PieceTrie
-from tellerlake.llm.texts import Words, byte_batches, per_text, readable_text
+from tellerlake.llm.texts import BATCH_BYTES, Words, byte_batches, cut_texts, per_text, raw_bytes, readable_text
 from tellerlake.llm.tokenizer import PieceTokenizer, vocabulary_file
 from tellerlake.llm.workers import Batches, map_batches, share
 from tellerlake.sources.literals import literal_rows
@@ -24,14 +26,15 @@ from tellerlake.sources.scratch import cached
 
 UNDETERMINED = "und"
 
-_VERDICT = "lang_pred string, score double"
-
 # A model has a column per language. More than this is an error, not a cut.
 MAX_LANGUAGES = 500
 
 # Bytes of words times languages in one lattice, which then stays in the processor's cache.
 _LATTICE_CELLS = 1 << 18
 
+# A lattice takes one step per byte of its longest word.
+_STRETCH_BYTES = 1000
+
 # Added to every piece's expected count.
 _SMOOTHING = 0.01
 
@@ -55,25 +58,37 @@ class LanguageModel:
         no language was learned. Every row gives one row, whether it is repeated or has null in other
         columns, and no rows give none. Other columns are kept, unless they are named like a result.
         """
-        return with_fields(docs, per_text(docs, self._identify, _VERDICT))
+        return with_fields(docs, self._verdicts(docs))
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows, unchanged, whose language ``identify`` determines with at least that score."""
-        verdict = per_text(docs, self._identify, _VERDICT)
+        verdict = self._verdicts(docs)
         return docs.where((verdict.lang_pred != UNDETERMINED) & (verdict.score >= min_score))
 
     @cached_property
     def _trie(self) -> PieceTrie:
         return PieceTrie(self.vocabulary)
 
-    def _lattices(self, words: pa.Array) -> list[pa.Array]:
-        marked = pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " ")
-        return list(byte_batches(marked, _LATTICE_CELLS // len(self.languages)))
+    def _verdicts(self, docs: DataFrame) -> Column:
+        # A batch holds a number for each of its distinct words in each language.
+        batch_bytes = min(BATCH_BYTES, 8 * BATCH_BYTES // len(self.languages))
+        return per_text(docs, self._identify, "lang_pred string, score double", batch_bytes)
+
+    def _lattices(self, words: pa.Array) -> Iterator[tuple[Lattice, np.ndarray]]:
+        """Lattices over the words in lower case, each with the word that its every stretch belongs to."""
+        data, offsets = raw_bytes(pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " "))
+        counts = -(-np.diff(offsets) // _STRETCH_BYTES)
+        word, done = owners(offsets_of(counts)), 0
+        starts = offsets[word] + _STRETCH_BYTES * ranges(np.zeros_like(counts), counts)
+        for part in byte_batches(cut_texts(data, np.append(starts, len(data))), _LATTICE_CELLS // len(self.languages)):
+            yield Lattice(self._trie, part), word[done : done + len(part)]
+            done += len(part)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        lattices = (Lattice(self._trie, part) for part in self._lattices(words.distinct))
-        shares = _posterior(np.concatenate([lattice.log_likelihoods(self.log_probs) for lattice in lattices]))
+        parts = [(lattice.log_likelihoods(self.log_probs), word) for lattice, word in self._lattices(words.distinct)]
+        stretches, word = map(np.concatenate, zip(*parts))
+        shares = _posterior(reduce_runs(np.add, stretches, equal_runs(word)))
         evidence = np.log((1 - _BORROWED) * shares + _BORROWED / len(self.languages))
         totals = [reduce_runs(np.add, column[words.codes], words.offsets) for column in evidence.T.copy()]
         posterior = _posterior(np.column_stack(totals))
@@ -86,12 +101,11 @@ class LanguageModel:
         """One task's part of an EM step: the pieces expected in rows of ``word``, ``language``, ``count``."""
         expected = np.zeros_like(self.log_probs)
         for batch in batches:
-            done = 0
-            for part in self._lattices(batch["word"]):
-                rows, done = batch.slice(done, len(part)), done + len(part)
-                counts = np.zeros((len(part), len(self.languages)))
-                counts[np.arange(len(part)), rows["language"].to_numpy()] = rows["count"].to_numpy()
-                expected += Lattice(self._trie, part).expected_counts(self.log_probs, counts)
+            language, count = batch["language"].to_numpy(), batch["count"].to_numpy()
+            for lattice, word in self._lattices(batch["word"]):
+                counts = np.zeros((len(word), len(self.languages)))
+                counts[np.arange(len(word)), language[word]] = count[word]
+                expected += lattice.expected_counts(self.log_probs, counts)
         cells = np.flatnonzero(expected)
         yield pa.record_batch({"cell": cells, "count": expected.ravel()[cells]})
 

@@ -37,6 +37,9 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A space and then Latin, Greek or Cyrillic text, whose classes are the same in all regex engines.
 _PLAIN_SEGMENT = r"^ [\n!-~\x{A1}-\x{52F}]*[!-~\x{A1}-\x{52F}]$"
 
+# tiktoken takes quadratic time for a long word, so those are left to the library too.
+_PLAIN_BYTES = 200
+
 
 def vocabulary_file(name: str) -> Path:
     """The file itself for an absolute path, or else the one of that name in ``TOKENIZER_DIR``."""
@@ -150,7 +153,8 @@ class JsonTokenizer(Tokenizer):
     def _encode(self, segments: pa.Array) -> Encoded:
         if not self._ranks:
             return self._encode_any(segments)
-        plain = pc.match_substring_regex(segments, _PLAIN_SEGMENT)
+        is_short = pc.less(pc.binary_length(segments), _PLAIN_BYTES)
+        plain = pc.and_(is_short, pc.match_substring_regex(segments, _PLAIN_SEGMENT))
         for token in self._added_tokens:
             plain = pc.and_not(plain, pc.match_substring(segments, token.content))
         other = pc.invert(plain)

@@ -34,7 +34,7 @@ def odd_documents() -> list[tuple]:
         (3, " \t\n", None, None),
         (4, "12 345 !?", "ka", ""),
         (5, prose(5, 30_000), "ka", "books"),
-        (6, "x" * 5_000, "ka", "web"),
+        (6, "x" * 200_000, "ka", "web"),
         (7, "日本語　の テキスト 😀 <|endoftext|> <s> a▁ b  c  d \n e ", None, "web"),
         (8, prose(8, 40, "sh"), "sh", "web"),
         (8, prose(8, 40, "sh"), "sh", "web"),
