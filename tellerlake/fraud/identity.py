@@ -58,7 +58,7 @@ def shared_contacts(customers: DataFrame) -> DataFrame:
     )
     holders = held.groupBy("group").count()
     linking = materialize(holders.where(F.col("count").between(2, PLACEHOLDER_HOLDERS)).select("group"))
-    return materialize(held.join(linking, "group", "semi"))
+    return held.join(linking, "group", "semi")
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Finding the days on which a table holds some ids, without reading the ids of every day.
 
-A narrow table lists each id with its day, in buckets by the id. It only grows: an entry whose row has
-since moved merely costs the search of one day too many.
+A narrow table lists each id with its day, in buckets by the id. Entries are never removed: one whose
+row has since moved merely costs the search of one day too many.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.merge import Scope
-from tellerlake.operators.narrowing import sharing_a_key
+from tellerlake.operators.narrowing import maybe_sharing_a_key, sharing_a_key
 from tellerlake.schemas import TableSpec, bucketed
 from tellerlake.sources.table import Table
 
@@ -32,7 +32,8 @@ def indexed_by(index: Table) -> Scope:
         recent = table.written_since(covered if table.remembers(covered) else 0)
         entries = recent.rows.select(key, table.partition().alias("day"))
         if len(recent.names) > _UNINDEXED_FOLDERS:
-            index.append(entries, {"covered_version": table.version})
+            listed = maybe_sharing_a_key(index.read(), F.col(key), entries.select(key))
+            index.append(entries.subtract(listed), {"covered_version": table.version})
             entries = entries.limit(0)
         entries = index.read(index.partitions_of(rows)).union(entries)
         days = sharing_a_key(entries, F.col(key), rows.select(key)).select("day").distinct()

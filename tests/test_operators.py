@@ -191,14 +191,14 @@ def test_near_matches_miss_no_pair(spark):
 
 def test_a_crowd_with_a_long_common_start_is_not_compared_pair_by_pair(spark):
     draw = random.Random(5)
-    endings = sorted({"".join(draw.choices("abcdef", k=draw.randint(7, 8))) for _ in range(500)})
-    rows = frame(spark, {"block": "bigint", "text": "string"}, "block text", [(1, "x" * 30 + end) for end in endings])
+    names = {"x" * 30 + "".join(draw.choices("abcdef", k=draw.randint(7, 8))) for _ in range(2000)}
+    rows = frame(spark, {"block": "bigint", "text": "string"}, "block text", [(1, name) for name in names])
 
-    matches = bag(near_matches(rows, "block", "text"), "text other")
-    found = {tuple(sorted(text[30:] for text in pair)) for pair in matches}
+    found = near_matches(rows, "block", "text").selectExpr("least(text, other)", "greatest(text, other)")
 
-    assert found == {pair for pair in combinations(endings, 2) if _edit_distance(*pair) <= 2}
-    assert candidate_pairs(rows, "block", "text").distinct().count() < len(endings) ** 2 / 20
+    all_pairs = rows.select("text").join(rows.selectExpr("text AS other"), F.expr("text < other"))
+    assert bag(found) == bag(all_pairs.where("levenshtein(substr(text, 31), substr(other, 31)) <= 2"))
+    assert candidate_pairs(rows, "block", "text").distinct().count() < len(names) ** 2 / 20
 
 
 def test_the_pairs_of_one_common_name_come_once_and_from_many_tasks(spark):
