@@ -18,13 +18,21 @@ from tellerlake.sources.scratch import scratch_folder
 T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default of 64 MB is held several times over in the JVM and in each worker.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in tasks. If it runs from an archive, Spark ships that itself."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session says otherwise, and make the library importable in tasks.
+
+    If the library runs from an archive, Spark ships that itself.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     context = spark.sparkContext
     with _supplying:
         if context in _supplied or not _PACKAGE.is_dir():
@@ -42,13 +50,13 @@ def ship_library(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast a value of bounded size. A worker keeps it, with its cached properties, between tasks."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(value)
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(step, schema)
 
 
@@ -56,7 +64,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], step: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """``applyInArrow`` with a function of this library. The caller bounds the size of a group."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
         return step(group)
