@@ -15,6 +15,7 @@ from tellerlake.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
     FACT_TRANSACTIONS,
+    FRAUD_INDICATORS,
     MESSAGES,
     TRANSACTIONS,
 )
@@ -82,6 +83,23 @@ def test_messages_reach_bronze_and_a_live_view_where_sql_finds_them(spark, wareh
     assert_rows(spark.read.parquet(output), "*", [(1, Decimal("12.5"), "BAD_ENCODING")])
 
 
+def test_a_queue_is_published_and_the_warehouse_is_looked_after(spark, warehouse, tmp_path, capsys):
+    # The payload and the customer are made up for the test.
+    inbox, sent = str(tmp_path / "inbox"), [(1, payload(amount="100001"), at("2025-07-01 10:00:01"))]
+    frame(spark, MESSAGES.columns, "message_id payload publish_ts", sent).write.parquet(inbox)
+    for source, names, row in ((CUSTOMERS, "last_name", "Gone"), (ACCOUNTS, "status", "CLOSED")):
+        rows = frame(spark, source.columns, f"customer_id {names}", [(1, row)])
+        land(rows, warehouse.landing_path(source.name), FIRST, "only")
+
+    for job in (["init"], ["register"], ["publish", "--inbox", inbox], ["erase"], ["compact", "--keep-versions", "1"]):
+        main([job[0], warehouse.root, *job[1:]])
+
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("KNOWN", "customers/.superseded-", "fact_transactions/manifests"))
+    assert_rows(warehouse.read(FRAUD_INDICATORS), "account_id suspicious_amount", [(10, 100001)])
+    assert_rows(warehouse.read(CUSTOMERS.landing), "customer_id last_name", [(1, None)])
+
+
 def test_reports_run_on_a_warehouse_as_on_an_extract(spark, warehouse, odd_dir, tmp_path):
     land_history(Extract(spark, odd_dir).read(CUSTOMERS.landing), warehouse.landing_path("customers"), "all")
     main(["adopt", warehouse.root, "fact_transactions", f"{odd_dir}/fact_transactions.parquet"])
