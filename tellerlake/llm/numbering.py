@@ -2,9 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.llm.arrays import offsets_of
 from tellerlake.llm.columns import constants, free_names
 from tellerlake.operators.skew import shuffle_tasks
 
@@ -24,8 +27,8 @@ def shuffled_totals(
 
     A group is ordered by a seeded hash of ``keys`` and then by the keys, whatever the partitioning.
     ``group`` is a column of indexes into ``group_rows``, the groups' rough sizes. Each group is cut
-    into ranges of the hash in proportion to its size. The sums of those slices are broadcast:
-    one row per group, and eight per shuffle task. The rows are read twice.
+    into ranges of the hash in proportion to its size. Only the sums of those slices are collected
+    and broadcast: one per group, and eight per shuffle task. The rows are read twice.
     """
     order, part, before = free_names(rows, "order", "slice", "before")
     budget, all_rows = _SLICES_PER_TASK * shuffle_tasks(rows), max(sum(group_rows), 1)
@@ -33,16 +36,17 @@ def shuffled_totals(
     sliced = rows.withColumn(order, F.xxhash64(F.lit(seed), *keys))
     sliced = sliced.withColumn(part, F.shiftright((F.shiftright(order, 32) + 2**31) * slices, 32))
 
-    def earlier(weight: Column, *partition_by: str, order_by: Sequence[str]) -> Column:
-        window = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - weight
+    sums = sliced.groupBy(group, part).agg(*map(F.sum, totals.values())).toArrow()
+    sums = sums.rename_columns([group, part, *totals]).sort_by([(group, "ascending"), (part, "ascending")])
+    groups = sums[group].to_numpy()
+    running = {name: offsets_of(sums[name].to_numpy()) for name in totals}
+    starts = {name: own[:-1] - own[np.searchsorted(groups, groups)] for name, own in running.items()}
+    starts = sums.select([group, part]).append_column(before, pa.record_batch(starts).to_struct_array())
 
-    sums = sliced.groupBy(group, part).agg(*(F.sum(weight).alias(name) for name, weight in totals.items()))
-    starts = F.struct(*(earlier(F.col(name), group, order_by=[part]).alias(name) for name in totals))
-    within = {name: earlier(weight, group, part, order_by=[order, *keys]) for name, weight in totals.items()}
+    so_far = Window.partitionBy(group, part).orderBy(order, *keys).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns(within)
-        .join(F.broadcast(sums.select(group, part, starts.alias(before))), [group, part])
+        sliced.withColumns({name: F.sum(weight).over(so_far) - weight for name, weight in totals.items()})
+        .join(F.broadcast(rows.sparkSession.createDataFrame(starts)), [group, part])
         .withColumns({name: F.col(name) + F.col(before)[name] for name in totals})
         .drop(order, part, before)
     )
