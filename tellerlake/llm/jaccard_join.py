@@ -23,12 +23,15 @@ from tellerlake.llm.divide_skip import BlockIndex
 from tellerlake.llm.shingle_index import inverted_sets
 from tellerlake.llm.workers import map_groups
 from tellerlake.operators.graph import linked_components
-from tellerlake.operators.skew import HotKeys, lookup
+from tellerlake.operators.skew import HotKeys, lookup, shuffle_tasks
 from tellerlake.sources.scratch import materialize, release
 
 # What a set costs in a block besides its shingles.
 _SET_OVERHEAD = 128
 
+# Blocks are not made smaller than this just to give every task one.
+_SMALL_BLOCK = 16_000
+
 # About so many sets of each block also visit another block of their cell, and so link the two.
 _VISITORS = 16
 
@@ -36,7 +39,8 @@ _VISITORS = 16
 class JaccardJoin:
     """Indexes ``docs`` (``doc_id``, ``text``; other columns are ignored) for links at ``threshold`` or above.
 
-    ``block_shingles`` is about how many shingles a block holds. It doesn't change any result.
+    A block holds about a task's share of the shingles that need searching, but at most about
+    ``block_shingles``. That doesn't change any result.
     """
 
     def __init__(
@@ -45,8 +49,10 @@ class JaccardJoin:
         if not 0 < threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
         self._ids = docs.select(F.col("doc_id").cast("bigint")).dropna()
-        self._threshold, self._block_cost = Fraction(threshold).limit_denominator(10_000), block_shingles
+        self._threshold = Fraction(threshold).limit_denominator(10_000)
         self._sets = materialize(inverted_sets(docs, shingle_words, self._threshold))
+        work = self._sets.where("probe_lists > 0").agg(F.sum(F.col("n_shingles") + _SET_OVERHEAD)).first()[0] or 0
+        self._block_cost = min(max(work // shuffle_tasks(docs), _SMALL_BLOCK), block_shingles)
         self._copies = self._find_copies()
         self._members, self._large_cells = self._find_cells()
 
