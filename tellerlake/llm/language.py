@@ -1,11 +1,9 @@
 """Language identification by unigram models that sum over all segmentations of a text.
 
 Each language has a probability for every piece of one fixed public vocabulary. No piece spans two
-words, so a text's likelihood is the product of its words', and a batch scores each word once. A
-word of over a thousand bytes is scored as the product of stretches that long.
+words, so a text's likelihood is the product of its words', and a batch scores each word once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,10 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.arrays import equal_runs, offsets_of, owners, ranges, reduce_runs
+from tellerlake.llm.arrays import reduce_runs
 from tellerlake.llm.columns import with_fields
-from tellerlake.llm.lattice import Lattice, PieceTrie
-from tellerlake.llm.texts import BATCH_BYTES, Words, byte_batches, cut_texts, per_text, raw_bytes, readable_text
+from tellerlake.llm.lattice import PieceTrie
+from tellerlake.llm.stretches import Stretches
+from tellerlake.llm.texts import BATCH_BYTES, Words, per_text, readable_text
 from tellerlake.llm.tokenizer import PieceTokenizer, vocabulary_file
 from tellerlake.llm.workers import Batches, map_batches, share
 from tellerlake.sources.literals import literal_rows
@@ -29,12 +28,6 @@ UNDETERMINED = "und"
 # A model has a column per language. More than this is an error, not a cut.
 MAX_LANGUAGES = 500
 
-# Bytes of words times languages in one lattice, which then stays in the processor's cache.
-_LATTICE_CELLS = 1 << 18
-
-# A lattice takes one step per byte of its longest word.
-_STRETCH_BYTES = 1000
-
 # Added to every piece's expected count.
 _SMOOTHING = 0.01
 
@@ -74,21 +67,13 @@ class LanguageModel:
         batch_bytes = min(BATCH_BYTES, 8 * BATCH_BYTES // len(self.languages))
         return per_text(docs, self._identify, "lang_pred string, score double", batch_bytes)
 
-    def _lattices(self, words: pa.Array) -> Iterator[tuple[Lattice, np.ndarray]]:
-        """Lattices over the words in lower case, each with the word that its every stretch belongs to."""
-        data, offsets = raw_bytes(pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " "))
-        counts = -(-np.diff(offsets) // _STRETCH_BYTES)
-        word, done = owners(offsets_of(counts)), 0
-        starts = offsets[word] + _STRETCH_BYTES * ranges(np.zeros_like(counts), counts)
-        for part in byte_batches(cut_texts(data, np.append(starts, len(data))), _LATTICE_CELLS // len(self.languages)):
-            yield Lattice(self._trie, part), word[done : done + len(part)]
-            done += len(part)
+    def _stretches(self, words: pa.Array) -> Stretches:
+        """The words as the vocabulary spells them: in lower case, after a space."""
+        return Stretches(self._trie, pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " "))
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        parts = [(lattice.log_likelihoods(self.log_probs), word) for lattice, word in self._lattices(words.distinct)]
-        stretches, word = map(np.concatenate, zip(*parts))
-        shares = _posterior(reduce_runs(np.add, stretches, equal_runs(word)))
+        shares = _posterior(self._stretches(words.distinct).log_likelihoods(self.log_probs))
         evidence = np.log((1 - _BORROWED) * shares + _BORROWED / len(self.languages))
         totals = [reduce_runs(np.add, column[words.codes], words.offsets) for column in evidence.T.copy()]
         posterior = _posterior(np.column_stack(totals))
@@ -102,7 +87,7 @@ class LanguageModel:
         expected = np.zeros_like(self.log_probs)
         for batch in batches:
             language, count = batch["language"].to_numpy(), batch["count"].to_numpy()
-            for lattice, word in self._lattices(batch["word"]):
+            for lattice, word in self._stretches(batch["word"]).lattices(len(self.languages)):
                 counts = np.zeros((len(word), len(self.languages)))
                 counts[np.arange(len(word)), language[word]] = count[word]
                 expected += lattice.expected_counts(self.log_probs, counts)
@@ -118,7 +103,7 @@ def train_language_model(
     ``vocabulary`` is a sentencepiece file, of which only the lower-case pieces are used. Each language
     learns from whole documents, drawn by a hash of ``doc_id`` and the text so that they come to about
     ``sample_bytes``. A word counts once per document. Tasks compute the expected piece counts by the
-    forward-backward algorithm, and only their sums are collected.
+    forward-backward algorithm, for very long words stretch by stretch, and only their sums are collected.
     """
     spark = docs.sparkSession
     every_piece = PieceTokenizer(vocabulary_file(vocabulary).read_bytes()).pieces()

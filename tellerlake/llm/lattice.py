@@ -14,6 +14,7 @@ class PieceTrie:
 
     def __init__(self, pieces: Sequence[bytes]) -> None:
         self.pieces = sorted({*pieces, *(bytes([byte]) for byte in range(256))})
+        self.longest = max(map(len, self.pieces))
         prefixes = sorted({piece[:end] for piece in self.pieces for end in range(len(piece) + 1)})
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         # Node 0 is the root, which is nobody's child, so 0 also says that a path ends.
@@ -34,19 +35,33 @@ class PieceTrie:
             starts, nodes, length = starts[alive], nodes[alive], length + 1
         return tuple(map(np.concatenate, zip(*found)))
 
+    def reach(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each start, a place up to its end that no piece from there runs past."""
+        reached, nodes, going = starts.copy(), np.zeros(len(starts), np.int64), np.flatnonzero(starts < ends)
+        while len(going):
+            nodes[going] = self.children[nodes[going] * 256 + data[reached[going]]]
+            going = going[nodes[going] > 0]
+            reached[going] += 1
+            going = going[reached[going] < ends[going]]
+        return reached
+
 
 class Lattice:
     """The segmentations of some words. A state is a place between bytes, and an edge is a piece.
 
     All words advance together, one byte per step. Sums are kept as logarithms, so a word may have
-    any length. ``log_probs`` has a row per piece and a column per model.
+    any length. ``log_probs`` has a row per piece and a column per model. In the last ``overhang``
+    bytes of a word, pieces may end but not start.
     """
 
-    def __init__(self, trie: PieceTrie, words: pa.Array) -> None:
+    def __init__(self, trie: PieceTrie, words: pa.Array, overhang: np.ndarray | int = 0) -> None:
         data, offsets = raw_bytes(words)
         lengths = np.diff(offsets)
         word, depth = np.repeat(np.arange(len(words)), lengths), ranges(np.zeros_like(lengths), lengths)
-        start, length, self.piece = trie.matches(data, lengths[word] - depth)
+        start, length, piece = trie.matches(data, lengths[word] - depth)
+        self.overhang = np.broadcast_to(overhang, len(words))
+        allowed = (depth < (lengths - overhang)[word])[start]
+        start, length, self.piece = start[allowed], length[allowed], piece[allowed]
         states = offsets_of(lengths + 1)
         self.states, self.first, self.last = states[-1], states[:-1], states[1:] - 1
         self.word, self.depth, self.length = word[start], depth[start], length
@@ -54,29 +69,35 @@ class Lattice:
         self.target = self.source + length
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """For each word and model, the logarithm of the summed probability of all segmentations."""
-        return self._forward(log_probs)[self.last]
+        """For each word and model, the logarithm of the summed probability of all segmentations.
+
+        A word has a row for each place at which its last piece can end: one more than its overhang.
+        """
+        return self._forward(log_probs)[ranges(self.last - self.overhang, self.overhang + 1)]
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each model expects each piece, if it saw the words as often as its column says."""
         forward = self._forward(log_probs)
         steps = self.depth.max(initial=0) - self.depth
-        backward = self._sweep(log_probs, steps, self.target, self.source)
+        backward = self._sweep(log_probs, self.last, steps, self.target, self.source)
         through = forward[self.source] + log_probs[self.piece] + backward[self.target]
         counts = np.exp(through - forward[self.last][self.word]) * word_counts[self.word]
         return np.column_stack([np.bincount(self.piece, column, len(log_probs)) for column in counts.T])
 
     def _forward(self, log_probs: np.ndarray) -> np.ndarray:
-        return self._sweep(log_probs, self.depth + self.length, self.source, self.target)
+        return self._sweep(log_probs, self.first, self.depth + self.length, self.source, self.target)
 
-    def _sweep(self, log_probs: np.ndarray, step: np.ndarray, known: np.ndarray, sought: np.ndarray) -> np.ndarray:
-        """Step by step, sum the edges into their ``sought`` state. States that none reaches count 1."""
+    def _sweep(
+        self, log_probs: np.ndarray, origins: np.ndarray, step: np.ndarray, known: np.ndarray, sought: np.ndarray
+    ) -> np.ndarray:
+        """Step by step from the ``origins``, which count 1, sum the edges into their ``sought`` state."""
         order = np.argsort(step.astype(np.min_scalar_type(step.max(initial=0))), kind="stable")
         known, sought, piece = known[order], sought[order], self.piece[order]
-        # Edges come by length, so within a step the single bytes are first, and they reach every state.
+        # Edges come by length, so a single byte is always the first to reach its state.
         length = self.length[order]
         runs = equal_runs(step[order], length).tolist()
-        sums = np.zeros((self.states, log_probs.shape[1]))
+        sums = np.full((self.states, log_probs.shape[1]), -np.inf)
+        sums[origins] = 0
         for start, end in zip(runs, runs[1:]):
             paths = sums.take(known[start:end], axis=0) + log_probs.take(piece[start:end], axis=0)
             if length[start] > 1:

@@ -10,6 +10,7 @@ import pytest
 from tellerlake.llm.language import train_language_model
 from tellerlake.llm.lattice import Lattice, PieceTrie
 from tellerlake.llm.queries import PIECE_TOKENIZER, document_languages
+from tellerlake.llm.stretches import Stretches
 from tests.building import assert_rows, bag, records
 from tests.comparing import extract_dir, table_rows
 from tests.llm.corpus import SYLLABLES, assert_clashes_kept, documents, odd_documents, prose, with_clashes
@@ -53,6 +54,29 @@ def test_a_very_long_word_does_not_underflow():
     assert Lattice(TRIE, pa.array(["x" * 70_000])).log_likelihoods(log_probs) == pytest.approx(70_000 * math.log(1e-9))
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 5, 7, 64, 512])
+def test_pieces_that_run_over_the_cuts_of_long_words_are_summed_too(stretch_bytes):
+    chance = np.random.default_rng(stretch_bytes)
+    # So many models spread one long word over several lattices.
+    log_probs = np.log(chance.random((len(TRIE.pieces), 300)))
+    words = [*WORDS, "", "ab" * 700, "b" * 513, *("".join(chance.choice(list("aabbéx"), size)) for size in range(40))]
+
+    def forward(word: bytes) -> np.ndarray:
+        sums = [np.zeros(log_probs.shape[1])]
+        for end in range(1, len(word) + 1):
+            last = [(number, len(piece)) for number, piece in enumerate(TRIE.pieces) if word.endswith(piece, 0, end)]
+            sums.append(np.logaddexp.reduce([sums[end - length] + log_probs[number] for number, length in last]))
+        return sums[-1]
+
+    found = Stretches(TRIE, pa.array(words), stretch_bytes).log_likelihoods(log_probs)
+
+    assert np.allclose(found, [forward(word.encode()) for word in words], rtol=1e-10)
+
+
+def test_no_words_have_no_likelihoods():
+    assert Stretches(TRIE, pa.array([], pa.string())).log_likelihoods(np.zeros((len(TRIE.pieces), 2))).shape == (0, 2)
+
+
 def test_the_whole_text_counts_and_only_the_text(spark, model):
     rows = [(1, prose(1, 2000, "sh") + " " + prose(1, 3000, "ou"), "sh"), (2, prose(2, 9, "sh").upper(), "ka")]
 
