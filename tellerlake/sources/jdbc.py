@@ -3,7 +3,8 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC
+from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import IntegralType
@@ -26,45 +27,47 @@ class JdbcSource:
     connections: int = 8
 
     def __call__(self, entry: Row) -> DataFrame:
-        reader = self._reader().option("dbtable", _identifier(entry.table_name))
-        ranges = self._key_ranges(entry)
-        if ranges:
-            return reader.options(**ranges).load()
-        # One connection has to read it all, but the work after that is spread.
-        rows = reader.load()
-        return rows.repartition(self.connections, *rows.columns)
-
-    def _key_ranges(self, entry: Row) -> dict[str, str | int]:
-        """Reader options that split the changed rows by their key, if it is an integer.
+        """The whole table, split over the connections by ranges of an integer key, or else of the watermark.
 
-        The bounds only balance the connections. Rows outside them are still read.
+        The ranges only balance the changed rows. Every other row, nulls included, is still in exactly one.
         """
-        if not entry.primary_key:
-            return {}
-        key = _identifier(entry.primary_key.split(",")[0])
-        since = (entry.last_success_ts or EPOCH).astimezone(UTC)
-        query = (
-            f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {_identifier(entry.table_name)} "
-            f"WHERE {_identifier(entry.watermark_column)} > {{ts '{since:%Y-%m-%d %H:%M:%S}'}}"
-        )
-        bounds = self._reader().option("query", query).load()
+        table, watermark = _identifier(entry.table_name), _identifier(entry.watermark_column)
+        key = _identifier(entry.primary_key.split(",")[0]) if entry.primary_key else watermark
+        changed = f"{table} WHERE {watermark} > {_literal(entry.last_success_ts or EPOCH)}"
+        column, bounds = key, self._bounds(key, changed)
         if not isinstance(bounds.schema[0].dataType, IntegralType):
-            return {}
-        low, high = bounds.first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": key,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": self.connections,
-        }
+            column, bounds = watermark, self._bounds(watermark, changed)
+        low, high = (side[0].as_py() for side in bounds.toArrow().columns)
+        if ranges := _ranges(column, low, high, self.connections):
+            return self._reader().jdbc(self.url, table, predicates=ranges)
+        # One connection has to read it all, but the work after that is spread.
+        rows = self._reader().option("dbtable", table).load()
+        return rows.repartition(self.connections, *rows.columns)
+
+    def _bounds(self, column: str, rows: str) -> DataFrame:
+        return self._reader().option("query", f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {rows}").load()
 
     def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": "10000", **self.options}
         return self.spark.read.format("jdbc").options(**options)
 
 
+def _ranges(column: str, low: object, high: object, parts: int) -> list[str]:
+    """Conditions that cut integers or times evenly, and of which each row meets one. Empty if nothing can be cut."""
+    if not isinstance(low, int | datetime) or low == high or parts < 2:
+        return []
+    if isinstance(low, datetime):
+        low, high = low.astimezone(UTC), high.astimezone(UTC)
+    cuts = list(dict.fromkeys(_literal(high - (high - low) * part // parts) for part in range(parts - 1, 0, -1)))
+    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+    return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def _literal(value: int | datetime) -> str:
+    """A number, or a time to the second in the notation that every JDBC connection understands."""
+    return f"{{ts '{value.astimezone(UTC):%Y-%m-%d %H:%M:%S}'}}" if isinstance(value, datetime) else str(value)
+
+
 def _identifier(name: str) -> str:
     # Names come from configuration rows and end up in SQL text.
     if not _IDENTIFIER.fullmatch(name):

@@ -1,9 +1,10 @@
-"""Change capture. The JDBC test uses Derby inside Spark's own process: no server and no port."""
+"""Change capture. The JDBC tests use Derby inside Spark's own process: no server and no port."""
 
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tellerlake.functions.money import CORE_MONEY
@@ -89,6 +90,24 @@ def test_a_database_is_filtered_in_place_and_read_on_several_connections(warehou
     assert "*GreaterThan(UPDATED_AT" in plan_of(changes)
 
 
+@pytest.mark.parametrize("key", [None, "balance", "account_id"])
+def test_changes_are_spread_over_the_connections_whatever_the_key(spark, tmp_path, key):
+    url = f"jdbc:derby:memory:spread_by_{key};create=true"
+    spark._jvm.System.setProperty("derby.system.home", str(tmp_path))
+    rows = [(hour, Decimal(1), WATERMARK + timedelta(hours=hour)) for hour in range(-3, 41)] + [(None, None, None)]
+    stored = frame(spark, SOURCE_COLUMNS, "account_id balance updated_at", rows)
+    stored.toDF(*map(str.upper, stored.columns)).write.jdbc(url, "accounts")
+
+    def opened(since):
+        entry = Row(table_name="accounts", primary_key=key, watermark_column="updated_at", last_success_ts=since)
+        return JdbcSource(spark, url, connections=4)(entry)
+
+    changes = opened(WATERMARK).where(F.col("updated_at") > WATERMARK)
+    assert_rows(changes.groupBy(F.spark_partition_id()).count(), "count", [(10,)] * 4)
+    for since in (WATERMARK, None, WATERMARK + timedelta(hours=39), at("2030-01-01")):
+        assert_rows(opened(since), "account_id", [row[:1] for row in rows])
+
+
 def test_a_configured_name_is_never_run_as_sql(warehouse):
     configure(warehouse, "accounts; DROP TABLE accounts")
 
