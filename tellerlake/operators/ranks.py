@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.sources.scratch import materialize
+from tellerlake.sources.scratch import materialize, release
 
 
 def log_bucket(value: Column) -> Column:
@@ -63,13 +63,22 @@ def lowest_rows(
 
 
 def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
-    """Add each row's place, counted from 1 at the highest non-null score; equal scores share one.
+    """Add each row's place, counted from 1 at the highest of the finite scores; equal scores share one.
 
-    Only the distinct scores are sorted, so round them to bound their number. The rows are read twice.
+    Distinct scores are sorted within logarithmic buckets. Only the buckets' counts meet in one task,
+    and the range of a double bounds their number. The rows are read twice.
     """
-    so_far = F.sum("count").over(Window.orderBy(F.desc(score)))
-    places = rows.groupBy(score).count().select(score, (so_far - F.col("count") + 1).alias(name))
-    return rows.join(materialize(places), score).select(*rows.columns, name)
+    falling = (-F.signum(score) * log_bucket(F.abs(score))).cast("bigint").alias("bucket")
+    counts = materialize(rows.groupBy(F.col(score).alias("value"), falling).count())
+    buckets = _with_rows_before(counts.groupBy("bucket").agg(F.sum("count").alias("count")), [], "bucket")
+    places = (
+        _with_rows_before(counts, ["bucket"], F.desc("value"))
+        .join(buckets.select("bucket", F.col("before").alias("above")), "bucket")
+        .select(F.col("value").alias(score), (F.col("above") + F.col("before") + 1).alias(name))
+    )
+    ranked = rows.join(materialize(places), score).select(*rows.columns, name)
+    release(counts)
+    return ranked
 
 
 def _locate_ranks(cells: DataFrame, ranks: Callable[[Column], Sequence[Column]]) -> DataFrame:
@@ -85,7 +94,7 @@ def _locate_ranks(cells: DataFrame, ranks: Callable[[Column], Sequence[Column]])
     )
 
 
-def _with_rows_before(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _with_rows_before(counts: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(order))
     return counts.withColumn("before", so_far - F.col("count"))
 

@@ -178,6 +178,13 @@ def test_equal_scores_share_a_rank(rows, entries):
     assert_rows(with_rank(rows, "value", "rank"), "id rank", expected)
 
 
+def test_unrounded_scores_of_any_sign_and_size_are_ranked(spark):
+    scores = [1e300, 2.0000002, 2.0000001, 2.0000001, 1e-9, 0.0, -0.0, -1e-9, -2.0000001, -2.0000002, -1e300]
+    scored = frame(spark, {"id": "int", "score": "double"}, "id score", enumerate(scores))
+
+    assert_rows(with_rank(scored, "score", "rank"), "id rank", enumerate([1, 2, 3, 3, 5, 6, 6, 8, 9, 10, 11]))
+
+
 def test_near_matches_miss_no_pair(spark):
     draw = random.Random(2)
     texts = sorted({"".join(draw.choices("ab😀", k=draw.randint(0, 11))) for _ in range(250)})
