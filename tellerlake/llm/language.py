@@ -28,6 +28,9 @@ UNDETERMINED = "und"
 # A model has a column per language. More than this is an error, not a cut.
 MAX_LANGUAGES = 500
 
+# Scoring joins a word's stretches exactly, and short ones are quickest. Training takes each for a word.
+_SCORED_STRETCH_BYTES, _TRAINED_STRETCH_BYTES = 64, 1000
+
 # Added to every piece's expected count.
 _SMOOTHING = 0.01
 
@@ -67,13 +70,13 @@ class LanguageModel:
         batch_bytes = min(BATCH_BYTES, 8 * BATCH_BYTES // len(self.languages))
         return per_text(docs, self._identify, "lang_pred string, score double", batch_bytes)
 
-    def _stretches(self, words: pa.Array) -> Stretches:
+    def _stretches(self, words: pa.Array, stretch_bytes: int) -> Stretches:
         """The words as the vocabulary spells them: in lower case, after a space."""
-        return Stretches(self._trie, pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " "))
+        return Stretches(self._trie, pc.binary_replace_slice(pc.utf8_lower(words), 0, 0, " "), stretch_bytes)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        shares = _posterior(self._stretches(words.distinct).log_likelihoods(self.log_probs))
+        shares = _posterior(self._stretches(words.distinct, _SCORED_STRETCH_BYTES).log_likelihoods(self.log_probs))
         evidence = np.log((1 - _BORROWED) * shares + _BORROWED / len(self.languages))
         totals = [reduce_runs(np.add, column[words.codes], words.offsets) for column in evidence.T.copy()]
         posterior = _posterior(np.column_stack(totals))
@@ -87,7 +90,7 @@ class LanguageModel:
         expected = np.zeros_like(self.log_probs)
         for batch in batches:
             language, count = batch["language"].to_numpy(), batch["count"].to_numpy()
-            for lattice, word in self._stretches(batch["word"]).lattices(len(self.languages)):
+            for lattice, word in self._stretches(batch["word"], _TRAINED_STRETCH_BYTES).lattices(len(self.languages)):
                 counts = np.zeros((len(word), len(self.languages)))
                 counts[np.arange(len(word)), language[word]] = count[word]
                 expected += lattice.expected_counts(self.log_probs, counts)

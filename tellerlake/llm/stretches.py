@@ -23,7 +23,7 @@ _LATTICE_CELLS = 1 << 18
 class Stretches:
     """Words in stretches of ``stretch_bytes``, or of the longest piece. Their size changes no likelihood."""
 
-    def __init__(self, trie: PieceTrie, words: pa.Array, stretch_bytes: int = 512) -> None:
+    def __init__(self, trie: PieceTrie, words: pa.Array, stretch_bytes: int) -> None:
         self._trie, size = trie, max(stretch_bytes, trie.longest)
         self._data, self._offsets = raw_bytes(words)
         counts = -(-np.diff(self._offsets) // size)

@@ -74,7 +74,9 @@ def test_pieces_that_run_over_the_cuts_of_long_words_are_summed_too(stretch_byte
 
 
 def test_no_words_have_no_likelihoods():
-    assert Stretches(TRIE, pa.array([], pa.string())).log_likelihoods(np.zeros((len(TRIE.pieces), 2))).shape == (0, 2)
+    stretches = Stretches(TRIE, pa.array([], pa.string()), 64)
+
+    assert stretches.log_likelihoods(np.zeros((len(TRIE.pieces), 2))).shape == (0, 2)
 
 
 def test_the_whole_text_counts_and_only_the_text(spark, model):
