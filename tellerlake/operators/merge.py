@@ -67,12 +67,12 @@ def merge(
             return MergeCounts(offered, 0)
         stored = scope(table, rows)
         with cached(matching_keys(stored, rows, key)) as matched:
-            losses = _per_file(matched)
+            losses = rows_per_file(matched)
             if resolve and losses:
                 rivals = _filter(stored.where(F.col(FILE).isin(*losses)), matched, key, "semi")
                 incoming = table.stage(resolve(rows, table.conform(rivals), key))
                 lost = matched.join(_keys(incoming.rows, key), "_key", "semi")
-                known, losses = sum(losses.values()), _per_file(lost)
+                known, losses = sum(losses.values()), rows_per_file(lost)
                 survivors = _stage_survivors(table, lost, losses, key)
             else:
                 steps = [partial(table.stage, rows), partial(_stage_survivors, table, matched, losses, key)]
@@ -103,9 +103,22 @@ def swap_rows(
         table.append(incoming, marks)
         return
     with cached(outgoing) as outgoing:
-        thinned = _per_file(outgoing)
-        staying = _without(table, thinned, _keys(outgoing, key), key)
-        table.commit([table.stage(staying.union(table.conform(incoming)))], replaced_files=thinned, marks=marks)
+        swap_in_files(table, rows_per_file(outgoing), outgoing, incoming, key, marks)
+
+
+def swap_in_files(
+    table: Table, thinned: Collection[str], outgoing: DataFrame, incoming: DataFrame, key: Column, marks: Marks | None
+) -> None:
+    """``swap_rows`` for a caller that already knows the files that hold ``outgoing``."""
+    rows = table.conform(incoming)
+    if thinned:
+        rows = _without(table, thinned, _keys(outgoing, key), key).union(rows)
+    table.commit([table.stage(rows)], replaced_files=thinned, marks=marks)
+
+
+def rows_per_file(located: DataFrame) -> dict[str, int]:
+    """How many of the ``located`` rows each file holds."""
+    return dict(located.groupBy(FILE).count().collect())
 
 
 def replace_if(supersedes: Callable[[Column, Column], Column]) -> Resolver:
@@ -143,10 +156,6 @@ def _filter(rows: DataFrame, keys: DataFrame, key: Column, how: str) -> DataFram
     return rows.withColumn("_key", key).join(keys.select("_key"), "_key", how).drop("_key")
 
 
-def _per_file(located: DataFrame) -> dict[str, int]:
-    return dict(located.groupBy(FILE).count().collect())
-
-
 def _count_unique(table: Table, rows: DataFrame, key: Column) -> int:
     keys, repeated = _keys(rows, key).groupBy("_key").count().selectExpr("count(*)", "count_if(count > 1)").first()
     if repeated:
@@ -160,6 +169,6 @@ def _without(table: Table, names: Collection[str], keys: DataFrame, key: Column)
 
 def _stage_survivors(table: Table, lost: DataFrame, losses: dict[str, int], key: Column) -> Part:
     """Write the files that lose a row anew without it. Those that lose every row aren't read."""
-    sizes = _per_file(table.located_in(losses))
+    sizes = rows_per_file(table.located_in(losses))
     thinned = [name for name in losses if losses[name] < sizes[name]]
     return table.stage(_without(table, thinned, lost, key)) if thinned else Part(table, [])

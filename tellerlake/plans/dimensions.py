@@ -9,7 +9,7 @@ from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import run_date
 from tellerlake.operators import scd2
 from tellerlake.operators.latest import latest_rows
-from tellerlake.operators.merge import MergeCounts, swap_rows
+from tellerlake.operators.merge import MergeCounts, rows_per_file, swap_in_files
 from tellerlake.schemas import Dimension
 from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import Marks
@@ -38,9 +38,9 @@ def merge_dimension(
         opened = scd2.opened_versions(compared, latest, table.read([run_date(run_ts)]), dimension, run_ts, policy)
         changes = table.conform(closed).union(table.conform(opened))
         # Counting first fills both caches for the steps that run side by side.
-        updated = closed.count()
-        steps = [opened.count, lambda: swap_rows(table, closed, changes, F.col(dimension.surrogate_key), marks)]
-        return MergeCounts(in_parallel(warehouse.spark, steps)[0], updated)
+        losses, key = rows_per_file(closed), F.col(dimension.surrogate_key)
+        steps = [opened.count, lambda: swap_in_files(table, losses, closed, changes, key, marks)]
+        return MergeCounts(in_parallel(warehouse.spark, steps)[0], sum(losses.values()))
 
 
 def backfill_history(warehouse: Warehouse, dimension: Dimension, versions: DataFrame) -> None:

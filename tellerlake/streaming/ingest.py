@@ -89,7 +89,7 @@ def ingest_job(warehouse: Warehouse, messages: DataFrame) -> StreamJob:
         in_parallel(warehouse.spark, [writes[route] for route in counts])
 
     def process(batch: MicroBatch, *tables: Table) -> None:
-        with cached(_routed(batch.rows, any_size=False)) as routed:
+        with cached(_routed(batch.on_idle_cores(), any_size=False)) as routed:
             store(routed, *tables)
 
     return StreamJob(warehouse, [BRONZE_EVENTS, LATE_EVENTS, DEAD_LETTERS], messages, process)

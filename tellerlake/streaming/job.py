@@ -16,6 +16,9 @@ from tellerlake.sources.warehouse import Warehouse
 # Every batch adds a folder to the partitions it touches. One with more than this is compacted.
 _MAX_LOOSE_FOLDERS = 100
 
+# A partition of a batch is dealt to at most so many tasks, or a large cluster would start thousands for one file.
+_MAX_FAN_OUT = 8
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -31,6 +34,14 @@ class MicroBatch:
         """Whether this batch has already been committed to the table."""
         return self.marks.items() <= table.marks.items()
 
+    def on_idle_cores(self) -> DataFrame:
+        """The rows, for work that costs far more than moving them.
+
+        They are dealt out anew only if they arrived in so few partitions that half the cores would idle.
+        """
+        arrived, cores = self.rows.rdd.getNumPartitions(), self.rows.sparkSession.sparkContext.defaultParallelism
+        return self.rows.repartition(min(cores, _MAX_FAN_OUT * arrived)) if 0 < 2 * arrived <= cores else self.rows
+
 
 @dataclass(frozen=True)
 class StreamJob:
