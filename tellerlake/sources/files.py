@@ -28,8 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching_names(spark: SparkSession, pattern: str, depth: int = 1) -> list[str]:
     """The last ``depth`` path components of everything that matches a glob, sorted and without repeats."""
     system, location = _locate(spark, pattern)
-    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
-    return sorted({"/".join(path.split("/")[-depth:]) for path in paths})
+    if not (found := system.globStatus(location)):
+        return []
+    # Joined in the JVM, as fetching the paths one by one takes several calls for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted({"/".join(path.split("/")[-depth:]) for path in joined.split("\0")})
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:

@@ -75,8 +75,7 @@ def read_captures(spark: SparkSession, path: str, source: SourceTable) -> DataFr
 
 def landed_captures(spark: SparkSession, path: str) -> set[str]:
     """The ids of the captures under the path, from the folder names alone."""
-    folders = files.matching_names(spark, f"{path.rstrip('/')}/ingestion_date=*/capture=*")
-    return {folder.removeprefix("capture=") for folder in folders}
+    return set(_capture_folders(spark, path).values())
 
 
 def read_landing(
@@ -86,17 +85,21 @@ def read_landing(
     file_format: str = "parquet",
     captures: Collection[str] | None = None,
 ) -> DataFrame:
-    """Landed rows under the declared schema, of all captures or some; none if nothing landed."""
+    """Landed rows under the declared schema; none if nothing landed.
+
+    With ``captures``, the files of all others are neither read nor listed.
+    """
     options = _FORMATS.get(file_format.lower())
     if options is None:
         raise ValueError(f"unsupported file format {file_format!r}")
-    if not files.exists(spark, path):
+    if captures is None:
+        folders = [path] if files.exists(spark, path) else []
+    else:
+        wanted = set(captures)
+        folders = [folder for folder, capture in _capture_folders(spark, path).items() if capture in wanted]
+    if not folders:
         return no_rows(spark, source.columns)
-    columns = source.columns if captures is None else {**source.columns, "capture": "string"}
-    rows = spark.read.load(path, file_format.lower(), ddl(columns), **options)
-    if captures is not None:
-        rows = rows.where(F.col("capture").isin(list(captures)))
-    return rows.select(*source.columns)
+    return spark.read.load(folders, file_format.lower(), ddl(source.columns), **options).select(*source.columns)
 
 
 def read_with_drift(
@@ -123,3 +126,10 @@ def read_with_drift(
         )
 
     return reduce(DataFrame.unionByName, (conform(*file_set) for file_set in file_sets.items()))
+
+
+def _capture_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each capture's folder, or its folders on several days, with its id."""
+    root = path.rstrip("/")
+    names = files.matching_names(spark, f"{root}/ingestion_date=*/capture=*", depth=2)
+    return {f"{root}/{name}": name.partition("/capture=")[2] for name in names}

@@ -68,6 +68,18 @@ def test_an_incremental_load_takes_each_capture_once(warehouse):
     assert_rows(warehouse.read(TRANSACTIONS.bronze), "transaction_id", [(1,), (1,), (2,)])
 
 
+def test_reading_some_captures_lists_no_file_of_the_others(warehouse):
+    spark, path = warehouse.spark, warehouse.landing_path("transactions")
+    for day, capture in enumerate(("old", "007", "007", "7"), start=1):
+        land(transactions(spark, (day, "1.00", "UPI", RUN)), path, date(2025, 7, day), capture)
+
+    rows = read_landing(spark, path, TRANSACTIONS, captures=["007", "absent"])
+
+    assert_rows(rows, "transaction_id", [(2,), (3,)])
+    assert {name.split("/")[-2] for name in rows.inputFiles()} == {"capture=007"}
+    assert read_landing(spark, path, TRANSACTIONS, captures=[]).collect() == []
+
+
 def test_only_the_newest_captures_are_named_and_yet_none_is_missed(warehouse, monkeypatch):
     monkeypatch.setattr(bronze, "_NAMED_CAPTURES", 2)
     read = []

@@ -26,6 +26,7 @@ from tellerlake.schemas import (
 )
 from tellerlake.sources.extract import Extract
 from tellerlake.streaming.ingest import valid_events
+from tellerlake.streaming.job import MicroBatch
 from tellerlake.streaming.messages import parse_messages
 from tests.building import plan_of
 
@@ -107,3 +108,12 @@ def test_sql_and_the_forecast_prune_the_facts_partitions(warehouse, odd_dir, mon
 
     for rows in (one_day, daily_volume_forecast(warehouse.spark, warehouse.root)):
         assert re.search(r"PartitionFilters: \[.*transaction_date#\d+ >?= 2025-0", plan_of(rows, "formatted"))
+
+
+def test_a_batch_is_shuffled_before_parsing_only_if_it_would_leave_cores_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (MicroBatch(spark.range(100, numPartitions=parts), {}).on_idle_cores() for parts in (1, cores))
+
+    assert narrow.select(F.spark_partition_id()).distinct().count() == min(cores, 8)
+    assert sorted(narrow.collect()) == sorted(wide.collect())
+    assert "Exchange" not in plan_of(wide)
