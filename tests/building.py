@@ -21,8 +21,8 @@ def small_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "6g",
-        # Tests end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Room for the generated classes of thousands of plans.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
     spark = local_session(settings=settings)
     spark.sparkContext.setLogLevel("ERROR")
