@@ -5,6 +5,7 @@ read only from those. For a key of several columns pass a struct, in which null
 """
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.concurrency import in_parallel
-from tellerlake.operators.narrowing import near_in_time, sharing_a_key
+from tellerlake.operators.narrowing import maybe_sharing_a_key, near_in_time, sharing_a_key, sharing_no_key
 from tellerlake.sources.scratch import cached
 from tellerlake.sources.table import FILE, Marks, Part, Table
 
@@ -22,6 +23,15 @@ Resolver = Callable[[DataFrame, DataFrame, Column], DataFrame]
 # From a table and incoming rows: the ``located`` rows among which those of the same keys must be.
 Scope = Callable[[Table, DataFrame], DataFrame]
 
+# From this many rows on, a leaner shuffle is worth the further jobs that it takes.
+_BULK_ROWS = 1_000_000
+
+# Filtering stored keys by those of a bulk costs more than it saves unless there are this many times more.
+_STORED_PER_OFFERED = 4
+
+# What stands in place of the file for a key that a bulk repeats.
+_REPEATED = "repeated"
+
 
 class MergeCounts(NamedTuple):
     """The rows that a merge added, and the stored ones that it changed."""
@@ -50,7 +60,7 @@ def same_partitions(table: Table, rows: DataFrame) -> DataFrame:
 
 def merge(
     table: Table,
-    rows: DataFrame,
+    rows: DataFrame | Part,
     key: Column,
     resolve: Resolver | None = None,
     scope: Scope = anywhere,
@@ -58,24 +68,33 @@ def merge(
 ) -> MergeCounts:
     """Add the rows. Where their key is stored they replace that row, unless ``resolve`` decides otherwise.
 
-    Raises ``RepeatedKeyError`` if they hold a key twice.
+    Raises ``RepeatedKeyError`` if they hold a key twice. A DataFrame is cached meanwhile. Many rows that
+    will all be stored are better passed as ``table.stage(rows)``, of which only the keys are read back.
     """
-    with cached(table.conform(rows)) as rows:
-        offered = _count_unique(table, rows, key)
+    staged = rows if isinstance(rows, Part) else None
+    with nullcontext(staged.rows) if staged else cached(table.conform(rows)) as rows:
+        offered = rows.count()
+        if offered < _BULK_ROWS or table.is_blank:
+            _refuse_repeats(table, rows, key)
         if table.is_blank:
-            table.append(rows, marks)
+            table.commit([staged or table.stage(rows)], marks=marks)
             return MergeCounts(offered, 0)
         stored = scope(table, rows)
-        with cached(matching_keys(stored, rows, key)) as matched:
-            losses = rows_per_file(matched)
+        matches, names = _matches(table, stored, rows, key, offered)
+        # Spark caches a struct as it is, where it would try in vain to compress a column of keys.
+        with cached(matches.select(F.struct("*").alias("match"))) as packed:
+            matched = packed.select("match.*")
+            losses = _rows_per_name(matched, names)
+            if _REPEATED in losses:
+                _refuse_repeats(table, rows, key)
             if resolve and losses:
                 rivals = _filter(stored.where(F.col(FILE).isin(*losses)), matched, key, "semi")
                 incoming = table.stage(resolve(rows, table.conform(rivals), key))
                 lost = matched.join(_keys(incoming.rows, key), "_key", "semi")
-                known, losses = sum(losses.values()), rows_per_file(lost)
+                known, losses = sum(losses.values()), _rows_per_name(lost, names)
                 survivors = _stage_survivors(table, lost, losses, key)
             else:
-                steps = [partial(table.stage, rows), partial(_stage_survivors, table, matched, losses, key)]
+                steps = [lambda: staged or table.stage(rows), partial(_stage_survivors, table, matched, losses, key)]
                 known, (incoming, survivors) = sum(losses.values()), in_parallel(table.spark, steps)
     table.commit([incoming, survivors], replaced_files=losses, marks=marks)
     return MergeCounts(offered - known, sum(losses.values()))
@@ -156,11 +175,33 @@ def _filter(rows: DataFrame, keys: DataFrame, key: Column, how: str) -> DataFram
     return rows.withColumn("_key", key).join(keys.select("_key"), "_key", how).drop("_key")
 
 
-def _count_unique(table: Table, rows: DataFrame, key: Column) -> int:
-    keys, repeated = _keys(rows, key).groupBy("_key").count().selectExpr("count(*)", "count_if(count > 1)").first()
-    if repeated:
+def _refuse_repeats(table: Table, rows: DataFrame, key: Column) -> None:
+    if repeated := _keys(rows, key).groupBy("_key").count().where("count > 1").count():
         raise RepeatedKeyError(table.spec.name, repeated)
-    return keys
+
+
+def _matches(
+    table: Table, stored: DataFrame, rows: DataFrame, key: Column, offered: int
+) -> tuple[DataFrame, dict[str, str]]:
+    """The ``matching_keys``, and the names of the files that are ``numbered`` there.
+
+    The keys of a bulk are shuffled once, both to match them and to add those that are ``_REPEATED``.
+    """
+    if offered < _BULK_ROWS:
+        return matching_keys(stored, rows, key), {}
+    numbered, names = table.numbered(stored)
+    new, old = _keys(rows, key), numbered.select(key.alias("_key"), FILE)
+    if stored.count() > _STORED_PER_OFFERED * offered:
+        old = maybe_sharing_a_key(old, F.col("_key"), new)
+    # With the hash first, the sort is as quick for keys that all start alike.
+    new, old = (keys.withColumn("_hash", F.xxhash64("_key")) for keys in (new, old))
+    joined = new.groupBy("_hash", "_key").count().join(old, ["_hash", "_key"], "left")
+    place = F.when(F.col("count") > 1, _REPEATED).otherwise(F.col(FILE))
+    return joined.select("_key", place.alias(FILE)).where(F.col(FILE).isNotNull()), names
+
+
+def _rows_per_name(numbered: DataFrame, names: dict[str, str]) -> dict[str, int]:
+    return {names.get(number, number): rows for number, rows in rows_per_file(numbered).items()}
 
 
 def _without(table: Table, names: Collection[str], keys: DataFrame, key: Column) -> DataFrame:
@@ -169,6 +210,9 @@ def _without(table: Table, names: Collection[str], keys: DataFrame, key: Column)
 
 def _stage_survivors(table: Table, lost: DataFrame, losses: dict[str, int], key: Column) -> Part:
     """Write the files that lose a row anew without it. Those that lose every row aren't read."""
-    sizes = rows_per_file(table.located_in(losses))
+    located = table.located_in(losses)
+    sizes = _rows_per_name(*table.numbered(located)) if sum(losses.values()) >= _BULK_ROWS else rows_per_file(located)
     thinned = [name for name in losses if losses[name] < sizes[name]]
+    if sum(sizes[name] - losses[name] for name in thinned) >= _BULK_ROWS:
+        return table.stage(sharing_no_key(table.located_in(thinned), key, lost.select("_key")))
     return table.stage(_without(table, thinned, lost, key)) if thinned else Part(table, [])

@@ -27,19 +27,17 @@ def maybe_sharing_a_key(stored: DataFrame, key: Column, wanted: DataFrame) -> Da
 
     The filter is broadcast. Its size is bounded, so with very many keys it merely lets more rows through.
     """
+    return _join_bloom_filter(stored, key, wanted, "semi")
 
-    def word(value: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(value), 64 - _WORD_BITS)
 
-    def bits(value: Column) -> Column:
-        places = (F.pmod(F.shiftright(F.xxhash64(value), shift), F.lit(64)).cast("int") for shift in (0, 6, 12))
-        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-        return first.bitwiseOR(second).bitwiseOR(third)
+def sharing_no_key(stored: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The stored rows whose key is not in the only column of ``unwanted``.
 
-    theirs = F.col("_wanted").cast(stored.select(key).schema[0].dataType)
-    bloom = wanted.toDF("_wanted").groupBy(word(theirs).alias("_word")).agg(F.bit_or(bits(theirs)).alias("_bits"))
-    passes = (word(key) == F.col("_word")) & (F.col("_bits").bitwiseAND(bits(key)) == bits(key))
-    return stored.join(F.broadcast(bloom), passes, "semi")
+    They are scanned twice, so that only those that pass its Bloom filter need to be shuffled.
+    """
+    doubtful = maybe_sharing_a_key(stored, key, unwanted)
+    cleared = doubtful.join(unwanted.toDF("_unwanted"), key == F.col("_unwanted"), "anti")
+    return _join_bloom_filter(stored, key, unwanted, "anti").union(cleared)
 
 
 def within_range(stored: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
@@ -71,6 +69,21 @@ def near_in_time(table: Table, rows: DataFrame, before: int = 0, after: int = 0)
     return table.located(partitions).where(reduce(or_, tests, F.lit(False)))
 
 
+def _join_bloom_filter(stored: DataFrame, key: Column, wanted: DataFrame, how: str) -> DataFrame:
+    def word(value: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(value), 64 - _WORD_BITS)
+
+    def bits(value: Column) -> Column:
+        places = (F.pmod(F.shiftright(F.xxhash64(value), shift), F.lit(64)).cast("int") for shift in (0, 6, 12))
+        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    theirs = F.col("_wanted").cast(stored.select(key).schema[0].dataType)
+    bloom = wanted.toDF("_wanted").groupBy(word(theirs).alias("_word")).agg(F.bit_or(bits(theirs)).alias("_bits"))
+    passes = (word(key) == F.col("_word")) & (F.col("_bits").bitwiseAND(bits(key)) == bits(key))
+    return stored.join(F.broadcast(bloom), passes, how)
+
+
 def _fewer(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Ascending spans, joined except across the widest gaps."""
     gaps = {at: spans[at][0] - spans[at - 1][1] for at in range(1, len(spans))}

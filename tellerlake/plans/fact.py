@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.concurrency import in_parallel
 from tellerlake.functions.clock import run_date
 from tellerlake.functions.money import is_readable, parse_money
 from tellerlake.operators.latest import greatest_per_key, latest_rows, version_order
 from tellerlake.operators.merge import MergeCounts, insert_missing, merge, replace_if_changed
+from tellerlake.operators.narrowing import maybe_sharing_a_key
 from tellerlake.operators.point_in_time import with_valid_version
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.schemas import (
@@ -20,8 +22,7 @@ from tellerlake.schemas import (
     FACT_TRANSACTIONS,
     TRANSACTIONS,
 )
-from tellerlake.sources.scratch import cached
-from tellerlake.sources.table import Marks
+from tellerlake.sources.table import Marks, Part
 from tellerlake.sources.warehouse import Warehouse
 
 BATCH = "BATCH"
@@ -70,11 +71,30 @@ def stream_rows(events: DataFrame) -> DataFrame:
 def unified_transactions(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
     """One row per transaction id: the core system's if its account is known, else the newest event's.
 
-    ``unreadable_amount`` keeps text that is no amount.
+    ``unreadable_amount`` keeps text that is no amount. One aggregate picks both the latest version and
+    the newest event, which saves shuffling the bank's largest table a second time.
     """
-    unreadable = F.when(F.col("finding.issue") == UNREADABLE_AMOUNT, F.col("finding.amount"))
-    rows = _fact_rows(_judge(transactions, accounts, events))
-    return rows.withColumn("unreadable_amount", unreadable).drop("finding")
+    # The tie-breakers after the last column that the fact takes cannot change its row.
+    order = version_order(TRANSACTIONS)
+    booked = F.struct(*order[: max(map(order.index, _BOOKED)) + 1])
+    versions = transactions.select(F.col("transaction_id").cast("string"), booked.alias("booked"))
+    streamed = stream_rows(events).select("transaction_id", F.struct(*_EVENT_ORDER).alias("event"))
+    both = versions.unionByName(streamed, allowMissingColumns=True)
+    newest = both.groupBy("transaction_id").agg(*(F.max(side).alias(side) for side in ("booked", "event")))
+
+    # Transactions that were only streamed have no account here, which makes null a hot key too.
+    hot = HotKeys.find(both.select("booked.account_id"), "account_id")
+    owners = account_owners(accounts).withColumn("source_system", F.lit(BATCH))
+    owned = lookup(newest.select("transaction_id", "booked.*", "event"), owners, hot, ["transaction_id"])
+
+    is_batch = F.col("source_system").isNotNull()
+    from_batch = {"amount": parse_money("amount"), "currency": F.lit(None), "merchant": F.lit(None)}
+    chosen = [
+        F.when(is_batch, from_batch.get(name, F.col(name))).otherwise(F.col("event")[name]).alias(name)
+        for name in _VALUES
+    ]
+    unreadable = F.when(is_batch & ~is_readable("amount"), F.col("amount")).alias("unreadable_amount")
+    return owned.select("transaction_id", *chosen, unreadable).where("source_system IS NOT NULL")
 
 
 def input_issues(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
@@ -82,8 +102,23 @@ def input_issues(transactions: DataFrame, accounts: DataFrame, events: DataFrame
 
     A transaction's latest version is an UNKNOWN_ACCOUNT until its account has landed, and then an
     UNREADABLE_AMOUNT if that is so. An event is listed if it has NO_TRANSACTION_ID.
+
+    Only the transactions that may have a faulty version are shuffled, each with all its versions.
     """
-    return _issues(_judge(transactions, accounts, events), events)
+    account, transaction, is_unreadable = F.col("account_id"), F.col("transaction_id"), ~is_readable("amount")
+    unknown = transactions.select(account).distinct().join(accounts.select(account).distinct(), "account_id", "anti")
+    faulty = maybe_sharing_a_key(transactions, account, unknown).union(transactions.where(is_unreadable))
+    versions = maybe_sharing_a_key(transactions, transaction, faulty.select(transaction))
+    latest = latest_rows(versions, TRANSACTIONS, ["account_id", "amount"])
+    hot = HotKeys.find(transactions, "account_id")
+    judged = lookup(latest, unknown.withColumn("is_unknown", F.lit(True)), hot, ["transaction_id"])
+
+    issue = F.when(account.isNull() | F.col("is_unknown"), UNKNOWN_ACCOUNT).when(is_unreadable, UNREADABLE_AMOUNT)
+    booked = judged.select(issue.alias("issue"), transaction.cast("string"), account, "amount")
+    nameless = events.where(transaction.isNull()).select(
+        F.lit(NO_TRANSACTION_ID).alias("issue"), "event_id", account, F.col("amount").try_cast("string")
+    )
+    return booked.where("issue IS NOT NULL").unionByName(nameless.distinct(), allowMissingColumns=True)
 
 
 def merge_fact(
@@ -100,13 +135,21 @@ def merge_fact(
     Only files that lose a row are rewritten. A row that comes out as it is stored keeps its place and
     its ``silver_load_ts``, unless ``restamp`` asks for every matched row to be written again.
     """
-    with cached(_judge(transactions, accounts, events)) as judged:
-        # Issues go first: the fact's commit says that this input needs no second look.
-        issues = _issues(judged, events).withColumn("run_date", F.lit(run_date(run_ts)))
+
+    def report_issues() -> None:
+        issues = input_issues(transactions, accounts, events).withColumn("run_date", F.lit(run_date(run_ts)))
         insert_missing(warehouse.table(FACT_MERGE_ISSUES), issues, F.struct(*issues.columns))
-        rows = _fact_rows(judged).withColumn("silver_load_ts", F.lit(run_ts))
-        resolve = None if restamp else replace_if_changed(_VALUES)
-        return merge(warehouse.table(FACT_TRANSACTIONS), rows, F.col("transaction_id"), resolve, marks=marks)
+
+    def prepare_rows() -> DataFrame | Part:
+        rows = unified_transactions(transactions, accounts, events).withColumn("silver_load_ts", F.lit(run_ts))
+        # Rows that will all be stored go straight to their files, which then serve in place of a cache.
+        return table.stage(rows) if restamp or table.is_blank else rows
+
+    table = warehouse.table(FACT_TRANSACTIONS)
+    # Issues go first: the fact's commit says that this input needs no second look.
+    _, incoming = in_parallel(warehouse.spark, [report_issues, prepare_rows])
+    resolve = None if restamp else replace_if_changed(_VALUES)
+    return merge(table, incoming, F.col("transaction_id"), resolve, marks=marks)
 
 
 def newest_events(events: DataFrame) -> DataFrame:
@@ -148,46 +191,3 @@ def with_valid_versions(fact: DataFrame, dim_account: DataFrame, dim_customer: D
         hot = HotKeys.find(fact, dimension.key)
         rows = with_valid_version(rows, "transaction_ts", versions, dimension, columns, hot)
     return rows
-
-
-def _judge(transactions: DataFrame, accounts: DataFrame, events: DataFrame) -> DataFrame:
-    """Each transaction id with its fact columns, all null if it gets no row, and any ``finding``.
-
-    One aggregate picks both the latest version and the newest event, which saves shuffling the
-    bank's largest table a second time.
-    """
-    versions = transactions.select(
-        F.col("transaction_id").cast("string"), F.struct(*version_order(TRANSACTIONS)).alias("booked")
-    )
-    streamed = stream_rows(events).select("transaction_id", F.struct(*_EVENT_ORDER).alias("event"))
-    both = versions.unionByName(streamed, allowMissingColumns=True)
-    newest = both.groupBy("transaction_id").agg(*(F.max(side).alias(side) for side in ("booked", "event")))
-
-    # Transactions that were only streamed have no account here, which makes null a hot key too.
-    hot = HotKeys.find(both.select("booked.account_id"), "account_id")
-    owners = account_owners(accounts).withColumn("source_system", F.lit(BATCH))
-    flat = newest.select("transaction_id", "booked.*", "event", F.col("booked").isNotNull().alias("is_booked"))
-    owned = lookup(flat, owners, hot, ["transaction_id"])
-
-    is_batch = F.col("source_system").isNotNull()
-    from_batch = {"amount": parse_money("amount"), "currency": F.lit(None), "merchant": F.lit(None)}
-    chosen = [
-        F.when(is_batch, from_batch.get(name, F.col(name))).otherwise(F.col("event")[name]).alias(name)
-        for name in _VALUES
-    ]
-    issue = F.when(~is_batch & F.col("is_booked"), UNKNOWN_ACCOUNT).when(~is_readable("amount"), UNREADABLE_AMOUNT)
-    finding = F.when(issue.isNotNull(), F.struct(issue.alias("issue"), "account_id", "amount"))
-    return owned.select("transaction_id", *chosen, finding.alias("finding"))
-
-
-def _fact_rows(judged: DataFrame) -> DataFrame:
-    return judged.where("source_system IS NOT NULL")
-
-
-def _issues(judged: DataFrame, events: DataFrame) -> DataFrame:
-    booked = judged.where("finding IS NOT NULL")
-    booked = booked.select("finding.issue", "transaction_id", "finding.account_id", "finding.amount")
-    nameless = events.where(F.col("transaction_id").isNull()).select(
-        F.lit(NO_TRANSACTION_ID).alias("issue"), "event_id", "account_id", F.col("amount").try_cast("string")
-    )
-    return booked.unionByName(nameless.distinct(), allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.clock import END_OF_TIME
 from tellerlake.operators.scd2 import DEFERRED, IMMEDIATE
 from tellerlake.plans.dimensions import merge_dimension
-from tellerlake.plans.fact import input_issues, unified_transactions
+from tellerlake.plans.fact import input_issues, merge_fact, unified_transactions
 from tellerlake.plans.silver import merge_fact_from_bronze, run_silver
 from tellerlake.schemas import (
     ACCOUNTS,
@@ -99,6 +99,24 @@ def test_the_next_fact_merge_redoes_all_that_changed_and_nothing_else(warehouse)
     assert set(bag(warehouse.read(FACT_MERGE_ISSUES), "issue transaction_id")) == set(issues)
 
 
+def test_a_restamping_merge_caches_no_whole_transactions(warehouse, monkeypatch):
+    spark, held = warehouse.spark, set()
+    versions = frame(spark, TRANSACTIONS.columns, "transaction_id account_id amount", [(1, 7, "?"), (2, 8, "2.00")])
+    accounts = frame(spark, ACCOUNTS.columns, "account_id", [(7,)])
+    events = frame(spark, BRONZE_EVENTS.columns, "transaction_id", [("txn_a",)])
+    append(warehouse, FACT_TRANSACTIONS, "transaction_id silver_load_ts", ("1", MONDAY), ("3", MONDAY))
+    persist = type(versions).persist
+    monkeypatch.setattr(type(versions), "persist", lambda rows: held.update(rows.columns) or persist(rows))
+
+    assert merge_fact(warehouse, versions, accounts, events, TUESDAY, restamp=True) == (1, 1)
+
+    stamps = [("1", TUESDAY), ("3", MONDAY), ("txn_a", TUESDAY)]
+    assert_rows(warehouse.read(FACT_TRANSACTIONS), "transaction_id silver_load_ts", stamps)
+    issues = [("UNREADABLE_AMOUNT", "1"), ("UNKNOWN_ACCOUNT", "2")]
+    assert_rows(warehouse.read(FACT_MERGE_ISSUES), "issue transaction_id", issues)
+    assert not held & {"transaction_ts", "channel", "merchant"}
+
+
 def test_reported_amounts_have_no_exponent_even_with_ansi_mode_off(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", "false")

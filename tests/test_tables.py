@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tellerlake.operators.merge import RepeatedKeyError, insert_missing, merge, same_partitions
-from tellerlake.operators.narrowing import near_in_time
+from tellerlake.operators.merge import RepeatedKeyError, insert_missing, merge, replace_if_changed, same_partitions
+from tellerlake.operators.narrowing import near_in_time, sharing_no_key
 from tellerlake.schemas import TableSpec, bucketed
 from tellerlake.sources.scratch import materialize, scratch_scope, temporary_folder
 from tests.building import assert_rows, at, frame
@@ -123,6 +123,60 @@ def test_a_merge_refuses_repeated_keys_and_stores_nothing(warehouse, things, sto
     assert set(Path(table.path).rglob("*")) == before
 
 
+@pytest.mark.parametrize("repeated", [1, 2, None])
+def test_a_staged_bulk_that_repeats_a_key_is_not_committed(warehouse, things, monkeypatch, repeated):
+    monkeypatch.setattr("tellerlake.operators.merge._BULK_ROWS", 1)
+    table = warehouse.table(SPEC)
+    table.append(things((1, FIRST)))
+
+    with pytest.raises(RepeatedKeyError, match="repeat 1 keys"):
+        merge(table, table.stage(things((repeated, SECOND), (repeated, THIRD))), F.col("id"))
+
+    assert_rows(warehouse.read(SPEC), "id ts", [(1, FIRST)])
+
+
+def test_a_bulk_merge_tells_apart_keys_that_share_a_hash(warehouse, monkeypatch):
+    monkeypatch.setattr("tellerlake.operators.merge._BULK_ROWS", 1)
+    table = warehouse.table(TableSpec("silver", "pairs", {"a": "bigint", "b": "bigint"}))
+    rows, key = frame(warehouse.spark, table.spec.columns, "a b", [(1, None), (None, 1)]), F.struct("a", "b")
+    table.append(rows.where("a = 1"))
+
+    assert rows.select(F.xxhash64(key)).distinct().count() == 1
+    assert merge(table, rows, key) == (1, 1)
+    assert_rows(table.read(), "a b", [(1, None), (None, 1)])
+
+
+def test_numbers_stand_for_the_names_of_files(warehouse, things):
+    table = warehouse.table(SPEC)
+    table.append(things((1, FIRST), (2, SECOND), (3, None)))
+
+    numbered, names = table.numbered(table.located())
+
+    assert_rows(table.located(), "id _file", [(row["id"], names[row["_file"]]) for row in numbered.collect()])
+
+
+@pytest.mark.parametrize(("bystanders", "resolve", "updated"), [(1, None, 3), (40, replace_if_changed(["ts"]), 2)])
+def test_a_bulk_merge_rewrites_the_same_rows_and_files(warehouse, things, monkeypatch, bystanders, resolve, updated):
+    monkeypatch.setattr("tellerlake.operators.merge._BULK_ROWS", 1)
+    table = warehouse.table(SPEC)
+    kept = [(3, SECOND), (None, SECOND), *((100 + number, FIRST) for number in range(bystanders))]
+    offered = [(2, THIRD), (4, THIRD), (5, THIRD), (6, SECOND), (None, THIRD)]
+    table.append(things((2, SECOND), (4, None), (6, SECOND), *kept))
+
+    assert merge(table, things(*offered), F.col("id"), resolve) == (2, updated)
+
+    assert_rows(table.read(), "id ts", [*kept, *offered])
+    assert table.changed_partitions(since=1) == {SECOND.date(), THIRD.date(), None}
+
+
+def test_rows_that_pass_the_key_filter_by_chance_are_kept(spark, monkeypatch):
+    monkeypatch.setattr("tellerlake.operators.narrowing._WORD_BITS", 1)
+
+    kept = sharing_no_key(spark.range(200), F.col("id"), spark.range(0, 200, 2))
+
+    assert_rows(kept, "id", zip(range(1, 200, 2)))
+
+
 def test_a_bucketed_table_is_merged_in_the_buckets_of_the_batch(warehouse, things):
     table = warehouse.table(bucketed("silver", "keyed", SPEC.columns, "id", buckets=8))
     table.append(things(*((number, FIRST) for number in range(100))))
